@@ -19,6 +19,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks share a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop ``(FileSystem, Path)`` of a location on any store that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

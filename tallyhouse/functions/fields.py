@@ -41,6 +41,8 @@ def narrowest_type(text: Column) -> Column:
     """``empty``, ``integer``, ``decimal``, ``date``, ``timestamp`` or ``text``."""
     return (
         F.when(text.isNull() | (text == ""), "empty")
+        # Text that starts with a letter need not be tried against every pattern.
+        .when(text >= "A", "text")
         .when(_spells(text, IntegerType), "integer")
         .when(_spells(text, DecimalType), "decimal")
         .when(parse_field(text, DateType()).isNotNull(), "date")

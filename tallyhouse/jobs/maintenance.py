@@ -1,13 +1,16 @@
 """Housekeeping of stored tables: retention and compaction."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, concurrently
 from tallyhouse.functions.dates import DateWindow
 from tallyhouse.operators.compare import fingerprint
 from tallyhouse.operators.keys import join_null_safe
 from tallyhouse.warehouse import Table, Warehouse
+from tallyhouse.warehouse.table import Partition
 
 
 def purge(warehouse: Warehouse, window: DateWindow) -> None:
@@ -28,28 +31,41 @@ def file_counts(table: Table) -> DataFrame:
 def compact(table: Table) -> DataFrame:
     """Merge the files of each partition that has more than its rows need.
 
-    The rewritten rows must match the stored ones in number and checksum, both before they
-    replace them and afterwards. Returns ``files_before`` and ``files_after`` per partition.
+    The rows about to be written must match the stored ones in number and checksum, and each
+    partition must hold as many rows afterwards as before. Returns ``files_before`` and
+    ``files_after`` per partition.
     """
     partition = table.spec.partition
     table.recover()
     before = checkpoint(file_counts(table))
-    crowded = {
-        row[partition] for row in before.collect() if row.files > table.files_needed(row.row_count)
-    }
+    crowded = _crowded(table, before)
     if crowded:
-        is_crowded = table.in_partitions(crowded)
-        expected = fingerprint(table.read().where(is_crowded))
-
-        def verify(rows: DataFrame) -> None:
-            if fingerprint(rows) != expected:
-                raise RuntimeError(f"The rows of {table.name} changed during compaction")
-
-        table.rewrite(table.read().where(is_crowded), crowded, verify)
-        verify(table.read().where(is_crowded))
+        rows = table.read().where(table.in_partitions(crowded))
+        table.rewrite(rows, crowded, verify=partial(_require_same_rows, rows))
+    after = checkpoint(file_counts(table))
+    _require_same_rows(before.drop("files"), after.drop("files"))
     return join_null_safe(
         before.select(partition, F.col("files").alias("files_before")),
-        file_counts(table).select(partition, F.col("files").alias("files_after")),
+        after.select(partition, F.col("files").alias("files_after")),
         [partition],
         "inner",
     )
+
+
+def _crowded(table: Table, counts: DataFrame) -> set[Partition]:
+    """The partitions that each end up with fewer files when they are rewritten together."""
+    candidates = counts.collect()
+    while True:
+        planned = table.plan_files({key: row_count for key, _, row_count in candidates})
+        gaining = [found for found in candidates if found.files > planned[found[0]]]
+        if len(gaining) == len(candidates):
+            return set(planned)
+        candidates = gaining
+
+
+def _require_same_rows(stored: DataFrame, compacted: DataFrame) -> None:
+    expected, found = concurrently(
+        stored.sparkSession, lambda: fingerprint(stored), lambda: fingerprint(compacted)
+    )
+    if found != expected:
+        raise RuntimeError("Rows changed during compaction; is another job writing the table?")

@@ -75,7 +75,7 @@ def suggest(transactions: DataFrame, versions: DataFrame, recent_days: int = 14)
     transactions = with_day(transactions)
     # A high quantile, not the maximum, so that a few stray future dates do not move the cut.
     newest = transactions.agg(F.percentile_approx("date_update", 1 - RARE)).first()[0]
-    last_past_day = newest - timedelta(days=recent_days) if newest else date.min
+    last_past_day = newest - timedelta(days=recent_days) if newest else None
     for_transactions, for_rates = concurrently(
         transactions.sparkSession,
         lambda: _suggest_for(transactions, TRANSACTION_SUBJECT, last_past_day),
@@ -84,7 +84,7 @@ def suggest(transactions: DataFrame, versions: DataFrame, recent_days: int = 14)
     return for_transactions.union(for_rates)
 
 
-def _suggest_for(rows: DataFrame, subject: Subject, last_past_day: date) -> DataFrame:
+def _suggest_for(rows: DataFrame, subject: Subject, last_past_day: date | None) -> DataFrame:
     is_past = F.col("date_update") <= last_past_day
     past = rows.where(is_past)
     min_rows = RARE * past.count()

@@ -1,7 +1,5 @@
 """Comparing whole tables, whatever the order of their rows."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,12 @@ def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns))
 
 
-def fingerprint(rows: DataFrame) -> tuple[int, Decimal | None]:
-    """The row count and the sum of the row hashes, for comparing tables without a shuffle."""
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash(rows).cast("decimal(28,0)"))).first())
+def fingerprint(rows: DataFrame) -> tuple[int | None, ...]:
+    """The row count and sums of the row hashes, for comparing tables without a shuffle."""
+    # Twenty bits at a time, so that trillions of rows cannot overflow a sum.
+    parts = [F.shiftright("hash", shift).bitwiseAND(2**20 - 1) for shift in (0, 20, 40)]
+    hashes = rows.select(row_hash(rows).alias("hash"))
+    return tuple(hashes.agg(F.count("*"), *map(F.sum, parts)).first())
 
 
 def differences(left: DataFrame, right: DataFrame, sides: tuple[str, str]) -> DataFrame:

@@ -7,18 +7,17 @@ per cut carries what the earlier slices contributed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import materialize
+from tallyhouse.cluster import materialize, shuffle_tasks
 from tallyhouse.operators.keys import join_null_safe, where_present
 from tallyhouse.operators.skew import HotKeys
 
 SLICE = "_slice"
-UNSLICED = -1
 
 
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -28,7 +27,7 @@ def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "_origin")
         .drop("_origin")
         .withColumn(SLICE, F.spark_partition_id())
     )
@@ -51,9 +50,9 @@ def with_ordinal(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, nulls first.
 
-    Each method adds one column and returns the groups, so steps chain and share one shuffle::
+    Each step adds columns and returns the groups, so steps chain and share one shuffle::
 
-        OrderedGroups.of(rows, ["account"], ["time"]).running_sum("total", amount).to_frame()
+        OrderedGroups.of(rows, ["account"], ["time"]).running_sum(total=amount).to_frame()
 
     Rows that tie in ``order`` are taken in any sequence. Without hot keys the plan is a plain
     window.
@@ -62,7 +61,8 @@ class OrderedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
+    is_sliced: bool = False
+    is_shuffled: bool = False
     descending: bool = False
 
     @classmethod
@@ -76,8 +76,9 @@ class OrderedGroups:
         """Group ``rows``. Pass ``hot`` if a cheaper table than ``rows`` shows the hot keys."""
         hot = HotKeys.of(rows, keys) if hot is None else hot
         if not hot:
-            return cls(rows, keys, order, is_sliced=False)
-        whole = rows.where(~hot.is_hot).withColumn(SLICE, F.lit(UNSLICED))
+            return cls(rows, keys, order)
+        # Ordinary groups stay whole, in slices with negative numbers.
+        whole = rows.where(~hot.is_hot).withColumn(SLICE, -1 - hot.slot)
         sliced = materialize(_slices(rows.where(hot.is_hot), [*keys, *order]), "slices")
         return cls(whole.unionByName(sliced), keys, order, is_sliced=True)
 
@@ -93,43 +94,42 @@ class OrderedGroups:
         """Let later steps run from each group's last row to its first."""
         return replace(self, descending=not self.descending)
 
-    def running_sum(self, name: str, value: Column) -> OrderedGroups:
-        """Add the sum of a non-null ``value`` up to and including each row."""
+    def running_sum(self, **values: Column) -> OrderedGroups:
+        """Add the sums of non-null ``values`` up to and including each row."""
         return self._scan(
-            name,
-            within=F.sum(value).over(self._so_far()),
-            per_slice=F.sum(value),
+            values,
+            within=lambda value: F.sum(value).over(self._so_far()),
+            per_slice=F.sum,
             across=F.sum,
-            combine=lambda within, carried: within + F.coalesce(carried, F.lit(0)),
+            combine=lambda within, carried: within + F.zeroifnull(carried),
         )
 
-    def running_min(self, name: str, value: Column) -> OrderedGroups:
-        """Add the least non-null ``value`` up to and including each row."""
+    def running_min(self, **values: Column) -> OrderedGroups:
+        """Add the least non-null ``values`` up to and including each row."""
         return self._scan(
-            name,
-            within=F.min(value).over(self._so_far()),
-            per_slice=F.min(value),
+            values,
+            within=lambda value: F.min(value).over(self._so_far()),
+            per_slice=F.min,
             across=F.min,
             combine=F.least,
         )
 
-    def fill_forward(self, name: str, value: Column) -> OrderedGroups:
-        """Add the last non-null ``value`` up to and including each row."""
+    def fill_forward(self, **values: Column) -> OrderedGroups:
+        """Add the last non-null ``values`` up to and including each row."""
         return self._scan(
-            name,
-            within=F.last(value, ignorenulls=True).over(self._so_far()),
-            per_slice=self._last(value),
+            values,
+            within=lambda value: F.last(value, ignorenulls=True).over(self._so_far()),
+            per_slice=self._last,
             across=lambda summary: F.last(summary, ignorenulls=True),
             combine=F.coalesce,
         )
 
-    def previous(self, name: str, *columns: str) -> OrderedGroups:
-        """Add a struct with ``columns`` of the row before; null on a group's first row."""
-        value = F.struct(*columns)
+    def previous(self, **values: Column) -> OrderedGroups:
+        """Add the non-null ``values`` of the row before; wrap nullable ones in a struct."""
         return self._scan(
-            name,
-            within=F.lag(value).over(self._window()),
-            per_slice=self._last(value),
+            values,
+            within=lambda value: F.lag(value).over(self._window()),
+            per_slice=self._last,
             across=F.last,
             combine=F.coalesce,
         )
@@ -138,7 +138,7 @@ class OrderedGroups:
         return [F.desc(name) if self.descending else F.asc(name) for name in columns]
 
     def _window(self) -> WindowSpec:
-        partition = [*self.keys, SLICE] if self.is_sliced else self.keys
+        partition = [SLICE, *self.keys] if self.is_sliced else self.keys
         return Window.partitionBy(*partition).orderBy(*self._sorted(*self.order))
 
     def _so_far(self) -> WindowSpec:
@@ -150,32 +150,44 @@ class OrderedGroups:
 
     def _scan(
         self,
-        name: str,
-        within: Column,
-        per_slice: Column,
+        values: Mapping[str, Column],
+        within: Callable[[Column], Column],
+        per_slice: Callable[[Column], Column],
         across: Callable[[str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
+        """Run ``within`` in each slice, and ``combine`` it with the slices before.
+
+        What those carry is the aggregate ``across`` their ``per_slice`` summaries.
+        """
+        windowed = {name: within(value) for name, value in values.items()}
         if not self.is_sliced:
-            return replace(self, rows=self.rows.withColumn(name, within))
-        earlier_slices = (
+            return replace(self, rows=self.rows.withColumns(windowed))
+        carried = {name: f"_carried_{name}" for name in values}
+        earlier = (
             Window.partitionBy(*self.keys)
             .orderBy(*self._sorted(SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         carries = (
-            self.rows.where(F.col(SLICE) != UNSLICED)
+            self.rows.where(F.col(SLICE) >= 0)
             .groupBy(*self.keys, SLICE)
-            .agg(per_slice.alias("_summary"))
-            .select(*self.keys, SLICE, across("_summary").over(earlier_slices).alias("_carried"))
-            .where(F.col("_carried").isNotNull())
+            .agg(*(per_slice(value).alias(carried[name]) for name, value in values.items()))
+            .withColumn("_continues", F.count("*").over(earlier) > 0)
+            .withColumns({alias: across(alias).over(earlier) for alias in carried.values()})
+            .where("_continues")
+            .drop("_continues")
         )
-        # One group at most continues over each cut, so there are fewer carries than partitions.
-        rows = join_null_safe(
-            self.rows.withColumn(name, within), F.broadcast(carries), [*self.keys, SLICE], "left"
+        rows = self.rows
+        if not self.is_shuffled:
+            rows = rows.repartitionById(shuffle_tasks(rows.sparkSession), SLICE)
+        # One group at most continues over each cut, so there are fewer carries than tasks.
+        joined = join_null_safe(
+            rows.withColumns(windowed), F.broadcast(carries), [*self.keys, SLICE], "left"
         )
-        combined = combine(F.col(name), F.col("_carried"))
-        return replace(self, rows=rows.withColumn(name, combined).drop("_carried"))
+        combined = {name: combine(F.col(name), F.col(alias)) for name, alias in carried.items()}
+        rows = joined.withColumns(combined).drop(*carried.values())
+        return replace(self, rows=rows, is_shuffled=True)
 
 
 def as_of_join(
@@ -206,7 +218,7 @@ def as_of_join(
     )
     return (
         OrderedGroups.of(timeline, keys, [time, "_is_row", *ties])
-        .fill_forward("_in_force", F.col("_update"))
+        .fill_forward(_in_force=F.col("_update"))
         .to_frame()
         .where("_is_row")
         .select(*rows.columns, "_in_force.*")

@@ -1,12 +1,15 @@
 """Exact percentiles without sorting or collecting a group."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A 64-bit value is located in three steps, each fixing the bits above one of these positions.
-DIGIT_SHIFTS = (40, 20, 0)
+from tallyhouse.cluster import checkpoint
+
+# Each step of the selection fixes this many bits of a value.
+DIGIT_BITS = 18
 
 
 def exact_percentiles(
@@ -21,21 +24,24 @@ def exact_percentiles(
     the wanted position; a finer histogram of that bucket narrows it down. A window never sees
     more than one bucket's histogram, whose size the digit width bounds whatever the row count.
     """
-    counts = (
+    counts = checkpoint(
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("n"))
         .select(F.struct(*keys).alias("group"), F.col(value).alias("value"), "n")
     )
+    low, high = counts.agg(F.min("value"), F.max("value")).first()
+    span_bits = ((high or 0) - (low or 0)).bit_length()
+    shifts = range(0, max(span_bits, 1), DIGIT_BITS)[::-1]
     wanted = F.explode(F.lit(sorted(set(percents.values()))))
     targets = (
-        _with_rows_before(_histogram(counts, DIGIT_SHIFTS[0]), "group")
+        _with_rows_before(_histogram(counts, shifts[0]), "group")
         .withColumn("value_count", F.sum("n").over(Window.partitionBy("group")))
         .withColumn("percent", wanted)
         .withColumn("position", F.expr("greatest((value_count * percent + 99) div 100, 1)"))
         .transform(_enter_bucket)
     )
-    for coarse, fine in zip(DIGIT_SHIFTS, DIGIT_SHIFTS[1:]):
+    for coarse, fine in pairwise(shifts):
         finer = _histogram(counts, fine).withColumn("parent", F.shiftright("bucket", coarse - fine))
         candidates = finer.join(targets, ["group", "parent"])
         targets = _enter_bucket(_with_rows_before(candidates, "group", "parent", "percent"))

@@ -6,10 +6,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tallyhouse.cluster import shuffle_tasks
 from tallyhouse.functions.literals import look_up
 
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyMinRows"
@@ -22,6 +23,12 @@ BROADCAST_MAX_BYTES = 100 * 2**20
 KEY_SLOTS = 8192
 
 
+def fair_share(spark: SparkSession, total_rows: int) -> float:
+    """The most rows of one key that a task should get. Small inputs are never worth splitting."""
+    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_MIN_ROWS)))
+    return max(total_rows / shuffle_tasks(spark), min_rows)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hash slots whose keys hold more rows than one task's fair share.
@@ -36,12 +43,11 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Take the census in one pass over the key columns. No keys means one group."""
-        conf = rows.sparkSession.conf
         slot = F.pmod(F.hash(*keys), F.lit(KEY_SLOTS)) if keys else F.lit(0)
         sizes = dict(rows.select(slot.alias("slot")).groupBy("slot").count().collect())
-        tasks = min(int(conf.get("spark.sql.shuffle.partitions")), KEY_SLOTS // 2)
-        min_rows = int(conf.get(HOT_KEY_SETTING, str(HOT_KEY_MIN_ROWS)))
-        share = max(sum(sizes.values()) / tasks, min_rows)
+        total = sum(sizes.values())
+        # A slot of ordinary keys is not hot, however many tasks there are.
+        share = max(fair_share(rows.sparkSession, total), 2 * total / KEY_SLOTS)
         return cls(slot, {key: math.ceil(n / share) for key, n in sizes.items() if n > share})
 
     def __bool__(self) -> bool:

@@ -121,11 +121,16 @@ def _swept_totals(rows: DataFrame, hot: HotKeys) -> DataFrame:
 
     time, step, amount = F.col("transaction_dt"), F.col("step"), F.zeroifnull("amount")
     events = F.array(event(time, 1), event(time + F.lit(TRAILING_PERIOD), -1), event(time, 0))
+    timeline = rows.select("*", F.inline(events)).withColumn(
+        "operation_id", F.when(F.col("reads"), F.col("operation_id"))
+    )
     return (
-        OrderedGroups.of(rows.select("*", F.inline(events)), LEDGER, ["at", "reads"], hot)
-        .running_sum("running_total", amount * F.greatest(step, F.lit(0)))
-        .running_sum("amount_24h", amount * step)
-        .running_sum("count_24h", step)
+        OrderedGroups.of(timeline, LEDGER, ["at", "reads"], hot)
+        .running_sum(
+            running_total=F.when(step > 0, amount).otherwise(0),
+            amount_24h=F.when(step > 0, amount).when(step < 0, -amount).otherwise(0),
+            count_24h=step,
+        )
         .to_frame()
         .where("reads")
         .drop("at", "reads", "step")

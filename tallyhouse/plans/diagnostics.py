@@ -108,13 +108,8 @@ def double_postings(transactions: DataFrame, within: timedelta = timedelta(minut
     postings = postings.where(~hot.is_hot).union(postings.where(hot.is_hot).distinct())
     return (
         OrderedGroups.of(postings, payment, ["transaction_dt", "operation_id"], hot)
-        .previous("before", "operation_id", "transaction_dt")
+        .previous(previous_operation_id=F.col("operation_id"), previous_dt=F.col("transaction_dt"))
         .to_frame()
-        .select(
-            *columns,
-            F.col("before.operation_id").alias("previous_operation_id"),
-            F.col("before.transaction_dt").alias("previous_dt"),
-        )
         .where(F.col("operation_id") != F.col("previous_operation_id"))
         .where(F.col("transaction_dt") - F.col("previous_dt") <= F.lit(within))
     )

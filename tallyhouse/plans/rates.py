@@ -83,21 +83,16 @@ def validity_intervals(versions: DataFrame) -> DataFrame:
     issued = placed.groupBy(*RATE_KEY, F.col("rate_updated_at").alias("valid_from")).agg(
         F.max_by("currency_with_div", "source_row_number").alias("currency_with_div")
     )
-    same_value = F.col("before.currency_with_div").eqNullSafe(F.col("currency_with_div"))
+    value = F.struct("currency_with_div")
     return (
         OrderedGroups.of(issued, RATE_KEY, ["valid_from"], HotKeys.of(placed, RATE_KEY))
-        .previous("before", "currency_with_div")
-        .where(F.col("before").isNull() | ~same_value)
+        .previous(value_before=value)
+        .where(~value.eqNullSafe(F.col("value_before")))
         .reversed()
-        .previous("after", "valid_from")
+        .previous(valid_to=F.col("valid_from"))
         .to_frame()
-        .select(
-            *RATE_KEY,
-            "valid_from",
-            F.col("after.valid_from").alias("valid_to"),
-            "currency_with_div",
-            F.col("after").isNull().alias("is_current"),
-        )
+        .select(*RATE_KEY, "valid_from", "valid_to", "currency_with_div")
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 

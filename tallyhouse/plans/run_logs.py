@@ -137,9 +137,9 @@ def overlaps(runs: DataFrame) -> DataFrame:
     weight = F.col("weight")
     return (
         OrderedGroups.of(events, ["dag_id"], ["never", "at", "starts", "run_id"])
-        .running_sum("running", F.when(starts, weight).otherwise(-weight))
+        .running_sum(running=F.when(starts, weight).otherwise(-weight))
         .reversed()
-        .running_min("oldest", F.when(~starts, F.struct(start, "run_id")))
+        .running_min(oldest=F.when(~starts, F.struct(start, "run_id")))
         .to_frame()
         .where(starts & (F.col("running") > weight))
         .select(

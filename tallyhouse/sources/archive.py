@@ -1,12 +1,17 @@
 """Restoring delivered CSV files from an archive table that holds one row per line."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES_PER_PIECE = 250_000
+from tallyhouse.cluster import shuffle_tasks
+from tallyhouse.operators.skew import fair_share
+
+MAX_LINES_PER_PIECE = 5_000_000
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
+def restore_files(lines: DataFrame, folder: str) -> str:
     """Add the files in ``lines`` (file_name, line_no, line_text) to ``folder``, and return it.
 
     A file is written in pieces, as ``file_name=NAME/first_line=N/part-*``, so that many tasks
@@ -14,6 +19,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     that the archive lacks comes back empty, so that the others keep their numbers.
     """
     spark = lines.sparkSession
+    lines_per_piece = min(math.ceil(fair_share(spark, lines.count()) / 2), MAX_LINES_PER_PIECE)
     line_no = F.col("line_no")
     piece = ["file_name", "first_line"]
     line_before = F.lag("line_no").over(Window.partitionBy(*piece).orderBy("line_no"))
@@ -21,7 +27,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     (
         lines.withColumn("file_name", F.url_encode("file_name"))
         .withColumn("first_line", line_no - (line_no - 1) % lines_per_piece)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *piece)
+        .repartition(shuffle_tasks(spark), *piece)
         .withColumn("value", F.concat(F.repeat(F.lit("\n"), absent_lines.cast("int")), "line_text"))
         .sortWithinPartitions(*piece, "line_no")
         .select(*piece, "value")

@@ -143,12 +143,11 @@ def infer_columns(spark: SparkSession, location: str) -> DataFrame:
     seen = (
         lines.where(F.col("line_text") != "")
         .select("path", F.posexplode(_split(F.col("line_text"), width)).alias("index", "field"))
-        .withColumn("kind", narrowest_type(F.col("field")))
-        .groupBy("path", "index")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+        .groupBy("path", "index", narrowest_type(F.col("field")).alias("kind"))
+        .count()
         .join(headers.select("path", "file_name"), "path")
         .groupBy("file_name", "index")
-        .agg(*(F.sum(kind).alias(kind) for kind in kinds))
+        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("count"))).alias(kind) for kind in kinds))
     )
     column_names = F.slice(_split(F.col("header_text"), width), 1, "width")
     columns = headers.where("has_header").select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tallyhouse.cluster import checkpoint, hadoop_path
+from tallyhouse.cluster import checkpoint, hadoop_path, shuffle_tasks
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.literals import look_up
 from tallyhouse.operators.keys import join_null_safe
+from tallyhouse.operators.skew import fair_share
 
 ROWS_PER_FILE_SETTING = "spark.tallyhouse.rowsPerFile"
 ROWS_PER_FILE = 5_000_000
@@ -47,7 +48,8 @@ class TableSpec:
 class Table:
     """A writer's handle on one table. Get it from ``Warehouse.table``.
 
-    Writes match columns by name; a column that the rows lack is stored as null.
+    Writes match columns by name; a column that the rows lack is stored as null. A partitioned
+    write first counts its rows, so checkpoint those that are costly to compute.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, journal: str):
@@ -158,10 +160,14 @@ class Table:
         self._drop(self.partitions())
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
-    def files_needed(self, row_count: int) -> int:
-        """The most files that a write gives a partition of ``row_count`` rows."""
-        limit = int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE)))
-        return math.ceil(row_count / limit)
+    def plan_files(self, row_counts: Mapping[Partition, int]) -> dict[Partition, int]:
+        """The most files that one write of so many rows gives each partition.
+
+        A partition is split if it outgrows a file, or if it would hold up the write in one task.
+        """
+        per_file = int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE)))
+        limit = min(per_file, fair_share(self.spark, sum(row_counts.values())))
+        return {key: math.ceil(count / limit) for key, count in row_counts.items()}
 
     def _read_entry(self, entry: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(entry)
@@ -189,13 +195,18 @@ class Table:
     def _one_task_per_file(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
         """Shuffle so that a small partition becomes one file and a large one many."""
         column = self.spec.partition
-        sizes = rows.groupBy(column).count().withColumn("tag", F.hash(column)).collect()
-        files = {size.tag: self.files_needed(size["count"]) for size in sizes}
-        large = {tag: count for tag, count in files.items() if count > 1}
-        salt = F.spark_partition_id() % look_up(large, F.hash(column)) if large else F.lit(0)
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), sum(large.values()))
-        arranged = rows.withColumn("_file", salt).repartition(tasks, column, "_file")
-        return arranged.drop("_file"), {size[column] for size in sizes}
+        tag = F.hash(column)
+        sizes = rows.groupBy(column).agg(F.count("*"), tag).collect()
+        files = self.plan_files({key: count for key, count, _ in sizes})
+        split = {key_tag: files[key] for key, _, key_tag in sizes if files[key] > 1}
+        tasks = max(shuffle_tasks(self.spark), sum(split.values()))
+        task = F.pmod(tag, tasks)
+        if split:
+            # The input partition takes part so that identical rows are spread out too.
+            salt = F.hash(rows.columns[0]).cast("long") + F.spark_partition_id()
+            task += F.zeroifnull(F.pmod(salt, look_up(split, tag))).cast("int")
+        arranged = rows.withColumn("_task", task).repartitionById(tasks, "_task")
+        return arranged.drop("_task"), set(files)
 
     def _drop(self, partitions: Sequence[Partition] | set[Partition]) -> None:
         literals = ["NULL" if key is None else f"'{key}'" for key in partitions]
