@@ -88,7 +88,7 @@ def run_command(spark: SparkSession, args: Arguments) -> bool:
         warehouse, _delivery(args), args.start, args.end, not args.skip_bad_files, not args.no_gate
     )
     verify.create_views(warehouse)
-    _print(summary.as_text())
+    _print(summary.figures())
     return summary.passed
 
 
@@ -133,6 +133,12 @@ def backfill_command(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def restate_command(spark: SparkSession, args: Arguments) -> bool:
+    """Refresh the days of the mart that late or corrected rates have outdated."""
+    _print({"refreshed_days": len(refresh.restate(_warehouse(spark, args)))})
+    return True
+
+
 def preview_command(spark: SparkSession, args: Arguments) -> bool:
     """Print the mart that the files would give, without a warehouse."""
     found = load.preview(spark, _delivery(args))
@@ -156,7 +162,8 @@ def report_command(spark: SparkSession, args: Arguments) -> bool:
     """Run the batch over all days and publish the dashboard's tables."""
     warehouse = _warehouse(spark, args)
     summary = batch.run_batch(warehouse, _delivery(args), strict=not args.skip_bad_files)
-    panels = publish.publish_panels(warehouse, summary)
+    publish.publish_panels(warehouse, summary)
+    panels = publish.summary_panels(warehouse.mart.read(), summary)
     _print(dict(panels["headline"].union(panels["refresh"]).collect()))
     return True
 
@@ -231,6 +238,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], bool], Sequence[st
         [*WAREHOUSE, *DELIVERY, "--days", "--skip-bad-files", "--no-gate"],
     ),
     "backfill": (backfill_command, [*WAREHOUSE, "--days"]),
+    "restate": (restate_command, WAREHOUSE),
     "preview": (preview_command, DELIVERY),
     "verify": (verify_command, [*WAREHOUSE, *DELIVERY, "--days", "--expected-rows"]),
     "report": (report_command, [*WAREHOUSE, *DELIVERY, "--skip-bad-files"]),

@@ -15,7 +15,9 @@ RUN_GAPS = TableSpec(
     "ops", "run_gaps", schema(dag_id=TEXT, logical_date=DATE, gap=TEXT, run_id=TEXT, task_id=TEXT)
 )
 JOB_COMPLETENESS = TableSpec(
-    "ops", "job_completeness", schema(dag_id=TEXT, successful_tasks=COUNT, gaps=COUNT, complete=FLAG)
+    "ops",
+    "job_completeness",
+    schema(dag_id=TEXT, successful_tasks=COUNT, gaps=COUNT, complete=FLAG),
 )
 
 

@@ -49,9 +49,9 @@ class BatchSummary:
         """Whether a window was refreshed and no check found anything."""
         return self.window is not None and not any(self.checks.values())
 
-    def as_text(self) -> dict[str, str | None]:
-        """Every figure under a flat name, as text."""
-        figures = {
+    def figures(self) -> dict[str, object]:
+        """Every figure under a flat name."""
+        return {
             "transactions_rows": self.transactions_rows,
             "currencies_rows": self.currencies_rows,
             "refresh_start": self.window and self.window.start,
@@ -62,7 +62,6 @@ class BatchSummary:
             **{f"profile.{name}": value for name, value in self.profile.items()},
             "gate": "passed" if self.passed else "failed",
         }
-        return {name: None if value is None else str(value) for name, value in figures.items()}
 
 
 def run_batch(

@@ -3,11 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
 from tallyhouse.plans.changes import apply_changes, touched_days, winning_changes
-from tallyhouse.plans.mart import daily_metrics, with_day
+from tallyhouse.plans.mart import daily_metrics, on_days
 from tallyhouse.warehouse import Warehouse
 
 
@@ -15,7 +14,8 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> set[date | None]:
     """Insert, update and delete staged transactions, and return the days that were rewritten.
 
     Each operation's highest ``change_id`` in ``changes`` replaces all its staged rows, so
-    merging the same changes again changes nothing.
+    merging the same changes again changes nothing. Merge separate feeds oldest first; for
+    changes in any order there is ``streaming.transactions.apply_change_stream``.
     """
     table = warehouse.transactions
     table.recover()
@@ -34,9 +34,8 @@ def refresh_touched_days(
     """
     winners = checkpoint(winning_changes(changes))
     days = touched_days(transactions, winners) - {None}
-    on_those_days = with_day(transactions).where(F.col("date_update").isin(*days))
-    rows = daily_metrics(apply_changes(on_those_days, winners), warehouse.current_rates.read())
-    warehouse.mart.replace(checkpoint(rows), days)
+    changed = apply_changes(on_days(transactions, days), winners)
+    warehouse.mart.replace(checkpoint(daily_metrics(changed, warehouse.current_rates.read())), days)
     return days
 
 

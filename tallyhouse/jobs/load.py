@@ -1,8 +1,9 @@
 """Loading delivered CSV files into staging, or trying them out without loading."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, concurrently
@@ -16,6 +17,8 @@ from tallyhouse.schemas import ARCHIVED_LINES, TEXT, schema
 from tallyhouse.sources.csv_files import FILE_ORDER, Delivery, ParsedFiles, by_source
 from tallyhouse.warehouse import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 MALFORMED_RECORDS = TableSpec(
     "quarantine", "malformed_records", schema(schema(source=TEXT), ARCHIVED_LINES, bad_fields=TEXT)
 )
@@ -49,11 +52,9 @@ def load_staging(warehouse: Warehouse, delivery: Delivery, strict: bool = True)
     spark = warehouse.spark
     transactions, rates = delivery.parse(spark)
     ledger = checkpoint(file_verdicts(transactions, rates))
-    totals = ledger.agg(
-        *(F.zeroifnull(F.sum(count)).alias(name) for name, count in _ledger_totals().items())
-    ).first()
+    malformed, repeated, transactions_rows, currencies_rows = _ledger_totals(ledger)
     if strict:
-        enforce_gate({name: totals[name] for name in ("malformed_records", "repeated_id_records")})
+        enforce_gate({"malformed_records": malformed, "repeated_id_records": repeated})
 
     def accepted(files: ParsedFiles, source: str) -> DataFrame:
         names = ledger.where(F.col("accepted") & (F.col("source") == source)).select("file_name")
@@ -65,7 +66,7 @@ def load_staging(warehouse: Warehouse, delivery: Delivery, strict: bool = True)
         lambda: warehouse.transactions.replace(accepted(transactions, "transactions")),
         lambda: warehouse.rate_versions.replace(accepted(rates.numbered(), "currencies")),
     )
-    return Load(ledger, totals.transactions, totals.currencies)
+    return Load(ledger, transactions_rows, currencies_rows)
 
 
 def file_verdicts(transactions: ParsedFiles, rates: ParsedFiles) -> DataFrame:
@@ -92,12 +93,13 @@ def file_verdicts(transactions: ParsedFiles, rates: ParsedFiles) -> DataFrame:
     )
 
 
-def _ledger_totals() -> dict[str, Column]:
-    staged = {
-        source: F.when(F.col("source") == source, F.col("staged_rows"))
-        for source in ("transactions", "currencies")
-    }
-    return staged | {name: F.col(name) for name in ("malformed_records", "repeated_id_records")}
+def _ledger_totals(ledger: DataFrame) -> Row:
+    def staged_from(source: str) -> Column:
+        return F.when(F.col("source") == source, F.col("staged_rows"))
+
+    faults = ["malformed_records", "repeated_id_records"]
+    counts = [*faults, staged_from("transactions"), staged_from("currencies")]
+    return ledger.agg(*(F.zeroifnull(F.sum(count)) for count in counts)).first()
 
 
 def quarantine_malformed(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -120,5 +122,6 @@ def preview(spark: SparkSession, delivery: Delivery) -> Preview:
     (fanout_rows,), transaction_records, rate_records = concurrently(
         spark, surplus.first, transaction_files.records.count, rate_files.records.count
     )
+    log.info("Read %d transaction records and %d rate records", transaction_records, rate_records)
     enforce_gate({"join_fanout_rows": fanout_rows})
     return Preview(daily_metrics(transactions, rates), transaction_records, rate_records)

@@ -21,10 +21,11 @@ def purge(warehouse: Warehouse, window: DateWindow) -> None:
 
 def file_counts(table: Table) -> DataFrame:
     """``files`` and ``row_count`` per partition, without reading any data column."""
+    files = F.count_distinct("_metadata.file_name")
     return (
         table.spark.table(table.name)
         .groupBy(table.spec.partition)
-        .agg(F.count_distinct("_metadata.file_name").alias("files"), F.count("*").alias("row_count"))
+        .agg(files.alias("files"), F.count("*").alias("row_count"))
     )
 
 

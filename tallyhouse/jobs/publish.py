@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, concurrently
 from tallyhouse.jobs.batch import BatchSummary
@@ -27,45 +26,46 @@ class SnapshotCheck:
     differences: DataFrame
 
 
-def build_panels(mart: DataFrame, summary: BatchSummary) -> dict[str, DataFrame]:
-    """The dashboard's five panels by table name."""
+def summary_panels(mart: DataFrame, summary: BatchSummary) -> dict[str, DataFrame]:
+    """The dashboard's three short panels, by table name."""
     spark = mart.sparkSession
-    rows = checkpoint(reporting.labelled_rows(mart))
     refresh = {
-        "Inclusive window": summary.window and str(summary.window),
+        "Inclusive window": summary.window,
         "Refreshed mart rows": summary.refreshed_rows,
         "Superseded rates": summary.profile["currencies.superseded_versions"],
     }
     return {
-        "headline": checkpoint(reporting.headline_panel(mart)),
-        "refresh": reporting.as_panel(spark.range(1), {k: F.lit(v) for k, v in refresh.items()}),
-        "bar_series": rows.drop("native_text", "transaction_count"),
-        "mart_rows": rows.drop("percent_of_max"),
+        "headline": reporting.headline_panel(mart),
+        "refresh": reporting.figures_panel(spark, refresh),
         "quality": reporting.quality_panel(spark, summary.checks),
     }
 
 
-def publish_panels(warehouse: Warehouse, summary: BatchSummary) -> dict[str, DataFrame]:
-    """Build the panels of a finished batch and, only if it passed its gate, publish them.
+def publish_panels(warehouse: Warehouse, summary: BatchSummary) -> None:
+    """Publish the dashboard's five panels as tables, but only if the batch passed its gate.
 
-    They become tables in the ``report`` namespace, next to a snapshot of the mart behind them.
+    They go to the ``report`` namespace. A snapshot of the mart behind them is written last, so
+    a report that was left half published counts as stale.
     """
-    mart = checkpoint(warehouse.mart.read())
-    panels = build_panels(mart, summary)
     if not summary.passed:
         log.warning("The batch failed its gate; the report is not published")
-        return panels
-    writes = [
-        partial(warehouse.table(TableSpec("report", name, panel.schema.toNullable())).replace, panel)
-        for name, panel in panels.items()
-    ]
+        return
+    mart = checkpoint(warehouse.mart.read())
+    rows = checkpoint(reporting.labelled_rows(mart))
+    panels = summary_panels(mart, summary) | {
+        "bar_series": rows.drop("native_text", "transaction_count"),
+        "mart_rows": rows.drop("percent_of_max"),
+    }
+    writes = []
+    for name, panel in panels.items():
+        table = warehouse.table(TableSpec("report", name, panel.schema.toNullable()))
+        writes.append(partial(table.replace, panel))
     concurrently(warehouse.spark, *writes)
     warehouse.table(SNAPSHOT).replace(mart)
-    return panels
 
 
 def check_snapshot(warehouse: Warehouse, fresh: DataFrame) -> SnapshotCheck:
-    """Compare the published snapshot with a fresh mart, changing nothing. A missing one is stale."""
+    """Compare the published snapshot with a fresh mart. A missing snapshot is stale."""
     is_published = warehouse.holds(SNAPSHOT)
     snapshot = warehouse.table(SNAPSHOT).read() if is_published else fresh.limit(0)
     changed = checkpoint(differences(snapshot, fresh, sides=("snapshot", "fresh")))

@@ -49,7 +49,11 @@ def _fit(rows: DataFrame) -> DataFrame:
     of_kind = Window.partitionBy("kind")
     cells = checkpoint(
         rows.groupBy(*CELL)
-        .agg(F.count("*").alias("n"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("size").alias("mean"),
+            F.var_pop("size").alias("variance"),
+        )
         .withColumn("share", F.col("n") / F.sum("n").over(of_kind))
         .withColumn("kind_mean", F.sum(F.col("share") * F.col("mean")).over(of_kind))
     )

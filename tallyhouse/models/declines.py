@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +31,10 @@ def labelled(transactions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DeclineModel:
-    """A logistic regression, and each currency's usual log amount, against which size is judged."""
+    """A logistic regression, and each currency's usual log amount, to which size is relative."""
 
     levels: DataFrame
-    classifier: PipelineModel
+    classifier: LogisticRegressionModel
 
     @classmethod
     def fit(cls, history: DataFrame) -> DeclineModel:
@@ -51,17 +50,14 @@ class DeclineModel:
             .agg(F.count("*").cast("double").alias("weight"))
             .unionByName(prior, allowMissingColumns=True)
         )
-        stages = [
-            FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**14),
-            LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5),
-        ]
-        return cls(levels, Pipeline(stages=stages).fit(combinations))
+        regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+        return cls(levels, regression.fit(_encoded(combinations)))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> DeclineModel:
         """Read a model that ``save`` wrote."""
         levels = spark.read.schema("currency_code int, level double").parquet(f"{location}/levels")
-        return cls(levels, PipelineModel.read().session(spark).load(f"{location}/classifier"))
+        return cls(levels, LogisticRegressionModel.load(f"{location}/classifier"))
 
     def save(self, location: str) -> None:
         """Write the model to a location that is not in use yet."""
@@ -70,7 +66,7 @@ class DeclineModel:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``risk``. A null or unseen value is neutral, so every row gets one."""
-        scored = self.classifier.transform(_with_features(transactions, self.levels))
+        scored = self.classifier.transform(_encoded(_with_features(transactions, self.levels)))
         return scored.select(*transactions.columns, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -79,7 +75,8 @@ def _size() -> Column:
 
 
 def _with_features(transactions: DataFrame, levels: DataFrame) -> DataFrame:
-    band = F.width_bucket(2 * (_size() - F.col("level")), F.lit(-SIZE_BANDS), F.lit(SIZE_BANDS), 2 * SIZE_BANDS)
+    reach = F.lit(SIZE_BANDS / 2)
+    band = F.width_bucket(_size() - F.col("level"), -reach, reach, 2 * SIZE_BANDS)
     return lookup_join(transactions, levels, ["currency_code"]).withColumns(
         {
             "kind": F.lower(F.trim("transaction_type")),
@@ -87,3 +84,9 @@ def _with_features(transactions: DataFrame, levels: DataFrame) -> DataFrame:
             "size_band": band.cast("string"),
         }
     )
+
+
+def _encoded(rows: DataFrame) -> DataFrame:
+    """Hashing needs no vocabulary, so the model has a fixed size however dirty the types are."""
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**13)
+    return hasher.transform(rows)

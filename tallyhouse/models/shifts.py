@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.money import convert
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.plans.mart import daily_totals, date_bounds, with_day
+from tallyhouse.plans.accounts import ACCOUNT
+from tallyhouse.plans.mart import daily_totals, date_bounds, on_days
 from tallyhouse.plans.valuation import with_usd_value
 from tallyhouse.schemas import CURRENCY_DAY, TOTAL
 
-DIMENSIONS = ("currency_code", "country", "transaction_type", "account_number_from")
+CATEGORIES = ("currency_code", "country", "transaction_type")
 RATE_CHANGE = "rate_change"
 LAG_DAYS = 7
 
@@ -24,7 +25,10 @@ def explain_shifts(
     min_share: float = 0.05,
     top: int = 3,
 ) -> DataFrame:
-    """For each day that moved by ``min_shift`` or more, the members that contributed most.
+    """For each day that moved sharply, the members that contributed most.
+
+    A move is measured against the larger of the two totals. It is sharp if it reaches
+    ``min_shift`` and twice the move of a typical day.
 
     Within a ``dimension`` the contributions of all members add up to the day's change; reported
     are the ``top`` ones that carry at least ``min_share`` of it. The dimension ``rate_change``
@@ -36,11 +40,12 @@ def explain_shifts(
     daily = checkpoint(with_usd_value(daily_totals(transactions), versions))
     shifts = checkpoint(_sharp_days(daily, min_shift))
     days = [row.shift_day for row in shifts.select("shift_day").collect()]
-    needed = [*days, *(day - timedelta(days=LAG_DAYS) for day in days)]
-    rows = with_day(transactions).where(F.col("date_update").isin(needed))
+    rows = on_days(transactions, {*days, *(day - timedelta(days=LAG_DAYS) for day in days)})
     contributions = _member_changes(rows, daily, days).unionByName(_rate_changes(daily))
     change = F.col("usd_total") - F.col("baseline_usd_total")
-    ranking = Window.partitionBy("shift_day", "dimension").orderBy(F.desc("share_of_change"), "member")
+    ranking = Window.partitionBy("shift_day", "dimension").orderBy(
+        F.desc("share_of_change"), "member"
+    )
     return (
         lookup_join(contributions, shifts, ["shift_day"], "inner")
         .withColumn("share_of_change", F.col("usd_change").cast("double") / change)
@@ -70,40 +75,53 @@ def _in_both_roles(daily: DataFrame) -> DataFrame:
 
 
 def _sharp_days(daily: DataFrame, min_shift: float) -> DataFrame:
+    """The days that moved, with both totals. A day without any traffic can be one of them."""
     first_day, last_day = date_bounds(daily).first()
     total, baseline = F.col("usd_total"), F.col("baseline_usd_total")
     sums = [
         F.zeroifnull(F.sum(F.when(F.col("sign") == sign, F.col("usd")))).cast(TOTAL).alias(name)
         for name, sign in (("usd_total", 1), ("baseline_usd_total", -1))
     ]
-    return (
+    days = (
         _in_both_roles(daily)
         .where((F.date_sub("shift_day", LAG_DAYS) >= first_day) & (F.col("shift_day") <= last_day))
         .groupBy("shift_day")
         .agg(*sums)
-        .where((total != baseline) & (F.abs(total - baseline) >= min_shift * F.abs(baseline)))
     )
+    move = F.try_divide(F.abs(total - baseline), F.greatest(F.abs(total), F.abs(baseline)))
+    # Where every day is erratic, a total that quadruples or falls to a quarter still stands out.
+    unusual = F.least(2 * days.agg(F.median(move)).scalar(), F.lit(0.75))
+    return days.where((move >= min_shift) & (move >= unusual) & (move > 0))
 
 
 def _member_changes(rows: DataFrame, daily: DataFrame, days: list[date]) -> DataFrame:
+    """The USD value of each category and account on a moved day, less that on its baseline."""
     rates = (
         _in_both_roles(daily.where(F.col("usd_rate").isNotNull()))
         .where(F.col("shift_day").isin(days))
-        .select(F.col("currency_from").alias("currency_code"), "date_update", "shift_day", _signed_rate())
+        .withColumnRenamed("currency_from", "currency_code")
+        .select(*CURRENCY_DAY, "shift_day", _signed_rate())
     )
-    members = F.create_map(
-        *(part for name in DIMENSIONS for part in (F.lit(name), F.col(name).cast("string")))
+    valued = lookup_join(rows, rates, CURRENCY_DAY, "inner").withColumn(
+        "usd", F.col("amount") * F.col("signed_rate")
     )
-    return (
-        lookup_join(rows, rates, CURRENCY_DAY, "inner")
-        .withColumn("usd", F.col("amount") * F.col("signed_rate"))
-        .select("shift_day", F.explode(members).alias("dimension", "member"), "usd")
+    usd_change = F.sum("usd").cast(TOTAL).alias("usd_change")
+    by_category = (
+        valued.groupBy("shift_day", *CATEGORIES)
+        .agg(F.sum("usd").alias("usd"))
+        .withColumn("currency_code", F.col("currency_code").cast("string"))
+        .unpivot(["shift_day", "usd"], CATEGORIES, "dimension", "member")
         .groupBy("shift_day", "dimension", "member")
-        .agg(F.sum("usd").cast(TOTAL).alias("usd_change"))
+        .agg(usd_change)
     )
+    by_account = valued.groupBy(
+        "shift_day", F.lit(ACCOUNT).alias("dimension"), F.col(ACCOUNT).alias("member")
+    ).agg(usd_change)
+    return by_category.union(by_account)
 
 
 def _rate_changes(daily: DataFrame) -> DataFrame:
+    """Each currency's native total of a day, times its rate's change since the baseline."""
     own_amount = F.max(F.when(F.col("sign") > 0, F.col("amount_total")))
     return (
         _in_both_roles(daily)

@@ -28,18 +28,14 @@ def latest_per_key(
     return winners.select(*keys, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
 def repeated_keys(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Keys that occur on several rows, with ``rows_at_grain`` and ``distinct_rows``.
 
     ``aggregates`` see each distinct row once. Null is a key value like any other.
     """
     return (
-        count_copies(rows)
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("rows_at_grain"),

@@ -1,4 +1,4 @@
-"""Activity per account. Pooled accounts hold a large share of all rows, so none is windowed whole."""
+"""Activity per account, including pooled accounts that hold a large share of all rows."""
 
 from datetime import timedelta
 

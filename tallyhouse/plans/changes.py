@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import latest_per_key
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.plans.mart import with_day
+from tallyhouse.plans.mart import days_of, with_day
 from tallyhouse.schemas import TRANSACTIONS
 
 
@@ -29,8 +29,7 @@ def apply_changes(transactions: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def touched_days(transactions: DataFrame, winners: DataFrame) -> set[date | None]:
-    """The days that lose or gain a row; ``None`` stands for undated rows. Reads ids and days only."""
+    """The days that lose or gain a row; ``None`` stands for undated rows."""
     ids = winners.select("operation_id")
     removed = lookup_join(with_day(transactions), ids, ["operation_id"], "left_semi")
-    days = removed.select("date_update").union(added_rows(winners).select("date_update"))
-    return {row.date_update for row in days.distinct().collect()}
+    return days_of(removed.unionByName(added_rows(winners), allowMissingColumns=True))

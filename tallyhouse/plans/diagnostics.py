@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import convert
 from tallyhouse.operators.keys import repeated_keys, where_present
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.skew import HotKeys
@@ -12,6 +13,33 @@ from tallyhouse.plans.mart import at_mart_grain, daily_totals
 from tallyhouse.schemas import CURRENCY_DAY, MART_KEY, TOTAL, TRANSACTIONS, USD
 
 
+def failing_rows(transactions: DataFrame) -> DataFrame:
+    """The transactions behind the two row-level checks, once per check that they fail."""
+    rows = transactions.select(*TRANSACTIONS.names)
+    without_id = rows.where(F.isnull("operation_id"))
+    negative = rows.where(F.col("amount") < 0)
+    return without_id.select(F.lit("missing_operation_ids").alias("check_name"), "*").union(
+        negative.select(F.lit("negative_amounts"), "*")
+    )
+
+
+def outdated_rows(mart: DataFrame, rates: DataFrame) -> DataFrame:
+    """Mart rows whose USD total is not their native total at the current ``rates``.
+
+    This finds the effect of late and corrected rates without reading a transaction.
+    """
+    quotes = (
+        at_mart_grain(rates)
+        .groupBy(*MART_KEY)
+        .agg(F.count("*").alias("quotes"), F.sum("currency_with_div").alias("summed_rate"))
+    )
+    # The mart counts a day's native total once per quote.
+    native = (F.col("amount_total") / F.col("quotes")).cast(TOTAL)
+    expected = convert(native, F.col("summed_rate")).cast(TOTAL)
+    compared = mart.join(quotes, MART_KEY, "left")
+    return compared.where(~expected.eqNullSafe(F.col("amount_usd_total"))).select(*mart.columns)
+
+
 def repeated_operation_ids(transactions: DataFrame) -> DataFrame:
     """Ids that break the staging key. One distinct row means a plain redelivery."""
     return repeated_keys(

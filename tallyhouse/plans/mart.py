@@ -5,6 +5,9 @@ meet the rates. The large table is scanned once and never shuffled: each task se
 per day and currency, however skewed those are.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,16 @@ def dated(transactions: DataFrame, window: DateWindow | None = None) -> DataFram
     return with_day(transactions).where(wanted)
 
 
+def on_days(transactions: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The transactions of the given days."""
+    return with_day(transactions).where(F.col("date_update").isin(*sorted(days)))
+
+
+def days_of(rows: DataFrame) -> set[date | None]:
+    """The distinct values of ``date_update``, of which the calendar allows only so many."""
+    return {row.date_update for row in rows.select("date_update").distinct().collect()}
+
+
 def date_bounds(transactions: DataFrame) -> DataFrame:
     """One row with the first and last transaction day; both null if there is none."""
     return with_day(transactions).agg(

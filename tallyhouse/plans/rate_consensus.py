@@ -10,9 +10,9 @@ is recognised and stays.
 import math
 import sys
 from collections import deque
-from collections.abc import Iterable
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -71,7 +71,8 @@ def _summaries(values: DataFrame, end_values: int) -> DataFrame:
         F.array(*(F.sum(weight * term) for term in terms)).alias("sums")
     )
     for end, ascending in (("lowest", True), ("highest", False)):
-        inwards = Window.partitionBy(*RATE_KEY).orderBy(F.asc("value") if ascending else F.desc("value"))
+        direction = F.asc if ascending else F.desc
+        inwards = Window.partitionBy(*RATE_KEY).orderBy(direction("value"))
         pairs = F.sort_array(F.collect_list(F.array("value", "weight")), ascending)
         outermost = (
             values.withColumn("depth", F.row_number().over(inwards))
@@ -93,7 +94,7 @@ def _clip_groups(summaries: DataFrame, sigmas: int) -> DataFrame:
     return clipped.select(*RATE_KEY, "verdict.*")
 
 
-def _clip(sums: Iterable, lowest, highest, sigmas: int) -> tuple:
+def _clip(sums: np.ndarray, lowest: np.ndarray, highest: np.ndarray, sigmas: int) -> tuple:
     """The kept range, count and mean; or only the limits so far if an end runs out of values."""
     count, total, uppers, mixed, lowers = map(int, sums)
     squares = (uppers * HALF + 2 * mixed) * HALF + lowers

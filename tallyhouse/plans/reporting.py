@@ -37,7 +37,7 @@ def labelled_rows(mart: DataFrame) -> DataFrame:
     )
 
 
-def as_panel(one_row: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+def _as_panel(one_row: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Turn expressions over a single row into rows of ``label`` and text ``value``."""
     entries = [
         F.struct(F.lit(label).alias("label"), value.cast("string").alias("value"))
@@ -48,7 +48,7 @@ def as_panel(one_row: DataFrame, values: Mapping[str, Column]) -> DataFrame:
 
 def headline_panel(mart: DataFrame) -> DataFrame:
     """The four figures at the top of the dashboard."""
-    return as_panel(
+    return _as_panel(
         kpis(mart),
         {
             "Total USD equivalent": usd_text(F.zeroifnull("total_usd")),
@@ -59,7 +59,13 @@ def headline_panel(mart: DataFrame) -> DataFrame:
     )
 
 
+def figures_panel(spark: SparkSession, figures: Mapping[str, object]) -> DataFrame:
+    """Figures that a job has already worked out, as a panel."""
+    texts = {label: F.lit(None if v is None else str(v)) for label, v in figures.items()}
+    return _as_panel(spark.range(1, numPartitions=1), texts)
+
+
 def quality_panel(spark: SparkSession, checks: Mapping[str, int]) -> DataFrame:
     """Evaluated checks as ``Negative Amounts`` and ``0 failures``."""
-    counts = {name: F.lit(f"{count} failures") for name, count in sorted(checks.items())}
-    return as_panel(spark.range(1), counts).withColumn("label", title(F.col("label")))
+    counts = {name: f"{count} failures" for name, count in sorted(checks.items())}
+    return figures_panel(spark, counts).withColumn("label", title(F.col("label")))

@@ -3,13 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.cluster import concurrently, scratch_location
 from tallyhouse.functions.dates import Day
 from tallyhouse.jobs import batch, load, publish
 from tallyhouse.plans.quality import QualityGateError
-from tallyhouse.plans.reporting import as_panel
+from tallyhouse.plans.reporting import figures_panel
 from tallyhouse.schemas import MART, RATE_RECORDS, RATE_VERSIONS, TRANSACTIONS
 from tallyhouse.sources.archive import restore_files
 from tallyhouse.sources.csv_files import Delivery, by_source, infer_columns, read_files
@@ -81,8 +80,7 @@ def run_warehouse_batch(
     """Run the batch from files to checked mart; return its summary, checks and profile by name."""
     warehouse, delivery = Warehouse.scratch(spark), _delivery(spark, data_dir)
     summary = batch.run_batch(warehouse, delivery, start, end, strict=False, enforce=False)
-    figures = {name: F.lit(value) for name, value in summary.as_text().items()}
-    return as_panel(spark.range(1), figures).withColumnRenamed("label", "name")
+    return figures_panel(spark, summary.figures()).withColumnRenamed("label", "name")
 
 
 def scheduled_catchup(
@@ -98,5 +96,6 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch and publish the dashboard if it passes; return headline and refresh panels."""
     warehouse, delivery = Warehouse.scratch(spark), _delivery(spark, data_dir)
     summary = batch.run_batch(warehouse, delivery, strict=False, enforce=False)
-    panels = publish.publish_panels(warehouse, summary)
+    publish.publish_panels(warehouse, summary)
+    panels = publish.summary_panels(warehouse.mart.read(), summary)
     return panels["headline"].union(panels["refresh"])

@@ -6,7 +6,7 @@ from tallyhouse.jobs.verify import create_session_view
 from tallyhouse.operators.keys import repeated_keys
 from tallyhouse.plans import diagnostics, quality
 from tallyhouse.plans.rates import current_rates
-from tallyhouse.schemas import MART_KEY
+from tallyhouse.schemas import MART_KEY, RATE_KEY
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -39,6 +39,23 @@ def source_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.required_fields(*Dataset(spark, data_dir).staged())
 
 
+def failing_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that lack an id or have a negative amount, by check."""
+    return diagnostics.failing_rows(Dataset(spark, data_dir).transactions())
+
+
+def outdated_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart's rows whose USD total does not follow from the current rates."""
+    data = Dataset(spark, data_dir)
+    return diagnostics.outdated_rows(data.prior_mart(), current_rates(data.rate_versions()))
+
+
+def duplicate_rate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rates that have several versions, and how many of those are not mere resends."""
+    versions = Dataset(spark, data_dir).rate_versions()
+    return repeated_keys(versions.drop("source_row_number"), RATE_KEY)
+
+
 def duplicate_operation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that break the staging key, telling redeliveries from conflicts."""
     return diagnostics.repeated_operation_ids(Dataset(spark, data_dir).transactions())

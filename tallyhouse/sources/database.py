@@ -90,8 +90,8 @@ class DatabaseTable:
         columns = [f"{column.name} {self._sql_type(column.name)}" for column in TRANSACTIONS]
         with self._transaction() as connection:
             metadata = connection.getMetaData()
-            name = self.table.upper() if metadata.storesUpperCaseIdentifiers() else self.table.lower()
-            schema, _, table = name.rpartition(".")
+            fold_case = str.upper if metadata.storesUpperCaseIdentifiers() else str.lower
+            schema, _, table = fold_case(self.table).rpartition(".")
             if not metadata.getTables(None, schema or connection.getSchema(), table, None).next():
                 definition = ", ".join([*columns, self.dialect.key])
                 connection.createStatement().execute(f"CREATE TABLE {self.table} ({definition})")

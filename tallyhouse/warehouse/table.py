@@ -126,11 +126,11 @@ class Table:
 
     def recover(self) -> None:
         """Put back the rows of a ``rewrite`` that was stopped; then its job can run again."""
-        filesystem, pattern = hadoop_path(self.spark, f"{self._journal}/*/_READY")
-        for marker in filesystem.globStatus(pattern) or []:
-            entry = marker.getPath().getParent()
+        filesystem, journal = hadoop_path(self.spark, self._journal)
+        for status in filesystem.listStatus(journal) if filesystem.exists(journal) else []:
+            entry = status.getPath()
             recovered = entry.suffix("/_RECOVERED")
-            if not filesystem.exists(recovered):
+            if filesystem.exists(entry.suffix("/_READY")) and not filesystem.exists(recovered):
                 self._insert(self._conform(self._read_entry(entry.toString())), overwrite=True)
                 filesystem.createNewFile(recovered)
 
@@ -187,7 +187,7 @@ class Table:
             rows, written = self._one_task_per_file(rows)
             strays = [key for key in written if allowed is not None and key not in allowed]
             if strays:
-                raise ValueError(f"Rows for {strays[0]} lie outside the part of {self.name} to write")
+                raise ValueError(f"Rows for {strays[0]} lie outside the partitions to replace")
         rows.write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
         return written

@@ -106,7 +106,9 @@ def _transaction(draw: random.Random, operation_id: str | None) -> tuple:
 
 def _transactions(draw: random.Random) -> list[tuple]:
     ids = [*TEXTS, None, *(f"op{draw.randrange(1500)}" for _ in range(500))]
-    storm = [payment(f"retry{n % 40}", "19.99", "2024-03-10 02:30:00", 978, "pool") for n in range(250)]
+    storm = [
+        payment(f"retry{n % 40}", "19.99", "2024-03-10 02:30:00", 978, "pool") for n in range(250)
+    ]
     return [_transaction(draw, operation_id) for operation_id in ids] + storm
 
 
@@ -167,5 +169,7 @@ def _attempts(draw: random.Random, runs: list[tuple]) -> list[tuple]:
 
 def _lines(files: dict[str, list[str]]) -> list[tuple]:
     return [
-        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (name, number, line)
+        for name, lines in files.items()
+        for number, line in enumerate(lines, start=1)
     ]

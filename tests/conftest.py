@@ -17,12 +17,15 @@ ZONE = "America/New_York"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    os.environ["SPARK_SUBMIT_OPTS"] = f"-Duser.timezone={ZONE}"
+    os.environ["SPARK_SUBMIT_OPTS"] = f"-Duser.timezone={ZONE} -XX:ReservedCodeCacheSize=1g"
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.session.timeZone": ZONE,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
@@ -42,7 +45,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+    return Warehouse(spark, str(tmp_path / "the warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
 
 
 @pytest.fixture

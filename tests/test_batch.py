@@ -7,6 +7,7 @@ from tallyhouse.jobs import batch
 from tallyhouse.jobs.load import load_staging, preview
 from tallyhouse.jobs.publish import SNAPSHOT, check_snapshot, publish_panels
 from tallyhouse.plans.quality import CHECKS, QualityGateError
+from tallyhouse.warehouse import layout
 from tests.support import (
     MART_ROWS,
     PAYMENTS,
@@ -27,7 +28,8 @@ def test_a_clean_delivery_is_loaded_checked_profiled_and_published(spark, wareho
     assert batch.run_batch(warehouse, delivery(tmp_path)) == summary
     assert_rows(warehouse.mart.read(), MART_ROWS)
 
-    panels = publish_panels(warehouse, summary)
+    publish_panels(warehouse, summary)
+    panels = ["headline", "refresh", "quality", "bar_series", "mart_rows"]
     stored = {name: spark.table(f"{warehouse.prefix}report.{name}") for name in panels}
     assert_rows(stored["headline"].select("value"), [("$413.15",), ("4",), ("2",), ("2",)])
     assert_rows(stored["refresh"].select("value"), [("2024-05-01 to 2024-05-02",), ("3",), ("1",)])
@@ -75,7 +77,7 @@ def test_a_strict_load_with_any_fault_leaves_staging_unchanged(warehouse, tmp_pa
 def test_bad_bounds_are_refused_before_loading(warehouse, tmp_path):
     with pytest.raises(ValueError):
         batch.run_batch(warehouse, delivery(tmp_path), "2024-05-02", "2024-05-01")
-    assert not (tmp_path / "warehouse").exists()
+    assert not warehouse.holds(layout.TRANSACTIONS)
 
 
 def test_preview_refuses_only_quotes_that_would_multiply_transactions(spark, tmp_path):

@@ -54,7 +54,8 @@ def test_a_file_restored_in_pieces_reads_as_one(spark, tmp_path, as_if_large):
     assert len(list(tmp_path.glob("*/*/part-*"))) > 5
     records = read_files(spark, folder, TRANSACTIONS).well_formed()
     assert_rows(
-        records.select("file_name", "line_no", "currency_code"), [("big.csv", n, n) for n in numbers]
+        records.select("file_name", "line_no", "currency_code"),
+        [("big.csv", n, n) for n in numbers],
     )
     assert_rows(
         infer_columns(spark, folder).select("records", "inferred_type"),

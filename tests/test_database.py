@@ -44,8 +44,9 @@ def test_tasks_that_run_twice_double_no_row(spark, target, monkeypatch):
 def test_a_failed_load_keeps_the_old_rows(spark, target):
     rows = frame(spark, PAYMENTS, TRANSACTIONS)
     target.replace(rows)
+    conflicting = [payment("twice", "1", None), payment("twice", "2", None)]
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        target.replace(frame(spark, [payment("twice", amount, None) for amount in "12"], TRANSACTIONS))
+        target.replace(frame(spark, conflicting, TRANSACTIONS))
     assert_rows(target.read(rows), PAYMENTS)
 
 

@@ -4,7 +4,16 @@ import inspect
 
 import pytest
 
-from tallyhouse.queries import files, metrics, profiles, quality, rates, run_logs, streams, warehouse
+from tallyhouse.queries import (
+    files,
+    metrics,
+    profiles,
+    quality,
+    rates,
+    run_logs,
+    streams,
+    warehouse,
+)
 from tallyhouse.queries.definitions import defined_names, definition
 from tests.awkward import write_extracts
 from tests.support import assert_same_table, run_sql

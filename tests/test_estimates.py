@@ -25,6 +25,10 @@ def exact(statement, folder):
     return tuples(run_sql(statement, folder))
 
 
+def by_key(result):
+    return {row[:2]: row[2:] for row in tuples(result)}
+
+
 def near(count):
     return pytest.approx(count, rel=0.05, abs=3)
 
@@ -37,8 +41,7 @@ def test_daily_profile(spark, folder):
            GROUP BY ROLLUP (day)""",
         folder,
     )
-    found = tuples(profiles.approx_daily_profile(spark, str(folder)))
-    assert {row[:2]: row[2:] for row in found} == {
+    assert by_key(profiles.approx_daily_profile(spark, str(folder))) == {
         (scope, day): (rows, near(ids), near(accounts)) for scope, day, rows, ids, accounts in truth
     }
 
@@ -57,8 +60,7 @@ def test_active_accounts(spark, folder):
            GROUP BY d.day, currency_code""",
         folder,
     )
-    found = tuples(profiles.approx_active_accounts(spark, str(folder)))
-    assert {row[:2]: row[2:] for row in found} == {
+    assert by_key(profiles.approx_active_accounts(spark, str(folder))) == {
         (day, currency): (rows, near(week), near(month))
         for day, currency, rows, week, month in truth
     }
@@ -70,7 +72,7 @@ def test_amount_quantiles(spark, folder):
            FROM bank_transactions WHERE day IS NOT NULL AND amount IS NOT NULL GROUP BY ALL""",
         folder,
     )
-    found = {row[:2]: row[2:] for row in tuples(profiles.approx_amount_quantiles(spark, str(folder)))}
+    found = by_key(profiles.approx_amount_quantiles(spark, str(folder)))
     assert len(found) == len(truth)
     for day, currency, amounts in truth:
         n, *estimates = found[day, currency]
@@ -90,7 +92,7 @@ def test_heavy_accounts(spark, folder):
         )
     )
     totals = Counter(currency for currency, _ in counts.elements())
-    found = {row[:2]: row[2:] for row in tuples(profiles.heavy_accounts(spark, str(folder)))}
+    found = by_key(profiles.heavy_accounts(spark, str(folder)))
     assert {key for key, n in counts.items() if n >= 0.01 * totals[key[0]]} <= found.keys()
     for key, (rows, estimate) in found.items():
         assert rows == totals[key[0]]
@@ -105,7 +107,9 @@ def test_audit_sample_is_complete_even_and_repeatable(spark, folder):
             groups[row[-1].date(), row[2]].add(row)
     found = tuples(profiles.audit_sample(spark, str(folder)))
     assert Counter((row[0], row[5], row[1], row[2]) for row in found) == Counter(
-        (*key, draw + 1, len(rows)) for key, rows in groups.items() for draw in range(min(5, len(rows)))
+        (*key, draw + 1, len(rows))
+        for key, rows in groups.items()
+        for draw in range(min(5, len(rows)))
     )
     assert len({row[3:] for row in found}) == len(found)
     assert all(row[3:] in groups[row[0], row[5]] for row in found)

@@ -43,9 +43,8 @@ def test_bad_windows_are_refused(bounds):
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
-    rows = frame(
-        spark, [("2024-03-10 01:00:00", "2024-03-10 02:30:00.5")], "a timestamp_ntz, b timestamp_ntz"
-    )
+    times = [("2024-03-10 01:00:00", "2024-03-10 02:30:00.5")]
+    rows = frame(spark, times, "a timestamp_ntz, b timestamp_ntz")
     found = rows.select(whole_seconds("a", "b"), whole_seconds("b", "a"), hour_of("b"))
     assert_rows(found, [(5400, -5401, "2024-03-10 02:00:00")])
 

@@ -7,7 +7,16 @@ from tallyhouse import schemas
 from tallyhouse.plans import quality
 from tallyhouse.plans.mart import daily_metrics
 from tallyhouse.plans.rates import current_rates, quoted_in
-from tests.support import MART_ROWS, PAYMENTS, VERSIONS, assert_rows, frame, payment, staged, version
+from tests.support import (
+    MART_ROWS,
+    PAYMENTS,
+    VERSIONS,
+    assert_rows,
+    frame,
+    payment,
+    staged,
+    version,
+)
 
 SECOND_QUOTE = version(9, 978, "2024-05-01", "0.86", quote=826)
 

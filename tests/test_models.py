@@ -15,7 +15,16 @@ from tallyhouse.queries import models
 from tallyhouse.queries.definitions import definition
 from tallyhouse.schemas import TRANSACTIONS
 from tests.awkward import write_extracts
-from tests.support import assert_rows, assert_same_table, frame, payment, run_sql, staged, tuples, version
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    frame,
+    payment,
+    run_sql,
+    staged,
+    tuples,
+    version,
+)
 
 FEATURES = "account_number_from string, log_count double, mean_log_usd double, foreign_share double"
 
@@ -37,16 +46,15 @@ def test_the_forecast_beats_the_mean_on_held_out_days(spark, data_root, size):
     assert (days.groupby("currency_from").size() == 14).all()
     assert (days.forecast_count >= 0).all()
     busy = days[days.baseline_count >= 50]
-    error, baseline_error = (
-        (busy[name] - busy.actual_count).abs().sum() for name in ("forecast_count", "baseline_count")
-    )
-    assert error <= 0.7 * baseline_error
+    error = (busy.forecast_count - busy.actual_count).abs().sum()
+    assert error <= 0.7 * (busy.baseline_count - busy.actual_count).abs().sum()
 
 
 def test_the_forecast_follows_a_trend_and_ignores_outages_and_later_rows(spark):
     rows = [payment("p", "1", noon(day)) for day in range(56) if day != 30 for _ in range(60 + day)]
     rows += [payment("p", "1", noon(57), currency) for currency in (840, 978) for _ in range(500)]
-    rows += [payment("p", "1", noon(3), 392), payment("p", "1", None), payment("p", "1", noon(3), None)]
+    rows += [payment("p", "1", noon(3), 392), payment("p", "1", noon(3), None)]
+    rows += [payment("p", "1", None)]
     training = DateWindow.of("2024-01-01", "2024-02-25")
     found = forecast.forecast_volume(frame(spark, rows, TRANSACTIONS), training, 7).toPandas()
     by_currency = found.sort_values("date_update").groupby("currency_from").forecast_count.agg(list)
@@ -108,7 +116,8 @@ def test_null_and_unseen_values_get_a_risk_whatever_their_status(spark):
 
 def test_accounts_are_nearest_to_their_own_segment(spark, folder):
     found = models.segment_accounts(spark, str(folder)).toArrow()
-    assert_same_table(found.drop_columns("segment"), run_sql(definition("account_features"), folder))
+    features = run_sql(definition("account_features"), folder)
+    assert_same_table(found.drop_columns("segment"), features)
     accounts = found.to_pandas()
     points = accounts[segments.FEATURES]
     points = (points - points.mean()) / points.std(ddof=0)
@@ -127,7 +136,9 @@ def test_four_distinct_points_fill_four_segments(spark):
 
 
 def test_suggested_rules_notice_what_changed_and_can_be_evaluated(spark):
-    past = [payment(f"p{n:03}", str(10 + n % 50), noon(n % 30), status="it's ok") for n in range(600)]
+    past = [
+        payment(f"p{n:03}", str(10 + n % 50), noon(n % 30), status="it's ok") for n in range(600)
+    ]
     recent = [payment(f"q{n:03}", "90000", noon(30 + n % 14), status="new") for n in range(280)]
     versions = [version(n, 840, noon(n % 44)[:10], "1", noon(n % 44)) for n in range(200)]
     sources = staged(spark, past + recent, versions)
@@ -160,7 +171,8 @@ def test_a_shift_is_traced_to_the_planted_account_and_rate(spark):
     ]
     causes = defaultdict(dict)
     for row in shifts.explain_shifts(*staged(spark, payments, versions)).collect():
-        causes[row.date_update.day][row.dimension] = (row.member, row.usd_change, row.share_of_change)
+        cause = (row.member, row.usd_change, row.share_of_change)
+        causes[row.date_update.day][row.dimension] = cause
     assert causes.keys() == {9, 11}
     assert causes[9]["account_number_from"] == ("whale", 1000, 1)
     assert causes[9]["transaction_type"] == ("wire_out", 1000, 1)

@@ -61,13 +61,15 @@ def test_ordered_steps_equal_a_walk_through_each_group(spark, either_size):
         seen = [row[2] for row in so_far if row[2] is not None]
         next_at = min((row[1] for row in data if row[0] == key and row[1] > at), default=None)
         total = sum(row[1] for row in so_far)
-        expected.append((key, at, own, total, min(seen, default=None), ([None] + seen)[-1], next_at))
+        least, filled = (min(seen), seen[-1]) if seen else (None, None)
+        expected.append((key, at, own, total, least, filled, next_at))
     assert_rows(found, expected)
 
 
 def test_a_group_of_identical_rows_is_spread_over_tasks(spark, as_if_large):
-    copies = spark.range(1600, numPartitions=16).select(F.lit("hot").alias("key"), F.lit(1).alias("at"))
-    totals = OrderedGroups.of(copies, ["key"], ["at"]).running_sum(n=F.lit(1)).to_frame().checkpoint()
+    copies = spark.range(1600, numPartitions=16).selectExpr("'hot' AS key", "1 AS at")
+    groups = OrderedGroups.of(copies, ["key"], ["at"])
+    totals = groups.running_sum(n=F.lit(1)).to_frame().checkpoint()
     assert largest_task(totals) <= 400
     assert sorted(tuples(totals.select("n"))) == [(n,) for n in range(1, 1601)]
 
@@ -86,7 +88,11 @@ def test_as_of_join_takes_the_last_update_at_or_before_each_row(spark, either_si
     )
 
     def in_force(key, at):
-        known = [u[1:] for u in updates if None not in (key, at, u[1]) and u[0] == key and u[1] <= at]
+        known = [
+            (issued, sequence)
+            for update_key, issued, sequence in updates
+            if None not in (key, at, issued) and update_key == key and issued <= at
+        ]
         return max(known, default=(None, None))
 
     assert_rows(found, [(*row, *in_force(*row)) for row in rows])
@@ -102,7 +108,10 @@ def test_ordinals_are_gapless_and_sorted_with_nulls_first(spark):
 @pytest.mark.parametrize("bits", [3, 25, 63])
 def test_percentiles_equal_positions_in_the_sorted_values(spark, bits):
     draw = random.Random(bits)
-    data = [(draw.choice(KEYS), draw.randrange(-(2**bits), 2**bits) >> draw.randrange(bits)) for _ in range(400)]
+    data = [
+        (draw.choice(KEYS), draw.randrange(-(2**bits), 2**bits) >> draw.randrange(bits))
+        for _ in range(400)
+    ]
     percents = {"lowest": 0, "p7": 7, "median": 50, "p99": 99, "highest": 100}
     groups = defaultdict(list)
     for key, value in sorted(data, key=lambda row: row[1]):
@@ -124,10 +133,11 @@ def test_percentiles_equal_positions_in_the_sorted_values(spark, bits):
 def test_every_key_gets_every_day(spark):
     data = [("a", "2024-05-02"), ("a", "2024-05-02"), ("outside", "2024-06-01")]
     window = DateWindow.of("2024-05-01", "2024-05-03")
-    found = count_every_day(frame(spark, data, "key string, day date"), ["key"], "day", window, n=F.lit(True))
+    rows = frame(spark, data, "key string, day date")
+    counts = {"a": [0, 2, 0], "outside": [0, 0, 0]}
     assert_rows(
-        found,
-        [(key, day, 2 * ((key, day.day) == ("a", 2))) for key in ("a", "outside") for day in window.days()],
+        count_every_day(rows, ["key"], "day", window, n=F.lit(True)),
+        [(key, day, n) for key in counts for day, n in zip(window.days(), counts[key])],
     )
 
 

@@ -59,7 +59,7 @@ def test_a_window_prunes_the_partitions_of_staging(spark, warehouse, final_plan)
         quality.source_profile,
     ],
 )
-def test_transactions_are_scanned_once_and_reduced_before_any_shuffle(spark, folder, final_plan, query):
+def test_transactions_are_scanned_once_and_reduced_at_once(spark, folder, final_plan, query):
     above_scan, *others = final_plan(query(spark, folder)).split("bank_transactions.parquet")
     assert len(others) == 1
     assert "Aggregate" in above_scan.rsplit("Exchange", 1)[1]

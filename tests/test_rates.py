@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.plans.rate_chains import chains_to_usd
 from tallyhouse.plans.rate_consensus import consensus
-from tallyhouse.plans.rates import usable
+from tallyhouse.plans.rates import VERSION_ORDER, usable
 from tallyhouse.queries.rates import clipped_rate_consensus
 from tallyhouse.schemas import RATE_VERSIONS
 from tallyhouse.sources.dataset import Dataset
@@ -27,7 +27,7 @@ def clip(values: list[Fraction]) -> list[Fraction]:
 
 def assert_consensus(found, versions):
     groups = defaultdict(list)
-    for _, *key, rate, _ in tuples(usable(versions).orderBy("rate_updated_at", "source_row_number")):
+    for _, *key, rate, _ in tuples(usable(versions).orderBy(*VERSION_ORDER)):
         groups[tuple(key)].append(rate)
     expected = []
     for key, rates in sorted(groups.items()):

@@ -12,11 +12,22 @@ from tallyhouse.jobs.refresh import (
     checked_refresh,
     refresh_mart,
     resolve_window,
+    restate,
 )
 from tallyhouse.jobs.verify import create_views, verify
 from tallyhouse.plans.quality import QualityGateError
 from tallyhouse.warehouse import Warehouse
-from tests.support import MART_ROWS, PAYMENTS, VERSIONS, assert_rows, frame, payment, staged, tuples
+from tests.support import (
+    MART_ROWS,
+    PAYMENTS,
+    VERSIONS,
+    assert_rows,
+    frame,
+    payment,
+    staged,
+    tuples,
+    version,
+)
 
 BOTH_DAYS = DateWindow.of("2024-05-01", "2024-05-02")
 
@@ -95,6 +106,16 @@ def test_backfill_reports_every_day(spark, warehouse):
     assert_rows(warehouse.mart.read(), MART_ROWS)
 
 
+def test_restating_refreshes_only_days_whose_rate_changed(spark, warehouse):
+    history = ("2023-01-01", 840, "1", "1", 1)
+    warehouse.mart.replace(frame(spark, [history, *MART_ROWS], schemas.MART))
+    corrected = [*VERSIONS, version(5, 978, "2024-05-01", "1.10", "2024-05-08 00:00:00")]
+    assert restate(warehouse, staged(spark, versions=corrected)) == {BOTH_DAYS.start}
+    assert restate(warehouse, staged(spark, versions=corrected)) == set()
+    restated = ("2024-05-01", 978, "85", "93.50", 1)
+    assert_rows(warehouse.mart.read(), [history, MART_ROWS[0], restated, MART_ROWS[2]])
+
+
 def test_verification_starts_from_an_empty_warehouse(spark, warehouse):
     warehouse.mart.replace(frame(spark, [("2023-01-01", 840, "1", None, 1)], schemas.MART))
     done = verify(warehouse, staged(spark), BOTH_DAYS, expected_mart_rows=4)
@@ -104,8 +125,9 @@ def test_verification_starts_from_an_empty_warehouse(spark, warehouse):
 
 def test_views_follow_the_live_tables(spark, warehouse):
     report, profile = create_views(warehouse)
+    refund = frame(spark, [payment("p", "-1", None)], schemas.TRANSACTIONS)
     for count in (1, 2):
-        warehouse.transactions.append(frame(spark, [payment("p", "-1", None)], schemas.TRANSACTIONS))
+        warehouse.transactions.append(refund)
         failed = spark.table(report).where("failure_count > 0").select("label", "failures_text")
         assert_rows(failed, [("Negative Amounts", f"{count} failures")])
         assert dict(tuples(spark.table(profile)))["transactions.row_count"] == str(count)

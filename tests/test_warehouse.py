@@ -51,7 +51,11 @@ def test_rows_outside_the_window_are_refused(spark, warehouse):
 
 def test_upsert_replaces_by_key_with_nulls_equal(spark, warehouse):
     warehouse.mart.replace(frame(spark, [*MART_ROWS, UNDATED], schemas.MART))
-    new = [("2024-05-01", 840, "1", "1", 9), (None, 840, "2", "2", 2), ("2024-05-03", None, "3", None, 1)]
+    new = [
+        ("2024-05-01", 840, "1", "1", 9),
+        (None, 840, "2", "2", 2),
+        ("2024-05-03", None, "3", None, 1),
+    ]
     for _ in range(2):
         warehouse.mart.upsert(frame(spark, new, schemas.MART), schemas.MART_KEY)
     assert_rows(warehouse.mart.read(), [*MART_ROWS[1:], *new])
@@ -103,7 +107,7 @@ def test_purge_removes_whole_days_and_keeps_undated_rows(spark, warehouse):
 
 
 def test_a_hot_day_of_identical_rows_is_written_by_many_tasks(spark, warehouse, as_if_large):
-    warehouse.transactions.replace(frame(spark, PAYMENTS[:1] * 400 + PAYMENTS, schemas.TRANSACTIONS))
+    warehouse.transactions.replace(staged(spark, PAYMENTS[:1] * 400 + PAYMENTS).transactions)
     files = dict(tuples(file_counts(warehouse.transactions).drop("row_count")))
     assert files[date(2024, 5, 1)] > 1
     assert files[date(2024, 5, 2)] == 1
