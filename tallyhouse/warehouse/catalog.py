@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -102,8 +103,8 @@ class Warehouse:
         if not self.spark.catalog.databaseExists(name):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION :home", {"home": home})
             return
-        found = self.spark.sql(f"DESCRIBE NAMESPACE {name}").collect()
-        if dict(found)["Location"] != home:
+        found = self.spark.catalog.getDatabase(name).locationUri
+        if home not in (found, unquote(found)):
             raise ValueError(f"Namespace {name} belongs to another location; choose a prefix")
 
     def _register(self, table: Table) -> None:
