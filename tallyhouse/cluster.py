@@ -5,13 +5,17 @@ Everything temporary goes below the shared folder that ``spark.checkpoint.dir``
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -44,18 +48,39 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _scratch_root(spark: SparkSession, folder: str) -> str:
-    root = f"{folder.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
-    filesystem, path = hadoop_path(spark, root)
+def _new_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark).rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
+    filesystem, path = hadoop_path(spark, folder)
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return root
+    return folder
+
+
+def _application_folder(spark: SparkSession) -> str:
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_folders:
+        folder = _application_folders[key] = _new_folder(spark)
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.deleteOnExit(path)
+    return _application_folders[key]
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location inside a folder that this application creates and removes on exit."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused location inside a folder that this application creates and later removes."""
+    folder = _scoped_folder.get() or _application_folder(spark)
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own new scratch folder, so that a stream does not pile up its batches."""
+    folder = _new_folder(spark)
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

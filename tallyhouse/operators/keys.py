@@ -56,3 +56,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows without a null in ``columns``. Unlike ``dropna``, the filter reaches the scan."""
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+
+
+def deal(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
+    """Divide a table so that every row is in exactly one part, together with its key's others."""
+    return [rows.where(F.pmod(F.xxhash64(key), parts) == part) for part in range(parts)]

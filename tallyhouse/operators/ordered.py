@@ -20,14 +20,16 @@ from tallyhouse.operators.skew import HotKeys
 SLICE = "_slice"
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _slices(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Cut rows into similar-sized, consecutive ranges; materialize the result before use.
 
     The input partition is the last sort key, so that even identical rows are spread out.
+    Without a ``count``, Spark merges ranges that are small.
     """
+    ranges = [count, *order] if count else order
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "_origin")
+        .repartitionByRange(*ranges, "_origin")
         .drop("_origin")
         .withColumn(SLICE, F.spark_partition_id())
     )
@@ -79,8 +81,8 @@ class OrderedGroups:
             return cls(rows, keys, order)
         # Ordinary groups stay whole, in slices with negative numbers.
         whole = rows.where(~hot.is_hot).withColumn(SLICE, -1 - hot.slot)
-        sliced = materialize(_slices(rows.where(hot.is_hot), [*keys, *order]), "slices")
-        return cls(whole.unionByName(sliced), keys, order, is_sliced=True)
+        sliced = _slices(rows.where(hot.is_hot), [*keys, *order], shuffle_tasks(rows.sparkSession))
+        return cls(whole.unionByName(materialize(sliced, "slices")), keys, order, is_sliced=True)
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""

@@ -42,8 +42,8 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Take the census in one pass over the key columns. No keys means one group."""
-        slot = F.pmod(F.hash(*keys), F.lit(KEY_SLOTS)) if keys else F.lit(0)
+        """Take the census in one pass over the key columns."""
+        slot = F.pmod(F.hash(*keys), F.lit(KEY_SLOTS))
         sizes = dict(rows.select(slot.alias("slot")).groupBy("slot").count().collect())
         total = sum(sizes.values())
         # A slot of ordinary keys is not hot, however many tasks there are.

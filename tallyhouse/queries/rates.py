@@ -16,7 +16,8 @@ from tallyhouse.warehouse import Warehouse, layout
 
 def rebuild_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-rate table, rebuilt with one version per base, quote and day."""
-    return store_current_rates(Warehouse.scratch(spark), Dataset(spark, data_dir).rate_versions())
+    versions = Dataset(spark, data_dir).rate_versions()
+    return store_current_rates(Warehouse.scratch(spark), versions).drop("version_count")
 
 
 def number_rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:

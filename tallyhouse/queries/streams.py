@@ -1,16 +1,16 @@
 """Queries that replay the extracts through a streaming job and return the table it keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, concurrently, scratch_location
 from tallyhouse.jobs.refresh import store_current_rates
+from tallyhouse.operators.keys import deal
 from tallyhouse.plans.rates import usd_rates
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.archive import restore_files
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.streaming import files, metrics, rates, transactions
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import ReplayedDataset
 from tallyhouse.warehouse import Warehouse
 
 
@@ -18,19 +18,18 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, waves: int = 2) -> D
     """The ingestion ledger after all files have landed in waves, with a restart for each wave."""
     lines = Dataset(spark, data_dir).transaction_lines()
     warehouse, landing = Warehouse.scratch(spark), scratch_location(spark, "landing")
-    for wave in range(waves):
-        restore_files(lines.where(F.pmod(F.xxhash64("file_name"), waves) == wave), landing)
+    for wave in deal(lines, "file_name", waves):
+        restore_files(wave, landing)
         files.ingest_files(warehouse, landing).run()
     return warehouse.table(files.LEDGER).read().drop("batch_id")
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart as the transaction stream leaves it, at the stored current rates."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    versions = Dataset(spark, data_dir).rate_versions()
     stream, _ = concurrently(
-        spark,
-        lambda: replay(data.transactions()),
-        lambda: store_current_rates(warehouse, data.rate_versions()),
+        spark, feeds.transactions, lambda: store_current_rates(warehouse, versions)
     )
     metrics.maintain_mart(warehouse, stream).run()
     return warehouse.mart.read()
@@ -38,56 +37,51 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily USD totals from two streams, restated whenever a rate comes late or is corrected."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    streams = concurrently(
-        spark, lambda: replay(data.transactions()), lambda: replay(data.rate_versions())
-    )
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    streams = concurrently(spark, feeds.transactions, feeds.rate_versions)
     metrics.maintain_restated_metrics(warehouse, *streams).run()
     return warehouse.table(metrics.RESTATED_METRICS).read()
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality faults per hour, counted while the transactions stream in."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    stream, fixed_rates = concurrently(
-        spark,
-        lambda: replay(data.transactions()),
-        lambda: checkpoint(usd_rates(data.rate_versions())),
-    )
-    metrics.count_faults(warehouse, stream, fixed_rates).run()
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    versions = Dataset(spark, data_dir).rate_versions()
+    inputs = concurrently(spark, feeds.transactions, lambda: checkpoint(usd_rates(versions)))
+    metrics.count_faults(warehouse, *inputs).run()
     return warehouse.table(metrics.QUALITY_COUNTERS).read()
 
 
 def stream_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-rate table as the stream of versions leaves it."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    rates.maintain_current_rates(warehouse, replay(data.rate_versions())).run()
-    return warehouse.table(rates.COUNTED_CURRENT_RATES).read()
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    rates.maintain_current_rates(warehouse, feeds.rate_versions()).run()
+    return warehouse.current_rates.read()
 
 
 def stream_rate_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over a day in which the rate stream had nothing for a currency pair."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    rates.watch_silences(warehouse, replay(data.rate_versions())).run()
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    rates.watch_silences(warehouse, feeds.rate_versions()).run()
     return warehouse.table(rates.SILENCES).read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that receives each distinct streamed transaction once."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    transactions.drop_redeliveries(warehouse, replay(data.transactions())).run()
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    transactions.drop_redeliveries(warehouse, feeds.transactions()).run()
     return warehouse.table(transactions.FIRST_DELIVERIES).read()
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed operation's latest state, after the change stream ran into an empty table."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    transactions.apply_change_stream(warehouse, replay(data.transaction_changes())).run()
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    transactions.apply_change_stream(warehouse, feeds.transaction_changes()).run()
     return warehouse.transactions.read().select(*TRANSACTIONS.names, "change_id")
 
 
 def stream_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on accounts that posted five or more transactions within ten minutes."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    transactions.alert_on_bursts(warehouse, replay(data.transactions())).run()
+    feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
+    transactions.alert_on_bursts(warehouse, feeds.transactions()).run()
     return warehouse.table(transactions.VELOCITY_ALERTS).read().drop("date_update")

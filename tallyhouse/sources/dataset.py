@@ -23,8 +23,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def _location(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._location(name))
 
     def transactions(self) -> DataFrame:
         """Source transactions before any key or quality check."""

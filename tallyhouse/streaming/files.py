@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import concurrently
+from tallyhouse.cluster import concurrently, short_lived_scratch
 from tallyhouse.schemas import ARCHIVED_LINES, COUNT, TEXT, TIME, TOTAL, TRANSACTIONS, schema
 from tallyhouse.sources.csv_files import locate_lines, parse_lines
 from tallyhouse.streaming.runner import StreamJob
@@ -49,13 +49,14 @@ def ingest_files(warehouse: Warehouse, landing: str) -> StreamJob:
     tables = [warehouse.table(spec) for spec in (INGESTED, REJECTED, LEDGER)]
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        files = parse_lines(lines, TRANSACTIONS)
-        outputs = [files.well_formed(), files.malformed(), _ledger_entries(files.records)]
-        writes = [
-            partial(table.replace, rows.withColumn("batch_id", F.lit(batch_id)), {batch_id})
-            for table, rows in zip(tables, outputs)
-        ]
-        concurrently(spark, *writes)
+        with short_lived_scratch(spark):
+            files = parse_lines(lines, TRANSACTIONS)
+            outputs = [files.well_formed(), files.malformed(), _ledger_entries(files.records)]
+            writes = [
+                partial(table.write_partition, rows, batch_id)
+                for table, rows in zip(tables, outputs)
+            ]
+            concurrently(spark, *writes)
 
     writer = locate_lines(spark.readStream.text(landing)).writeStream.foreachBatch(store)
     return StreamJob(warehouse, "file_ingestion", writer)

@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of, whole_seconds
 from tallyhouse.operators.keys import where_present
 from tallyhouse.plans.rates import current_rates
-from tallyhouse.schemas import CODE, COUNT, CURRENCY_PAIR, RATE_KEY, RATE_VERSIONS, TIME, schema
+from tallyhouse.schemas import CODE, COUNT, CURRENCY_PAIR, RATE_KEY, TIME, schema
 from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.warehouse import TableSpec, Warehouse, layout
+from tallyhouse.warehouse import TableSpec, Warehouse
 
-# The warehouse's current-rate table, with one column more.
-COUNTED_CURRENT_RATES = TableSpec(
-    layout.CURRENT_RATES.namespace,
-    layout.CURRENT_RATES.name,
-    schema(RATE_VERSIONS, version_count=COUNT),
-)
 SILENCES = TableSpec(
     "ops",
     "rate_feed_silences",
@@ -33,7 +27,7 @@ SILENCES = TableSpec(
 
 def maintain_current_rates(warehouse: Warehouse, versions: DataFrame) -> StreamJob:
     """Upsert each rate's best version so far; an older one that comes late never replaces it."""
-    table = warehouse.table(COUNTED_CURRENT_RATES)
+    table = warehouse.current_rates
     writer = current_rates(versions, version_count=F.count("*")).writeStream.outputMode("update")
     writer.foreachBatch(lambda rows, _batch_id: table.upsert(rows, RATE_KEY))
     return StreamJob(warehouse, "current_rates", writer)

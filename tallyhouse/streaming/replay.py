@@ -1,19 +1,33 @@
-"""Replaying stored data as a stream, to seed or rehearse a streaming job."""
+"""Replaying stored extracts as streams, to seed or rehearse a streaming job."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyhouse.cluster import scratch_location
+from tallyhouse.sources.dataset import Dataset
 
-BATCHES = 3
+FILES_PER_BATCH = 4
 
 
-def replay(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """A stream that delivers all of ``rows`` in about ``batches`` batches."""
-    spark = rows.sparkSession
-    landing = scratch_location(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (4 * batches))).parquet(landing)
-    files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(landing)
+@dataclass(frozen=True)
+class ReplayedDataset(Dataset):
+    """The same extracts, each as a stream that delivers all its rows in about ``batches`` batches.
+
+    A table is streamed from where it lies. Only one with too few files is first cut into more.
+    """
+
+    batches: int = 3
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        location, rows = self._location(name), super()._read(name, schema)
+        if len(rows.inputFiles()) < self.batches:
+            location = scratch_location(self.spark, "replay")
+            rows_per_file = math.ceil(rows.count() / (FILES_PER_BATCH * self.batches))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+            rows = self.spark.read.schema(schema).parquet(location)
+        files_per_batch = math.ceil(len(rows.inputFiles()) / self.batches)
+        reader = self.spark.readStream.schema(schema)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)

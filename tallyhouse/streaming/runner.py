@@ -1,20 +1,35 @@
 """Starting a stream so that it resumes from its own checkpoint."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.cluster import shuffle_tasks
 from tallyhouse.warehouse import Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "spark.sql.streaming.stateStore"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LARGE_STATE_DEFAULTS = {
+    f"{STATE_STORE}.providerClass": ROCKSDB,
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Every state partition writes files in every batch, so small state should have few.
+SMALL_STATE_PARTITIONS = 8
+
+_starting = Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start. Its checkpoint lies in the warehouse, under ``name``.
 
-    ``writer`` either has its own sink or appends to the catalog table ``append_to``.
+    ``writer`` either has its own sink or appends to the catalog table ``append_to``. State is
+    ``large_state`` if it grows with the traffic rather than with the calendar.
     """
 
     warehouse: Warehouse
@@ -34,14 +49,29 @@ class StreamJob:
         return self._start(self.writer.trigger(processingTime=interval))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        conf = self.warehouse.spark.conf
         writer.option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.name}")
-        # A stream copies the session's settings as it starts, so this one need not stay set.
-        choose_store = self.large_state and conf.get(STATE_STORE_SETTING, None) is None
-        if choose_store:
-            conf.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
+        # A stream copies the session's settings as it starts, so they need not stay changed.
+        with _starting, _settings(self.warehouse.spark, self._state_settings()):
             return writer.toTable(self.append_to) if self.append_to else writer.start()
-        finally:
-            if choose_store:
-                conf.unset(STATE_STORE_SETTING)
+
+    def _state_settings(self) -> dict[str, str]:
+        spark = self.warehouse.spark
+        if self.large_state:
+            return {name: spark.conf.get(name, v) for name, v in LARGE_STATE_DEFAULTS.items()}
+        partitions = min(shuffle_tasks(spark), SMALL_STATE_PARTITIONS)
+        return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

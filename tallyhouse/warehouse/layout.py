@@ -14,7 +14,9 @@ TRANSACTIONS = TableSpec(
     day_from="transaction_dt",
 )
 RATE_VERSIONS = TableSpec("staging", "currencies", schemas.RATE_VERSIONS)
-CURRENT_RATES = TableSpec("staging", "currency_rates_current", schemas.RATE_VERSIONS)
+CURRENT_RATES = TableSpec(
+    "staging", "currency_rates_current", schema(schemas.RATE_VERSIONS, version_count=COUNT)
+)
 MART = TableSpec("dwh", "global_metrics", schemas.MART, partition="date_update")
 
 CORE_TABLES = (TRANSACTIONS, RATE_VERSIONS, CURRENT_RATES, MART)

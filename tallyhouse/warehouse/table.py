@@ -88,6 +88,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. This is the one write that is not repeatable."""
+        self.recover()
         self._insert(self._conform(rows), overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Container[Partition] | None = None) -> None:
@@ -96,9 +97,15 @@ class Table:
         A partition that gets no rows is dropped. ``rows`` must not be read from this table;
         use ``rewrite`` for that.
         """
-        before = self.partitions()
-        written = self._insert(self._conform(rows), overwrite=True, allowed=partitions)
-        self._drop([key for key in before - written if partitions is None or key in partitions])
+        self.recover()
+        self._overwrite(rows, partitions)
+
+    def write_partition(self, rows: DataFrame, partition: Partition) -> None:
+        """Store ``rows`` as one partition, without a shuffle. Repeating it overwrites them."""
+        self.recover()
+        labelled = rows.withColumn(self.spec.partition, F.lit(partition))
+        self._conform(labelled).write.insertInto(self.name, overwrite=True)
+        self.spark.catalog.refreshTable(self.name)
 
     def rewrite(
         self,
@@ -120,12 +127,15 @@ class Table:
         if verify:
             verify(saved)
         filesystem.createNewFile(ready)
-        self.replace(saved, partitions)
+        self._overwrite(saved, partitions)
         filesystem.delete(ready, False)
         filesystem.delete(folder, True)
 
     def recover(self) -> None:
-        """Put back the rows of a ``rewrite`` that was stopped; then its job can run again."""
+        """Put back the rows of a ``rewrite`` that was stopped, so that its job can run again.
+
+        Every other write starts with this. Call it before reading the rows for a ``rewrite``.
+        """
         filesystem, journal = hadoop_path(self.spark, self._journal)
         for status in filesystem.listStatus(journal) if filesystem.exists(journal) else []:
             entry = status.getPath()
@@ -153,10 +163,12 @@ class Table:
 
     def delete(self, partitions: Container[Partition]) -> None:
         """Remove whole partitions, without reading or rewriting any row."""
+        self.recover()
         self._drop([key for key in self.partitions() if key in partitions])
 
     def truncate(self) -> None:
         """Remove all rows and keep the definition."""
+        self.recover()
         self._drop(self.partitions())
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
@@ -178,6 +190,12 @@ class Table:
             rows = rows.withColumn(self.spec.partition, day_of(self.spec.day_from))
         return rows.to(self.spark.table(self.name).schema)
 
+    def _overwrite(self, rows: DataFrame, partitions: Container[Partition] | None) -> None:
+        """Dynamic overwrite keeps a partition that gets no rows, so those are dropped after it."""
+        before = self.partitions()
+        written = self._insert(self._conform(rows), overwrite=True, allowed=partitions)
+        self._drop([key for key in before - written if partitions is None or key in partitions])
+
     def _insert(
         self, rows: DataFrame, overwrite: bool, allowed: Container[Partition] | None = None
     ) -> set[Partition]:

@@ -12,16 +12,17 @@ from tallyhouse.warehouse import Warehouse
 
 # A zone with daylight saving, for the session and the JVM, exposes any time that gets shifted.
 ZONE = "America/New_York"
+# Thousands of tiny jobs finish sooner if the JVM does not optimise their code.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    os.environ["SPARK_SUBMIT_OPTS"] = f"-Duser.timezone={ZONE} -XX:ReservedCodeCacheSize=1g"
+    os.environ["SPARK_SUBMIT_OPTS"] = f"-Duser.timezone={ZONE} {QUICK_JVM}"
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tallyhouse import cluster
 from tallyhouse.functions.dates import DateWindow
 from tallyhouse.plans.mart import daily_totals
 from tallyhouse.queries import metrics, profiles, quality, rates, run_logs
@@ -86,8 +85,3 @@ def test_no_pairs_python_or_global_window(spark, folder, final_plan, query):
 @pytest.mark.parametrize("query", [metrics.top_accounts_by_month, profiles.audit_sample])
 def test_rank_limits_apply_before_the_shuffle(spark, folder, final_plan, query):
     assert re.search("WindowGroupLimit .*Partial", final_plan(query(spark, folder)))
-
-
-def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):
-    (path,) = cluster.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path

@@ -9,7 +9,7 @@ from tallyhouse.cluster import checkpoint
 from tallyhouse.jobs.refresh import store_current_rates
 from tallyhouse.plans.rates import usd_rates
 from tallyhouse.streaming import files, metrics, rates, transactions
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import ReplayedDataset
 from tallyhouse.warehouse import Table
 from tests.support import (
     MART_ROWS,
@@ -52,15 +52,18 @@ def versions(spark, tmp_path):
 @pytest.fixture
 def run_and_crash(monkeypatch):
     """Run a job whose batch is written but never committed, so that the next run repeats it."""
-    write = Table.replace
 
-    def write_and_stop(*args):
-        write(*args)
-        raise InterruptedError
+    def then_stop(write):
+        def write_and_stop(*args):
+            write(*args)
+            raise InterruptedError
+
+        return write_and_stop
 
     def run(job):
         with monkeypatch.context() as patch:
-            patch.setattr(Table, "replace", write_and_stop)
+            patch.setattr(Table, "_overwrite", then_stop(Table._overwrite))
+            patch.setattr(Table, "write_partition", then_stop(Table.write_partition))
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 job.run()
 
@@ -108,10 +111,7 @@ def test_an_older_version_never_replaces_a_newer_one(warehouse, versions, run_an
     run_and_crash(job)
     versions.send(VERSIONS[2])
     job.run()
-    assert_rows(
-        warehouse.table(rates.COUNTED_CURRENT_RATES).read(), [(*VERSIONS[0], 1), (*VERSIONS[1], 2)]
-    )
-    assert_rows(warehouse.current_rates.read(), VERSIONS[:2])
+    assert_rows(warehouse.current_rates.read(), [(*VERSIONS[0], 1), (*VERSIONS[1], 2)])
 
 
 def test_a_late_version_shortens_a_silence(warehouse, versions, run_and_crash):
@@ -174,13 +174,26 @@ def test_each_landed_file_is_ingested_once(warehouse, tmp_path, run_and_crash):
     )
 
 
-def test_replay_delivers_every_row_in_several_batches(spark, tmp_path):
-    query = (
-        replay(spark.range(1000, numPartitions=1))
-        .writeStream.format("noop")
-        .trigger(availableNow=True)
-        .start(checkpointLocation=str(tmp_path))
-    )
+def test_a_started_job_keeps_running_and_leaves_the_session_as_it_was(spark, warehouse, payments):
+    settings = spark.conf.getAll
+    query = transactions.drop_redeliveries(warehouse, payments.stream).start("1 second")
+    try:
+        payments.send(*PAYMENTS)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+    table = warehouse.table(transactions.FIRST_DELIVERIES)
+    spark.catalog.refreshTable(table.name)
+    assert_rows(table.read(), PAYMENTS)
+
+
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_replay_delivers_every_row_in_several_batches(spark, tmp_path, file_count):
+    rows = staged(spark, PAYMENTS * 30).transactions
+    rows.repartition(file_count).write.parquet(str(tmp_path / "bank_transactions.parquet"))
+    writer = ReplayedDataset(spark, str(tmp_path)).transactions().writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert (len(sizes), sum(sizes)) == (3, 1000)
+    assert (len(sizes), sum(sizes)) == (3, 120)

@@ -65,12 +65,12 @@ def test_a_rewrite_that_stops_after_deleting_is_recovered_once(spark, warehouse,
     warehouse.mart.replace(frame(spark, MART_ROWS, schemas.MART))
 
     def delete_and_stop(table, _rows, partitions):
-        table.delete(partitions)
+        table._drop(partitions)
         raise InterruptedError
 
     new = ("2024-05-01", 826, "1", "1", 1)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace", delete_and_stop)
+        patch.setattr(Table, "_overwrite", delete_and_stop)
         warehouse.mart.upsert(frame(spark, [new], schemas.MART), schemas.MART_KEY)
     again = reopened(warehouse)
     assert_rows(again.mart.read(), [*MART_ROWS, new])
