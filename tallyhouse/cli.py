@@ -128,8 +128,9 @@ def catch_up_command(spark: SparkSession, args: Arguments) -> bool:
 
 def backfill_command(spark: SparkSession, args: Arguments) -> bool:
     """Replace a historical range of the mart and list what each day lost and gained."""
-    days = refresh.backfill(_warehouse(spark, args), DateWindow(*args.days))
-    _print_rows(days.orderBy("logical_date"))
+    warehouse, window = _warehouse(spark, args), DateWindow(*args.days)
+    refresh.require_dated(warehouse.transactions.read())
+    _print_rows(refresh.backfill(warehouse, window).orderBy("logical_date"))
     return True
 
 
@@ -147,6 +148,19 @@ def preview_command(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def inspect_command(spark: SparkSession, args: Arguments) -> bool:
+    """List each file's columns with their record counts and inferred types."""
+    _print_rows(_delivery(args).infer_columns(spark).orderBy("source", "file_name", "position"))
+    return True
+
+
+def quarantine_command(spark: SparkSession, args: Arguments) -> bool:
+    """Store the records that would fail a load in the quarantine, for repair."""
+    count = load.quarantine_malformed(_warehouse(spark, args), _delivery(args)).count()
+    _print({"malformed_records": count})
+    return count == 0
+
+
 def verify_command(spark: SparkSession, args: Arguments) -> bool:
     """Empty the warehouse, bulk-load the files and evaluate the warehouse assertions."""
     window, sources = DateWindow(*args.days), _delivery(args).parse(spark)
@@ -240,6 +254,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], bool], Sequence[st
     "backfill": (backfill_command, [*WAREHOUSE, "--days"]),
     "restate": (restate_command, WAREHOUSE),
     "preview": (preview_command, DELIVERY),
+    "inspect": (inspect_command, DELIVERY),
+    "quarantine": (quarantine_command, [*WAREHOUSE, *DELIVERY]),
     "verify": (verify_command, [*WAREHOUSE, *DELIVERY, "--days", "--expected-rows"]),
     "report": (report_command, [*WAREHOUSE, *DELIVERY, "--skip-bad-files"]),
     "check-report": (check_report_command, WAREHOUSE),

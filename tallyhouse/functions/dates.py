@@ -22,6 +22,11 @@ def parse_day(day: Day) -> date:
     return day if isinstance(day, date) else date.fromisoformat(day)
 
 
+def day_literal(day: date | None) -> Column:
+    """A constant day. ``lit`` fails on the placeholder years before 1000 that sources may send."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 @dataclass(frozen=True)
 class DateWindow:
     """A range of calendar days that includes both ends."""
@@ -50,12 +55,12 @@ class DateWindow:
 
     def covers(self, day: str) -> Column:
         """Whether the date column ``day`` lies in the window; null for a null date."""
-        return F.col(day).between(self.start, self.end)
+        return F.col(day).between(day_literal(self.start), day_literal(self.end))
 
     def calendar(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per day of the window."""
         offsets = spark.range(len(self.days()), numPartitions=1)
-        return offsets.select(F.date_add(F.lit(self.start), F.col("id").cast("int")).alias(name))
+        return offsets.select((day_literal(self.start) + F.col("id").cast("int")).alias(name))
 
 
 def day_of(time: str) -> Column:

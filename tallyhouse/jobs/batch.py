@@ -13,13 +13,14 @@ from tallyhouse.jobs.refresh import (
     EmptyStagingError,
     Refresh,
     checked_refresh,
+    require_dated,
     resolve_window,
     store_current_rates,
 )
 from tallyhouse.plans import quality
 from tallyhouse.schemas import COUNT, DATE, TEXT, TIME, schema
 from tallyhouse.sources.csv_files import Delivery
-from tallyhouse.warehouse import TableSpec, Warehouse
+from tallyhouse.warehouse import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -124,18 +125,15 @@ def catch_up(
     load_staging(warehouse, delivery, strict)
     staged = warehouse.staged()
     if enforce:
-        resolve_window(staged.transactions, first_day, last_day)
+        require_dated(staged.transactions)
     refreshes = []
     for step in steps:
-        calendar = step.calendar(warehouse.spark, "date_update")
         try:
             refresh = checked_refresh(warehouse, step, staged, enforce)
         except quality.QualityGateError as error:
-            outcomes.append(_outcomes(calendar, "refused", error.failures))
+            _record(outcomes, step, error.failures, published=None)
             raise
-        counts = refresh.rows.groupBy("date_update").agg(F.count("*").alias("refreshed_rows"))
-        per_day = calendar.join(counts, "date_update", "left").fillna(0)
-        outcomes.append(_outcomes(per_day, "published", quality.failures(refresh.checks)))
+        _record(outcomes, step, quality.failures(refresh.checks), refresh.rows)
         refreshes.append(refresh)
     return refreshes
 
@@ -152,11 +150,19 @@ def _consecutive(days: list[date], longest: int) -> list[DateWindow]:
     return windows
 
 
-def _outcomes(days: DataFrame, state: str, failed: dict[str, int]) -> DataFrame:
-    return days.withColumnRenamed("date_update", "logical_date").withColumns(
-        {
-            "state": F.lit(state),
-            "failed_checks": F.lit(quality.describe(failed)),
-            "recorded_at": F.localtimestamp(),
-        }
+def _record(
+    outcomes: Table, step: DateWindow, failed: dict[str, int], published: DataFrame | None
+) -> None:
+    """Log each day of a step as published, with its number of rows, or as refused."""
+    days = step.calendar(outcomes.spark, "date_update")
+    if published is not None:
+        days = days.join(published.groupBy("date_update").count(), "date_update", "left")
+    outcomes.append(
+        days.select(
+            F.col("date_update").alias("logical_date"),
+            F.lit("refused" if published is None else "published").alias("state"),
+            (F.lit(None) if published is None else F.zeroifnull("count")).alias("refreshed_rows"),
+            F.lit(quality.describe(failed)).alias("failed_checks"),
+            F.localtimestamp().alias("recorded_at"),
+        )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import concurrently
+from tallyhouse.functions.dates import day_literal
 from tallyhouse.operators.keys import where_present
 from tallyhouse.plans.mart import with_day
 from tallyhouse.schemas import CURRENCY_PAIR, RATE_RECORDS, TRANSACTIONS
@@ -85,7 +86,7 @@ def suggest(transactions: DataFrame, versions: DataFrame, recent_days: int = 14)
 
 
 def _suggest_for(rows: DataFrame, subject: Subject, last_past_day: date | None) -> DataFrame:
-    is_past = F.col("date_update") <= last_past_day
+    is_past = F.col("date_update") <= day_literal(last_past_day)
     past = rows.where(is_past)
     min_rows = RARE * past.count()
     rules = [

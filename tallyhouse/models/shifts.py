@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
+from tallyhouse.functions.dates import day_literal
 from tallyhouse.functions.money import convert
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.accounts import ACCOUNT
@@ -76,7 +77,7 @@ def _in_both_roles(daily: DataFrame) -> DataFrame:
 
 def _sharp_days(daily: DataFrame, min_shift: float) -> DataFrame:
     """The days that moved, with both totals. A day without any traffic can be one of them."""
-    first_day, last_day = date_bounds(daily).first()
+    first_day, last_day = map(day_literal, date_bounds(daily).first())
     total, baseline = F.col("usd_total"), F.col("baseline_usd_total")
     sums = [
         F.zeroifnull(F.sum(F.when(F.col("sign") == sign, F.col("usd")))).cast(TOTAL).alias(name)
@@ -98,7 +99,7 @@ def _member_changes(rows: DataFrame, daily: DataFrame, days: list[date]) -> Data
     """The USD value of each category and account on a moved day, less that on its baseline."""
     rates = (
         _in_both_roles(daily.where(F.col("usd_rate").isNotNull()))
-        .where(F.col("shift_day").isin(days))
+        .where(F.col("shift_day").isin(*map(day_literal, days)))
         .withColumnRenamed("currency_from", "currency_code")
         .select(*CURRENCY_DAY, "shift_day", _signed_rate())
     )

@@ -1 +1,5 @@
-"""The warehouse's computations, as functions from DataFrames to DataFrames."""
+"""The warehouse's computations, as functions from DataFrames to DataFrames.
+
+None writes a table. Those that must first measure a lookup or look for hot keys run small Spark
+jobs as they are called; the rest are lazy.
+"""

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DateWindow, day_of
+from tallyhouse.functions.dates import DateWindow, day_literal, day_of
 from tallyhouse.functions.money import convert
 from tallyhouse.schemas import MART_KEY, MONEY
 
@@ -31,7 +31,7 @@ def dated(transactions: DataFrame, window: DateWindow | None = None) -> DataFram
 
 def on_days(transactions: DataFrame, days: Iterable[date]) -> DataFrame:
     """The transactions of the given days."""
-    return with_day(transactions).where(F.col("date_update").isin(*sorted(days)))
+    return with_day(transactions).where(F.col("date_update").isin(*map(day_literal, sorted(days))))
 
 
 def days_of(rows: DataFrame) -> set[date | None]:

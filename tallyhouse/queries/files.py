@@ -11,7 +11,7 @@ from tallyhouse.plans.quality import QualityGateError
 from tallyhouse.plans.reporting import figures_panel
 from tallyhouse.schemas import MART, RATE_RECORDS, RATE_VERSIONS, TRANSACTIONS
 from tallyhouse.sources.archive import restore_files
-from tallyhouse.sources.csv_files import Delivery, by_source, infer_columns, read_files
+from tallyhouse.sources.csv_files import Delivery, read_files
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse import Warehouse
 
@@ -44,13 +44,7 @@ def scan_rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and inferred types of every source file, to spot drift before a load."""
-    delivery = _delivery(spark, data_dir)
-    transactions, rates = concurrently(
-        spark,
-        lambda: infer_columns(spark, delivery.transactions),
-        lambda: infer_columns(spark, delivery.rates),
-    )
-    return by_source(transactions, rates)
+    return _delivery(spark, data_dir).infer_columns(spark)
 
 
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,15 @@ class Delivery:
             lambda: read_files(spark, self.rates, schemas.RATE_RECORDS),
         )
 
+    def infer_columns(self, spark: SparkSession) -> DataFrame:
+        """The columns of all files of both sources; see ``infer_columns``."""
+        transactions, rates = concurrently(
+            spark,
+            lambda: infer_columns(spark, self.transactions),
+            lambda: infer_columns(spark, self.rates),
+        )
+        return by_source(transactions, rates)
+
 
 def read_files(spark: SparkSession, location: str, schema: StructType) -> ParsedFiles:
     """Read the CSV files at ``location`` with ``schema``; see ``parse_lines``."""

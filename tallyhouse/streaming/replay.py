@@ -28,6 +28,7 @@ class ReplayedDataset(Dataset):
             rows_per_file = math.ceil(rows.count() / (FILES_PER_BATCH * self.batches))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
             rows = self.spark.read.schema(schema).parquet(location)
-        files_per_batch = math.ceil(len(rows.inputFiles()) / self.batches)
+        share = len(rows.inputFiles()) / self.batches
+        files_per_batch = 1 if share < 2 else math.ceil(share)
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)

@@ -12,6 +12,7 @@ TRANSACTIONS = TableSpec(
     schema(schemas.TRANSACTIONS, change_id=COUNT, dropped_rows=COUNT, date_update=DATE),
     partition="date_update",
     day_from="transaction_dt",
+    optional=("change_id", "dropped_rows"),
 )
 RATE_VERSIONS = TableSpec("staging", "currencies", schemas.RATE_VERSIONS)
 CURRENT_RATES = TableSpec(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Container, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -35,7 +35,7 @@ class TableSpec:
     """What a table is called and holds.
 
     ``partition`` names a date or integer column of ``schema``. With ``day_from``, writes fill
-    that column with the day of the named time column.
+    that column with the day of the named time column. A write may leave out ``optional`` columns.
     """
 
     namespace: str
@@ -43,13 +43,14 @@ class TableSpec:
     schema: StructType
     partition: str | None = None
     day_from: str | None = None
+    optional: tuple[str, ...] = ()
 
 
 class Table:
     """A writer's handle on one table. Get it from ``Warehouse.table``.
 
-    Writes match columns by name; a column that the rows lack is stored as null. A partitioned
-    write first counts its rows, so checkpoint those that are costly to compute.
+    Writes match columns by name and ignore surplus ones. A partitioned write first counts its
+    rows, so checkpoint those that are costly to compute.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, journal: str):
@@ -74,8 +75,8 @@ class Table:
 
     def in_partitions(self, partitions: set[Partition]) -> Column:
         """A filter that prunes the scan to ``partitions``."""
-        column = F.col(self.spec.partition)
-        listed = column.isin(*sorted(partitions - {None}))
+        column, kind = F.col(self.spec.partition), self.spec.schema[self.spec.partition].dataType
+        listed = column.isin(*(F.lit(str(key)).cast(kind) for key in sorted(partitions - {None})))
         return listed | column.isNull() if None in partitions else listed
 
     def add_missing_columns(self) -> list[str]:
@@ -188,6 +189,9 @@ class Table:
         """Put columns in the stored order, because ``insertInto`` binds them by position."""
         if self.spec.day_from:
             rows = rows.withColumn(self.spec.partition, day_of(self.spec.day_from))
+        lacking = set(self.spec.schema.names) - {*rows.columns, *self.spec.optional}
+        if lacking:
+            raise ValueError(f"Rows for {self.name} lack {', '.join(sorted(lacking))}")
         return rows.to(self.spark.table(self.name).schema)
 
     def _overwrite(self, rows: DataFrame, partitions: Container[Partition] | None) -> None:
@@ -226,7 +230,7 @@ class Table:
         arranged = rows.withColumn("_task", task).repartitionById(tasks, "_task")
         return arranged.drop("_task"), set(files)
 
-    def _drop(self, partitions: Sequence[Partition] | set[Partition]) -> None:
+    def _drop(self, partitions: Iterable[Partition]) -> None:
         literals = ["NULL" if key is None else f"'{key}'" for key in partitions]
         if literals:
             specs = ", ".join(f"PARTITION ({self.spec.partition} = {text})" for text in literals)

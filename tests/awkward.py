@@ -109,7 +109,11 @@ def _transactions(draw: random.Random) -> list[tuple]:
     storm = [
         payment(f"retry{n % 40}", "19.99", "2024-03-10 02:30:00", 978, "pool") for n in range(250)
     ]
-    return [_transaction(draw, operation_id) for operation_id in ids] + storm
+    far_off = [
+        payment(f"op{n}", "1", f"{day} 12:00:00.5")
+        for n, day in enumerate(["0001-01-01", "1969-12-31", "9999-12-31"])
+    ]
+    return [_transaction(draw, operation_id) for operation_id in ids] + storm + far_off
 
 
 def _versions(draw: random.Random) -> list[tuple]:

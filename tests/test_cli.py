@@ -62,6 +62,14 @@ def test_preview_needs_no_warehouse(spark, tmp_path, capsys):
     assert "transaction_records=4" in capsys.readouterr().out
 
 
+def test_a_corrupt_amount_shows_in_inspection_and_quarantine(spark, run, tmp_path, capsys):
+    # The amount is corrupted on purpose.
+    files = sources(tmp_path, [payment("p1", "n/a", None)])
+    assert main(["inspect", *files], spark) == 0
+    assert "amount\t1\t0\ttext" in capsys.readouterr().out
+    assert "malformed_records=1" in run("quarantine", *files, status=1)
+
+
 def test_audit_takes_its_days_and_tasks_as_options(run, tmp_path):
     runs = [("job", "r1", "2024-05-01", "success", None, None)]
     attempts = [("job", "r1", "load", 1, "success", None, None)]

@@ -49,6 +49,11 @@ def test_rows_outside_the_window_are_refused(spark, warehouse):
     assert warehouse.mart.read().isEmpty()
 
 
+def test_rows_without_a_required_column_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="lack amount$"):
+        warehouse.transactions.replace(staged(spark).transactions.drop("amount"))
+
+
 def test_upsert_replaces_by_key_with_nulls_equal(spark, warehouse):
     warehouse.mart.replace(frame(spark, [*MART_ROWS, UNDATED], schemas.MART))
     new = [
