@@ -23,10 +23,13 @@ BROADCAST_MAX_BYTES = 100 * 2**20
 KEY_SLOTS = 8192
 
 
+def _min_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_MIN_ROWS)))
+
+
 def fair_share(spark: SparkSession, total_rows: int) -> float:
     """The most rows of one key that a task should get. Small inputs are never worth splitting."""
-    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_MIN_ROWS)))
-    return max(total_rows / shuffle_tasks(spark), min_rows)
+    return max(total_rows / shuffle_tasks(spark), _min_rows(spark))
 
 
 @dataclass(frozen=True)
@@ -44,8 +47,10 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Take the census in one pass over the key columns."""
         slot = F.pmod(F.hash(*keys), F.lit(KEY_SLOTS))
-        sizes = dict(rows.select(slot.alias("slot")).groupBy("slot").count().collect())
-        total = sum(sizes.values())
+        candidate = F.when(F.col("count") > _min_rows(rows.sparkSession), F.col("slot"))
+        counts = rows.groupBy(slot.alias("slot")).count()
+        sizes = dict(counts.groupBy(candidate).sum("count").collect())
+        total = sizes.pop(None, 0) + sum(sizes.values())
         # A slot of ordinary keys is not hot, however many tasks there are.
         share = max(fair_share(rows.sparkSession, total), 2 * total / KEY_SLOTS)
         return cls(slot, {key: math.ceil(n / share) for key, n in sizes.items() if n > share})

@@ -131,6 +131,7 @@ class DatabaseTable:
             self.url,
             f"(SELECT {columns} FROM {self.table}) AS stored",
             predicates=[f"{start} AND {end}" for start, end in zip(starts, ends)],
+            # Later filters stay in Spark, because a database may compare text less exactly.
             properties={"fetchsize": "10000", **self.properties, "pushDownPredicate": "false"},
         )
         return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in TRANSACTIONS))

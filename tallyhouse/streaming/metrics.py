@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import hour_of
+from tallyhouse.functions.dates import day_of, hour_of
 from tallyhouse.functions.money import convert
 from tallyhouse.operators.keys import where_present
-from tallyhouse.operators.skew import is_broadcastable
-from tallyhouse.plans.mart import at_mart_grain, daily_totals, dated, value_totals, with_day
+from tallyhouse.plans.mart import at_mart_grain, daily_totals, dated, value_totals
 from tallyhouse.plans.rates import VERSION_ORDER, quoted_in
 from tallyhouse.schemas import COUNT, CURRENCY_DAY, MART, MART_KEY, MONEY, TIME, USD, schema
 from tallyhouse.streaming.runner import StreamJob
@@ -84,21 +83,31 @@ def maintain_restated_metrics(
 
 
 def count_faults(warehouse: Warehouse, transactions: DataFrame, usd_rates: DataFrame) -> StreamJob:
-    """Count quality faults per clock hour, against a fixed, stored table of ``usd_rates``."""
+    """Count quality faults per clock hour, against a stored table of ``usd_rates``.
+
+    The state is a few counters per hour and currency. Only those meet the rates, and every
+    batch derives the table from them afresh.
+    """
     table = warehouse.table(QUALITY_COUNTERS)
-    rates = F.broadcast(usd_rates) if is_broadcastable(usd_rates) else usd_rates
-    counters = (
-        with_day(transactions)
-        .join(rates, CURRENCY_DAY, "left")
-        .groupBy(hour_of("transaction_dt").alias("hour_start"))
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_if(F.isnull("operation_id")).alias("missing_operation_ids"),
-            F.count_if(F.isnull("amount")).alias("missing_amounts"),
-            F.count_if(F.col("amount") < 0).alias("negative_amounts"),
-            F.count_if(F.isnull("usd_rate")).alias("missing_rates"),
+    counters = {
+        "transaction_count": F.count("*"),
+        "missing_operation_ids": F.count_if(F.isnull("operation_id")),
+        "missing_amounts": F.count_if(F.isnull("amount")),
+        "negative_amounts": F.count_if(F.col("amount") < 0),
+    }
+
+    def store(counted: DataFrame, _batch_id: int) -> None:
+        unrated = F.when(F.isnull("usd_rate"), F.col("transaction_count")).otherwise(0)
+        table.replace(
+            counted.withColumn("date_update", day_of("hour_start"))
+            .join(usd_rates, CURRENCY_DAY, "left")
+            .withColumn("missing_rates", unrated)
+            .groupBy("hour_start")
+            .agg(*(F.sum(name).alias(name) for name in [*counters, "missing_rates"]))
         )
-    )
-    writer = counters.writeStream.outputMode("update")
-    writer.foreachBatch(lambda rows, _batch_id: table.upsert(rows, ["hour_start"]))
+
+    by_currency = transactions.groupBy(
+        hour_of("transaction_dt").alias("hour_start"), "currency_code"
+    ).agg(*(counter.alias(name) for name, counter in counters.items()))
+    writer = by_currency.writeStream.outputMode("complete").foreachBatch(store)
     return StreamJob(warehouse, "quality_counters", writer)

@@ -26,7 +26,10 @@ SILENCES = TableSpec(
 
 
 def maintain_current_rates(warehouse: Warehouse, versions: DataFrame) -> StreamJob:
-    """Upsert each rate's best version so far; an older one that comes late never replaces it."""
+    """Upsert each rate's best version so far; an older one that comes late never replaces it.
+
+    The state is that best version, so the stream must see every version of the rates it maintains.
+    """
     table = warehouse.current_rates
     writer = current_rates(versions, version_count=F.count("*")).writeStream.outputMode("update")
     writer.foreachBatch(lambda rows, _batch_id: table.upsert(rows, RATE_KEY))

@@ -76,8 +76,8 @@ class Warehouse:
         raise ValueError(f"{name!r} is not one of the warehouse's core tables")
 
     def holds(self, spec: TableSpec) -> bool:
-        """Whether a table exists here, without creating it."""
-        filesystem, path = hadoop_path(self.spark, self._folder(spec))
+        """Whether this or an earlier session has created the table here."""
+        filesystem, path = hadoop_path(self.spark, f"{self._home(spec.namespace)}/{spec.name}")
         return filesystem.exists(path)
 
     def table(self, spec: TableSpec) -> Table:
@@ -95,11 +95,12 @@ class Warehouse:
             self._open[name] = table
         return self._open[name]
 
-    def _folder(self, spec: TableSpec) -> str:
-        return f"{self.location}/{spec.namespace}/{spec.name}"
+    def _home(self, namespace: str) -> str:
+        """A namespace's location, in which Spark leaves an empty folder for each table."""
+        return f"{self.location}/_catalog/{namespace}"
 
     def _ensure_namespace(self, namespace: str) -> None:
-        name, home = self.prefix + namespace, f"{self.location}/_catalog/{namespace}"
+        name, home = self.prefix + namespace, self._home(namespace)
         if not self.spark.catalog.databaseExists(name):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION :home", {"home": home})
             return
@@ -112,18 +113,21 @@ class Warehouse:
 
         Spark creates managed tables only on empty folders, and without a metastore it forgets
         them with the session. So the table is created empty and then pointed at its folder.
+        A folder that the warehouse did not create is never taken over.
         """
         spec = table.spec
-        folder = self._folder(spec)
+        folder = f"{self.location}/{spec.namespace}/{spec.name}"
         filesystem, path = hadoop_path(self.spark, folder)
         was_stored = filesystem.exists(path)
-        filesystem.mkdirs(path)
+        if was_stored and not self.holds(spec):
+            raise ValueError(f"{folder} exists and is not a table of this warehouse")
         definition = f"CREATE TABLE {table.name} ({spec.schema.toDDL()}) USING parquet"
         if spec.partition:
             definition += (
                 f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({spec.partition})"
             )
         self.spark.sql(definition)
+        filesystem.mkdirs(path)
         self.spark.sql(f"ALTER TABLE {table.name} SET LOCATION :folder", {"folder": folder})
         if was_stored and spec.partition:
             self.spark.catalog.recoverPartitions(table.name)

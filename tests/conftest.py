@@ -31,7 +31,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.warehouse.dir": str(folder / "default"),
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -35,6 +35,15 @@ def test_a_namespace_cannot_serve_two_locations(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), warehouse.prefix).ensure_tables()
 
 
+def test_a_foreign_folder_is_never_taken_over(spark, warehouse, tmp_path):
+    foreign = tmp_path / "staging" / "transactions" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not ours")
+    with pytest.raises(ValueError, match="not a table of this warehouse"):
+        Warehouse(spark, str(tmp_path), warehouse.prefix).reset()
+    assert foreign.exists()
+
+
 def test_replacing_a_window_leaves_the_files_of_other_days_alone(spark, warehouse):
     mart = warehouse.mart
     mart.replace(frame(spark, MART_ROWS, schemas.MART))
