@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, materialize
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.rates import current_rates, usable
 from tallyhouse.schemas import RATE, RATE_KEY
@@ -40,7 +40,8 @@ def consensus(versions: DataFrame, sigmas: int = 3, end_values: int = END_VALUES
     values = used.groupBy(*RATE_KEY, units.alias("value")).agg(F.count("*").alias("weight"))
     settled = []
     while True:
-        values = checkpoint(values)
+        # A checkpoint would inherit Spark's size estimate, which every pass squares.
+        values = materialize(values, "rate-values")
         verdicts = checkpoint(_clip_groups(_summaries(values, end_values), sigmas))
         settled.append(verdicts.where(F.col("kept_count").isNotNull()))
         limits = verdicts.where(F.col("kept_count").isNull()).select(*RATE_KEY, "low", "high")

@@ -53,6 +53,13 @@ def test_consensus_equals_repeated_clipping(spark, end_values):
     assert_consensus(consensus(versions, end_values=end_values), versions)
 
 
+def test_consensus_may_take_many_passes(spark):
+    # Each outlier hides the next, and a pass that sees one value per end removes only one.
+    rates = [Decimal(4**power) / 10**8 for power in [*[0] * 20, *range(1, 29)]]
+    versions = frame(spark, [version(n, 978, DAY, r) for n, r in enumerate(rates)], RATE_VERSIONS)
+    assert_consensus(consensus(versions, end_values=1), versions)
+
+
 def test_consensus_on_the_extracts(spark, data_root):
     folder = str(data_root / "sf0.01")
     assert_consensus(clipped_rate_consensus(spark, folder), Dataset(spark, folder).rate_versions())
