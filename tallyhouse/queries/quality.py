@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.verify import create_session_view
 from tallyhouse.operators.keys import repeated_keys
-from tallyhouse.plans import diagnostics, quality
+from tallyhouse.plans import cleansing, diagnostics, quality
 from tallyhouse.plans.rates import current_rates
 from tallyhouse.schemas import MART_KEY, RATE_KEY
 from tallyhouse.sources.dataset import Dataset
@@ -58,7 +58,7 @@ def duplicate_rate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_operation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that break the staging key, telling redeliveries from conflicts."""
-    return diagnostics.repeated_operation_ids(Dataset(spark, data_dir).transactions())
+    return cleansing.repeated_operation_ids(Dataset(spark, data_dir).transactions())
 
 
 def duplicate_mart_grain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,24 +14,23 @@ MAX_LINES_PER_PIECE = 5_000_000
 def restore_files(lines: DataFrame, folder: str) -> str:
     """Add the files in ``lines`` (file_name, line_no, line_text) to ``folder``, and return it.
 
-    A file is written in pieces, as ``file_name=NAME/first_line=N/part-*``, so that many tasks
+    A file is written in pieces, as ``piece=NAME@FIRST_LINE/part-*``, so that many tasks
     share a very large one. ``sources.csv_files`` reads the pieces back as one file. A line
     that the archive lacks comes back empty, so that the others keep their numbers.
     """
     spark = lines.sparkSession
     lines_per_piece = min(math.ceil(fair_share(spark, lines.count()) / 2), MAX_LINES_PER_PIECE)
     line_no = F.col("line_no")
-    piece = ["file_name", "first_line"]
-    line_before = F.lag("line_no").over(Window.partitionBy(*piece).orderBy("line_no"))
-    absent_lines = line_no - F.coalesce(line_before + 1, "first_line")
+    first_line = line_no - (line_no - 1) % lines_per_piece
+    line_before = F.lag("line_no").over(Window.partitionBy("piece").orderBy("line_no"))
+    absent_lines = line_no - F.coalesce(line_before + 1, first_line)
     (
-        lines.withColumn("file_name", F.url_encode("file_name"))
-        .withColumn("first_line", line_no - (line_no - 1) % lines_per_piece)
-        .repartition(shuffle_tasks(spark), *piece)
+        lines.withColumn("piece", F.concat_ws("@", F.url_encode("file_name"), first_line))
+        .repartition(shuffle_tasks(spark), "piece")
         .withColumn("value", F.concat(F.repeat(F.lit("\n"), absent_lines.cast("int")), "line_text"))
-        .sortWithinPartitions(*piece, "line_no")
-        .select(*piece, "value")
-        .write.partitionBy(*piece)
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", "value")
+        .write.partitionBy("piece")
         .mode("append")
         .text(folder)
     )

@@ -26,7 +26,7 @@ from tallyhouse.operators.skew import lookup_join
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 # The end of the path of a file that is stored in pieces; see sources.archive.
-PIECE_PATH = r"/file_name=([^/]+)/first_line=([0-9]+)/[^/]+$"
+PIECE_PATH = r"/piece=([^/]*)@([0-9]+)/[^/]+$"
 
 FILE_ORDER = ["file_name", "line_no"]
 
@@ -197,7 +197,7 @@ def _with_scan_id(lines: DataFrame) -> DataFrame:
 def _read_headers(lines: DataFrame) -> tuple[DataFrame, int]:
     """Each path with its file's name and header, and the greatest number of header columns."""
     piece_of = F.regexp_extract("path", PIECE_PATH, 1)
-    is_piece = piece_of != ""
+    is_piece = F.col("path").rlike(PIECE_PATH)
     # A piece's name is escaped by the archive, by the partitioned write and by the path's URL.
     archived_name = F.url_decode(F.url_decode(F.url_decode(piece_of)))
     base_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))

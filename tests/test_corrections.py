@@ -66,8 +66,7 @@ def test_deduplication_accounts_for_every_row(spark, warehouse):
     latest, earlier = payment("p", "1", "2024-05-02 00:00:00"), payment("p", "9", None)
     anonymous = payment(None, "1", None)
     rows = [latest, latest, earlier, earlier, anonymous, PAYMENTS[0]]
-    warehouse.transactions.replace(frame(spark, rows, schemas.TRANSACTIONS))
-    cleanse.stage_unique(warehouse, warehouse.transactions.read())
+    cleanse.stage_unique(warehouse, frame(spark, rows, schemas.TRANSACTIONS))
     assert_rows(
         warehouse.transactions.read().select(*schemas.TRANSACTIONS.names, "dropped_rows"),
         [(*latest, 3), (*PAYMENTS[0], 0)],

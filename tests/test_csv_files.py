@@ -51,7 +51,7 @@ def test_a_file_restored_in_pieces_reads_as_one(spark, tmp_path, as_if_large):
     numbers = [2, 3, 4, 9, 10, 40, *range(50, 90)]
     lines = [("big.csv", 1, HEADER), *(("big.csv", n, f"p,{n},1") for n in numbers)]
     folder = restore_files(frame(spark, lines, ARCHIVED_LINES), str(tmp_path))
-    assert len(list(tmp_path.glob("*/*/part-*"))) > 5
+    assert len(list(tmp_path.glob("*/part-*"))) > 5
     records = read_files(spark, folder, TRANSACTIONS).well_formed()
     assert_rows(
         records.select("file_name", "line_no", "currency_code"),

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, against that statement."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -28,6 +29,7 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "account_running_totals",
     "attach_daily_rate",
     "convert_at_transaction_time",
+    "dedupe_transactions",
     "load_sources_to_staging",
     "merge_transaction_changes",
     "overlapping_runs",
@@ -58,14 +60,38 @@ def check(spark, name, folder):
     assert_same_table(found, run_sql(definition(name), folder))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_the_extracts(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+def check_selected(request, spark, folder) -> dict[str, Future]:
+    """Check the queries whose tests were selected, a few at a time, as each leaves cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(check, spark, name, folder) for name in names}
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_awkward_rows(spark, awkward, name):
-    check(spark, name, awkward)
+@pytest.fixture(scope="module")
+def on_the_extracts(request, spark, data_root):
+    return check_selected(request, spark, data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward):
+    return check_selected(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder = write_extracts(tmp_path_factory.mktemp("empty"), empty=True)
+    return check_selected(request, spark, folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_the_extracts(on_the_extracts, name):
+    on_the_extracts[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_rows(on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -75,5 +101,5 @@ def test_with_hot_keys_split(spark, awkward, name):
 
 
 @pytest.mark.parametrize("name", WITH_ROWS_EVEN_FOR_EMPTY_TABLES)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_extracts(tmp_path, empty=True))
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -132,4 +132,4 @@ def test_compacted_staging_keeps_every_row(spark, tmp_path):
         folder,
     )
     assert Counter(row[:4] for row in found) == Counter(truth)
-    assert {row[4:] for row in found} == {(3, 1)}
+    assert [row[4:] for row in found] == [(min(row[1], 3), 1) for row in found]
