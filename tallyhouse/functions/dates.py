@@ -68,9 +68,9 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
-def hour_of(time: str) -> Column:
-    """The start of the clock hour that a time falls in."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+def at_hour(day: Column, hour: Column) -> Column:
+    """The time at which a clock hour of a day starts."""
+    return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
 def epoch_micros(time: str) -> Column:

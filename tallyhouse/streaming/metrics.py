@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, hour_of
+from tallyhouse.functions.dates import at_hour, day_of
 from tallyhouse.functions.money import convert
 from tallyhouse.operators.keys import where_present
 from tallyhouse.plans.mart import at_mart_grain, daily_totals, dated, value_totals
@@ -99,15 +99,16 @@ def count_faults(warehouse: Warehouse, transactions: DataFrame, usd_rates: DataF
     def store(counted: DataFrame, _batch_id: int) -> None:
         unrated = F.when(F.isnull("usd_rate"), F.col("transaction_count")).otherwise(0)
         table.replace(
-            counted.withColumn("date_update", day_of("hour_start"))
-            .join(usd_rates, CURRENCY_DAY, "left")
+            counted.join(usd_rates, CURRENCY_DAY, "left")
             .withColumn("missing_rates", unrated)
-            .groupBy("hour_start")
+            .groupBy(at_hour(F.col("date_update"), F.col("hour")).alias("hour_start"))
             .agg(*(F.sum(name).alias(name) for name in [*counters, "missing_rates"]))
         )
 
     by_currency = transactions.groupBy(
-        hour_of("transaction_dt").alias("hour_start"), "currency_code"
+        "currency_code",
+        day_of("transaction_dt").alias("date_update"),
+        F.hour("transaction_dt").alias("hour"),
     ).agg(*(counter.alias(name) for name, counter in counters.items()))
     writer = by_currency.writeStream.outputMode("complete").foreachBatch(store)
     return StreamJob(warehouse, "quality_counters", writer)

@@ -28,21 +28,17 @@ _starting = Lock()
 class StreamJob:
     """A stream that is ready to start. Its checkpoint lies in the warehouse, under ``name``.
 
-    ``writer`` either has its own sink or appends to the catalog table ``append_to``. State is
-    ``large_state`` if it grows with the traffic rather than with the calendar.
+    ``large_state`` says that its state grows with the traffic rather than with the calendar.
     """
 
     warehouse: Warehouse
     name: str
     writer: DataStreamWriter
     large_state: bool = False
-    append_to: str | None = None
 
     def run(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self._start(self.writer.trigger(availableNow=True)).awaitTermination()
-        if self.append_to:
-            self.warehouse.spark.catalog.refreshTable(self.append_to)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, with one batch per ``interval``."""
@@ -52,7 +48,7 @@ class StreamJob:
         writer.option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.name}")
         # A stream copies the session's settings as it starts, so they need not stay changed.
         with _starting, _settings(self.warehouse.spark, self._state_settings()):
-            return writer.toTable(self.append_to) if self.append_to else writer.start()
+            return writer.start()
 
     def _state_settings(self) -> dict[str, str]:
         spark = self.warehouse.spark

@@ -11,7 +11,9 @@ from tallyhouse.schemas import COUNT, DATE, TEXT, TIME, TRANSACTIONS, schema
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.warehouse import TableSpec, Warehouse
 
-FIRST_DELIVERIES = TableSpec("staging", "first_deliveries", TRANSACTIONS)
+FIRST_DELIVERIES = TableSpec(
+    "staging", "first_deliveries", schema(TRANSACTIONS, batch_id=COUNT), partition="batch_id"
+)
 VELOCITY_ALERTS = TableSpec(
     "ops",
     "velocity_alerts",
@@ -28,10 +30,21 @@ VELOCITY_ALERTS = TableSpec(
 
 
 def drop_redeliveries(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
-    """Append each distinct row exactly once, however long after it a copy arrives."""
+    """Append each distinct row exactly once, however long after it a copy arrives.
+
+    On a stream, ``dropDuplicates`` sends every copy to the one task that holds the row's state,
+    which a retry storm would swamp. An aggregate collapses copies before the shuffle. It keeps
+    the times of the first and last batch that held a row, and a row is new while they are equal.
+    """
     table = warehouse.table(FIRST_DELIVERIES)
-    writer = transactions.select(*TRANSACTIONS.names).dropDuplicates().writeStream.format("parquet")
-    return StreamJob(warehouse, "first_deliveries", writer, large_state=True, append_to=table.name)
+    first_seen = (
+        transactions.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*TRANSACTIONS.names)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+    writer = first_seen.writeStream.outputMode("update").foreachBatch(table.write_partition)
+    return StreamJob(warehouse, "first_deliveries", writer, large_state=True)
 
 
 def apply_change_stream(warehouse: Warehouse, changes: DataFrame) -> StreamJob:

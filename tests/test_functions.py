@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
-from tallyhouse.functions.dates import DateWindow, hour_of, whole_seconds
+from tallyhouse.functions.dates import DateWindow, at_hour, day_of, whole_seconds
 from tallyhouse.functions.money import convert
 from tests.support import assert_rows, frame, tuples
 
@@ -45,7 +45,8 @@ def test_bad_windows_are_refused(bounds):
 def test_time_arithmetic_ignores_daylight_saving(spark):
     times = [("2024-03-10 01:00:00", "2024-03-10 02:30:00.5")]
     rows = frame(spark, times, "a timestamp_ntz, b timestamp_ntz")
-    found = rows.select(whole_seconds("a", "b"), whole_seconds("b", "a"), hour_of("b"))
+    hour_start = at_hour(day_of("b"), F.hour("b"))
+    found = rows.select(whole_seconds("a", "b"), whole_seconds("b", "a"), hour_start)
     assert_rows(found, [(5400, -5401, "2024-03-10 02:00:00")])
 
 

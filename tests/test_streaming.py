@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse import schemas
 from tallyhouse.cluster import checkpoint
@@ -10,7 +11,6 @@ from tallyhouse.jobs.refresh import store_current_rates
 from tallyhouse.plans.rates import usd_rates
 from tallyhouse.streaming import files, metrics, rates, transactions
 from tallyhouse.streaming.replay import ReplayedDataset
-from tallyhouse.warehouse import Table
 from tests.support import (
     MART_ROWS,
     PAYMENTS,
@@ -52,18 +52,15 @@ def versions(spark, tmp_path):
 @pytest.fixture
 def run_and_crash(monkeypatch):
     """Run a job whose batch is written but never committed, so that the next run repeats it."""
+    write = DataFrameWriter.insertInto
 
-    def then_stop(write):
-        def write_and_stop(*args):
-            write(*args)
-            raise InterruptedError
-
-        return write_and_stop
+    def write_and_stop(*args, **options):
+        write(*args, **options)
+        raise InterruptedError
 
     def run(job):
         with monkeypatch.context() as patch:
-            patch.setattr(Table, "_overwrite", then_stop(Table._overwrite))
-            patch.setattr(Table, "write_partition", then_stop(Table.write_partition))
+            patch.setattr(DataFrameWriter, "insertInto", write_and_stop)
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 job.run()
 
@@ -126,12 +123,15 @@ def test_a_late_version_shortens_a_silence(warehouse, versions, run_and_crash):
     )
 
 
-def test_a_redelivery_is_recognised_after_a_restart(warehouse, payments):
+def test_a_redelivery_is_recognised_after_a_restart(warehouse, payments, run_and_crash):
     anonymous = payment(None, None, None)
-    for delivery in ([*PAYMENTS[2:], anonymous, anonymous], [*PAYMENTS, anonymous]):
-        payments.send(*delivery)
+    payments.send(*PAYMENTS[2:], anonymous, anonymous)
+    run_and_crash(transactions.drop_redeliveries(warehouse, payments.stream))
+    for _ in range(2):
+        payments.send(*PAYMENTS, anonymous)
         transactions.drop_redeliveries(warehouse, payments.stream).run()
-    assert_rows(warehouse.table(transactions.FIRST_DELIVERIES).read(), [*PAYMENTS, anonymous])
+    stored = warehouse.table(transactions.FIRST_DELIVERIES).read()
+    assert_rows(stored.drop("batch_id"), [*PAYMENTS, anonymous])
 
 
 def test_only_a_newer_change_undoes_a_withdrawal(spark, warehouse, tmp_path, run_and_crash):
@@ -183,9 +183,7 @@ def test_a_started_job_keeps_running_and_leaves_the_session_as_it_was(spark, war
     finally:
         query.stop()
     assert spark.conf.getAll == settings
-    table = warehouse.table(transactions.FIRST_DELIVERIES)
-    spark.catalog.refreshTable(table.name)
-    assert_rows(table.read(), PAYMENTS)
+    assert_rows(warehouse.table(transactions.FIRST_DELIVERIES).read().drop("batch_id"), PAYMENTS)
 
 
 @pytest.mark.parametrize("file_count", [1, 6])
