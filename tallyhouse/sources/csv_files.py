@@ -1,32 +1,26 @@
-"""Reading delivered CSV files as typed, validated records.
-
-A file is UTF-8 text. Line 1 is its header and each later non-empty line is a record. A field
-may stand in double quotes, with inner quotes doubled; a backslash is plain text.
-
-``spark.read.csv`` binds columns by position, with one header for a whole folder, and hides
-empty lines and line numbers. Deliveries differ in column order, and a rejected record must be
-traceable to its line, so files are scanned by line and each line is split and bound to its own
-file's header. Large files are still read in parallel splits.
-"""
+"""Reading delivered CSV files as typed, validated records."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tallyhouse import schemas
-from tallyhouse.cluster import checkpoint, concurrently, materialize
-from tallyhouse.functions.fields import narrowest_type, parse_field
+from tallyhouse.cluster import concurrently, materialize
+from tallyhouse.functions.fields import parse_field
 from tallyhouse.operators.ordered import with_ordinal
 from tallyhouse.operators.skew import lookup_join
-
-CSV_OPTIONS = {"quote": '"', "escape": '"'}
-
-# The end of the path of a file that is stored in pieces; see sources.archive.
-PIECE_PATH = r"/piece=([^/]*)@([0-9]+)/[^/]+$"
+from tallyhouse.sources import csv_inference
+from tallyhouse.sources.csv_lines import (
+    Headers,
+    locate_lines,
+    read_headers,
+    with_line_no,
+    with_scan_id,
+)
 
 FILE_ORDER = ["file_name", "line_no"]
 
@@ -73,11 +67,11 @@ class Delivery:
         )
 
     def infer_columns(self, spark: SparkSession) -> DataFrame:
-        """The columns of all files of both sources; see ``infer_columns``."""
+        """The columns and inferred types of all files of both sources."""
         transactions, rates = concurrently(
             spark,
-            lambda: infer_columns(spark, self.transactions),
-            lambda: infer_columns(spark, self.rates),
+            lambda: csv_inference.infer_columns(spark, self.transactions),
+            lambda: csv_inference.infer_columns(spark, self.rates),
         )
         return by_source(transactions, rates)
 
@@ -87,54 +81,20 @@ def read_files(spark: SparkSession, location: str, schema: StructType) -> Parsed
     return parse_lines(locate_lines(spark.read.text(location)), schema)
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Label each line of a batch or streaming text scan with its file and split."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
-
-
 def parse_lines(lines: DataFrame, schema: StructType) -> ParsedFiles:
     """Bind the located lines of whole files to ``schema`` by header name, and validate them.
 
     Empty and absent fields are null. Numbers are required, dates and times must be real, and
     text must fit its width. Lines are parsed once, and the result is stored for later passes.
     """
-    headers, width = _read_headers(lines)
-    column_names = _split(F.col("header_text"), width)
-    bindings = headers.select(
-        "path",
-        "file_name",
-        "first_line",
-        *((F.array_position(column_names, name) - 1).alias(name) for name in schema.names),
-    )
-    bound = lookup_join(_with_scan_id(lines), bindings, ["path"])
-    texts = bound.withColumn("fields", _split(F.col("line_text"), width)).withColumns(
-        {name: _field_at(F.col(name)) for name in schema.names}
-    )
-    typed = texts.withColumns(
-        {f"{field.name}_value": parse_field(F.col(field.name), field.dataType) for field in schema}
-    )
-    faults = [F.when(_is_bad(schema[name]), name) for name in sorted(schema.names)]
-    has_faults = F.col("faults") != ""
-    parsed = typed.withColumn("faults", F.concat_ws(",", *faults)).select(
-        "file_name",
-        "first_line",
-        "split_start",
-        "scan_id",
-        (F.col("line_text") == "").alias("is_empty"),
-        *(F.col(f"{name}_value").alias(name) for name in schema.names),
-        F.when(has_faults, F.col("faults")).alias("bad_fields"),
-        F.when(has_faults, F.col("line_text")).alias("line_text"),
-    )
+    headers = read_headers(lines)
+    parsed = _validate(_bind(with_scan_id(lines), headers, schema), schema)
     records = (
-        _with_line_no(materialize(parsed, "records"))
+        with_line_no(materialize(parsed, "records"))
         .where((F.col("line_no") > 1) & ~F.col("is_empty"))
         .select(*FILE_ORDER, *schema.names, "bad_fields", "line_text")
     )
-    return ParsedFiles(headers.where("has_header").select("file_name"), records)
+    return ParsedFiles(headers.by_path.where("has_header").select("file_name"), records)
 
 
 def by_source(transactions: DataFrame, rates: DataFrame) -> DataFrame:
@@ -144,116 +104,47 @@ def by_source(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def infer_columns(spark: SparkSession, location: str) -> DataFrame:
-    """Per file and header column: records, nulls and the narrowest type that fits all values."""
-    lines = locate_lines(spark.read.text(location))
-    headers, width = _read_headers(lines)
-    kinds = ["empty", "integer", "decimal", "date", "timestamp", "text"]
-    seen = (
-        lines.where(F.col("line_text") != "")
-        .select("path", F.posexplode(_split(F.col("line_text"), width)).alias("index", "field"))
-        .groupBy("path", "index", narrowest_type(F.col("field")).alias("kind"))
-        .count()
-        .join(headers.select("path", "file_name"), "path")
-        .groupBy("file_name", "index")
-        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("count"))).alias(kind) for kind in kinds))
-    )
-    column_names = F.slice(_split(F.col("header_text"), width), 1, "width")
-    columns = headers.where("has_header").select(
-        "file_name",
-        "header_text",
-        F.posexplode(column_names).alias("index", "column_name"),
-    )
-    # The scan counted each header line like a record, so its own fields are taken off again.
-    own_kind = F.when(F.col("header_text") != "", narrowest_type(F.col("column_name")))
-    counted = columns.join(seen, ["file_name", "index"], "left").withColumns(
-        {kind: F.zeroifnull(kind) - own_kind.eqNullSafe(kind).cast("int") for kind in kinds}
+def _bind(lines: DataFrame, headers: Headers, schema: StructType) -> DataFrame:
+    """Add the text of each of the schema's fields, from where the line's own file keeps it."""
+    indexes = {
+        f"{name}_index": (F.array_position(headers.column_names(), name) - 1).cast("int")
+        for name in schema.names
+    }
+    files = headers.by_path.withColumns(indexes).select("path", "file_name", "first_line", *indexes)
+    bound = lookup_join(lines, files, ["path"])
+    texts = {f"{name}_text": F.get("fields", f"{name}_index") for name in schema.names}
+    return bound.withColumn("fields", headers.split("line_text")).withColumns(
+        {name: F.when(text != "", text) for name, text in texts.items()}
     )
-    values = sum(F.col(kind) for kind in kinds if kind != "empty")
-    records = F.max(values + F.col("empty")).over(Window.partitionBy("file_name"))
-    inferred_type = (
-        F.when(values == 0, "empty")
-        .when(values == F.col("integer"), "integer")
-        .when(values == F.col("integer") + F.col("decimal"), "decimal")
-        .when(values == F.col("date"), "date")
-        .when(values == F.col("timestamp"), "timestamp")
-        .otherwise("text")
-    )
-    return counted.withColumn("records", records).select(
-        "file_name",
-        (F.col("index") + 1).alias("position"),
-        F.coalesce("column_name", F.lit("")).alias("column_name"),
-        "records",
-        (F.col("records") - values).alias("null_count"),
-        inferred_type.alias("inferred_type"),
-    )
-
-
-def _with_scan_id(lines: DataFrame) -> DataFrame:
-    """Add an id that rises by one from line to line within a split."""
-    return lines.withColumn("scan_id", F.monotonically_increasing_id())
 
 
-def _read_headers(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Each path with its file's name and header, and the greatest number of header columns."""
-    piece_of = F.regexp_extract("path", PIECE_PATH, 1)
-    is_piece = F.col("path").rlike(PIECE_PATH)
-    # A piece's name is escaped by the archive, by the partitioned write and by the path's URL.
-    archived_name = F.url_decode(F.url_decode(F.url_decode(piece_of)))
-    base_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    first_line = F.when(is_piece, F.regexp_extract("path", PIECE_PATH, 2).cast("long")).otherwise(1)
-    in_file = Window.partitionBy("file_name").orderBy("first_line")
-    headers = checkpoint(
-        _with_scan_id(lines.where(F.col("split_start") == 0))
-        .groupBy("path")
-        .agg(F.min_by("line_text", "scan_id").alias("first_text"))
-        .withColumn("file_name", F.when(is_piece, archived_name).otherwise(F.url_decode(base_name)))
-        .withColumn("first_line", first_line)
-        .withColumn("header_text", F.first("first_text").over(in_file))
-        .withColumn("width", F.size(F.split(F.regexp_replace("header_text", '"[^"]*"', ""), ",")))
-        .withColumn("has_header", F.row_number().over(in_file) == 1)
-        .withColumn("is_namesake", F.lag("first_line").over(in_file) == F.col("first_line"))
+def _validate(bound: DataFrame, schema: StructType) -> DataFrame:
+    """Type the fields and name the bad ones. Only a faulty line keeps its raw text."""
+    values = {
+        field.name: parse_field(F.col(f"{field.name}_text"), field.dataType) for field in schema
+    }
+    faults = F.concat_ws(",", *(F.when(_is_bad(schema[name]), name) for name in sorted(values)))
+    has_faults = F.col("faults") != ""
+    return (
+        bound.withColumns(values)
+        .withColumn("faults", faults)
+        .select(
+            "file_name",
+            "first_line",
+            "split_start",
+            "scan_id",
+            (F.col("line_text") == "").alias("is_empty"),
+            *schema.names,
+            F.when(has_faults, F.col("faults")).alias("bad_fields"),
+            F.when(has_faults, F.col("line_text")).alias("line_text"),
+        )
     )
-    width, shared_name = headers.agg(
-        F.max("width"),
-        F.max(F.when(F.col("is_namesake"), F.col("file_name"))),
-    ).first()
-    if shared_name is not None:
-        raise ValueError(f"Several source files are named {shared_name!r}")
-    return headers, width or 1
-
-
-def _split(line: Column, width: int) -> Column:
-    """The first ``width`` or more fields of a line. Only lines with quotes need the CSV parser."""
-    positions = [f"_{index}" for index in range(width)]
-    record = F.from_csv(line, ", ".join(f"{name} string" for name in positions), CSV_OPTIONS)
-    unpacked = F.transform(F.array(record), lambda row: F.array(*(row[p] for p in positions)))
-    return F.when(line.contains('"'), unpacked[0]).otherwise(F.split(line, ","))
-
-
-def _field_at(index: Column) -> Column:
-    text = F.get("fields", index.cast("int"))
-    return F.when(text != "", text)
 
 
 def _is_bad(field: StructField) -> Column:
-    text, value = F.col(field.name), F.col(f"{field.name}_value")
+    text, value = F.col(f"{field.name}_text"), F.col(field.name)
     if isinstance(field.dataType, StringType):
         return F.length(text) > schemas.TEXT_WIDTHS[field.name]
     if isinstance(field.dataType, NumericType):
         return value.isNull()
     return text.isNotNull() & value.isNull()
-
-
-def _with_line_no(lines: DataFrame) -> DataFrame:
-    """Turn stored scan ids into line numbers, using the sizes of each file's earlier splits."""
-    split = ["file_name", "first_line", "split_start"]
-    up_to_split = Window.partitionBy("file_name", "first_line").orderBy("split_start")
-    starts_at = F.col("first_line") + F.sum("lines").over(up_to_split) - F.col("lines")
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(*split, (starts_at - F.col("first_id")).alias("shift"))
-    )
-    located = lookup_join(lines, checkpoint(shifts), split)
-    return located.withColumn("line_no", F.col("scan_id") + F.col("shift"))

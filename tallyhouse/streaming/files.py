@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cluster import concurrently, short_lived_scratch
 from tallyhouse.schemas import ARCHIVED_LINES, COUNT, TEXT, TIME, TOTAL, TRANSACTIONS, schema
-from tallyhouse.sources.csv_files import locate_lines, parse_lines
+from tallyhouse.sources.csv_files import parse_lines
+from tallyhouse.sources.csv_lines import locate_lines
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.warehouse import TableSpec, Warehouse
 

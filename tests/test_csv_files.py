@@ -1,12 +1,15 @@
 """Reading real CSV files. The lines are made up, and some are corrupted on purpose."""
 
+import csv
 import gzip
+from itertools import product
 
 import pytest
 
 from tallyhouse.schemas import ARCHIVED_LINES, RATE_RECORDS, TRANSACTIONS
 from tallyhouse.sources.archive import restore_files
-from tallyhouse.sources.csv_files import infer_columns, read_files
+from tallyhouse.sources.csv_files import read_files
+from tallyhouse.sources.csv_inference import infer_columns
 from tests.support import assert_rows, frame
 
 HEADER = "operation_id,currency_code,amount"
@@ -39,6 +42,19 @@ def test_numbers_hold_across_file_splits(spark, tmp_path, configure):
     )
 
 
+def test_any_text_survives_standard_quoting(spark, tmp_path):
+    texts = ["".join(chars) for n in range(4) for chars in product('a ,"\\#\t\u2028', repeat=n)]
+    rows = [*zip(texts, texts), *zip(texts, reversed(texts))]
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        with open(tmp_path / f"{quoting}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, quoting=quoting)
+            writer.writerow(["operation_id", "currency_code", "amount", "country"])
+            writer.writerows((first, 840, 1, last) for first, last in rows)
+    records = read_files(spark, str(tmp_path), TRANSACTIONS).well_formed()
+    expected = [(first or None, last or None) for first, last in rows]
+    assert_rows(records.select("operation_id", "country"), expected * 2)
+
+
 def test_malformed_records_name_all_their_bad_fields(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER},transaction_dt\np1,EUR,,soon\np2,840,1,\n")
     assert_rows(
