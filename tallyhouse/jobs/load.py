@@ -51,7 +51,9 @@ def load_staging(warehouse: Warehouse, delivery: Delivery, strict: bool = True)
     """
     spark = warehouse.spark
     transactions, rates = delivery.parse(spark)
-    ledger = checkpoint(file_verdicts(transactions, rates))
+    ledger, numbered_rates = concurrently(
+        spark, lambda: checkpoint(file_verdicts(transactions, rates)), rates.numbered
+    )
     malformed, repeated, transactions_rows, currencies_rows = _ledger_totals(ledger)
     if strict:
         enforce_gate({"malformed_records": malformed, "repeated_id_records": repeated})
@@ -64,7 +66,7 @@ def load_staging(warehouse: Warehouse, delivery: Delivery, strict: bool = True)
     concurrently(
         spark,
         lambda: warehouse.transactions.replace(accepted(transactions, "transactions")),
-        lambda: warehouse.rate_versions.replace(accepted(rates.numbered(), "currencies")),
+        lambda: warehouse.rate_versions.replace(accepted(numbered_rates, "currencies")),
     )
     return Load(ledger, transactions_rows, currencies_rows)
 

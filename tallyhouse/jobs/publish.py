@@ -44,8 +44,8 @@ def summary_panels(mart: DataFrame, summary: BatchSummary) -> dict[str, DataFram
 def publish_panels(warehouse: Warehouse, summary: BatchSummary) -> None:
     """Publish the dashboard's five panels as tables, but only if the batch passed its gate.
 
-    They go to the ``report`` namespace. A snapshot of the mart behind them is written last, so
-    a report that was left half published counts as stale.
+    They go to the ``report`` namespace. The snapshot of the mart behind them is emptied first
+    and written last, so a report that was left half published counts as stale.
     """
     if not summary.passed:
         log.warning("The batch failed its gate; the report is not published")
@@ -60,8 +60,10 @@ def publish_panels(warehouse: Warehouse, summary: BatchSummary) -> None:
     for name, panel in panels.items():
         table = warehouse.table(TableSpec("report", name, panel.schema.toNullable()))
         writes.append(partial(table.replace, panel))
+    snapshot = warehouse.table(SNAPSHOT)
+    snapshot.truncate()
     concurrently(warehouse.spark, *writes)
-    warehouse.table(SNAPSHOT).replace(mart)
+    snapshot.replace(mart)
 
 
 def check_snapshot(warehouse: Warehouse, fresh: DataFrame) -> SnapshotCheck:

@@ -121,12 +121,7 @@ class Warehouse:
         was_stored = filesystem.exists(path)
         if was_stored and not self.holds(spec):
             raise ValueError(f"{folder} exists and is not a table of this warehouse")
-        definition = f"CREATE TABLE {table.name} ({spec.schema.toDDL()}) USING parquet"
-        if spec.partition:
-            definition += (
-                f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({spec.partition})"
-            )
-        self.spark.sql(definition)
+        self.spark.sql(f"CREATE TABLE {table.name} {spec.definition()}")
         filesystem.mkdirs(path)
         self.spark.sql(f"ALTER TABLE {table.name} SET LOCATION :folder", {"folder": folder})
         if was_stored and spec.partition:

@@ -14,7 +14,11 @@ TRANSACTIONS = TableSpec(
     day_from="transaction_dt",
     optional=("change_id", "dropped_rows"),
 )
-RATE_VERSIONS = TableSpec("staging", "currencies", schemas.RATE_VERSIONS)
+# A Hive metastore refuses to add a time without a zone to a table that it describes itself, and
+# older rate tables need just that upgrade.
+RATE_VERSIONS = TableSpec(
+    "staging", "currencies", schemas.RATE_VERSIONS, options={"skipHiveMetadata": "true"}
+)
 CURRENT_RATES = TableSpec(
     "staging", "currency_rates_current", schema(schemas.RATE_VERSIONS, version_count=COUNT)
 )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,14 @@ class TableSpec:
     partition: str | None = None
     day_from: str | None = None
     optional: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def definition(self) -> str:
+        """What follows the table's name in ``CREATE TABLE``."""
+        options = {"partitionOverwriteMode": "dynamic", **self.options}
+        listed = ", ".join(f"{name} '{value}'" for name, value in options.items())
+        layout = f" PARTITIONED BY ({self.partition})" if self.partition else ""
+        return f"({self.schema.toDDL()}) USING parquet OPTIONS ({listed}){layout}"
 
 
 class Table:
@@ -82,7 +90,7 @@ class Table:
     def add_missing_columns(self) -> list[str]:
         """Add the spec's columns that the stored table lacks; its old rows read them as null."""
         stored = self.spark.table(self.name).columns
-        missing = StructType([field for field in self.spec.schema if field.name not in stored])
+        missing = StructType([column for column in self.spec.schema if column.name not in stored])
         if missing.names:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
         return missing.names
