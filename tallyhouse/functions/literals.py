@@ -1,13 +1,18 @@
-"""Small Python values as column expressions."""
+"""Lists and mappings of numbers as constants, built in one call to the JVM however long."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def look_up(values: Mapping, key: Column) -> Column:
+def number_array(numbers: Iterable[int | float]) -> Column:
+    """A constant array of finite numbers."""
+    texts = (f"{number}D" if isinstance(number, float) else str(number) for number in numbers)
+    return F.expr(f"array({', '.join(texts)})")
+
+
+def look_up(values: Mapping[int, int | float], key: Column) -> Column:
     """The value of ``key`` in a small, non-empty mapping; null for any other key."""
-    return F.try_element_at(
-        F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key
-    )
+    constant = F.map_from_arrays(number_array(values), number_array(values.values()))
+    return F.try_element_at(constant, key)

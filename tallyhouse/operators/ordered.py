@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import materialize, shuffle_tasks
+from tallyhouse.functions.literals import number_array
 from tallyhouse.operators.keys import join_null_safe, where_present
 from tallyhouse.operators.skew import HotKeys
 
@@ -45,7 +46,8 @@ def with_ordinal(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     for slice_no, first_id, size in sorted(extents):
         shifts[slice_no] = next_number - first_id
         next_number += size
-    return stored.withColumn(name, F.col("_id") + F.lit(shifts)[F.col(SLICE)]).drop(SLICE, "_id")
+    ordinal = F.col("_id") + number_array(shifts)[F.col(SLICE)]
+    return stored.withColumn(name, ordinal).drop(SLICE, "_id")
 
 
 @dataclass(frozen=True)

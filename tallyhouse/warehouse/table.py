@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,7 +215,7 @@ class Table:
         """Write ``rows`` and return the partitions that they fall in."""
         written = set()
         if self.spec.partition:
-            rows, written = self._one_task_per_file(rows)
+            rows, written = self._deal_files(rows)
             strays = [key for key in written if allowed is not None and key not in allowed]
             if strays:
                 raise ValueError(f"Rows for {strays[0]} lie outside the partitions to replace")
@@ -222,19 +223,22 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return written
 
-    def _one_task_per_file(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
-        """Shuffle so that a small partition becomes one file and a large one many."""
-        column = self.spec.partition
-        tag = F.hash(column)
-        sizes = rows.groupBy(column).agg(F.count("*"), tag).collect()
-        files = self.plan_files({key: count for key, count, _ in sizes})
-        split = {key_tag: files[key] for key, _, key_tag in sizes if files[key] > 1}
-        tasks = max(shuffle_tasks(self.spark), sum(split.values()))
-        task = F.pmod(tag, tasks)
+    def _deal_files(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
+        """Shuffle so that each planned file has one writer, dealing them out to tasks in turn."""
+        tag = F.hash(self.spec.partition)
+        counted = rows.groupBy(F.col(self.spec.partition).alias("key"), tag.alias("tag"))
+        sizes = sorted(counted.agg(F.count("*").alias("n")).collect(), key=lambda size: -size.n)
+        if not sizes:
+            return rows, set()
+        files = self.plan_files({size.key: size.n for size in sizes})
+        file_counts = {size.tag: files[size.key] for size in sizes}
+        task = look_up(dict(zip(file_counts, accumulate(file_counts.values(), initial=0))), tag)
+        split = {key_tag: count for key_tag, count in file_counts.items() if count > 1}
         if split:
             # The input partition takes part so that identical rows are spread out too.
             salt = F.hash(rows.columns[0]).cast("long") + F.spark_partition_id()
             task += F.zeroifnull(F.pmod(salt, look_up(split, tag))).cast("int")
+        tasks = max(min(shuffle_tasks(self.spark), sum(files.values())), sum(split.values()))
         arranged = rows.withColumn("_task", task).repartitionById(tasks, "_task")
         return arranged.drop("_task"), set(files)
 
