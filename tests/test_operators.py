@@ -74,6 +74,16 @@ def test_a_group_of_identical_rows_is_spread_over_tasks(spark, as_if_large):
     assert sorted(tuples(totals.select("n"))) == [(n,) for n in range(1, 1601)]
 
 
+def test_slices_give_the_same_rows_after_their_shuffle_output_is_lost(spark, as_if_large):
+    rows = spark.range(500, numPartitions=5).selectExpr("'hot' AS key", "id")
+    totals = OrderedGroups.of(rows, ["key"], ["id"]).running_sum(total=F.col("id")).to_frame()
+    expected = [("hot", n, n * (n + 1) // 2) for n in range(500)]
+    assert sorted(totals.collect()) == expected
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(totals.collect()) == expected
+
+
 def test_as_of_join_takes_the_last_update_at_or_before_each_row(spark, either_size):
     draw = random.Random(2)
     times = [None, *range(25)]
