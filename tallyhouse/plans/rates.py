@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.keys import latest_per_key, where_present
+from tallyhouse.operators.keys import join_null_safe, latest_per_key, where_present
 from tallyhouse.operators.ordered import OrderedGroups, with_ordinal
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schemas import CURRENCY_DAY, CURRENCY_PAIR, RATE_KEY, RATE_VERSIONS, USD
@@ -63,14 +63,18 @@ def first_and_current_rates(versions: DataFrame, *aggregates: Column) -> DataFra
 
 def revision_summary(versions: DataFrame) -> DataFrame:
     """How far, how often and how late each daily rate was revised."""
-    return first_and_current_rates(
+    summary = first_and_current_rates(
         versions,
         F.min("currency_with_div").alias("low_rate"),
         F.max("currency_with_div").alias("high_rate"),
         F.count("*").alias("version_count"),
+    )
+    # A distinct count shuffles every value, so it is kept apart from the wide aggregates.
+    spread = versions.groupBy(*RATE_KEY).agg(
         F.count_distinct("currency_with_div").alias("distinct_rates"),
         F.count_if(day_of("rate_updated_at") > F.col("date_update")).alias("late_versions"),
     )
+    return join_null_safe(summary, spread, RATE_KEY, "inner")
 
 
 def validity_intervals(versions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ JDBC timestamps pass through the zone of each JVM.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import hadoop_path, is_local, scratch_location
 from tallyhouse.schemas import TEXT_WIDTHS, TRANSACTIONS
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.tallyhouse.database.url"
 
 # Sampled ids per connection, from which the key ranges of a parallel read are chosen.
@@ -78,6 +81,7 @@ class DatabaseTable:
             return cls(spark, url, table)
         if not is_local(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+        log.warning("%s is not set; using a database that ends with this session", URL_SETTING)
         return cls(spark, _embedded_url(spark), table)
 
     @property
