@@ -59,5 +59,5 @@ def where_present(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def deal(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
-    """Divide a table so that every row is in exactly one part, together with its key's others."""
+    """Divide a table into parts by key. Every row is in exactly one of them."""
     return [rows.where(F.pmod(F.xxhash64(key), parts) == part) for part in range(parts)]
