@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import shuffle_tasks
 from tallyhouse.operators.skew import fair_share
 
-MAX_LINES_PER_PIECE = 5_000_000
+MAX_LINES_PER_PIECE = 2_000_000
+# A file's first piece is this many times as long as the others, so that ordinary files stay whole.
+FIRST_PIECE = 3
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:
@@ -19,9 +21,8 @@ def restore_files(lines: DataFrame, folder: str) -> str:
     that the archive lacks comes back empty, so that the others keep their numbers.
     """
     spark = lines.sparkSession
-    lines_per_piece = min(math.ceil(fair_share(spark, lines.count()) / 2), MAX_LINES_PER_PIECE)
-    line_no = F.col("line_no")
-    first_line = line_no - (line_no - 1) % lines_per_piece
+    line_no, size = F.col("line_no"), _piece_size(lines)
+    first_line = F.when(line_no > FIRST_PIECE * size, line_no - (line_no - 1) % size).otherwise(1)
     line_before = F.lag("line_no").over(Window.partitionBy("piece").orderBy("line_no"))
     absent_lines = line_no - F.coalesce(line_before + 1, first_line)
     (
@@ -35,3 +36,10 @@ def restore_files(lines: DataFrame, folder: str) -> str:
         .text(folder)
     )
     return folder
+
+
+def _piece_size(lines: DataFrame) -> int:
+    """No longer than an average file, because a scan packs the longest files into the same task."""
+    total, files = lines.agg(F.count("*"), F.approx_count_distinct("file_name")).first()
+    per_task = fair_share(lines.sparkSession, total) / (2 * FIRST_PIECE)
+    return math.ceil(min(total / files if files else 1, per_task, MAX_LINES_PER_PIECE))
