@@ -19,8 +19,10 @@ HOT_KEY_MIN_ROWS = 25_000
 BROADCAST_SETTING = "spark.tallyhouse.broadcastMaxBytes"
 BROADCAST_MAX_BYTES = 100 * 2**20
 
-# Keys are counted in this many hash slots, so the census has a fixed size.
-KEY_SLOTS = 8192
+# Keys are counted in hash slots, so the census grows with the tasks and not with the keys. With
+# several slots for each task, a slot of ordinary keys stays well below a task's share.
+MIN_KEY_SLOTS = 8192
+SLOTS_PER_TASK = 8
 
 
 def _min_rows(spark: SparkSession) -> int:
@@ -46,13 +48,13 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Take the census in one pass over the key columns."""
-        slot = F.pmod(F.hash(*keys), F.lit(KEY_SLOTS))
+        slots = max(MIN_KEY_SLOTS, SLOTS_PER_TASK * shuffle_tasks(rows.sparkSession))
+        slot = F.pmod(F.hash(*keys), F.lit(slots))
         candidate = F.when(F.col("count") > _min_rows(rows.sparkSession), F.col("slot"))
         counts = rows.groupBy(slot.alias("slot")).count()
         sizes = dict(counts.groupBy(candidate).sum("count").collect())
         total = sizes.pop(None, 0) + sum(sizes.values())
-        # A slot of ordinary keys is not hot, however many tasks there are.
-        share = max(fair_share(rows.sparkSession, total), 2 * total / KEY_SLOTS)
+        share = fair_share(rows.sparkSession, total)
         return cls(slot, {key: math.ceil(n / share) for key, n in sizes.items() if n > share})
 
     def __bool__(self) -> bool:
@@ -88,6 +90,13 @@ def lookup_join(
     """
     if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Shuffle both sides of an inner or left join, spreading each hot key of ``rows``."""
     hot = HotKeys.of(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)

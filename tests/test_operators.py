@@ -13,7 +13,13 @@ from tallyhouse.operators.calendar import count_every_day
 from tallyhouse.operators.compare import differences, fingerprint
 from tallyhouse.operators.ordered import OrderedGroups, as_of_join, with_ordinal
 from tallyhouse.operators.quantiles import exact_percentiles
-from tallyhouse.operators.skew import BROADCAST_SETTING, HotKeys, is_broadcastable, lookup_join
+from tallyhouse.operators.skew import (
+    BROADCAST_SETTING,
+    HOT_KEY_SETTING,
+    HotKeys,
+    is_broadcastable,
+    lookup_join,
+)
 from tests.support import assert_rows, frame, tuples
 
 KEYS = ["hot"] * 6 + [None] * 4 + list("abcdefgh")
@@ -29,6 +35,16 @@ def test_only_keys_beyond_a_fair_share_are_hot(spark, as_if_large):
     assert set(tuples(rows.where(hot.is_hot))) == {("hot",), (None,)}
 
 
+def test_a_key_beyond_its_share_is_hot_however_many_tasks_there_are(spark, configure, monkeypatch):
+    configure(HOT_KEY_SETTING, 2)
+    monkeypatch.setattr("tallyhouse.operators.skew.shuffle_tasks", lambda _: 20_000)
+    # A task's share is 20 rows, and key 0 has 80: less than a 4,096th of the table.
+    rows = spark.range(400_000).select(F.greatest(F.col("id") - 79, F.lit(0)).alias("key"))
+    hot = HotKeys.of(rows, ["key"])
+    assert len(hot.pieces) == 1
+    assert rows.where(hot.is_hot & (F.col("key") == 0)).count() == 80
+
+
 def test_the_broadcast_check_counts_bytes_not_rows(spark, configure):
     configure(BROADCAST_SETTING, 1000)
     assert is_broadcastable(frame(spark, [("short",)] * 5, "text string"))
