@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +72,7 @@ def scratch_location(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Give a block its own new scratch folder, so that a stream does not pile up its batches."""
+    """Give a block its own new scratch folder, so that jobs and batches do not pile up files."""
     folder = _new_folder(spark)
     token = _scoped_folder.set(folder)
     try:
@@ -99,6 +99,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions together, so one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
+        inheriting = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]

@@ -3,37 +3,45 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
-from tallyhouse.plans.changes import apply_changes, touched_days, winning_changes
-from tallyhouse.plans.mart import daily_metrics, on_days
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.plans.changes import added_rows, apply_changes, not_superseded, winning_changes
+from tallyhouse.plans.mart import daily_metrics, days_of, on_days, with_day
 from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse.layout import ACCEPTED_CHANGES
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> set[date | None]:
-    """Insert, update and delete staged transactions, and return the days that were rewritten.
+    """Insert, update and delete staged transactions, and return the days that changed.
 
-    Each operation's highest ``change_id`` in ``changes`` replaces all its staged rows, so
-    merging the same changes again changes nothing. Merge separate feeds oldest first; for
-    changes in any order there is ``streaming.transactions.apply_change_stream``.
+    Each operation's highest ``change_id`` replaces all its staged rows, unless an earlier merge
+    accepted a higher one. So feeds may come in any order and any number of times. Only the
+    buckets that can hold the changed ids are read, and only those that change are rewritten.
     """
-    table = warehouse.transactions
-    table.recover()
-    staged, winners = table.read(), checkpoint(winning_changes(changes))
-    days = touched_days(staged, winners)
-    table.rewrite(apply_changes(staged.where(table.in_partitions(days)), winners), days)
-    return days
+    winners = _due(warehouse, changes)
+    # Recorded first: a stopped merge then already bars older changes, and may itself run again.
+    warehouse.table(ACCEPTED_CHANGES).append(winners)
+    return warehouse.transactions.replace_keys(winners, added_rows(winners))
 
 
 def refresh_touched_days(
-    warehouse: Warehouse, changes: DataFrame, transactions: DataFrame
+    warehouse: Warehouse, changes: DataFrame, transactions: DataFrame | None = None
 ) -> set[date]:
     """Replace the mart days that ``changes`` touch, at the stored current rates; return them.
 
-    ``transactions`` are the rows before the changes. A day left without any ends empty.
+    ``transactions``, by default the staged ones, are the rows before the changes. Changes that a
+    merged one has superseded are skipped. A day left without any transaction ends empty.
     """
-    winners = checkpoint(winning_changes(changes))
-    days = touched_days(transactions, winners) - {None}
+    winners = _due(warehouse, changes)
+    if transactions is None:
+        staging = warehouse.transactions
+        transactions, removed = staging.read(), staging.rows_of(winners)
+    else:
+        ids = winners.select("operation_id")
+        removed = lookup_join(with_day(transactions), ids, ["operation_id"], "left_semi")
+    days = days_of(removed.unionByName(added_rows(winners), allowMissingColumns=True)) - {None}
     changed = apply_changes(on_days(transactions, days), winners)
     warehouse.mart.replace(checkpoint(daily_metrics(changed, warehouse.current_rates.read())), days)
     return days
@@ -45,7 +53,17 @@ def absorb_changes(warehouse: Warehouse, changes: DataFrame) -> set[date]:
     The mart goes first because only unmerged staging shows which days lose a row. A run that
     stops in between finds the same days again.
     """
-    warehouse.transactions.recover()
-    days = refresh_touched_days(warehouse, changes, warehouse.transactions.read())
+    days = refresh_touched_days(warehouse, changes)
     merge_changes(warehouse, changes)
     return days
+
+
+def _due(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Each operation's winning change, unless a newer one was merged before."""
+    winners = checkpoint(winning_changes(changes))
+    if not warehouse.holds(ACCEPTED_CHANGES):
+        return winners
+    # Feeds mostly come in order, so this filter skips nearly every stored file.
+    oldest = winners.agg(F.min("change_id")).first()[0]
+    rivals = warehouse.table(ACCEPTED_CHANGES).read().where(F.col("change_id") > F.lit(oldest))
+    return checkpoint(not_superseded(winners, rivals))

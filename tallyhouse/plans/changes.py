@@ -1,13 +1,11 @@
 """Applying late, corrected and withdrawn transactions to staged ones."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import latest_per_key
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.plans.mart import days_of, with_day
+from tallyhouse.plans.mart import with_day
 from tallyhouse.schemas import TRANSACTIONS
 
 
@@ -16,6 +14,13 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.drop("received_at"), ["operation_id"], ["change_id"])
 
 
+def not_superseded(winners: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``winners`` whose operation has no ``accepted`` change with a higher ``change_id``."""
+    newest = accepted.groupBy("operation_id").agg(F.max("change_id").alias("newest_id"))
+    compared = winners.join(newest, "operation_id", "left")
+    return compared.where("newest_id IS NULL OR newest_id <= change_id").drop("newest_id")
+
+
 def added_rows(winners: DataFrame) -> DataFrame:
     """The new state of each changed operation that was not withdrawn."""
     return with_day(winners.where(~F.col("withdrawn")).select(*TRANSACTIONS.names, "change_id"))
@@ -26,10 +31,3 @@ def apply_changes(transactions: DataFrame, winners: DataFrame) -> DataFrame:
     ids = winners.select("operation_id")
     unchanged = lookup_join(with_day(transactions), ids, ["operation_id"], "left_anti")
     return unchanged.unionByName(added_rows(winners), allowMissingColumns=True)
-
-
-def touched_days(transactions: DataFrame, winners: DataFrame) -> set[date | None]:
-    """The days that lose or gain a row; ``None`` stands for undated rows."""
-    ids = winners.select("operation_id")
-    removed = lookup_join(with_day(transactions), ids, ["operation_id"], "left_semi")
-    return days_of(removed.unionByName(added_rows(winners), allowMissingColumns=True))

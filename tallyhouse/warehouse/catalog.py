@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -13,27 +15,40 @@ from tallyhouse.sources.dataset import Staged
 from tallyhouse.warehouse import layout
 from tallyhouse.warehouse.table import Table, TableSpec
 
+_scratch_warehouses: list[Warehouse] = []
+
 
 class Warehouse:
     """The single writer's handle on the tables stored below ``location``.
 
     Tables are ordinary catalog tables such as ``dwh.global_metrics``; readers need only
     ``spark.table``. ``prefix`` goes before each namespace, so that several warehouses can
-    share one catalog.
+    share one catalog. ``staging`` and ``dwh`` rename those two namespaces.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
-        if not re.fullmatch(r"\w*", prefix, re.ASCII):
-            raise ValueError(f"A prefix may hold only letters, digits and underscores: {prefix!r}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        prefix: str = "",
+        staging: str = "staging",
+        dwh: str = "dwh",
+    ):
+        for name in (prefix or "_", staging, dwh):
+            if not re.fullmatch(r"\w+", name, re.ASCII):
+                raise ValueError(f"A name may hold only letters, digits and underscores: {name!r}")
         self.spark = spark
         self.location = hadoop_path(spark, location)[1].toString()
         self.prefix = prefix
+        self._renamed = {"staging": staging.lower(), "dwh": dwh.lower()}
         self._open: dict[str, Table] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, **namespaces: str) -> Warehouse:
         """A new, empty warehouse on shared storage that lasts as long as the application."""
-        return cls(spark, scratch_location(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+        location, prefix = scratch_location(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_"
+        _scratch_warehouses.append(warehouse := cls(spark, location, prefix, **namespaces))
+        return warehouse
 
     @property
     def transactions(self) -> Table:
@@ -64,9 +79,11 @@ class Warehouse:
         return [self.table(spec) for spec in layout.CORE_TABLES]
 
     def reset(self) -> None:
-        """Empty the four core tables and keep their definitions."""
+        """Empty the four core tables, keeping their definitions, and forget merged changes."""
         for table in self.ensure_tables():
             table.truncate()
+        if self.holds(layout.ACCEPTED_CHANGES):
+            self.table(layout.ACCEPTED_CHANGES).truncate()
 
     def row_count(self, name: str) -> int:
         """Count the rows of a core table, named like ``staging.transactions``."""
@@ -77,11 +94,11 @@ class Warehouse:
 
     def holds(self, spec: TableSpec) -> bool:
         """Whether this or an earlier session has created the table here."""
-        filesystem, path = hadoop_path(self.spark, f"{self._home(spec.namespace)}/{spec.name}")
-        return filesystem.exists(path)
+        return self._was_created(self._placed(spec))
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table: create it if absent, add columns it lacks, finish a stopped rewrite."""
+        spec = self._placed(spec)
         name = f"{self.prefix}{spec.namespace}.{spec.name}"
         if name not in self._open or self._open[name].spec != spec:
             journal = f"{self.location}/_journal/{spec.namespace}/{spec.name}"
@@ -91,10 +108,17 @@ class Warehouse:
                 table.add_missing_columns()
             else:
                 self._register(table)
-            table.recover()
             self._open[name] = table
+        self._open[name].recover()
         return self._open[name]
 
+    def _placed(self, spec: TableSpec) -> TableSpec:
+        return replace(spec, namespace=self._renamed.get(spec.namespace, spec.namespace))
+
+    def _was_created(self, spec: TableSpec) -> bool:
+        filesystem, path = hadoop_path(self.spark, f"{self._home(spec.namespace)}/{spec.name}")
+        return filesystem.exists(path)
+
     def _home(self, namespace: str) -> str:
         """A namespace's location, in which Spark leaves an empty folder for each table."""
         return f"{self.location}/_catalog/{namespace}"
@@ -119,10 +143,24 @@ class Warehouse:
         folder = f"{self.location}/{spec.namespace}/{spec.name}"
         filesystem, path = hadoop_path(self.spark, folder)
         was_stored = filesystem.exists(path)
-        if was_stored and not self.holds(spec):
+        if was_stored and not self._was_created(spec):
             raise ValueError(f"{folder} exists and is not a table of this warehouse")
         self.spark.sql(f"CREATE TABLE {table.name} {spec.definition()}")
         filesystem.mkdirs(path)
         self.spark.sql(f"ALTER TABLE {table.name} SET LOCATION :folder", {"folder": folder})
         if was_stored and spec.partition:
             self.spark.catalog.recoverPartitions(table.name)
+
+
+@atexit.register
+def drop_scratch_warehouses() -> None:
+    """Drop the namespaces of the scratch warehouses that this process made, with their tables.
+
+    A shared metastore would otherwise list them after their files are gone. This runs when Python
+    exits; an application that stops its session itself calls it just before.
+    """
+    while _scratch_warehouses:
+        warehouse = _scratch_warehouses.pop()
+        if warehouse.spark.sparkContext._jsc is not None:
+            for namespace in {name.split(".")[0] for name in warehouse._open}:
+                warehouse.spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")

@@ -1,18 +1,22 @@
-"""The four core tables. Jobs declare their further outputs beside the code that writes them."""
+"""The tables that jobs share. A job declares its own outputs beside the code that writes them."""
 
 from tallyhouse import schemas
-from tallyhouse.schemas import COUNT, DATE, schema
+from tallyhouse.schemas import COUNT, DATE, TEXT, schema
 from tallyhouse.warehouse.table import TableSpec
 
-# change_id is set on rows that a merged change added, and dropped_rows on rows that
-# deduplication kept. Both are null after a plain load.
+# Where a staged row came from, as far as the job that wrote it knows: its place in a file, the
+# batch of the stream that ingested it, the change that added it, the rows that it displaced.
+PROVENANCE = schema(
+    file_name=TEXT, line_no=COUNT, batch_id=COUNT, change_id=COUNT, dropped_rows=COUNT
+)
 TRANSACTIONS = TableSpec(
     "staging",
     "transactions",
-    schema(schemas.TRANSACTIONS, change_id=COUNT, dropped_rows=COUNT, date_update=DATE),
+    schema(schemas.TRANSACTIONS, PROVENANCE, date_update=DATE),
     partition="date_update",
     day_from="transaction_dt",
-    optional=("change_id", "dropped_rows"),
+    bucket_by="operation_id",
+    optional=tuple(PROVENANCE.names),
 )
 # A Hive metastore refuses to add a time without a zone to a table that it describes itself, and
 # older rate tables need just that upgrade.
@@ -25,3 +29,8 @@ CURRENT_RATES = TableSpec(
 MART = TableSpec("dwh", "global_metrics", schemas.MART, partition="date_update")
 
 CORE_TABLES = (TRANSACTIONS, RATE_VERSIONS, CURRENT_RATES, MART)
+
+# Every change that a merge has accepted, withdrawals included, so that no older one undoes it.
+ACCEPTED_CHANGES = TableSpec(
+    "staging", "accepted_changes", schema(operation_id=TEXT, change_id=COUNT)
+)

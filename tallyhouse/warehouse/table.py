@@ -7,12 +7,16 @@ ever removed by ``INSERT OVERWRITE``, ``DROP PARTITION`` and ``TRUNCATE TABLE``.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import accumulate
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +24,18 @@ from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.cluster import checkpoint, hadoop_path, shuffle_tasks
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.literals import look_up
 from tallyhouse.operators.keys import join_null_safe
-from tallyhouse.operators.skew import fair_share
+from tallyhouse.operators.skew import fair_share, lookup_join
+from tallyhouse.warehouse import buckets
+from tallyhouse.warehouse.buckets import BUCKET
 
 ROWS_PER_FILE_SETTING = "spark.tallyhouse.rowsPerFile"
 ROWS_PER_FILE = 5_000_000
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = date | int | None
+# What Spark overwrites or drops at a time: a partition, and its bucket if the table has buckets.
+Cell = tuple[Partition, ...]
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,8 @@ class TableSpec:
     """What a table is called and holds.
 
     ``partition`` names a date or integer column of ``schema``. With ``day_from``, writes fill
-    that column with the day of the named time column. A write may leave out ``optional`` columns.
+    that column with the day of the named time column. With ``bucket_by``, large partitions are
+    divided by the hash of that key. A write may leave out ``optional`` columns.
     """
 
     namespace: str
@@ -44,15 +52,22 @@ class TableSpec:
     schema: StructType
     partition: str | None = None
     day_from: str | None = None
+    bucket_by: str | None = None
     optional: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def cell_columns(self) -> list[str]:
+        """The columns that Spark partitions the table by."""
+        return [name for name in (self.partition, self.bucket_by and BUCKET) if name]
+
     def definition(self) -> str:
         """What follows the table's name in ``CREATE TABLE``."""
         options = {"partitionOverwriteMode": "dynamic", **self.options}
         listed = ", ".join(f"{name} '{value}'" for name, value in options.items())
-        layout = f" PARTITIONED BY ({self.partition})" if self.partition else ""
-        return f"({self.schema.toDDL()}) USING parquet OPTIONS ({listed}){layout}"
+        columns = self.schema.toDDL() + (f", {BUCKET} INT" if self.bucket_by else "")
+        layout = f" PARTITIONED BY ({', '.join(self.cell_columns)})" if self.partition else ""
+        return f"({columns}) USING parquet OPTIONS ({listed}){layout}"
 
 
 class Table:
@@ -67,6 +82,8 @@ class Table:
         self.spec = spec
         self.name = name
         self._journal = journal
+        # Keeps another thread from taking a rewrite in progress for a stopped one.
+        self._rewriting = Lock()
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -74,13 +91,7 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The stored partition values, from the catalog alone."""
-        if not self.spec.partition:
-            return set()
-        is_date = isinstance(self.spec.schema[self.spec.partition].dataType, DateType)
-        parse = date.fromisoformat if is_date else int
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        texts = (row.partition.split("=", 1)[1] for row in listed)
-        return {None if text == NULL_PARTITION else parse(text) for text in texts}
+        return {cell[0] for cell in self._cells()}
 
     def in_partitions(self, partitions: set[Partition]) -> Column:
         """A filter that prunes the scan to ``partitions``."""
@@ -88,6 +99,16 @@ class Table:
         listed = column.isin(*(F.lit(str(key)).cast(kind) for key in sorted(partitions - {None})))
         return listed | column.isNull() if None in partitions else listed
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` is among the stored ``keys``, from just their buckets."""
+        key, stored = self.spec.bucket_by, self.spark.table(self.name)
+        counts = sorted({buckets.among(label) for _, label in self._cells()})
+        if counts and counts != [1]:
+            labels = F.transform(F.lit(counts), lambda count: buckets.label_of(key, count))
+            wanted = keys.select(F.explode(labels)).distinct().collect()
+            stored = stored.where(F.col(BUCKET).isin(*(label for (label,) in wanted)))
+        return lookup_join(stored, keys.select(key), [key], "left_semi")
+
     def add_missing_columns(self) -> list[str]:
         """Add the spec's columns that the stored table lacks; its old rows read them as null."""
         stored = self.spark.table(self.name).columns
@@ -101,14 +122,36 @@ class Table:
         self.recover()
         self._insert(self._conform(rows), overwrite=False)
 
-    def replace(self, rows: DataFrame, partitions: Container[Partition] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Container[Partition] | None = None,
+        row_counts: Mapping[Partition, int] | None = None,
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``, or of the table.
 
         A partition that gets no rows is dropped. ``rows`` must not be read from this table;
-        use ``rewrite`` for that.
+        use ``rewrite`` for that. If no key repeats, exact ``row_counts`` spare the counting pass.
+        """
+        self.recover()
+        self._overwrite(rows, self._cells(partitions), partitions, row_counts)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> set[Partition]:
+        """Store ``rows`` in place of all rows whose ``bucket_by`` is among the stored ``keys``.
+
+        Only the buckets that lose or gain a row are rewritten. Returns their partitions.
         """
         self.recover()
-        self._overwrite(rows, partitions)
+        key, cell = self.spec.bucket_by, self.spec.cell_columns
+        by_label = sorted(self._cells(), key=lambda stored: stored[1])
+        added = self._bucketed(self._conform(rows), {p: buckets.among(n) for p, n in by_label})
+        changed = self.rows_of(keys).select(*cell).union(added.select(*cell))
+        touched = set(map(tuple, changed.distinct().collect()))
+        names = ["/".join(str(value) for value in it if value is not None) for it in touched]
+        stored = self.spark.table(self.name).where(F.concat_ws("/", *cell).isin(*names))
+        kept = lookup_join(stored, keys.select(key), [key], "left_anti")
+        self._rewrite(kept.unionByName(added), touched)
+        return {partition for partition, _ in touched}
 
     def write_partition(self, rows: DataFrame, partition: Partition) -> None:
         """Store ``rows`` as one partition, without a shuffle. Repeating it overwrites them."""
@@ -129,30 +172,23 @@ class Table:
         therefore saved in a journal first, where ``verify`` may refuse them by raising, and
         from where ``recover`` can finish the overwrite.
         """
-        entry = f"{self._journal}/{uuid.uuid4().hex}"
-        filesystem, folder = hadoop_path(self.spark, entry)
-        ready = folder.suffix("/_READY")
-        self._conform(rows).write.parquet(entry)
-        saved = self._read_entry(entry)
-        if verify:
-            verify(saved)
-        filesystem.createNewFile(ready)
-        self._overwrite(saved, partitions)
-        filesystem.delete(ready, False)
-        filesystem.delete(folder, True)
+        self._rewrite(self._conform(rows), self._cells(partitions), verify)
 
     def recover(self) -> None:
-        """Put back the rows of a ``rewrite`` that was stopped, so that its job can run again.
+        """Finish a ``rewrite`` that was stopped after its journal entry was complete.
 
         Every other write starts with this. Call it before reading the rows for a ``rewrite``.
         """
         filesystem, journal = hadoop_path(self.spark, self._journal)
-        for status in filesystem.listStatus(journal) if filesystem.exists(journal) else []:
-            entry = status.getPath()
-            recovered = entry.suffix("/_RECOVERED")
-            if filesystem.exists(entry.suffix("/_READY")) and not filesystem.exists(recovered):
-                self._insert(self._conform(self._read_entry(entry.toString())), overwrite=True)
-                filesystem.createNewFile(recovered)
+        with self._rewriting:
+            for status in filesystem.listStatus(journal) if filesystem.exists(journal) else []:
+                entry = status.getPath()
+                recovered = entry.suffix("/_RECOVERED")
+                if filesystem.exists(entry.suffix("/_READY")) and not filesystem.exists(recovered):
+                    with closing(filesystem.open(entry.suffix("/_REPLACES"))) as listed:
+                        replaced = set(map(self._parse_cell, json.loads(listed.readAllBytes())))
+                    self._overwrite(self.spark.read.parquet(entry.toString()), replaced)
+                    filesystem.createNewFile(recovered)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same keys, rewriting only their partitions.
@@ -174,12 +210,12 @@ class Table:
     def delete(self, partitions: Container[Partition]) -> None:
         """Remove whole partitions, without reading or rewriting any row."""
         self.recover()
-        self._drop([key for key in self.partitions() if key in partitions])
+        self._drop(self._cells(partitions))
 
     def truncate(self) -> None:
         """Remove all rows and keep the definition."""
         self.recover()
-        self._drop(self.partitions())
+        self._drop(self._cells())
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def plan_files(self, row_counts: Mapping[Partition, int]) -> dict[Partition, int]:
@@ -187,12 +223,35 @@ class Table:
 
         A partition is split if it outgrows a file, or if it would hold up the write in one task.
         """
-        per_file = int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE)))
-        limit = min(per_file, fair_share(self.spark, sum(row_counts.values())))
-        return {key: math.ceil(count / limit) for key, count in row_counts.items()}
+        limit = self._file_limit(sum(row_counts.values()))
+        return {
+            key: math.ceil(count / limit) + self._buckets_for(count) - 1
+            for key, count in row_counts.items()
+        }
+
+    def _rows_per_file(self) -> int:
+        return int(self.spark.conf.get(ROWS_PER_FILE_SETTING, str(ROWS_PER_FILE)))
 
-    def _read_entry(self, entry: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(entry)
+    def _file_limit(self, total_rows: int) -> float:
+        return min(self._rows_per_file(), fair_share(self.spark, total_rows))
+
+    def _buckets_for(self, rows: int) -> int:
+        return buckets.needed(rows, self._rows_per_file()) if self.spec.bucket_by else 1
+
+    def _cells(self, partitions: Container[Partition] | None = None) -> set[Cell]:
+        """The stored cells of ``partitions``, or of the table, from the catalog alone."""
+        if not self.spec.partition:
+            return set()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        texts = ([part.split("=")[1] for part in row.partition.split("/")] for row in listed)
+        cells = map(self._parse_cell, texts)
+        return {cell for cell in cells if partitions is None or cell[0] in partitions}
+
+    def _parse_cell(self, texts: Sequence[str | None]) -> Cell:
+        is_date = isinstance(self.spec.schema[self.spec.partition].dataType, DateType)
+        parse = date.fromisoformat if is_date else int
+        partition = None if texts[0] in (None, NULL_PARTITION) else parse(texts[0])
+        return partition, *map(int, texts[1:])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Put columns in the stored order, because ``insertInto`` binds them by position."""
@@ -201,49 +260,114 @@ class Table:
         lacking = set(self.spec.schema.names) - {*rows.columns, *self.spec.optional}
         if lacking:
             raise ValueError(f"Rows for {self.name} lack {', '.join(sorted(lacking))}")
-        return rows.to(self.spark.table(self.name).schema)
+        conformed = rows.to(self.spark.table(self.name).schema)
+        return conformed if BUCKET in rows.columns else conformed.drop(BUCKET)
+
+    def _partition_number(self, numbers: Mapping[Partition, int], default: int) -> Column:
+        """The number that ``numbers`` gives a row's partition."""
+        others = {str(key): number for key, number in numbers.items() if number != default}
+        text = F.coalesce(F.col(self.spec.partition).cast("string"), F.lit(str(None)))
+        table = F.from_json(F.lit(json.dumps(others)), "map<string, int>")
+        return F.coalesce(table[text], F.lit(default)) if others else F.lit(default)
 
-    def _overwrite(self, rows: DataFrame, partitions: Container[Partition] | None) -> None:
-        """Dynamic overwrite keeps a partition that gets no rows, so those are dropped after it."""
-        before = self.partitions()
-        written = self._insert(self._conform(rows), overwrite=True, allowed=partitions)
-        self._drop([key for key in before - written if partitions is None or key in partitions])
+    def _bucketed(self, rows: DataFrame, counts: Mapping[Partition, int]) -> DataFrame:
+        label = buckets.label_of(self.spec.bucket_by, self._partition_number(counts, default=1))
+        return rows.withColumn(BUCKET, label)
+
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        replaced: set[Cell],
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        entry = f"{self._journal}/{uuid.uuid4().hex}"
+        filesystem, folder = hadoop_path(self.spark, entry)
+        ready = folder.suffix("/_READY")
+        rows.write.parquet(entry)
+        saved = self.spark.read.schema(rows.schema).parquet(entry)
+        if verify:
+            verify(saved.select(*self.spec.schema.names))
+        with closing(filesystem.create(folder.suffix("/_REPLACES"))) as listed:
+            listed.write(json.dumps(list(replaced), default=str).encode())
+        with self._rewriting:
+            filesystem.createNewFile(ready)
+            self._overwrite(saved, replaced)
+            filesystem.delete(ready, False)
+        filesystem.delete(folder, True)
+
+    def _overwrite(
+        self,
+        rows: DataFrame,
+        replaced: set[Cell],
+        allowed: Container[Partition] | None = None,
+        row_counts: Mapping[Partition, int] | None = None,
+    ) -> None:
+        """Dynamic overwrite keeps a cell that gets no rows, so those are dropped after it."""
+        written = self._insert(self._conform(rows), True, allowed, row_counts)
+        self._drop(replaced - written)
 
     def _insert(
-        self, rows: DataFrame, overwrite: bool, allowed: Container[Partition] | None = None
-    ) -> set[Partition]:
-        """Write ``rows`` and return the partitions that they fall in."""
-        written = set()
+        self,
+        rows: DataFrame,
+        overwrite: bool,
+        allowed: Container[Partition] | None = None,
+        row_counts: Mapping[Partition, int] | None = None,
+    ) -> set[Cell]:
+        """Write ``rows`` and return the cells that they fall in."""
+        sizes = {}
         if self.spec.partition:
-            rows, written = self._deal_files(rows)
-            strays = [key for key in written if allowed is not None and key not in allowed]
+            rows, sizes = self._in_cells(rows, row_counts)
+            strays = [key for key, *_ in sizes if allowed is not None and key not in allowed]
             if strays:
                 raise ValueError(f"Rows for {strays[0]} lie outside the partitions to replace")
-        rows.write.insertInto(self.name, overwrite)
+        (self._deal_files(rows, sizes) if sizes else rows).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
-        return written
-
-    def _deal_files(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
+        return set(sizes)
+
+    def _in_cells(
+        self, rows: DataFrame, row_counts: Mapping[Partition, int] | None
+    ) -> tuple[DataFrame, dict[Cell, int]]:
+        """Give rows the buckets that they lack, and find how many fall in each cell."""
+
+        def counted(columns: Sequence[str]) -> dict[Cell, int]:
+            return {tuple(cell): n for *cell, n in rows.groupBy(*columns).count().collect()}
+
+        if row_counts is None:
+            sizes = counted([name for name in self.spec.cell_columns if name in rows.columns])
+        else:
+            sizes = {(key,): count for key, count in row_counts.items() if count}
+        if not self.spec.bucket_by or BUCKET in rows.columns:
+            return rows, sizes
+        counts = {key: self._buckets_for(size) for (key,), size in sizes.items()}
+        rows = self._bucketed(rows, counts)
+        if row_counts is None and any(count > 1 for count in counts.values()):
+            return rows, counted(self.spec.cell_columns)
+        return rows, {(key, n + i): sizes[key,] // n for key, n in counts.items() for i in range(n)}
+
+    def _deal_files(self, rows: DataFrame, sizes: Mapping[Cell, int]) -> DataFrame:
         """Shuffle so that each planned file has one writer, dealing them out to tasks in turn."""
-        tag = F.hash(self.spec.partition)
-        counted = rows.groupBy(F.col(self.spec.partition).alias("key"), tag.alias("tag"))
-        sizes = sorted(counted.agg(F.count("*").alias("n")).collect(), key=lambda size: -size.n)
-        if not sizes:
-            return rows, set()
-        files = self.plan_files({size.key: size.n for size in sizes})
-        file_counts = {size.tag: files[size.key] for size in sizes}
-        task = look_up(dict(zip(file_counts, accumulate(file_counts.values(), initial=0))), tag)
-        split = {key_tag: count for key_tag, count in file_counts.items() if count > 1}
-        if split:
-            # The input partition takes part so that identical rows are spread out too.
-            salt = F.hash(rows.columns[0]).cast("long") + F.spark_partition_id()
-            task += F.zeroifnull(F.pmod(salt, look_up(split, tag))).cast("int")
-        tasks = max(min(shuffle_tasks(self.spark), sum(files.values())), sum(split.values()))
-        arranged = rows.withColumn("_task", task).repartitionById(tasks, "_task")
-        return arranged.drop("_task"), set(files)
-
-    def _drop(self, partitions: Iterable[Partition]) -> None:
-        literals = ["NULL" if key is None else f"'{key}'" for key in partitions]
-        if literals:
-            specs = ", ".join(f"PARTITION ({self.spec.partition} = {text})" for text in literals)
+        limit = self._file_limit(sum(sizes.values()))
+        files, widest, crowded = Counter(), Counter(), set()
+        for (key, *bucket), size in sorted(sizes.items(), key=lambda item: -item[1]):
+            files[key] += math.ceil(size / limit)
+            if size > limit:
+                widest[key] = max(widest[key], math.ceil(size / limit))
+                crowded.update(bucket)
+        task = self._partition_number(dict(zip(files, accumulate(files.values(), initial=0))), 0)
+        # The input partition takes part so that identical rows are spread out too.
+        draw = F.hash(rows.columns[0]).cast("long") + F.spark_partition_id()
+        salt = F.pmod(draw, self._partition_number(widest, default=1)) if widest else F.lit(0)
+        if self.spec.bucket_by:
+            salt = F.col(BUCKET) + F.when(F.col(BUCKET).isin(*crowded), salt).otherwise(0)
+        divided = sum(count for count in files.values() if count > 1)
+        tasks = max(min(shuffle_tasks(self.spark), files.total()), divided)
+        dealt = rows.withColumn("_task", (task + salt).cast("int"))
+        return dealt.repartitionById(tasks, "_task").drop("_task")
+
+    def _drop(self, cells: Iterable[Cell]) -> None:
+        def spelt(cell: Cell) -> str:
+            values = ("NULL" if value is None else f"'{value}'" for value in cell)
+            return ", ".join(map("{} = {}".format, self.spec.cell_columns, values))
+
+        if specs := ", ".join(f"PARTITION ({spelt(cell)})" for cell in cells):
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")

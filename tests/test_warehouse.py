@@ -8,7 +8,7 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.functions.dates import DateWindow
 from tallyhouse.jobs.maintenance import compact, file_counts, purge
-from tallyhouse.warehouse import Table, Warehouse, layout
+from tallyhouse.warehouse import Table, Warehouse, catalog, layout
 from tests.support import MART_ROWS, PAYMENTS, assert_rows, frame, payment, staged, tuples
 
 MAY_1 = DateWindow.of("2024-05-01")
@@ -29,6 +29,14 @@ def test_tables_are_found_again_without_a_metastore(spark, warehouse):
     assert_rows(reopened(again).mart.read(), [MART_ROWS[2], UNDATED])
 
 
+def test_scratch_namespaces_are_dropped_and_others_stay(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(catalog, "_scratch_warehouses", [])
+    passing, lasting = Warehouse.scratch(spark).mart.name, warehouse.mart.name
+    catalog.drop_scratch_warehouses()
+    assert not spark.catalog.databaseExists(passing.split(".")[0])
+    assert spark.catalog.tableExists(lasting)
+
+
 def test_a_namespace_cannot_serve_two_locations(spark, warehouse, tmp_path):
     warehouse.ensure_tables()
     with pytest.raises(ValueError, match="another location"):
