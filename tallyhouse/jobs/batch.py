@@ -11,9 +11,9 @@ from tallyhouse.functions.dates import DateWindow, Day, parse_day
 from tallyhouse.jobs.load import load_staging
 from tallyhouse.jobs.refresh import (
     EmptyStagingError,
+    GatedRefresher,
     Refresh,
     checked_refresh,
-    require_dated,
     resolve_window,
     store_current_rates,
 )
@@ -113,7 +113,8 @@ def catch_up(
 
     Days are independent, so the files are loaded once and consecutive days are refreshed and
     gated together. Each step's outcome is recorded per day in ``ops.day_outcomes`` after its
-    write. A stopped catch-up therefore resumes at its last step, which is safe to repeat.
+    write. A stopped catch-up therefore resumes at its last step, which is safe to repeat. Days
+    that went out despite failed checks are ``published_with_faults``, and are tried again.
     """
     days = DateWindow.of(first_day, last_day)
     outcomes = warehouse.table(DAY_OUTCOMES)
@@ -123,13 +124,11 @@ def catch_up(
     if not steps:
         return []
     load_staging(warehouse, delivery, strict)
-    staged = warehouse.staged()
-    if enforce:
-        require_dated(staged.transactions)
+    refresher = GatedRefresher(warehouse, warehouse.staged(), enforce)
     refreshes = []
     for step in steps:
         try:
-            refresh = checked_refresh(warehouse, step, staged, enforce)
+            refresh = refresher.refresh(step)
         except quality.QualityGateError as error:
             _record(outcomes, step, error.failures, published=None)
             raise
@@ -155,12 +154,14 @@ def _record(
 ) -> None:
     """Log each day of a step as published, with its number of rows, or as refused."""
     days = step.calendar(outcomes.spark, "date_update")
+    state = "refused"
     if published is not None:
+        state = "published_with_faults" if failed else "published"
         days = days.join(published.groupBy("date_update").count(), "date_update", "left")
     outcomes.append(
         days.select(
             F.col("date_update").alias("logical_date"),
-            F.lit("refused" if published is None else "published").alias("state"),
+            F.lit(state).alias("state"),
             (F.lit(None) if published is None else F.zeroifnull("count")).alias("refreshed_rows"),
             F.lit(quality.describe(failed)).alias("failed_checks"),
             F.localtimestamp().alias("recorded_at"),

@@ -26,7 +26,11 @@ def failing_rows(transactions: DataFrame) -> DataFrame:
 def outdated_rows(mart: DataFrame, rates: DataFrame) -> DataFrame:
     """Mart rows whose USD total is not their native total at the current ``rates``.
 
-    This finds the effect of late and corrected rates without reading a transaction.
+    This finds the effect of late and corrected rates without reading a transaction. A row gains
+    its ``expected_usd_total``, the ``usd_gap`` that a refresh would add, and a ``reason``:
+    ``rate_differs``, ``rate_arrived`` (it was stored unconverted), ``rate_withdrawn`` (the current
+    version has no value), ``no_amount``, or ``no_rate_held``, which only says that the total
+    cannot be checked, as for days before the staged rates begin.
     """
     quotes = (
         at_mart_grain(rates)
@@ -36,8 +40,24 @@ def outdated_rows(mart: DataFrame, rates: DataFrame) -> DataFrame:
     # The mart counts a day's native total once per quote.
     native = (F.col("amount_total") / F.col("quotes")).cast(TOTAL)
     expected = convert(native, F.col("summed_rate")).cast(TOTAL)
-    compared = mart.join(quotes, MART_KEY, "left")
-    return compared.where(~expected.eqNullSafe(F.col("amount_usd_total"))).select(*mart.columns)
+    stored = F.col("amount_usd_total")
+    reason = (
+        F.when(F.isnull("quotes"), "no_rate_held")
+        .when(F.isnull("summed_rate"), "rate_withdrawn")
+        .when(F.isnull("amount_total"), "no_amount")
+        .when(stored.isNull(), "rate_arrived")
+        .otherwise("rate_differs")
+    )
+    return (
+        mart.join(quotes, MART_KEY, "left")
+        .where(~expected.eqNullSafe(stored))
+        .select(
+            *mart.columns,
+            expected.alias("expected_usd_total"),
+            (expected - F.zeroifnull(stored)).cast(TOTAL).alias("usd_gap"),
+            reason.alias("reason"),
+        )
+    )
 
 
 def fanout_by_key(transactions: DataFrame, rates: DataFrame) -> DataFrame:

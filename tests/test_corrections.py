@@ -1,20 +1,26 @@
 """Merging changes, removing duplicates and quarantining faulty transactions."""
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.jobs import changes, cleanse
 from tallyhouse.jobs.refresh import refresh_mart
+from tallyhouse.warehouse import Table
+from tallyhouse.warehouse.table import ROWS_PER_FILE_SETTING
 from tests.support import (
     MART_ROWS,
     PAYMENTS,
+    VERSIONS,
     assert_rows,
     change,
     frame,
     payment,
     staged,
+    version,
     withdrawal,
 )
 
@@ -62,6 +68,67 @@ def test_a_merge_rewrites_only_the_touched_days(spark, built):
     assert untouched < set(built.transactions.read().inputFiles())
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_feeds_give_the_same_tables_in_either_order(spark, built, order):
+    older = [change(3, payment("p1", "3", "2024-05-01 08:00:00")), change(2, PAYMENTS[3])]
+    newer = [change(9, payment("p1", "9", "2024-05-01 08:00:00")), withdrawal(8, "p4")]
+    for feed in (older, newer)[::order]:
+        changes.absorb_changes(built, frame(spark, feed, schemas.TRANSACTION_CHANGES))
+    assert_rows(
+        built.transactions.read().select("operation_id", "amount", "change_id"),
+        [("p1", "9", 9), ("p2", "20.50", None), ("p3", "85", None)],
+    )
+    assert_rows(built.mart.read(), [("2024-05-01", 840, "29.50", "29.50", 2), MART_ROWS[1]])
+
+
+def test_a_refresh_after_a_stopped_merge_counts_a_moved_payment_once(spark, built, monkeypatch):
+    feed = frame(spark, [change(1, MOVED)], schemas.TRANSACTION_CHANGES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_overwrite", stop)
+        changes.merge_changes(built, feed)
+    refresh_mart(built, "2024-05-01", "2024-05-02")
+    assert_rows(built.mart.read(), [("2024-05-01", 840, "170.50", "170.50", 3), MART_ROWS[1]])
+
+
+def test_one_correction_costs_one_bucket_of_its_day(spark, warehouse, configure, capsys):
+    configure(ROWS_PER_FILE_SETTING, 300)
+    rows = [payment(f"p{n}", "1", "2024-05-01 08:00:00") for n in range(1500)]
+    table, corrected = warehouse.transactions, payment("p0", "2", "2024-05-01 08:00:00")
+    table.replace(frame(spark, rows, schemas.TRANSACTIONS))
+    before = set(table.read().inputFiles())
+    feed = frame(spark, [change(1, corrected)], schemas.TRANSACTION_CHANGES)
+    table.rows_of(feed).explain()
+    assert re.search(r"PartitionFilters: \[[^]]*key_bucket", capsys.readouterr().out)
+    changes.merge_changes(warehouse, feed)
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (8, 1)
+    assert_rows(table.read().select(*schemas.TRANSACTIONS.names), [corrected, *rows[1:]])
+    # A small append divides the day differently, and a change still finds every row of its id.
+    table.append(frame(spark, rows[:2], schemas.TRANSACTIONS))
+    changes.merge_changes(warehouse, feed)
+    assert_rows(table.read().select(*schemas.TRANSACTIONS.names), [corrected, rows[1], *rows[1:]])
+    table.replace(frame(spark, rows[:1], schemas.TRANSACTIONS))
+    assert table.read().count() == 1
+
+
+def test_deduplication_reads_its_source_three_times(spark, warehouse, configure):
+    configure(ROWS_PER_FILE_SETTING, 300)
+    rows = [payment(f"p{n % 900}", "1", "2024-05-01 08:00:00") for n in range(1000)]
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+    cleanse.stage_unique(warehouse, frame(spark, rows, schemas.TRANSACTIONS).where(counted()))
+    assert (seen.value, warehouse.transactions.read().count()) == (3000, 900)
+
+
+def test_publishing_clean_keeps_other_days_and_other_quotes(spark, warehouse):
+    history = ("2023-01-01", 840, "1", "1", 1)
+    warehouse.mart.replace(frame(spark, [history], schemas.MART))
+    stray = payment(None, "1", "1970-01-01 00:00:00")
+    in_euros = version(5, 840, "2024-05-01", "0.9", quote=978)
+    cleanse.publish_clean_mart(warehouse, staged(spark, [*PAYMENTS, stray], [*VERSIONS, in_euros]))
+    assert_rows(warehouse.mart.read(), [history, *MART_ROWS])
+    assert warehouse.current_rates.read().count() == 4
+
+
 def test_deduplication_accounts_for_every_row(spark, warehouse):
     latest, earlier = payment("p", "1", "2024-05-02 00:00:00"), payment("p", "9", None)
     anonymous = payment(None, "1", None)
