@@ -1,6 +1,7 @@
 """Acceptance test of a warehouse, and SQL views that keep watching it."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from tallyhouse.functions.dates import DateWindow
 from tallyhouse.jobs.refresh import recompute
 from tallyhouse.plans import quality
 from tallyhouse.plans.rates import number_versions
-from tallyhouse.schemas import MART_KEY
-from tallyhouse.sources.dataset import Staged
+from tallyhouse.schemas import MART_KEY, RATE_KEY
+from tallyhouse.sources.dataset import Dataset, Staged
 from tallyhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,26 +56,33 @@ def verify(
 
 
 def create_views(warehouse: Warehouse) -> list[str]:
-    """Define the quality report and the profile as views in ``dwh``, and return their names.
-
-    A view is stored as SQL text, so it shows the tables as they are whenever it is queried.
-    """
+    """Define the quality report and the profile as views beside the mart; return their names."""
     tables = {
         "transactions": warehouse.transactions.name,
         "rate_versions": warehouse.rate_versions.name,
         "current_rates": warehouse.current_rates.name,
         "mart": warehouse.mart.name,
     }
-    views = {f"{warehouse.prefix}dwh.{name}": sql for name, sql in VIEWS.items()}
-    for name, sql in views.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql.format(**tables)}")
-    return list(views)
-
-
-def create_session_view(spark: SparkSession, name: str, **tables: DataFrame) -> DataFrame:
-    """Define one of ``VIEWS`` for this session over tables outside a warehouse, and read it."""
-    inputs = {role: f"{name}_{role}" for role in tables}
-    for role, rows in tables.items():
-        rows.createOrReplaceTempView(inputs[role])
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {VIEWS[name].format(**inputs)}")
-    return spark.table(name)
+    namespace = warehouse.mart.name.split(".")[0]
+    return [_create_view(warehouse.spark, name, tables, namespace) for name in VIEWS]
+
+
+def create_extract_view(data: Dataset, name: str) -> str:
+    """Define one of ``VIEWS`` for this session over a folder of extracts."""
+    versions = data.in_sql("rate_versions")
+    tables = {
+        "transactions": data.in_sql("bank_transactions"),
+        "rate_versions": versions,
+        "current_rates": f"(SELECT DISTINCT {', '.join(RATE_KEY)} FROM {versions})",
+        "mart": data.in_sql("prior_metrics"),
+    }
+    return _create_view(data.spark, name, tables)
+
+
+def _create_view(
+    spark: SparkSession, name: str, tables: Mapping[str, str], namespace: str | None = None
+) -> str:
+    """A view is kept as SQL text, so every query finds its ``tables`` as they are then."""
+    kind, full_name = ("VIEW", f"{namespace}.{name}") if namespace else ("TEMPORARY VIEW", name)
+    spark.sql(f"CREATE OR REPLACE {kind} {full_name} AS {VIEWS[name].format(**tables)}")
+    return full_name

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.verify import create_session_view
+from tallyhouse.jobs.verify import create_extract_view
 from tallyhouse.operators.keys import repeated_keys
 from tallyhouse.plans import cleansing, diagnostics, quality
 from tallyhouse.plans.rates import current_rates
@@ -13,25 +13,17 @@ from tallyhouse.sources.dataset import Dataset
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six default checks, also left in the session as the view ``quality_check_results``."""
     data = Dataset(spark, data_dir)
-    return create_session_view(
-        spark,
-        "quality_check_results",
-        transactions=data.transactions(),
-        current_rates=current_rates(data.rate_versions()),
-        mart=data.prior_mart(),
-    )
+    create_extract_view(data, "quality_check_results")
+    rates = current_rates(data.rate_versions())
+    return quality.report(data.transactions(), rates, data.prior_mart())
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of both sources, also left in the session as the view ``profiling_results``."""
     data = Dataset(spark, data_dir)
-    return create_session_view(
-        spark,
-        "profiling_results",
-        transactions=data.transactions(),
-        rate_versions=data.rate_versions(),
-        current_rates=current_rates(data.rate_versions()),
-    )
+    create_extract_view(data, "profiling_results")
+    transactions, versions = data.staged()
+    return quality.profile(transactions, versions, current_rates(versions))
 
 
 def source_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +37,7 @@ def failing_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outdated_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart's rows whose USD total does not follow from the current rates."""
+    """The stored mart's rows whose USD total does not follow from the current rates, and why."""
     data = Dataset(spark, data_dir)
     return diagnostics.outdated_rows(data.prior_mart(), current_rates(data.rate_versions()))
 

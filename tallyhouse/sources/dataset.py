@@ -29,6 +29,10 @@ class Dataset:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(name))
 
+    def in_sql(self, name: str) -> str:
+        """An extract as SQL names it. Its files are listed anew by every query."""
+        return f"parquet.`{self._location(name).replace('`', '``')}`"
+
     def transactions(self) -> DataFrame:
         """Source transactions before any key or quality check."""
         return self._read("bank_transactions", schemas.TRANSACTIONS)

@@ -15,7 +15,10 @@ from tallyhouse.jobs.refresh import (
     restate,
 )
 from tallyhouse.jobs.verify import create_views, verify
+from tallyhouse.plans.diagnostics import outdated_rows
 from tallyhouse.plans.quality import QualityGateError
+from tallyhouse.plans.rates import current_rates
+from tallyhouse.queries.quality import quality_report, source_profile
 from tallyhouse.warehouse import Warehouse
 from tests.support import (
     MART_ROWS,
@@ -61,6 +64,22 @@ def test_a_refused_refresh_writes_nothing(spark, warehouse, tmp_path, payments,
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("job", [checked_refresh, backfill])
+def test_empty_staging_never_erases_the_mart(spark, warehouse, job):
+    refresh_mart(warehouse, staged=staged(spark))
+    with pytest.raises(EmptyStagingError):
+        job(warehouse, BOTH_DAYS)
+    assert_rows(warehouse.mart.read(), MART_ROWS)
+    assert warehouse.current_rates.read().count() == 3
+
+
+def test_choosing_a_quote_keeps_the_others_stored(spark, warehouse):
+    versions = [*VERSIONS, version(5, 840, "2024-05-01", "0.9", quote=978)]
+    assert checked_refresh(warehouse, BOTH_DAYS, staged(spark, versions=versions), quote=840).passed
+    assert_rows(warehouse.mart.read(), MART_ROWS)
+    assert warehouse.current_rates.read().count() == 4
+
+
 def test_the_mart_grows_window_by_window_and_repeats_change_nothing(spark, warehouse):
     assert refresh_mart(warehouse, "2024-05-01", staged=staged(spark)).mart_rows == 2
     assert refresh_mart(warehouse, staged=staged(spark)).mart_rows == 3
@@ -116,6 +135,26 @@ def test_restating_refreshes_only_days_whose_rate_changed(spark, warehouse):
     assert_rows(warehouse.mart.read(), [history, MART_ROWS[0], restated, MART_ROWS[2]])
 
 
+def test_a_late_quote_without_a_value_still_restates_its_day(spark, warehouse):
+    warehouse.mart.replace(frame(spark, MART_ROWS, schemas.MART))
+    late = [*VERSIONS, version(5, 840, "2024-05-02", None, quote=978)]
+    assert restate(warehouse, staged(spark, versions=late)) == {BOTH_DAYS.end}
+    assert_rows(warehouse.mart.read(), [*MART_ROWS[:2], ("2024-05-02", 840, "400", "200", 2)])
+
+
+def test_outdated_rows_say_why_and_by_how_much(spark):
+    agreeing = ("2024-05-01", 840, "120.50", "120.50", 2)
+    outdated = [
+        (("2024-05-01", 978, "85", "102", 1), ("92.65", "-9.35", "rate_differs")),
+        (("2024-05-02", 840, "200", None, 1), ("200", "200", "rate_arrived")),
+        (("2024-05-02", 978, "10", "11", 1), (None, None, "rate_withdrawn")),
+        (("2023-01-01", 840, "1", "1", 1), (None, None, "no_rate_held")),
+    ]
+    mart = frame(spark, [agreeing, *(row for row, _ in outdated)], schemas.MART)
+    _, versions = staged(spark, versions=[*VERSIONS, version(5, 978, "2024-05-02", None)])
+    assert_rows(outdated_rows(mart, current_rates(versions)), [row + why for row, why in outdated])
+
+
 def test_verification_starts_from_an_empty_warehouse(spark, warehouse):
     warehouse.mart.replace(frame(spark, [("2023-01-01", 840, "1", None, 1)], schemas.MART))
     done = verify(warehouse, staged(spark), BOTH_DAYS, expected_mart_rows=4)
@@ -133,6 +172,22 @@ def test_views_follow_the_live_tables(spark, warehouse):
         assert dict(tuples(spark.table(profile)))["transactions.row_count"] == str(count)
 
 
+def test_the_views_of_the_queries_follow_the_extracts(spark, tmp_path):
+    folder = tmp_path / "the `extracts`"
+    transactions, versions = staged(spark)
+    transactions.write.parquet(f"{folder}/bank_transactions.parquet")
+    versions.write.parquet(f"{folder}/rate_versions.parquet")
+    frame(spark, MART_ROWS, schemas.MART).write.parquet(f"{folder}/prior_metrics.parquet")
+    report, profile = quality_report(spark, str(folder)), source_profile(spark, str(folder))
+    assert set(tuples(spark.table("quality_check_results"))) == set(tuples(report))
+    assert set(tuples(spark.table("profiling_results"))) == set(tuples(profile))
+    refund = staged(spark, [payment("p5", "-1", None)]).transactions
+    refund.write.mode("append").parquet(f"{folder}/bank_transactions.parquet")
+    failed = spark.table("quality_check_results").where("failure_count > 0")
+    assert_rows(failed.select("check_name", "failure_count"), [("negative_amounts", 1)])
+    assert dict(tuples(spark.table("profiling_results")))["transactions.row_count"] == "5"
+
+
 RANDOM_PAYMENTS = st.builds(
     payment,
     st.none() | st.just("p"),
