@@ -17,6 +17,8 @@ from tallyhouse.operators.skew import lookup_join
 CELL = ["currency_code", "kind"]
 # Residuals below this are floating-point noise around a perfect fit.
 PERFECT_FIT = 1e-11
+# Twice as many as three digits can spell. It bounds the matrix of the equations.
+MAX_CURRENCIES = 2000
 
 
 def unusual(transactions: DataFrame, limit: float = 3.0) -> DataFrame:
@@ -65,7 +67,10 @@ def _fit(rows: DataFrame) -> DataFrame:
 
 def _currency_effects(cells: DataFrame) -> dict[int, float]:
     """Solve the normal equations that remain once each type's mean has been subtracted."""
-    codes = sorted(row[0] for row in cells.select("currency_code").distinct().collect())
+    found = cells.select("currency_code").distinct().take(MAX_CURRENCIES + 1)
+    if len(found) > MAX_CURRENCIES:
+        raise ValueError(f"More than {MAX_CURRENCIES} values of currency_code cannot be currencies")
+    codes = sorted(code for (code,) in found)
     if not codes:
         return {}
     n = F.col("n")

@@ -1,26 +1,32 @@
 """Learning further quality rules from past deliveries, and trying them on the latest ones.
 
-A rule is an SQL condition that nearly all past rows meet, so it can be handed straight to
-``plans.quality.evaluate_rules``. Values and scopes with under a thousandth of the rows are too
-rare to learn from, which also bounds how many there can be.
+A rule is an SQL condition that nearly all past rows in its scope meet. Ranges and allowed values
+are tables with one row per scope or value, and are tried by a join, so there may be any number of
+them. None is left out for being a small share of the table; each shows the rows that support it.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import concurrently
+from tallyhouse.cluster import checkpoint, concurrently
 from tallyhouse.functions.dates import day_literal
 from tallyhouse.operators.keys import where_present
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.mart import with_day
 from tallyhouse.schemas import CURRENCY_PAIR, RATE_RECORDS, TRANSACTIONS
 
-RARE = 0.001
-MIN_SCOPE_ROWS = 50
+# The name under which a ``known_value`` condition expects to find the suggested rules.
+RULES_VIEW = "suggested_rules"
+# A value is allowed if it recurs: on two days at least, and on one day in this many.
+RECURS_WITHIN_DAYS = 7
+# Lengths and dates beyond this share at either end are taken for strays.
+STRAYS = 0.001
 # A range spans these quantiles of the past values, widened by a margin relative to each end.
 RANGE_QUANTILES = (0.01, 0.99)
 
@@ -71,11 +77,13 @@ def suggest(transactions: DataFrame, versions: DataFrame, recent_days: int = 14)
     """Rules for both sources, learnt without the last ``recent_days`` and tried on those.
 
     ``max_failure_rate`` is the proposed gate: the past rate plus a margin for chance.
-    ``holds`` tells whether the recent days would have passed it.
+    ``holds`` tells whether the recent days would have passed it. A rule of the kind
+    ``allowed_value`` names one ``value`` of its column, and the column's ``known_value`` rule
+    looks those up in this result, stored or registered as ``suggested_rules``.
     """
     transactions = with_day(transactions)
     # A high quantile, not the maximum, so that a few stray future dates do not move the cut.
-    newest = transactions.agg(F.percentile_approx("date_update", 1 - RARE)).first()[0]
+    newest = transactions.agg(F.percentile_approx("date_update", 1 - STRAYS)).first()[0]
     last_past_day = newest - timedelta(days=recent_days) if newest else None
     for_transactions, for_rates = concurrently(
         transactions.sparkSession,
@@ -87,67 +95,111 @@ def suggest(transactions: DataFrame, versions: DataFrame, recent_days: int = 14)
 
 def _suggest_for(rows: DataFrame, subject: Subject, last_past_day: date | None) -> DataFrame:
     is_past = F.col("date_update") <= day_literal(last_past_day)
-    past = rows.where(is_past)
-    min_rows = RARE * past.count()
-    rules = [
+    rows = where_present(rows.withColumn("is_past", is_past), "is_past")
+    per_column = [
         *(Rule(name, "not_null", f"{name} IS NOT NULL") for name in subject.columns),
-        *_allowed_values(past, subject.categories, min_rows),
-        *_lengths(past, subject.identifiers),
-        *_ranges(past, subject, max(min_rows, MIN_SCOPE_ROWS)),
+        *_lengths(rows.where("is_past"), subject.identifiers),
     ]
-    return _try_out(rows, rules, is_past).select(F.lit(subject.table_name).alias("table_name"), "*")
+    trials = [_try_out(rows, per_column), *_try_values(rows, subject), _try_ranges(rows, subject)]
+    tried = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), trials)
+    return _with_gates(tried).select(F.lit(subject.table_name).alias("table_name"), "*")
 
 
-def _allowed_values(past: DataFrame, columns: Sequence[str], min_rows: float) -> Iterator[Rule]:
-    counts = past.groupingSets([[name] for name in columns], *columns).count()
-    common = counts.where(F.col("count") >= min_rows).collect()
-    for name in columns:
-        values = sorted(row[name] for row in common if row[name] is not None)
-        if values:
-            listed = ", ".join(map(_sql_literal, values))
-            yield Rule(name, "allowed_values", f"{name} IN ({listed})", f"{name} IS NOT NULL")
+def _trial(*rule: Column | str, rows: Column, failures: Column) -> list[Column]:
+    """The fields of a ``Rule``, with the rows that it was tried on and those that failed."""
+    named = [F.lit(value).alias(name) for name, value in zip(Rule._fields, rule, strict=True)]
+    return [*named, rows.alias("rows"), failures.alias("failures")]
 
 
 def _lengths(past: DataFrame, columns: Sequence[str]) -> Iterator[Rule]:
     if not columns:
         return
-    usual = past.agg(*(F.percentile_approx(F.length(name), [RARE, 1 - RARE]) for name in columns))
+    usual = past.agg(*(F.percentile_approx(F.length(c), [STRAYS, 1 - STRAYS]) for c in columns))
     for name, ends in zip(columns, usual.first()):
         if ends:
             condition = f"length({name}) BETWEEN {ends[0]} AND {ends[1]}"
             yield Rule(name, "length", condition, f"{name} IS NOT NULL")
 
 
-def _ranges(past: DataFrame, subject: Subject, min_rows: float) -> Iterator[Rule]:
-    name, keys = subject.measure, subject.measure_scope
-    scopes = (
-        where_present(past, *keys)
-        .where(F.col(name) > 0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("rows"), F.percentile_approx(name, RANGE_QUANTILES).alias("ends"))
-        .where(F.col("rows") >= min_rows)
+def _try_out(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Measure a few rules on the past and the recent rows, in one pass."""
+
+    def trial(rule: Rule) -> Column:
+        failures = F.expr(f"count_if({rule.scope} AND NOT ({rule.condition}))")
+        return F.struct(*_trial(*rule, rows=F.expr(f"count_if({rule.scope})"), failures=failures))
+
+    periods = rows.groupBy("is_past").agg(F.array(*map(trial, rules)).alias("trials"))
+    return periods.select("is_past", F.inline("trials"))
+
+
+def _try_values(rows: DataFrame, subject: Subject) -> list[DataFrame]:
+    """Each allowed value, and for each column how often its value is none of them.
+
+    Of values that differ only in case or padding, the commonest is the allowed spelling.
+    """
+    key, name, count = ["column_name", "value"], F.col("column_name"), F.col("count")
+    texts = rows.withColumns({it: F.col(it).cast("string") for it in subject.categories})
+    by_day = texts.unpivot(["is_past", "date_update"], subject.categories, *key)
+    counts = checkpoint(
+        where_present(by_day, "value")
+        .groupBy(*key, "is_past")
+        .agg(F.count("*").alias("count"), F.count_distinct("date_update").alias("days"))
     )
-    for found in sorted(scopes.collect()):
-        low = float(found.ends[0]) / subject.range_margin
-        high = float(found.ends[1]) * subject.range_margin
-        scope = " AND ".join([*(f"{key} = {found[key]}" for key in keys), f"{name} IS NOT NULL"])
-        yield Rule(name, "range", f"{name} BETWEEN {low:.3g} AND {high:.3g}", scope)
-
-
-def _try_out(rows: DataFrame, rules: Sequence[Rule], is_past: Column) -> DataFrame:
-    """Measure every rule on the past and the recent rows, in one pass."""
-    outcomes = [
-        F.struct(
-            *(F.lit(value).alias(name) for name, value in rule._asdict().items()),
-            F.expr(f"count_if({rule.scope})").alias("rows"),
-            F.expr(f"count_if({rule.scope} AND NOT ({rule.condition}))").alias("failures"),
-        )
-        for rule in rules
+    past = counts.where("is_past")
+    most_days = past.agg(F.max("days")).first()[0] or 0
+    allowed = (
+        past.where(F.col("days") >= max(min(2, most_days), most_days // RECURS_WITHIN_DAYS))
+        .groupBy("column_name", F.lower(F.trim("value")))
+        .agg(F.max_by("value", F.struct("count", "value")).alias("value"))
+        .select(*key, F.lit(True).alias("is_allowed"))
+    )
+    judged = counts.join(allowed, key, "left")
+    literal = F.regexp_replace("value", r"(['\\])", r"\\$1")
+    equals = F.format_string("%s = '%s'", name, literal)
+    is_known = F.format_string(
+        f"string(%1$s) IN (SELECT value FROM {RULES_VIEW} WHERE kind = 'allowed_value' "
+        f"AND table_name = '{subject.table_name}' AND column_name = '%1$s')",
+        name,
+    )
+    is_filled = F.format_string("%s IS NOT NULL", name)
+    unknown = F.when(F.isnull("is_allowed"), count).otherwise(0)
+    each_value = _trial(name, "allowed_value", equals, equals, rows=count, failures=unknown)
+    each_column = _trial(name, "known_value", is_known, is_filled, rows=count, failures=unknown)
+    return [
+        judged.where("is_allowed").select("is_past", "value", *each_value),
+        judged.select("is_past", *each_column),
     ]
-    periods = rows.groupBy(is_past.alias("is_past")).agg(F.array(*outcomes).alias("outcomes"))
+
+
+def _try_ranges(rows: DataFrame, subject: Subject) -> DataFrame:
+    """A range for every scope that has had a positive value, to three significant digits."""
+    name, keys, margin = subject.measure, subject.measure_scope, subject.range_margin
+    measured = where_present(rows, *keys, name)
+    ends = F.percentile_approx(F.col(name).cast("double"), RANGE_QUANTILES)
+    ranges = (
+        measured.where(F.col("is_past") & (F.col(name) > 0))
+        .groupBy(*keys)
+        .agg(
+            F.format_string("%.3g", ends[0] / margin).cast("double").alias("low"),
+            F.format_string("%.3g", ends[1] * margin).cast("double").alias("high"),
+        )
+    )
+    condition = F.format_string(f"{name} BETWEEN %s AND %s", "low", "high")
+    scope = " AND ".join([*(f"{key} = %s" for key in keys), f"{name} IS NOT NULL"])
+    rule = name, "range", condition, F.format_string(scope, *keys)
+    outside = F.count_if(~F.col(name).between(F.col("low"), F.col("high")))
+    return (
+        lookup_join(measured, checkpoint(ranges), keys, "inner")
+        .groupBy(*keys, "low", "high", "is_past")
+        .agg(*_trial(*rule, rows=F.count("*"), failures=outside))
+        .drop(*keys, "low", "high")
+    )
+
+
+def _with_gates(trials: DataFrame) -> DataFrame:
+    """One row per rule, with its failure rates and the gate that the past one suggests."""
     measured = (
-        periods.select("is_past", F.inline("outcomes"))
-        .groupBy(*Rule._fields)
+        trials.groupBy(*Rule._fields, "value")
         .agg(
             *(
                 F.zeroifnull(F.sum(F.when(in_period, F.col(count)))).alias(f"{period}_{count}")
@@ -162,15 +214,10 @@ def _try_out(rows: DataFrame, rules: Sequence[Rule], is_past: Column) -> DataFra
     chance = 3 * F.sqrt(likely / F.col("past_rows") + likely / F.greatest("recent_rows", F.lit(1)))
     return measured.select(
         *Rule._fields,
+        "value",
         "past_rows",
         (F.col("past_failures") / F.col("past_rows")).alias("past_failure_rate"),
         F.least(likely + chance, F.lit(1.0)).alias("max_failure_rate"),
         "recent_rows",
         F.try_divide("recent_failures", "recent_rows").alias("recent_failure_rate"),
     ).withColumn("holds", F.col("recent_failure_rate") <= F.col("max_failure_rate"))
-
-
-def _sql_literal(value: int | str) -> str:
-    if isinstance(value, int):
-        return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

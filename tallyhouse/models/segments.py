@@ -1,11 +1,10 @@
 """Grouping accounts by activity, payment size and use of other currencies."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, concurrently
@@ -16,8 +15,6 @@ from tallyhouse.plans.valuation import with_usd_rate
 FEATURES = ["log_count", "mean_log_usd", "foreign_share"]
 # A feature whose standard deviation is below this is constant but for floating-point noise.
 CONSTANT = 1e-12
-# The side of a grid cell, in standard deviations.
-CELL_WIDTH = 0.05
 # K-means can settle on a poor solution, so the best of several starts is kept.
 RESTARTS = 3
 
@@ -40,7 +37,10 @@ def account_features(transactions: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def segment(features: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add each account's ``segment``, found by k-means on the standardised features."""
+    """Add each account's ``segment``, found by k-means on the standardised features.
+
+    Every account takes part in the fit; identical ones do so as one weighted point.
+    """
     accounts = checkpoint(features)
     means, spreads = accounts.agg(
         F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
@@ -51,31 +51,14 @@ def segment(features: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
         (F.col(name) - mean) / spread if spread > CONSTANT else F.lit(0.0)
         for name, mean, spread in zip(FEATURES, means, spreads)
     ]
-    cells = _summarise(accounts, standardised, segments)
-    fits = concurrently(
-        accounts.sparkSession, *(partial(_fit, cells, segments, seed + n) for n in range(RESTARTS))
-    )
+    point = array_to_vector(F.array(*standardised)).alias("features")
+    distinct = accounts.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
+    fit = partial(_fit, checkpoint(distinct.select(point, "weight")), segments)
+    fits = concurrently(accounts.sparkSession, *(partial(fit, seed + n) for n in range(RESTARTS)))
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    points = accounts.withColumn("features", array_to_vector(F.array(*standardised)))
-    return best.transform(points).drop("features")
-
-
-def _summarise(accounts: DataFrame, coordinates: Sequence[Column], segments: int) -> DataFrame:
-    """Merge the accounts in each cell of a fine grid into one weighted point.
-
-    The iterations of k-means then cost the same however many accounts there are. If they fill
-    very few cells, only identical accounts are merged.
-    """
-
-    def merged(cell: Sequence[Column]) -> DataFrame:
-        centre = array_to_vector(F.array(*map(F.avg, coordinates))).alias("features")
-        summary = accounts.groupBy(*cell).agg(centre, F.count("*").alias("weight"))
-        return checkpoint(summary.select("features", "weight"))
-
-    cells = merged([F.floor(value / CELL_WIDTH) for value in coordinates])
-    return cells if cells.count() >= 10 * segments else merged(coordinates)
+    return best.transform(accounts.select("*", point)).drop("features")
 
 
-def _fit(cells: DataFrame, segments: int, seed: int) -> KMeansModel:
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment")
-    return means.setInitSteps(3).setMaxIter(100).setTol(2e-3).fit(cells)
+    return means.setInitSteps(3).setMaxIter(100).setTol(2e-3).fit(points)

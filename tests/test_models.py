@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.dates import DateWindow
 from tallyhouse.models import amounts, declines, forecast, rules, segments, shifts
 from tallyhouse.plans.quality import evaluate_rules
@@ -135,6 +136,14 @@ def test_four_distinct_points_fill_four_segments(spark):
     assert_rows(found.select("segment").distinct(), [(0,), (1,), (2,), (3,)])
 
 
+def test_segments_are_fitted_on_every_account_as_it_is(spark, monkeypatch):
+    sizes, fit = set(), segments._fit
+    monkeypatch.setattr(segments, "_fit", lambda *args: sizes.add(args[0].count()) or fit(*args))
+    rows = [(f"a{n}", float(n % 300), 0.0, 0.0) for n in range(400)]
+    assert segments.segment(frame(spark, rows, FEATURES)).count() == 400
+    assert sizes == {300}
+
+
 def test_suggested_rules_notice_what_changed_and_can_be_evaluated(spark):
     past = [
         payment(f"p{n:03}", str(10 + n % 50), noon(n % 30), status="it's ok") for n in range(600)
@@ -142,18 +151,35 @@ def test_suggested_rules_notice_what_changed_and_can_be_evaluated(spark):
     recent = [payment(f"q{n:03}", "90000", noon(30 + n % 14), status="new") for n in range(280)]
     versions = [version(n, 840, noon(n % 44)[:10], "1", noon(n % 44)) for n in range(200)]
     sources = staged(spark, past + recent, versions)
-    suggested = rules.suggest(*sources).collect()
-    assert {(rule.column_name, rule.kind) for rule in suggested if not rule.holds} == {
+    checkpoint(rules.suggest(*sources)).createOrReplaceTempView(rules.RULES_VIEW)
+    suggested = spark.table(rules.RULES_VIEW).collect()
+    assert {(rule.column_name, rule.kind) for rule in suggested if rule.holds is False} == {
         ("amount", "range"),
-        ("status", "allowed_values"),
+        ("status", "known_value"),
     }
-    conditions = {
-        rule.condition: F.expr(rule.condition)
-        for rule in suggested
+    verdicts = [
+        F.expr(f"NOT ({rule.scope}) OR {rule.condition}").alias(f"rule_{number}")
+        for number, rule in enumerate(suggested)
         if rule.table_name == "bank_transactions"
-    }
-    failures = evaluate_rules(sources.transactions, conditions).where("failure_count > 0")
-    assert_rows(failures.select("failure_count"), [(280,), (280,)])
+    ]
+    judged = sources.transactions.select(*verdicts)
+    failures = evaluate_rules(judged, {name: F.col(name) for name in judged.columns})
+    assert_rows(failures.where("failure_count > 0").select("failure_count"), [(280,), (280,)])
+
+
+def test_a_thin_but_steady_currency_is_allowed_and_gets_its_own_range(spark):
+    dollars = staged(spark, [payment("p", "10", noon(day)) for day in range(44)]).transactions
+    others = [payment("p", "5000", noon(day), currency=392) for day in range(0, 44, 2)]
+    others += [payment("p", "10", noon(3), currency=999)] * 500
+    others += [payment("p", "10", noon(day), status="Settled ") for day in range(44)]
+    thin, versions = staged(spark, others)
+    traffic = dollars.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("copy")
+    suggested = rules.suggest(traffic.union(thin), versions).toPandas()
+    suggested = suggested[suggested.table_name == "bank_transactions"]
+    allowed = set(suggested[suggested.kind == "allowed_value"].value)
+    assert allowed == {"840", "392", "NL", "settled", "fee"}
+    (yen,) = suggested[suggested.scope.str.startswith("currency_code = 392")].itertuples()
+    assert (yen.condition, yen.past_rows) == ("amount BETWEEN 1000.0 AND 25000.0", 15)
 
 
 def test_a_shift_is_traced_to_the_planted_account_and_rate(spark):
