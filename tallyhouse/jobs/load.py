@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, concurrently
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.cluster import checkpoint, concurrently, short_lived_scratch
 from tallyhouse.plans.cleansing import flag_repeated_ids
 from tallyhouse.plans.diagnostics import fanout_by_key
 from tallyhouse.plans.mart import daily_metrics
 from tallyhouse.plans.quality import enforce_gate
 from tallyhouse.plans.rates import current_rates
-from tallyhouse.schemas import ARCHIVED_LINES, TEXT, schema
-from tallyhouse.sources.csv_files import FILE_ORDER, Delivery, ParsedFiles, by_source
+from tallyhouse.schemas import ARCHIVED_LINES, RATE_RECORDS, TEXT, TRANSACTIONS, schema
+from tallyhouse.sources.csv_files import Delivery, ParsedFiles, by_source, read_files
 from tallyhouse.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,45 +49,69 @@ def load_staging(warehouse: Warehouse, delivery: Delivery, strict: bool = True)
     ``QualityGateError`` before anything is written; otherwise faulty files are left out.
     """
     spark = warehouse.spark
-    transactions, rates = delivery.parse(spark)
-    ledger, numbered_rates = concurrently(
-        spark, lambda: checkpoint(file_verdicts(transactions, rates)), rates.numbered
-    )
-    malformed, repeated, transactions_rows, currencies_rows = _ledger_totals(ledger)
-    if strict:
-        enforce_gate({"malformed_records": malformed, "repeated_id_records": repeated})
-
-    def accepted(files: ParsedFiles, source: str) -> DataFrame:
-        names = ledger.where(F.col("accepted") & (F.col("source") == source)).select("file_name")
-        return lookup_join(files.well_formed(), names, ["file_name"], "left_semi")
-
-    warehouse.ensure_tables()
-    concurrently(
-        spark,
-        lambda: warehouse.transactions.replace(accepted(transactions, "transactions")),
-        lambda: warehouse.rate_versions.replace(accepted(numbered_rates, "currencies")),
-    )
+    with short_lived_scratch(spark):
+        transactions, rates = delivery.parse(spark)
+        ledger = checkpoint(file_verdicts(transactions, rates))
+        malformed, repeated, transactions_rows, currencies_rows = _ledger_totals(ledger)
+        if strict:
+            enforce_gate({"malformed_records": malformed, "repeated_id_records": repeated})
+
+        def accepted(files: ParsedFiles, source: str) -> DataFrame:
+            names = ledger.where(~F.col("accepted") & (F.col("source") == source))
+            refused = names.select("file_name")
+            return files.lines.join(files.well_formed(), refused, ["file_name"], "left_anti")
+
+        warehouse.ensure_tables()
+        concurrently(
+            spark,
+            lambda: warehouse.transactions.replace(accepted(transactions, "transactions")),
+            lambda: warehouse.rate_versions.replace(accepted(rates, "currencies")),
+        )
     return Load(ledger, transactions_rows, currencies_rows)
 
 
+def load_well_formed(warehouse: Warehouse, location: str, multiline: bool = False) -> None:
+    """Replace the staged transactions with every well-formed record of the files at ``location``.
+
+    No file is refused. Malformed records go to ``MALFORMED_RECORDS``, each whole, and repeated
+    ids are staged as they are.
+    """
+    with short_lived_scratch(warehouse.spark):
+        files = read_files(warehouse.spark, location, TRANSACTIONS, multiline).stored()
+        warehouse.ensure_tables()
+        malformed = files.malformed().withColumn("source", F.lit("transactions"))
+        warehouse.table(MALFORMED_RECORDS).replace(malformed)
+        warehouse.transactions.replace(files.well_formed())
+
+
+def load_rates(warehouse: Warehouse, location: str, multiline: bool = False) -> None:
+    """Replace the staged rate versions alone, for a warehouse whose transactions stream in.
+
+    A malformed record raises ``QualityGateError`` before anything is written.
+    """
+    with short_lived_scratch(warehouse.spark):
+        files = read_files(warehouse.spark, location, RATE_RECORDS, multiline).stored()
+        enforce_gate({"malformed_records": files.malformed().count()})
+        warehouse.rate_versions.replace(files.well_formed())
+
+
 def file_verdicts(transactions: ParsedFiles, rates: ParsedFiles) -> DataFrame:
     """Per file: its records, its faults, whether it is accepted and the rows it would stage."""
 
-    def counts(names: DataFrame, records: DataFrame) -> DataFrame:
-        return (
-            records.unionByName(names, allowMissingColumns=True)
-            .groupBy("file_name")
-            .agg(
-                F.count("line_no").alias("records"),
-                F.count("bad_fields").alias("malformed_records"),
-                F.count_if("is_repeated").alias("repeated_id_records"),
-            )
-        )
+    def with_names(records: DataFrame, files: ParsedFiles) -> DataFrame:
+        slim = records.select("file_name", "line_no", "bad_fields", "is_repeated")
+        return slim.unionByName(files.names, allowMissingColumns=True)
 
     return (
         by_source(
-            counts(transactions.names, flag_repeated_ids(transactions.records)),
-            counts(rates.names, rates.records.withColumn("is_repeated", F.lit(False))),
+            with_names(flag_repeated_ids(transactions.records), transactions),
+            with_names(rates.records.withColumn("is_repeated", F.lit(False)), rates),
+        )
+        .groupBy("source", "file_name")
+        .agg(
+            F.count("line_no").alias("records"),
+            F.count("bad_fields").alias("malformed_records"),
+            F.count_if("is_repeated").alias("repeated_id_records"),
         )
         .withColumn("accepted", F.col("malformed_records") + F.col("repeated_id_records") == 0)
         .withColumn("staged_rows", F.when(F.col("accepted"), F.col("records")).otherwise(0))
@@ -101,14 +124,15 @@ def _ledger_totals(ledger: DataFrame) -> Row:
 
     faults = ["malformed_records", "repeated_id_records"]
     counts = [*faults, staged_from("transactions"), staged_from("currencies")]
-    return ledger.agg(*(F.zeroifnull(F.sum(count)) for count in counts)).first()
+    return ledger.coalesce(1).agg(*(F.zeroifnull(F.sum(count)) for count in counts)).first()
 
 
 def quarantine_malformed(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Store the records that would fail a load, for repair, and return them as stored."""
-    transactions, rates = delivery.parse(warehouse.spark)
     table = warehouse.table(MALFORMED_RECORDS)
-    table.replace(by_source(transactions.malformed(), rates.malformed()))
+    with short_lived_scratch(warehouse.spark):
+        transactions, rates = delivery.parse(warehouse.spark)
+        table.replace(by_source(transactions.malformed(), rates.malformed()))
     return table.read()
 
 
@@ -117,13 +141,14 @@ def preview(spark: SparkSession, delivery: Delivery) -> Preview:
 
     Raises ``QualityGateError`` if several quotes would multiply any transaction.
     """
-    transaction_files, rate_files = delivery.parse(spark)
-    transactions = transaction_files.well_formed()
-    rates = checkpoint(current_rates(rate_files.well_formed(), ["rate_updated_at", *FILE_ORDER]))
-    surplus = fanout_by_key(transactions, rates).agg(F.zeroifnull(F.sum("fanout_rows")))
-    (fanout_rows,), transaction_records, rate_records = concurrently(
-        spark, surplus.first, transaction_files.records.count, rate_files.records.count
-    )
-    log.info("Read %d transaction records and %d rate records", transaction_records, rate_records)
-    enforce_gate({"join_fanout_rows": fanout_rows})
-    return Preview(daily_metrics(transactions, rates), transaction_records, rate_records)
+    with short_lived_scratch(spark):
+        transaction_files, rate_files = delivery.parse(spark)
+        transactions = transaction_files.well_formed()
+        rates = checkpoint(current_rates(rate_files.well_formed()))
+        surplus = fanout_by_key(transactions, rates).agg(F.zeroifnull(F.sum("fanout_rows")))
+        (fanout_rows,), *record_counts = concurrently(
+            spark, surplus.first, transaction_files.records.count, rate_files.records.count
+        )
+        log.info("Read %d transaction records and %d rate records", *record_counts)
+        enforce_gate({"join_fanout_rows": fanout_rows})
+        return Preview(checkpoint(daily_metrics(transactions, rates)), *record_counts)

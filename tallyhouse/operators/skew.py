@@ -66,8 +66,8 @@ class HotKeys:
         return self.slot.isin(*self.pieces) if self else F.lit(False)
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Measure a flat table and tell whether every executor can hold a copy of it."""
+def fits_in_broadcast(rows: DataFrame) -> Column:
+    """The aggregate that tells whether every executor can hold a copy of a flat table."""
     fields = rows.schema.fields
     if not all(isinstance(field.dataType, AtomicType) for field in fields):
         raise TypeError("Only tables without nested columns can be measured")
@@ -76,7 +76,12 @@ def is_broadcastable(rows: DataFrame) -> bool:
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_MAX_BYTES)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.zeroifnull(F.sum(row_bytes)) <= limit
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Measure a flat table and tell whether every executor can hold a copy of it."""
+    return rows.agg(fits_in_broadcast(rows)).first()[0]
 
 
 def lookup_join(

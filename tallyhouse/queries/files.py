@@ -33,13 +33,13 @@ def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the transaction files, typed, with their file and line."""
     folder = _restore(Dataset(spark, data_dir).transaction_lines())
-    return read_files(spark, folder, TRANSACTIONS).well_formed()
+    return read_files(spark, folder, TRANSACTIONS).well_formed().drop("source_row_number")
 
 
 def scan_rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the rate files, numbered; malformed ones leave gaps."""
     files = read_files(spark, _restore(Dataset(spark, data_dir).rate_lines()), RATE_RECORDS)
-    return files.numbered().well_formed().select("file_name", *RATE_VERSIONS.names)
+    return files.well_formed().select("file_name", *RATE_VERSIONS.names)
 
 
 def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,34 @@
 """Restoring delivered CSV files from an archive table that holds one row per line."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import shuffle_tasks
-from tallyhouse.operators.skew import fair_share
 
-MAX_LINES_PER_PIECE = 2_000_000
-# A file's first piece is this many times as long as the others, so that ordinary files stay whole.
-FIRST_PIECE = 3
+LINES_PER_PIECE = 500_000
+
+# The end of a piece's path, with the number that its opening line has in the file.
+PIECE_PATH = r"/piece=[0-9a-f]{64}@([0-9]+)/[^/]+$"
 
 
-def restore_files(lines: DataFrame, folder: str) -> str:
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Add the files in ``lines`` (file_name, line_no, line_text) to ``folder``, and return it.
 
-    A file is written in pieces, as ``piece=NAME@FIRST_LINE/part-*``, so that many tasks
-    share a very large one. ``sources.csv_files`` reads the pieces back as one file. A line
-    that the archive lacks comes back empty, so that the others keep their numbers.
+    A file is written in pieces, so that many tasks share a very large one; ``sources.csv_lines``
+    reads them back as one file. Not every name can be a path, so a piece is named by a digest.
+    It opens with a line that is no record: the file's escaped name, a comma, and in the first
+    piece the header. A line that the archive lacks comes back empty, so the others keep their
+    numbers.
     """
-    spark = lines.sparkSession
-    line_no, size = F.col("line_no"), _piece_size(lines)
-    first_line = F.when(line_no > FIRST_PIECE * size, line_no - (line_no - 1) % size).otherwise(1)
+    line_no = F.col("line_no")
+    opening_no = F.expr(f"1 + greatest(line_no - 2, 0) div {lines_per_piece} * {lines_per_piece}")
     line_before = F.lag("line_no").over(Window.partitionBy("piece").orderBy("line_no"))
-    absent_lines = line_no - F.coalesce(line_before + 1, first_line)
+    name = F.when(line_before.isNull(), F.concat(F.url_encode("file_name"), F.lit(",")))
+    breaks = F.repeat(F.lit("\n"), (line_no - F.coalesce(line_before + 1, opening_no)).cast("int"))
     (
-        lines.withColumn("piece", F.concat_ws("@", F.url_encode("file_name"), first_line))
-        .repartition(shuffle_tasks(spark), "piece")
-        .withColumn("value", F.concat(F.repeat(F.lit("\n"), absent_lines.cast("int")), "line_text"))
+        lines.withColumn("piece", F.concat_ws("@", F.sha2("file_name", 256), opening_no))
+        .repartition(shuffle_tasks(lines.sparkSession), "piece")
+        .withColumn("value", F.concat_ws("", name, breaks, "line_text"))
         .sortWithinPartitions("piece", "line_no")
         .select("piece", "value")
         .write.partitionBy("piece")
@@ -36,10 +36,3 @@ def restore_files(lines: DataFrame, folder: str) -> str:
         .text(folder)
     )
     return folder
-
-
-def _piece_size(lines: DataFrame) -> int:
-    """No longer than an average file, because a scan packs the longest files into the same task."""
-    total, files = lines.agg(F.count("*"), F.approx_count_distinct("file_name")).first()
-    per_task = fair_share(lines.sparkSession, total) / (2 * FIRST_PIECE)
-    return math.ceil(min(total / files if files else 1, per_task, MAX_LINES_PER_PIECE))

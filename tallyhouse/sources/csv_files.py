@@ -11,32 +11,29 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 from tallyhouse import schemas
 from tallyhouse.cluster import concurrently, materialize
 from tallyhouse.functions.fields import parse_field
-from tallyhouse.operators.ordered import with_ordinal
-from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources import csv_inference
-from tallyhouse.sources.csv_lines import (
-    Headers,
-    locate_lines,
-    read_headers,
-    with_line_no,
-    with_scan_id,
-)
+from tallyhouse.sources.csv_lines import Lines
 
 FILE_ORDER = ["file_name", "line_no"]
 
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """The ``names`` of some CSV files, header-only ones too, and all their ``records``.
+    """The ``lines`` of some CSV files, and all their ``records``.
 
-    A record has ``file_name``, ``line_no`` and its typed fields. One that breaks a rule has the
-    offending field names in ``bad_fields`` and its raw line in ``line_text``; both are null on
-    other records.
+    A record has ``file_name``, ``line_no``, its ``source_row_number`` in the order of these two,
+    and its typed fields. One that breaks a rule has the offending field names in ``bad_fields``
+    and its raw text in ``line_text``; both are null on other records.
     """
 
-    names: DataFrame
+    lines: Lines
     records: DataFrame
 
+    @property
+    def names(self) -> DataFrame:
+        """Each ``file_name``, also of files that hold only a header."""
+        return self.lines.splits.where("has_header").select("file_name")
+
     def well_formed(self) -> DataFrame:
         """The records that break no rule."""
         return self.records.where(F.col("bad_fields").isNull()).drop("bad_fields", "line_text")
@@ -46,55 +43,68 @@ class ParsedFiles:
         faulty = self.records.where(F.col("bad_fields").isNotNull())
         return faulty.select(*FILE_ORDER, "line_text", "bad_fields")
 
-    def numbered(self) -> ParsedFiles:
-        """Give records a ``source_row_number``, from 1 by file name and then by line."""
-        return replace(self, records=with_ordinal(self.records, FILE_ORDER, "source_row_number"))
+    def stored(self) -> ParsedFiles:
+        """Parse the records now, for a job that reads them several times."""
+        return replace(self, records=materialize(self.records, "records"))
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Where the source files are. Each location is a file, a folder or a glob."""
+    """Where the source files are. Each location is a file, a folder or a glob.
+
+    ``multiline`` says that quoted fields may hold line breaks.
+    """
 
     transactions: str
     rates: str
+    multiline: bool = False
 
     def parse(self, spark: SparkSession) -> list[ParsedFiles]:
-        """The transaction files and the rate files."""
+        """The transaction files and the rate files, parsed and stored."""
+
+        def parsed(location: str, schema: StructType) -> ParsedFiles:
+            return read_files(spark, location, schema, self.multiline).stored()
+
         return concurrently(
             spark,
-            lambda: read_files(spark, self.transactions, schemas.TRANSACTIONS),
-            lambda: read_files(spark, self.rates, schemas.RATE_RECORDS),
+            lambda: parsed(self.transactions, schemas.TRANSACTIONS),
+            lambda: parsed(self.rates, schemas.RATE_RECORDS),
         )
 
     def infer_columns(self, spark: SparkSession) -> DataFrame:
         """The columns and inferred types of all files of both sources."""
         transactions, rates = concurrently(
             spark,
-            lambda: csv_inference.infer_columns(spark, self.transactions),
-            lambda: csv_inference.infer_columns(spark, self.rates),
+            lambda: csv_inference.infer_columns(spark, self.transactions, self.multiline),
+            lambda: csv_inference.infer_columns(spark, self.rates, self.multiline),
         )
         return by_source(transactions, rates)
 
 
-def read_files(spark: SparkSession, location: str, schema: StructType) -> ParsedFiles:
+def read_files(
+    spark: SparkSession, location: str, schema: StructType, multiline: bool = False
+) -> ParsedFiles:
     """Read the CSV files at ``location`` with ``schema``; see ``parse_lines``."""
-    return parse_lines(locate_lines(spark.read.text(location)), schema)
+    return parse_lines(Lines.read(spark, location), schema, multiline)
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> ParsedFiles:
-    """Bind the located lines of whole files to ``schema`` by header name, and validate them.
+def parse_lines(lines: Lines, schema: StructType, multiline: bool = False) -> ParsedFiles:
+    """Bind each record to ``schema`` by the names in its own file's header, and validate it.
 
     Empty and absent fields are null. Numbers are required, dates and times must be real, and
-    text must fit its width. Lines are parsed once, and the result is stored for later passes.
+    text must fit its width.
     """
-    headers = read_headers(lines)
-    parsed = _validate(_bind(with_scan_id(lines), headers, schema), schema)
-    records = (
-        with_line_no(materialize(parsed, "records"))
-        .where((F.col("line_no") > 1) & ~F.col("is_empty"))
-        .select(*FILE_ORDER, *schema.names, "bad_fields", "line_text")
+    indexes = {
+        f"{name}_index": (F.array_position(lines.column_names(), name) - 1).cast("int")
+        for name in schema.names
+    }
+    texts = {f"{name}_text": F.get("fields", f"{name}_index") for name in schema.names}
+    bound = (
+        lines.records(multiline, **indexes)
+        .withColumn("fields", lines.fields("line_text"))
+        .withColumns({name: F.when(text != "", text) for name, text in texts.items()})
     )
-    return ParsedFiles(headers.by_path.where("has_header").select("file_name"), records)
+    return ParsedFiles(lines, _validate(bound, schema))
 
 
 def by_source(transactions: DataFrame, rates: DataFrame) -> DataFrame:
@@ -104,20 +114,6 @@ def by_source(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _bind(lines: DataFrame, headers: Headers, schema: StructType) -> DataFrame:
-    """Add the text of each of the schema's fields, from where the line's own file keeps it."""
-    indexes = {
-        f"{name}_index": (F.array_position(headers.column_names(), name) - 1).cast("int")
-        for name in schema.names
-    }
-    files = headers.by_path.withColumns(indexes).select("path", "file_name", "first_line", *indexes)
-    bound = lookup_join(lines, files, ["path"])
-    texts = {f"{name}_text": F.get("fields", f"{name}_index") for name in schema.names}
-    return bound.withColumn("fields", headers.split("line_text")).withColumns(
-        {name: F.when(text != "", text) for name, text in texts.items()}
-    )
-
-
 def _validate(bound: DataFrame, schema: StructType) -> DataFrame:
     """Type the fields and name the bad ones. Only a faulty line keeps its raw text."""
     values = {
@@ -125,20 +121,15 @@ def _validate(bound: DataFrame, schema: StructType) -> DataFrame:
     }
     faults = F.concat_ws(",", *(F.when(_is_bad(schema[name]), name) for name in sorted(values)))
     has_faults = F.col("faults") != ""
-    return (
-        bound.withColumns(values)
-        .withColumn("faults", faults)
-        .select(
-            "file_name",
-            "first_line",
-            "split_start",
-            "scan_id",
-            (F.col("line_text") == "").alias("is_empty"),
-            *schema.names,
-            F.when(has_faults, F.col("faults")).alias("bad_fields"),
-            F.when(has_faults, F.col("line_text")).alias("line_text"),
-        )
+    record = F.struct(
+        *FILE_ORDER,
+        "source_row_number",
+        *schema.names,
+        F.when(has_faults, F.col("faults")).alias("bad_fields"),
+        F.when(has_faults, F.col("line_text")).alias("line_text"),
     )
+    # Filters stay above a generator. Pushed further down, each would parse the line again.
+    return bound.withColumns(values).withColumn("faults", faults).select(F.inline(F.array(record)))
 
 
 def _is_bad(field: StructField) -> Column:

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import narrowest_type
-from tallyhouse.sources.csv_lines import Headers, locate_lines, read_headers
+from tallyhouse.sources.csv_lines import Lines
 
 COLUMN = ["file_name", "index"]
 
 
-def infer_columns(spark: SparkSession, location: str) -> DataFrame:
+def infer_columns(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
     """Per file and header column: records, nulls and the narrowest type that fits all values."""
-    lines = locate_lines(spark.read.text(location))
-    headers = read_headers(lines)
     kind, count = F.col("kind"), F.col("count")
     is_value = kind != "empty"
-    kinds = F.collect_set(F.when(is_value & (count > 0), kind))
+    kinds = F.collect_set(F.when(is_value, kind))
     common_type = (
         F.when(F.size(kinds) == 0, "empty")
         .when(F.size(kinds) == 1, F.get(kinds, 0))
@@ -25,7 +23,7 @@ def infer_columns(spark: SparkSession, location: str) -> DataFrame:
     # Every record has a first field, so the fullest column has as many as there are records.
     records = F.max("fields").over(Window.partitionBy("file_name"))
     return (
-        _fields_by_kind(lines, headers)
+        _fields_by_kind(Lines.read(spark, location), multiline)
         .groupBy(*COLUMN)
         .agg(
             F.max("column_name").alias("column_name"),
@@ -45,31 +43,14 @@ def infer_columns(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _fields_by_kind(lines: DataFrame, headers: Headers) -> DataFrame:
-    """How many fields of each kind the records have at each index, and the name of that column.
-
-    The scan cannot tell a header line from a record, so it counts both, and the header's own
-    fields are then counted negatively.
-    """
+def _fields_by_kind(lines: Lines, multiline: bool) -> DataFrame:
+    """How many fields of each kind the records have at each index, and the name of that column."""
     seen = (
-        lines.where(F.col("line_text") != "")
-        .select("path", F.posexplode(headers.split("line_text")).alias("index", "field"))
-        .groupBy("path", "index", narrowest_type(F.col("field")).alias("kind"))
+        lines.records(multiline)
+        .select("file_name", F.posexplode(lines.fields("line_text")).alias("index", "field"))
+        .groupBy(*COLUMN, narrowest_type(F.col("field")).alias("kind"))
         .count()
-        .join(headers.by_path.select("path", "file_name"), "path")
-    )
-    named = (
-        headers.by_path.where("has_header")
-        .select(
-            "file_name",
-            F.when(F.col("header_text") != "", -1).otherwise(0).alias("count"),
-            F.posexplode(headers.column_names()).alias("index", "column_name"),
-        )
-        .withColumn("kind", narrowest_type(F.col("column_name")))
-        .fillna({"column_name": ""})
-    )
-    return (
-        seen.unionByName(named, allowMissingColumns=True)
-        .groupBy(*COLUMN, "kind")
-        .agg(F.sum("count").alias("count"), F.max("column_name").alias("column_name"))
     )
+    names = F.posexplode(lines.column_names()).alias("index", "column_name")
+    named = lines.splits.where("has_header").select("file_name", F.lit(0).alias("count"), names)
+    return seen.unionByName(named.fillna({"column_name": ""}), allowMissingColumns=True)

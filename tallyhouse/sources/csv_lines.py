@@ -1,40 +1,134 @@
 """The lines of CSV files: their headers, their numbers and their fields.
 
-A file is UTF-8 text. Line 1 is its header and each later non-empty line is a record. A field
-may stand in double quotes, with inner quotes doubled; a backslash is plain text.
+A file is UTF-8 text whose lines end in LF or CRLF. Line 1 is its header and each later non-empty
+line is a record. A field may stand in double quotes, with inner quotes doubled; a backslash and a
+lone CR are plain text.
 
 ``spark.read.csv`` binds columns by position, with one header for a whole folder, and hides
 empty lines and line numbers. Deliveries differ in column order, and a rejected record must be
 traceable to its line, so files are scanned by line and each line is split as CSV afterwards.
-Large files are still read in parallel splits.
+The text is read once, in parallel splits, and stored. Headers and numbers then come from a small
+table with one row per split, so the lines themselves are neither shuffled nor sorted.
 """
 
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.cluster import checkpoint
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.cluster import checkpoint, hadoop_path, materialize
+from tallyhouse.operators.ordered import OrderedGroups
+from tallyhouse.operators.skew import fits_in_broadcast, salted_join
+from tallyhouse.sources.archive import PIECE_PATH
 
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
-
-# The end of the path of a file that is stored in pieces; see sources.archive.
-PIECE_PATH = r"/piece=([^/]*)@([0-9]+)/[^/]+$"
+SPLIT = ["path", "split_start"]
+
+# Hidden files that carry no records: markers, checksums and uploads in progress.
+HOUSEKEEPING = re.compile(
+    r"_SUCCESS|_(started|committed)_.*|\.DS_Store|.*\.(crc|tmp|part|_COPYING_)"
+)
+# A record with more lines than this is taken for a quote that was never closed.
+MAX_RECORD_LINES = 100_000
+
+
+def refuse_hidden_files(spark: SparkSession, location: str) -> None:
+    """Raise ``ValueError`` for a file that Spark would skip because it starts with _ or a dot."""
+    filesystem, path = hadoop_path(spark, location)
+    hidden = list(filesystem.globStatus(path.suffix("/[_.]*")) or [])
+    if re.match(r"[_.*?\[{]", path.getName()):
+        only_hidden = spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*")
+        hidden += filesystem.globStatus(path, only_hidden) or []
+    for status in hidden:
+        name = status.getPath().getName()
+        if status.isFile() and status.getLen() and not HOUSEKEEPING.fullmatch(name):
+            raise ValueError(f"Spark cannot read {status.getPath().toString()}; rename {name!r}")
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """Each line of the files at ``location``, with its path and split."""
+    return reader.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
 @dataclass(frozen=True)
-class Headers:
-    """What the first lines say about the scanned files.
+class Lines:
+    """The ``stored`` lines of whole files, and what is known about each of their ``splits``.
 
-    ``by_path`` has one row per file or piece: its ``file_name``, the number of its
-    ``first_line``, whether it ``has_header``, and its file's ``header_text`` and ``width``.
+    A split has its file's ``file_name``, ``header_text`` and ``width``, and ``has_header`` if it
+    is the file's first. ``widest`` is the greatest width.
     """
 
-    by_path: DataFrame
+    stored: DataFrame
+    splits: DataFrame
     widest: int
-
-    def split(self, line: str) -> Column:
+    splits_are_few: bool
+
+    @classmethod
+    def read(cls, spark: SparkSession, location: str) -> Lines:
+        """The lines of a file, a folder or a glob."""
+        refuse_hidden_files(spark, location)
+        return cls.store(scan_lines(spark.read, location))
+
+    @classmethod
+    def store(cls, scanned: DataFrame) -> Lines:
+        """Store the result of ``scan_lines``. Files are known by name, so namesakes are refused."""
+        text = F.col("line_text")
+        is_empty = (text == "") | (text == "\r") & ~F.col("path").rlike(PIECE_PATH)
+        # Each id rises by one whenever it is evaluated, so the second skips the empty lines.
+        ids = {
+            "line_id": F.monotonically_increasing_id(),
+            "filled_id": F.when(~is_empty, F.monotonically_increasing_id()),
+        }
+        stored = materialize(scanned.withColumns(ids), "lines")
+        splits = checkpoint(_describe_splits(stored))
+        namesake, unended = (
+            F.max(F.when(fault, F.col("file_name")))
+            for fault in (F.col("is_namesake"), F.expr("NOT is_piece AND header_text LIKE '%\r%'"))
+        )
+        found = splits.coalesce(1).agg(namesake, unended, F.max("width"), fits_in_broadcast(splits))
+        shared_name, without_line_feeds, widest, are_few = found.first()
+        if shared_name is not None:
+            raise ValueError(f"Several source files are named {shared_name!r}")
+        if without_line_feeds is not None:
+            raise ValueError(f"The lines of {without_line_feeds!r} end in CR, not in LF or CRLF")
+        return cls(stored, splits, widest or 1, are_few)
+
+    def records(self, multiline: bool = False, **per_file: Column) -> DataFrame:
+        """Each record's ``file_name``, ``line_no`` and ``line_text``, and ``per_file`` values.
+
+        ``source_row_number`` counts the non-empty lines after the headers, by file name and line.
+        With ``multiline``, a line break inside quotes belongs to its field, and a record has the
+        numbers of its first line. That costs a shuffle.
+        """
+        known = ["file_name", "is_piece", "first_line_id", "line_shift", "record_shift", *per_file]
+        splits = self.splits.withColumns(per_file).select(*SPLIT, *known)
+        lines = (
+            self.join(self.stored, splits, SPLIT, "inner")
+            .where("split_start > 0 OR line_id > first_line_id")
+            .withColumn("line_no", F.col("line_id") + F.col("line_shift"))
+            .withColumn("source_row_number", F.col("filled_id") + F.col("record_shift"))
+        )
+        records = _joined_within_quotes(lines, list(per_file)) if multiline else lines
+        return records.where(F.col("source_row_number").isNotNull()).select(
+            "file_name", "line_no", "source_row_number", _without_ending("line_text"), *per_file
+        )
+
+    def join(self, rows: DataFrame, about: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join ``rows`` to a table ``about`` splits or files that is no larger than ``splits``."""
+        if self.splits_are_few:
+            return rows.join(F.broadcast(about), list(keys), how)
+        return salted_join(rows, about, keys, how)
+
+    def fields(self, line: str) -> Column:
         """A line's fields, as far as any header reaches. Only quotes need the CSV parser."""
         positions = [f"_{index}" for index in range(self.widest)]
         record = F.from_csv(line, ", ".join(f"{name} string" for name in positions), CSV_OPTIONS)
@@ -43,69 +137,75 @@ class Headers:
         return F.when(F.col(line).contains('"'), fields).otherwise(F.split(line, ","))
 
     def column_names(self) -> Column:
-        """The names in a row's header."""
-        return F.slice(self.split("header_text"), 1, "width")
-
-
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Label each line of a batch or streaming text scan with its path and split."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        """The names in a split's header."""
+        return F.slice(self.fields("header_text"), 1, "width")
+
+
+def _without_ending(name: str) -> Column:
+    """A line without the CR of a CRLF. An archived line has lost its ending already."""
+    is_ended = F.col(name).endswith("\r") & ~F.col("is_piece")
+    return F.when(is_ended, F.left(name, F.length(name) - 1)).otherwise(F.col(name)).alias(name)
+
+
+def _describe_splits(stored: DataFrame) -> DataFrame:
+    """Each split's file, and the shifts that turn its ids into line and record numbers."""
+    sizes = stored.groupBy(*SPLIT).agg(
+        F.min("line_id").alias("first_line_id"),
+        F.count("*").alias("lines"),
+        F.max("filled_id").alias("last_filled_id"),
+        F.count("filled_id").alias("filled_lines"),
+        F.min_by("line_text", "line_id").alias("first_text"),
+        F.min_by(F.col("filled_id").isNotNull(), "line_id").alias("opens_filled"),
+        # Beside an aggregate of this kind Spark hashes the lines; min_by alone would sort them.
+        F.mode(F.col("split_start") == 0).alias("opens_path"),
     )
-
-
-def with_scan_id(lines: DataFrame) -> DataFrame:
-    """Add an id that rises by one from line to line within a split. Apply it before any shuffle."""
-    return lines.withColumn("scan_id", F.monotonically_increasing_id())
-
-
-def read_headers(lines: DataFrame) -> Headers:
-    """Find each file's header. Files are known by name, so two of one name are refused."""
-    in_file = Window.partitionBy("file_name").orderBy("first_line")
-    by_path = checkpoint(
-        with_scan_id(lines.where(F.col("split_start") == 0))
-        .groupBy("path")
-        .agg(F.min_by("line_text", "scan_id").alias("first_text"))
-        .withColumns(_place_of_path())
-        .withColumn("header_text", F.first("first_text").over(in_file))
-        .withColumn("width", F.size(F.split(F.regexp_replace("header_text", '"[^"]*"', ""), ",")))
-        .withColumn("has_header", F.row_number().over(in_file) == 1)
-        .withColumn("is_namesake", F.lag("first_line").over(in_file) == F.col("first_line"))
+    base_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    label, is_piece = F.split("first_text", ",", 2), F.col("is_piece")
+    name = F.when(is_piece, label[0]).otherwise(base_name)
+    header = F.when(is_piece, F.get(label, 1)).otherwise(_without_ending("first_text"))
+    first_line = F.coalesce(F.regexp_extract("path", PIECE_PATH, 1).try_cast("long"), F.lit(1))
+    in_path = Window.partitionBy("path").orderBy("split_start")
+    in_file = Window.partitionBy("file_name").orderBy("first_line", "path", "split_start")
+    in_delivery = Window.partitionBy(F.isnull("path")).orderBy("file_name", "first_line", *SPLIT)
+    starts_at = F.col("first_line") + F.sum("lines").over(in_path) - F.col("lines")
+    records = F.expr("filled_lines - int(opens_path AND opens_filled)")
+    follows_namesake = F.lag("first_line").over(in_file) == F.col("first_line")
+    return (
+        sizes.coalesce(1)
+        .withColumns({"is_piece": F.col("path").rlike(PIECE_PATH), "first_line": first_line})
+        .withColumn("file_name", F.url_decode(F.first(name).over(in_path)))
+        .withColumn("header_text", F.regexp_replace(F.first(header).over(in_file), "^﻿", ""))
+        .select(
+            *SPLIT,
+            "file_name",
+            "is_piece",
+            "header_text",
+            "first_line_id",
+            F.size(F.split(F.regexp_replace("header_text", '"[^"]*"', ""), ",")).alias("width"),
+            (F.row_number().over(in_file) == 1).alias("has_header"),
+            (F.col("opens_path") & follows_namesake).alias("is_namesake"),
+            (starts_at - F.col("first_line_id")).alias("line_shift"),
+            (F.sum(records).over(in_delivery) - F.col("last_filled_id")).alias("record_shift"),
+        )
     )
-    namesake = F.when(F.col("is_namesake"), F.col("file_name"))
-    widest, shared_name = by_path.agg(F.max("width"), F.max(namesake)).first()
-    if shared_name is not None:
-        raise ValueError(f"Several source files are named {shared_name!r}")
-    return Headers(by_path, widest or 1)
-
 
-def with_line_no(stored_lines: DataFrame) -> DataFrame:
-    """Turn scan ids into line numbers, using the sizes of each file's earlier splits.
 
-    The lines are read twice, and another scan might split the files differently, so they must
-    have been stored with their ids.
-    """
-    split = ["file_name", "first_line", "split_start"]
-    up_to_split = Window.partitionBy("file_name", "first_line").orderBy("split_start")
-    starts_at = F.col("first_line") + F.sum("lines").over(up_to_split) - F.col("lines")
-    shifts = (
-        stored_lines.groupBy(*split)
-        .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(*split, (starts_at - F.col("first_id")).alias("shift"))
+def _joined_within_quotes(lines: DataFrame, per_file: Sequence[str]) -> DataFrame:
+    """A line continues a record if its file has an odd number of quotes before it."""
+    quotes = F.regexp_count("line_text", F.lit('"')).cast("long")
+    opens_record = (F.col("quotes_so_far") - quotes) % 2 == 0
+    marked = (
+        OrderedGroups.of(lines, ["file_name"], ["line_no"])
+        .running_sum(quotes_so_far=quotes)
+        .fill_forward(record_line=F.when(opens_record, F.col("line_no")))
+        .to_frame()
+    )
+    complaint = F.format_string("Unclosed quote in line %s of %s", "record_line", "file_name")
+    is_endless = F.col("line_no") - F.col("record_line") >= MAX_RECORD_LINES
+    text = F.when(is_endless, F.raise_error(complaint)).otherwise(F.col("line_text"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))
+    record = ["file_name", F.col("record_line").alias("line_no"), "is_piece", *per_file]
+    return marked.groupBy(*record).agg(
+        F.min("source_row_number").alias("source_row_number"),
+        F.array_join(in_order["text"], "\n").alias("line_text"),
     )
-    located = lookup_join(stored_lines, checkpoint(shifts), split)
-    return located.withColumn("line_no", F.col("scan_id") + F.col("shift"))
-
-
-def _place_of_path() -> dict[str, Column]:
-    is_piece = F.col("path").rlike(PIECE_PATH)
-    piece_of, piece_start = (F.regexp_extract("path", PIECE_PATH, group) for group in (1, 2))
-    # A piece's name is escaped by the archive, by the partitioned write and by the path's URL.
-    archived_name = F.url_decode(F.url_decode(F.url_decode(piece_of)))
-    base_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return {
-        "file_name": F.when(is_piece, archived_name).otherwise(F.url_decode(base_name)),
-        "first_line": F.when(is_piece, piece_start.cast("long")).otherwise(1),
-    }

@@ -1,13 +1,16 @@
 """From CSV files to staging, the mart and the published report."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.jobs import batch
-from tallyhouse.jobs.load import load_staging, preview
+from tallyhouse.cluster import scratch_location
+from tallyhouse.jobs import batch, refresh
+from tallyhouse.jobs.load import MALFORMED_RECORDS, load_staging, load_well_formed, preview
 from tallyhouse.jobs.publish import SNAPSHOT, check_snapshot, publish_panels
 from tallyhouse.plans.quality import CHECKS, QualityGateError
-from tallyhouse.warehouse import layout
+from tallyhouse.warehouse import Warehouse, layout
 from tests.support import (
     MART_ROWS,
     PAYMENTS,
@@ -111,3 +114,39 @@ def test_catch_up_resumes_at_the_day_that_failed(warehouse, tmp_path):
             ("2024-05-03", "published", 0, ""),
         ],
     )
+
+
+def test_catch_up_builds_rates_once_and_retries_days_with_faults(warehouse, tmp_path, monkeypatch):
+    def catch_up(versions):
+        files = delivery(tmp_path, versions=versions)
+        steps = batch.catch_up(warehouse, files, "2024-05-01", "2024-05-02", 1, enforce=False)
+        return [(step.window.start.day, step.passed) for step in steps]
+
+    builds, build = [], refresh.store_current_rates
+    monkeypatch.setattr(refresh, "store_current_rates", lambda *it: builds.append(1) or build(*it))
+    assert catch_up(VERSIONS[:3]) == [(1, True), (2, False)]
+    assert len(builds) == 1
+    assert catch_up(VERSIONS) == [(2, True)]
+    assert_rows(warehouse.mart.read(), MART_ROWS)
+
+
+def test_a_load_leaves_no_scratch_files(spark, warehouse, tmp_path):
+    scratch = Path(scratch_location(spark, "unused")).parent.parent
+    before = set(scratch.rglob("*.parquet"))
+    assert load_staging(warehouse, delivery(tmp_path)).ledger.count() == 2
+    assert set(scratch.rglob("*.parquet")) == before
+
+
+def test_records_that_span_lines_load_into_the_chosen_schema_only(spark, warehouse, tmp_path):
+    load_staging(warehouse, delivery(tmp_path))
+    # The second amount is corrupted on purpose.
+    text = 'operation_id,currency_code,amount\n"two\nlines",840,1\n"also\r\ntwo",840,n/a\n'
+    (tmp_path / "more.csv").write_bytes(text.encode())
+    other = Warehouse(spark, warehouse.location, warehouse.prefix, staging="landing", dwh="marts")
+    load_well_formed(other, str(tmp_path / "more.csv"), multiline=True)
+    landed = spark.table(f"{warehouse.prefix}landing.transactions")
+    assert_rows(landed.select("operation_id"), [("two\nlines",)])
+    set_aside = other.table(MALFORMED_RECORDS).read().select("line_no", "line_text")
+    assert_rows(set_aside, [(4, '"also\r\ntwo",840,n/a')])
+    assert spark.catalog.tableExists(f"{warehouse.prefix}marts.global_metrics")
+    assert warehouse.transactions.read().count() == 4

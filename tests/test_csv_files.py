@@ -2,13 +2,17 @@
 
 import csv
 import gzip
+import re
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.schemas import ARCHIVED_LINES, RATE_RECORDS, TRANSACTIONS
+from tallyhouse.sources import csv_lines
 from tallyhouse.sources.archive import restore_files
-from tallyhouse.sources.csv_files import read_files
+from tallyhouse.sources.csv_files import parse_lines, read_files
 from tallyhouse.sources.csv_inference import infer_columns
 from tests.support import assert_rows, frame
 
@@ -34,7 +38,7 @@ def test_numbers_hold_across_file_splits(spark, tmp_path, configure):
         lines = [f"{n},840,1" if n in numbers else "" for n in range(2, 400)]
         header = "currency_code,currency_code_with,currency_with_div"
         (tmp_path / name).write_text("\n".join([header, *lines]))
-    records = read_files(spark, str(tmp_path), RATE_RECORDS).numbered().well_formed()
+    records = read_files(spark, str(tmp_path), RATE_RECORDS).well_formed()
     places = [(name, n, n) for name in ("a.csv", "b.csv") for n in numbers]
     assert_rows(
         records.select("source_row_number", "file_name", "line_no", "currency_code"),
@@ -66,12 +70,12 @@ def test_malformed_records_name_all_their_bad_fields(spark, tmp_path):
 def test_a_file_restored_in_pieces_reads_as_one(spark, tmp_path, as_if_large):
     numbers = [2, 3, 4, 9, 10, 40, *range(50, 90)]
     lines = [("big.csv", 1, HEADER), *(("big.csv", n, f"p,{n},1") for n in numbers)]
-    folder = restore_files(frame(spark, lines, ARCHIVED_LINES), str(tmp_path))
+    folder = restore_files(frame(spark, lines, ARCHIVED_LINES), str(tmp_path), lines_per_piece=7)
     assert len(list(tmp_path.glob("*/part-*"))) > 5
     records = read_files(spark, folder, TRANSACTIONS).well_formed()
     assert_rows(
-        records.select("file_name", "line_no", "currency_code"),
-        [("big.csv", n, n) for n in numbers],
+        records.select("source_row_number", "file_name", "line_no", "currency_code"),
+        [(position, "big.csv", n, n) for position, n in enumerate(numbers, start=1)],
     )
     assert_rows(
         infer_columns(spark, folder).select("records", "inferred_type"),
@@ -79,6 +83,71 @@ def test_a_file_restored_in_pieces_reads_as_one(spark, tmp_path, as_if_large):
     )
 
 
+def test_any_archived_name_and_carriage_return_survives(spark, tmp_path):
+    names = ["операции_по_картам_за_первое_января" * 9 + ".csv", "_late.csv", ".a,b/c@1%.csv"]
+    texts = [HEADER, "a\rb,840,1", '"c\rd",840,1', "e,840,1\r"]
+    lines = [(name, n, text) for name in names for n, text in enumerate(texts, start=1)]
+    folder = restore_files(frame(spark, lines, ARCHIVED_LINES), str(tmp_path))
+    found = read_files(spark, folder, TRANSACTIONS).records
+    expected = [(2, "a\rb", None), (3, "c\rd", None), (4, "e", "amount")]
+    assert_rows(
+        found.select("file_name", "line_no", "operation_id", "bad_fields"),
+        [(name, *record) for name in names for record in expected],
+    )
+
+
+@pytest.mark.parametrize("pattern", ["", "*.csv", "_late.csv"])
+def test_a_file_that_spark_would_hide_is_refused(spark, tmp_path, pattern):
+    for name in ("a.csv", "_SUCCESS", ".b.csv.tmp"):
+        (tmp_path / name).write_text(f"{HEADER}\np1,840,1\n")
+    assert read_files(spark, str(tmp_path), TRANSACTIONS).records.count() == 1
+    (tmp_path / "_late.csv").write_text(f"{HEADER}\np2,840,1\n")
+    with pytest.raises(ValueError, match="_late.csv"):
+        read_files(spark, str(tmp_path / pattern), TRANSACTIONS)
+
+
+def test_a_file_without_line_feeds_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}\rp1,840,1\r".encode())
+    with pytest.raises(ValueError, match="end in CR"):
+        read_files(spark, str(tmp_path), TRANSACTIONS)
+
+
+def test_text_is_read_once_and_numbered_without_a_shuffle(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\np1,840,1\n")
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: seen.add(1) or text, "string").asNondeterministic()
+    scanned = csv_lines.scan_lines(spark.read, str(tmp_path))
+    lines = csv_lines.Lines.store(scanned.withColumn("line_text", counted("line_text")))
+    records = parse_lines(lines, TRANSACTIONS).well_formed()
+    assert (records.count(), seen.value) == (1, 2)
+    records.explain()
+    assert not re.search("Exchange (range|hash)|Sort", capsys.readouterr().out)
+    csv_lines._describe_splits(lines.stored).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_any_split(spark, tmp_path, configure, either_size, ending):
+    configure("spark.sql.files.maxPartitionBytes", 600)
+    texts = ["".join(chars) for n in (1, 2, 3) for chars in product('a,"\r\n', repeat=n)]
+    with open(tmp_path / "a.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=ending)
+        writer.writerows([["operation_id", "currency_code", "amount", "country"], []])
+        writer.writerows((text, n, 1, text) for n, text in enumerate(texts))
+    records = read_files(spark, str(tmp_path), TRANSACTIONS, multiline=True).records
+    assert_rows(
+        records.select("currency_code", "operation_id", "country", "bad_fields"),
+        [(n, text, text, None) for n, text in enumerate(texts)],
+    )
+
+
+def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 5)
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n"' + "p,840,1\n" * 9)
+    with pytest.raises(PySparkException, match="Unclosed quote in line 2 of a.csv"):
+        read_files(spark, str(tmp_path), TRANSACTIONS, multiline=True).records.collect()
+
+
 def test_two_files_of_one_name_are_refused(spark, tmp_path):
     for folder in ("monday", "tuesday"):
         (tmp_path / folder).mkdir()
