@@ -70,7 +70,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that receives each distinct streamed transaction once."""
     feeds, warehouse = ReplayedDataset(spark, data_dir), Warehouse.scratch(spark)
     transactions.drop_redeliveries(warehouse, feeds.transactions()).run()
-    return warehouse.table(transactions.FIRST_DELIVERIES).read().drop("batch_id")
+    return warehouse.transactions.read().select(*TRANSACTIONS.names)
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables up to date.
 
-Money counts for its own day however late it arrives, so no job sets a watermark. State that
-grows only with the calendar stays in Spark's default store; state that grows with the traffic
-is kept in RocksDB, off the heap. Each batch emits absolute values, never increments, so a batch
-that is replayed after a stop stores the same rows again.
+Money counts for its own day however late it arrives, so no job sets a watermark. Spark's state
+store holds only what grows with the calendar. What grows with the traffic lives in tables stored
+by day, of which a batch reads just its own days. A batch that is replayed after a stop either
+stores the same absolute values again or finds its rows already there.
 """

@@ -1,23 +1,17 @@
 """Ingesting transaction CSV files as they land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import concurrently, short_lived_scratch
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.plans.mart import days_of, with_day
 from tallyhouse.schemas import ARCHIVED_LINES, COUNT, TEXT, TIME, TOTAL, TRANSACTIONS, schema
-from tallyhouse.sources.csv_files import parse_lines
-from tallyhouse.sources.csv_lines import locate_lines
-from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.csv_files import FILE_ORDER, parse_lines
+from tallyhouse.sources.csv_lines import Lines, refuse_hidden_files, scan_lines
+from tallyhouse.streaming.runner import StreamJob, max_batch_bytes
+from tallyhouse.warehouse import Table, TableSpec, Warehouse
 
-INGESTED = TableSpec(
-    "staging",
-    "ingested_transactions",
-    schema(TRANSACTIONS, file_name=TEXT, line_no=COUNT, batch_id=COUNT),
-    partition="batch_id",
-)
 REJECTED = TableSpec(
     "quarantine",
     "rejected_on_ingest",
@@ -43,24 +37,36 @@ LEDGER = TableSpec(
 def ingest_files(warehouse: Warehouse, landing: str) -> StreamJob:
     """Stage each new file's well-formed records, quarantine the rest and enter it in the ledger.
 
-    Files must appear in ``landing`` whole. Each batch owns one partition of the three tables,
-    so a replayed batch overwrites its own first attempt and every file counts exactly once.
+    Files must appear in ``landing`` whole. Their rows join the staged transactions, so the next
+    refresh counts them. A replayed batch adds only the lines that its first attempt did not, and
+    overwrites its own part of the quarantine and the ledger, so every file counts exactly once.
     """
-    spark = warehouse.spark
-    tables = [warehouse.table(spec) for spec in (INGESTED, REJECTED, LEDGER)]
+    spark, staging = warehouse.spark, warehouse.transactions
+    rejected, ledger = warehouse.table(REJECTED), warehouse.table(LEDGER)
 
     def store(lines: DataFrame, batch_id: int) -> None:
+        refuse_hidden_files(spark, landing)
         with short_lived_scratch(spark):
-            files = parse_lines(lines, TRANSACTIONS)
-            outputs = [files.well_formed(), files.malformed(), _ledger_entries(files.records)]
-            writes = [
-                partial(table.write_partition, rows, batch_id)
-                for table, rows in zip(tables, outputs)
-            ]
-            concurrently(spark, *writes)
+            files = parse_lines(Lines.store(lines), TRANSACTIONS).stored()
+            concurrently(
+                spark,
+                lambda: _stage_once(staging, files.well_formed(), batch_id),
+                lambda: rejected.write_partition(files.malformed(), batch_id),
+                lambda: ledger.write_partition(_ledger_entries(files.records), batch_id),
+            )
+
+    refuse_hidden_files(spark, landing)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes(spark))
+    writer = scan_lines(reader, landing).writeStream.foreachBatch(store)
+    return StreamJob(warehouse, "file_ingestion", writer, keeps_state=False)
+
 
-    writer = locate_lines(spark.readStream.text(landing)).writeStream.foreachBatch(store)
-    return StreamJob(warehouse, "file_ingestion", writer)
+def _stage_once(staging: Table, records: DataFrame, batch_id: int) -> None:
+    staging.recover()
+    on_its_days = staging.read().where(staging.in_partitions(days_of(with_day(records))))
+    arrived = on_its_days.where(F.col("batch_id") == batch_id).select(*FILE_ORDER)
+    missing = lookup_join(records, arrived, FILE_ORDER, "left_anti")
+    staging.append(missing.withColumn("batch_id", F.lit(batch_id)))
 
 
 def _ledger_entries(records: DataFrame) -> DataFrame:

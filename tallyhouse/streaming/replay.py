@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.cluster import scratch_location
+from tallyhouse.cluster import hadoop_path, scratch_location
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.streaming.runner import max_batch_bytes
 
 FILES_PER_BATCH = 4
 
@@ -16,19 +17,25 @@ FILES_PER_BATCH = 4
 class ReplayedDataset(Dataset):
     """The same extracts, each as a stream that delivers all its rows in about ``batches`` batches.
 
-    A table is streamed from where it lies. Only one with too few files is first cut into more.
+    A table too large for so few gets more, of bounded size. It is streamed from where it lies;
+    only one with too few files is first cut into more.
     """
 
     batches: int = 3
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         location, rows = self._location(name), super()._read(name, schema)
-        if len(rows.inputFiles()) < self.batches:
+        # One of the files may be the marker of a finished write.
+        if self._summary(location).getFileCount() <= self.batches:
             location = scratch_location(self.spark, "replay")
             rows_per_file = math.ceil(rows.count() / (FILES_PER_BATCH * self.batches))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-            rows = self.spark.read.schema(schema).parquet(location)
-        share = len(rows.inputFiles()) / self.batches
-        files_per_batch = 1 if share < 2 else math.ceil(share)
+        # A batch stops short of its limit, so a share has room to spare.
+        share = math.ceil(self._summary(location).getLength() / (self.batches - 0.5))
+        limit = min(max(share, 1), max_batch_bytes(self.spark))
         reader = self.spark.readStream.schema(schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
+        return reader.option("maxBytesPerTrigger", limit).parquet(location)
+
+    def _summary(self, location: str):
+        filesystem, path = hadoop_path(self.spark, location)
+        return filesystem.getContentSummary(path)

@@ -11,30 +11,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.cluster import shuffle_tasks
 from tallyhouse.warehouse import Warehouse
 
-STATE_STORE = "spark.sql.streaming.stateStore"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-LARGE_STATE_DEFAULTS = {
-    f"{STATE_STORE}.providerClass": ROCKSDB,
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+BATCH_BYTES_SETTING = "spark.tallyhouse.streamBatchMaxBytes"
+BATCH_BYTES = 64 * 2**30
 # Every state partition writes files in every batch, so small state should have few.
 SMALL_STATE_PARTITIONS = 8
 
 _starting = Lock()
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one batch takes."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start. Its checkpoint lies in the warehouse, under ``name``.
 
-    ``large_state`` says that its state grows with the traffic rather than with the calendar.
+    ``keeps_state`` is false for a stream that hands each batch as it is to a job on tables.
     """
 
     warehouse: Warehouse
     name: str
     writer: DataStreamWriter
-    large_state: bool = False
+    keeps_state: bool = True
 
     def run(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -51,11 +51,8 @@ class StreamJob:
             return writer.start()
 
     def _state_settings(self) -> dict[str, str]:
-        spark = self.warehouse.spark
-        if self.large_state:
-            return {name: spark.conf.get(name, v) for name, v in LARGE_STATE_DEFAULTS.items()}
-        partitions = min(shuffle_tasks(spark), SMALL_STATE_PARTITIONS)
-        return {"spark.sql.shuffle.partitions": str(partitions)}
+        partitions = min(shuffle_tasks(self.warehouse.spark), SMALL_STATE_PARTITIONS)
+        return {"spark.sql.shuffle.partitions": str(partitions)} if self.keeps_state else {}
 
 
 @contextmanager

@@ -1,18 +1,37 @@
-"""Row-level jobs on the transaction and change streams."""
+"""Row-level jobs on the transaction and change streams. Their memory is tables, not state."""
+
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import materialize, short_lived_scratch
 from tallyhouse.jobs.changes import merge_changes
-from tallyhouse.operators.keys import where_present
+from tallyhouse.operators.keys import join_null_safe, where_present
 from tallyhouse.plans.accounts import ACCOUNT
-from tallyhouse.plans.changes import winning_changes
+from tallyhouse.plans.mart import days_of, with_day
 from tallyhouse.schemas import COUNT, DATE, TEXT, TIME, TRANSACTIONS, schema
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.warehouse import TableSpec, Warehouse
 
-FIRST_DELIVERIES = TableSpec(
-    "staging", "first_deliveries", schema(TRANSACTIONS, batch_id=COUNT), partition="batch_id"
+SLOT = timedelta(minutes=5)
+COUNTERS = ["transaction_count", "declined_count"]
+
+# What each batch added to an account's five-minute slots. A replayed batch repeats its rows.
+SLOT_COUNTS = TableSpec(
+    "ops",
+    "account_slot_counts",
+    schema(
+        account_number_from=TEXT,
+        slot_start=TIME,
+        batch_id=COUNT,
+        transaction_count=COUNT,
+        declined_count=COUNT,
+        date_update=DATE,
+    ),
+    partition="date_update",
+    day_from="slot_start",
 )
 VELOCITY_ALERTS = TableSpec(
     "ops",
@@ -30,51 +49,76 @@ VELOCITY_ALERTS = TableSpec(
 
 
 def drop_redeliveries(warehouse: Warehouse, transactions: DataFrame) -> StreamJob:
-    """Append each distinct row exactly once, however long after it a copy arrives.
+    """Append each distinct row to the staged transactions, unless they hold it already.
 
-    On a stream, ``dropDuplicates`` sends every copy to the one task that holds the row's state,
-    which a retry storm would swamp. An aggregate collapses copies before the shuffle. It keeps
-    the times of the first and last batch that held a row, and a row is new while they are equal.
+    A copy has the day of its original, so a batch is compared with its own days only, however
+    late it comes. Copies within a batch collapse before the shuffle.
     """
-    table = warehouse.table(FIRST_DELIVERIES)
-    first_seen = (
-        transactions.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRANSACTIONS.names)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
-    writer = first_seen.writeStream.outputMode("update").foreachBatch(table.write_partition)
-    return StreamJob(warehouse, "first_deliveries", writer, large_state=True)
+    staging, columns = warehouse.transactions, TRANSACTIONS.names
 
+    def stage(batch: DataFrame, _batch_id: int) -> None:
+        staging.recover()
+        staged = staging.read().where(staging.in_partitions(days_of(with_day(batch))))
+        arrived, known = (rows.select(*columns).distinct() for rows in (batch, staged))
+        staging.append(materialize(join_null_safe(arrived, known, columns, "left_anti"), "new"))
 
-def apply_change_stream(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
-    """Merge a stream of changes into the staged transactions.
+    return _batch_by_batch(warehouse, "first_deliveries", transactions, stage)
 
-    The state remembers each operation's winning change, withdrawals included, so a stale change
-    can neither overwrite a newer one nor bring a withdrawn operation back.
-    """
+
+def apply_change_stream(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
+    """Merge a stream of changes, in any order, into the staged transactions."""
     warehouse.ensure_tables()
-    writer = winning_changes(changes).writeStream.outputMode("update")
-    writer.foreachBatch(lambda winners, _batch_id: merge_changes(warehouse, winners))
-    return StreamJob(warehouse, "changes", writer, large_state=True)
+    return _batch_by_batch(
+        warehouse, "changes", changes, lambda batch, _batch_id: merge_changes(warehouse, batch)
+    )
 
 
 def alert_on_bursts(warehouse: Warehouse, transactions: DataFrame, at_least: int = 5) -> StreamJob:
     """Keep one alert per account and ten-minute window that holds ``at_least`` transactions.
 
-    Windows start every five minutes. Counts only grow, so an alert is never withdrawn.
+    A window is two five-minute slots. A batch stores its counts per slot, and sums anew just the
+    windows that it touches. Counts only grow, so an alert is never withdrawn.
     """
-    table = warehouse.table(VELOCITY_ALERTS)
-    alerts = (
+    slots, alerts = warehouse.table(SLOT_COUNTS), warehouse.table(VELOCITY_ALERTS)
+    start, window = F.col("slot_start"), [ACCOUNT, "window_start"]
+    its_windows = F.explode(F.array(start - SLOT, start)).alias("window_start")
+    its_days = F.explode(F.array(start - SLOT, start + SLOT).cast("array<date>"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = materialize(_slot_counts(batch).withColumn("batch_id", F.lit(batch_id)), "slots")
+        slots.append(counted)
+        nearby = slots.in_partitions(days_of(counted.select(its_days.alias("date_update"))))
+        bursts = (
+            slots.read()
+            .where(nearby)
+            .select("*", its_windows)
+            .join(counted.select(ACCOUNT, its_windows), window, "left_semi")
+            .distinct()
+            .groupBy(*window)
+            .agg(*(F.sum(name).alias(name) for name in COUNTERS))
+        )
+        alerts.upsert(bursts.where(F.col("transaction_count") >= at_least), window)
+
+    return _batch_by_batch(warehouse, "velocity_alerts", transactions, update)
+
+
+def _slot_counts(transactions: DataFrame) -> DataFrame:
+    return (
         where_present(transactions, ACCOUNT, "transaction_dt")
-        .withColumn("window_start", F.window("transaction_dt", "10 minutes", "5 minutes")["start"])
-        .groupBy(ACCOUNT, "window_start")
+        .withColumn("slot_start", F.window("transaction_dt", f"{SLOT.seconds} seconds")["start"])
+        .groupBy(ACCOUNT, "slot_start")
         .agg(
             F.count("*").alias("transaction_count"),
             F.count_if(F.col("status") == "declined").alias("declined_count"),
         )
-        .where(F.col("transaction_count") >= at_least)
     )
-    writer = alerts.writeStream.outputMode("update")
-    writer.foreachBatch(lambda rows, _batch_id: table.upsert(rows, [ACCOUNT, "window_start"]))
-    return StreamJob(warehouse, "velocity_alerts", writer, large_state=True)
+
+
+def _batch_by_batch(
+    warehouse: Warehouse, name: str, stream: DataFrame, job: Callable[[DataFrame, int], object]
+) -> StreamJob:
+    def run_job(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            job(batch, batch_id)
+
+    return StreamJob(warehouse, name, stream.writeStream.foreachBatch(run_job), keeps_state=False)

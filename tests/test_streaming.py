@@ -7,10 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import schemas
 from tallyhouse.cluster import checkpoint
-from tallyhouse.jobs.refresh import store_current_rates
+from tallyhouse.jobs.refresh import refresh_mart, store_current_rates
 from tallyhouse.plans.rates import usd_rates
 from tallyhouse.streaming import files, metrics, rates, transactions
 from tallyhouse.streaming.replay import ReplayedDataset
+from tallyhouse.streaming.runner import BATCH_BYTES_SETTING
 from tests.support import (
     MART_ROWS,
     PAYMENTS,
@@ -39,6 +40,10 @@ class Feed:
         pq.write_table(arrow_table(rows, self.schema), self.folder / name)
 
 
+def staged_payments(warehouse):
+    return warehouse.transactions.read().select(*schemas.TRANSACTIONS.names)
+
+
 @pytest.fixture
 def payments(spark, tmp_path):
     return Feed(spark, tmp_path / "payments", schemas.TRANSACTIONS)
@@ -130,8 +135,7 @@ def test_a_redelivery_is_recognised_after_a_restart(warehouse, payments, run_and
     for _ in range(2):
         payments.send(*PAYMENTS, anonymous)
         transactions.drop_redeliveries(warehouse, payments.stream).run()
-    stored = warehouse.table(transactions.FIRST_DELIVERIES).read()
-    assert_rows(stored.drop("batch_id"), [*PAYMENTS, anonymous])
+    assert_rows(staged_payments(warehouse), [*PAYMENTS, anonymous])
 
 
 def test_only_a_newer_change_undoes_a_withdrawal(spark, warehouse, tmp_path, run_and_crash):
@@ -156,17 +160,38 @@ def test_a_burst_is_counted_across_batches(warehouse, payments, run_and_crash):
     )
 
 
-def test_each_landed_file_is_ingested_once(warehouse, tmp_path, run_and_crash):
+def test_a_burst_is_counted_across_midnight(warehouse, payments):
+    job = transactions.alert_on_bursts(warehouse, payments.stream)
+    for time in ("2024-03-10 00:00:00", "2024-03-09 23:59:00", "2024-03-10 00:04:00"):
+        payments.send(*[payment("p", "1", time)] * 2)
+        job.run()
+    assert_rows(
+        warehouse.table(transactions.VELOCITY_ALERTS).read().drop("date_update"),
+        [("ann", "2024-03-09 23:55:00", 6, 0)],
+    )
+
+
+@pytest.mark.parametrize("job", [transactions.drop_redeliveries, transactions.alert_on_bursts])
+def test_no_state_is_kept_per_transaction(warehouse, payments, tmp_path, job):
+    payments.send(*PAYMENTS)
+    job(warehouse, payments.stream).run()
+    assert list(tmp_path.glob("*/_streams/*/commits/0"))
+    assert not list(tmp_path.glob("*/_streams/*/state"))
+
+
+def test_each_landed_file_reaches_the_mart_once(spark, warehouse, tmp_path, run_and_crash):
     landing = tmp_path / "landing"
     # The amount is corrupted on purpose.
     write_csv(landing / "a.csv", [PAYMENTS[0], payment("bad", "n/a", None)], schemas.TRANSACTIONS)
     run_and_crash(files.ingest_files(warehouse, str(landing)))
     write_csv(landing / "b.csv", PAYMENTS[1:], schemas.TRANSACTIONS)
     files.ingest_files(warehouse, str(landing)).run()
-    ingested, rejected, ledger = (
-        warehouse.table(spec).read() for spec in (files.INGESTED, files.REJECTED, files.LEDGER)
-    )
-    assert_rows(ingested.select(*schemas.TRANSACTIONS.names), PAYMENTS)
+    rejected, ledger = (warehouse.table(spec).read() for spec in (files.REJECTED, files.LEDGER))
+    assert_rows(staged_payments(warehouse), PAYMENTS)
+    assert_rows(warehouse.transactions.read().select("file_name"), [("a.csv",), *[("b.csv",)] * 3])
+    warehouse.rate_versions.replace(staged(spark).rate_versions)
+    refresh_mart(warehouse)
+    assert_rows(warehouse.mart.read(), MART_ROWS)
     assert_rows(rejected.select("file_name", "line_no", "bad_fields"), [("a.csv", 3, "amount")])
     assert_rows(
         ledger.select("file_name", "loaded_rows", "malformed_rows", "amount_total"),
@@ -176,22 +201,26 @@ def test_each_landed_file_is_ingested_once(warehouse, tmp_path, run_and_crash):
 
 def test_a_started_job_keeps_running_and_leaves_the_session_as_it_was(spark, warehouse, payments):
     settings = spark.conf.getAll
-    query = transactions.drop_redeliveries(warehouse, payments.stream).start("1 second")
+    store_current_rates(warehouse, staged(spark).rate_versions)
+    query = metrics.maintain_mart(warehouse, payments.stream).start("1 second")
     try:
         payments.send(*PAYMENTS)
         query.processAllAvailable()
     finally:
         query.stop()
     assert spark.conf.getAll == settings
-    assert_rows(warehouse.table(transactions.FIRST_DELIVERIES).read().drop("batch_id"), PAYMENTS)
+    assert_rows(warehouse.mart.read(), MART_ROWS)
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
-def test_replay_delivers_every_row_in_several_batches(spark, tmp_path, file_count):
+@pytest.mark.parametrize("file_count, limit, batches", [(1, 99999, 3), (6, 99999, 3), (6, 1, 6)])
+def test_replay_delivers_every_row_in_several_batches(
+    spark, tmp_path, configure, file_count, limit, batches
+):
+    configure(BATCH_BYTES_SETTING, limit)
     rows = staged(spark, PAYMENTS * 30).transactions
     rows.repartition(file_count).write.parquet(str(tmp_path / "bank_transactions.parquet"))
     writer = ReplayedDataset(spark, str(tmp_path)).transactions().writeStream.format("noop")
     query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert (len(sizes), sum(sizes)) == (3, 120)
+    assert (len(sizes), sum(sizes)) == (batches, 120)
