@@ -1,29 +1,41 @@
 """A keyed transaction table in an external SQL database, reached over JDBC.
 
-Spark's JDBC writer commits once per task, so a task that is run again after the loss of its
-executor may insert its rows twice. Tasks therefore fill a load table without constraints, and
-one database transaction then swaps its rows into the target. Times travel as text, because
-JDBC timestamps pass through the zone of each JVM.
+A load fills a keyed shadow table, one range of the key at a time on each connection, and then
+renames it to be the target. Spark's JDBC writer commits once per task, so a task that is run again
+after the loss of its executor may insert its rows twice. A range therefore lands in a table
+without constraints, from where one statement moves it on. Times travel as text, because JDBC
+timestamps pass through the zone of each JVM.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import hadoop_path, is_local, scratch_location
+from tallyhouse.cluster import (
+    concurrently,
+    hadoop_path,
+    is_local,
+    scratch_location,
+    short_lived_scratch,
+)
 from tallyhouse.schemas import TEXT_WIDTHS, TRANSACTIONS
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tallyhouse.database.url"
+CONNECTIONS_SETTING = "spark.tallyhouse.database.connections"
+CONNECTIONS = 8
+ROWS_PER_RANGE = 2_000_000
 
 # Sampled ids per connection, from which the key ranges of a parallel read are chosen.
 SAMPLES_PER_RANGE = 16
@@ -37,6 +49,7 @@ class Dialect:
     key: str = "PRIMARY KEY (operation_id)"
     parse_time: str = "CAST({} AS TIMESTAMP)"
     format_time: str = "CAST({} AS VARCHAR(29))"
+    rename: str = "ALTER TABLE {} RENAME TO {}"
 
 
 # Derby counts UTF-16 units, ignores trailing spaces when it compares keys, and applies the
@@ -52,6 +65,7 @@ DERBY = Dialect(
         "SUBSTR(CAST({0} AS VARCHAR(29)), 1, 11) || TRIM(CHAR(HOUR({0}))) || ':' || "
         "TRIM(CHAR(MINUTE({0}))) || SUBSTR(CAST({0} AS VARCHAR(29)), 17)"
     ),
+    rename="RENAME TABLE {} TO {}",
 )
 
 
@@ -63,11 +77,13 @@ class DatabaseTable:
     url: str = field(repr=False)
     table: str = "transactions"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", self.table, re.ASCII):
             raise ValueError(f"Not a plain table name: {self.table!r}")
+        if self.connections < 1:
+            raise ValueError("At least one connection is needed")
 
     @classmethod
     def configured(cls, spark: SparkSession, table: str = "transactions") -> DatabaseTable:
@@ -77,12 +93,12 @@ class DatabaseTable:
         process, which the executors of a cluster could not see.
         """
         url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url, table)
-        if not is_local(spark):
-            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-        log.warning("%s is not set; using a database that ends with this session", URL_SETTING)
-        return cls(spark, _embedded_url(spark), table)
+        if not url:
+            if not is_local(spark):
+                raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+            log.warning("%s is not set; using a database that ends with this session", URL_SETTING)
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
+        return cls(spark, url or _embedded_url(spark), table, connections=connections)
 
     @property
     def dialect(self) -> Dialect:
@@ -91,35 +107,42 @@ class DatabaseTable:
 
     def create_if_absent(self) -> None:
         """Create the table with its key and column widths, unless it exists."""
-        columns = [f"{column.name} {self._sql_type(column.name)}" for column in TRANSACTIONS]
         with self._transaction() as connection:
             metadata = connection.getMetaData()
             fold_case = str.upper if metadata.storesUpperCaseIdentifiers() else str.lower
             schema, _, table = fold_case(self.table).rpartition(".")
             if not metadata.getTables(None, schema or connection.getSchema(), table, None).next():
-                definition = ", ".join([*columns, self.dialect.key])
-                connection.createStatement().execute(f"CREATE TABLE {self.table} ({definition})")
+                connection.createStatement().execute(self._definition(self.table))
 
     def replace(self, transactions: DataFrame) -> None:
         """Make ``transactions``, which must satisfy the constraints, the table's only rows.
 
-        On any failure the table keeps its old rows.
+        On any failure the table keeps its old rows. The new table takes the old one's name, but
+        not its grants or further indexes, and a view on the old one makes the load fail.
         """
         self.create_if_absent()
-        load_table = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
+        shadow = f"{self.table}_{uuid.uuid4().hex[:12]}"
         rows = transactions.select(*TRANSACTIONS.names).withColumn(
             "transaction_dt", F.col("transaction_dt").cast("string")
         )
-        rows.limit(0).write.jdbc(self.url, load_table, properties=dict(self.properties))
+        created = []
         try:
-            in_key_order = rows.repartitionByRange(self.connections, "operation_id")
-            in_key_order.sortWithinPartitions("operation_id").write.jdbc(
-                self.url, load_table, "append", {"batchsize": "10000", **self.properties}
-            )
-            self._swap_in(load_table, rows.count())
+            self._execute(self._definition(shadow))
+            created.append(shadow)
+            with short_lived_scratch(self.spark):
+                ranges = self._key_ranges(rows)
+                loads = []
+                for lane in range(min(self.connections, len(ranges))):
+                    landing, share = f"{shadow}_{lane}", ranges[lane :: self.connections]
+                    rows.limit(0).write.jdbc(self.url, landing, properties=dict(self.properties))
+                    created.append(landing)
+                    loads.append(partial(self._load_ranges, share, landing, shadow))
+                concurrently(self.spark, *loads)
+            renaming = self.dialect.rename.format(shadow, self.table.rpartition(".")[2])
+            self._execute(f"DROP TABLE {self.table}", renaming)
+            created.remove(shadow)
         finally:
-            with self._transaction() as connection:
-                connection.createStatement().execute(f"DROP TABLE {load_table}")
+            self._execute(*(f"DROP TABLE {name}" for name in created))
 
     def read(self, typical_ids: DataFrame) -> DataFrame:
         """All rows, read in parallel by ranges of the key.
@@ -145,22 +168,47 @@ class DatabaseTable:
             return f"VARCHAR({TEXT_WIDTHS[column] * self.dialect.units_per_code_point})"
         return TRANSACTIONS[column].dataType.simpleString().removesuffix("_ntz")
 
-    def _swap_in(self, load_table: str, expected_rows: int) -> None:
+    def _definition(self, table: str) -> str:
+        columns = [f"{column.name} {self._sql_type(column.name)}" for column in TRANSACTIONS]
+        return f"CREATE TABLE {table} ({', '.join([*columns, self.dialect.key])})"
+
+    def _key_ranges(self, rows: DataFrame) -> list[tuple[DataFrame, int]]:
+        """Store the rows in ranges of the key; return each range with its number of rows."""
+        location = scratch_location(self.spark, "key-ranges")
+        count = max(self.connections, math.ceil(rows.count() / ROWS_PER_RANGE))
+        in_ranges = rows.repartitionByRange(count, "operation_id")
+        numbered = in_ranges.withColumn("key_range", F.spark_partition_id())
+        in_order = numbered.sortWithinPartitions("key_range", "operation_id")
+        in_order.write.partitionBy("key_range").parquet(location)
+        stored = self.spark.read.schema(numbered.schema).parquet(location)
+        sizes = sorted(stored.groupBy("key_range").count().collect())
+        return [(stored.where(f"key_range = {n}").drop("key_range"), size) for n, size in sizes]
+
+    def _load_ranges(self, ranges: list[tuple[DataFrame, int]], landing: str, shadow: str) -> None:
+        """Move ranges, one after the other, through ``landing`` into ``shadow``."""
         values = [f'CAST("{name}" AS {self._sql_type(name)})' for name in TRANSACTIONS.names[:-1]]
         values.append(self.dialect.parse_time.format('CAST("transaction_dt" AS VARCHAR(29))'))
+        options = {"batchsize": "10000", **self.properties}
+        for rows, expected_rows in ranges:
+            rows.coalesce(1).write.jdbc(self.url, landing, "append", options)
+            with self._transaction() as connection:
+                statement = connection.createStatement()
+                counted = statement.executeQuery(f"SELECT COUNT(*) FROM {landing}")
+                counted.next()
+                # A surplus means that a task ran twice. Only then is the costly DISTINCT needed.
+                quantifier = "DISTINCT" if counted.getLong(1) > expected_rows else "ALL"
+                moved = statement.executeLargeUpdate(
+                    f"INSERT INTO {shadow} ({', '.join(TRANSACTIONS.names)}) "
+                    f"SELECT {quantifier} {', '.join(values)} FROM {landing}"
+                )
+                if moved != expected_rows:
+                    raise RuntimeError(f"A key range has {moved} rows instead of {expected_rows}")
+            self._execute(f"TRUNCATE TABLE {landing}")
+
+    def _execute(self, *statements: str) -> None:
         with self._transaction() as connection:
-            statement = connection.createStatement()
-            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {load_table}")
-            counted.next()
-            # A surplus means that a task ran twice. Only then is the costly DISTINCT needed.
-            quantifier = "DISTINCT" if counted.getLong(1) > expected_rows else "ALL"
-            statement.execute(f"DELETE FROM {self.table}")
-            inserted = statement.executeLargeUpdate(
-                f"INSERT INTO {self.table} ({', '.join(TRANSACTIONS.names)}) "
-                f"SELECT {quantifier} {', '.join(values)} FROM {load_table}"
-            )
-            if inserted != expected_rows:
-                raise RuntimeError(f"{self.table} got {inserted} rows instead of {expected_rows}")
+            for statement in statements:
+                connection.createStatement().execute(statement)
 
     def _key_cuts(self, typical_ids: DataFrame) -> Sequence[str]:
         """Ids that divide the table evenly, in the order of the database's own collation."""

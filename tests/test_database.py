@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.jobs.export import NOT_EXPORTED, export_transactions
 from tallyhouse.schemas import TRANSACTIONS
-from tallyhouse.sources.database import URL_SETTING, DatabaseTable
+from tallyhouse.sources.database import CONNECTIONS_SETTING, URL_SETTING, DatabaseTable
 from tests.support import PAYMENTS, assert_rows, frame, payment
 
 
@@ -41,6 +41,25 @@ def test_tasks_that_run_twice_double_no_row(spark, target, monkeypatch):
     assert_rows(target.read(rows), PAYMENTS)
 
 
+def test_rows_move_in_bounded_ranges_over_the_configured_connections(spark, configure, monkeypatch):
+    configure(CONNECTIONS_SETTING, 2)
+    monkeypatch.setattr("tallyhouse.sources.database.ROWS_PER_RANGE", 20)
+    lanes, load_ranges = [], DatabaseTable._load_ranges
+
+    def record(table, ranges, *names):
+        lanes.append([size for _, size in ranges])
+        load_ranges(table, ranges, *names)
+
+    monkeypatch.setattr(DatabaseTable, "_load_ranges", record)
+    target = DatabaseTable.configured(spark)
+    payments = [payment(f"p{n}", "1", None) for n in range(80)]
+    target.replace(rows := frame(spark, payments, TRANSACTIONS))
+    assert lanes == [[20, 20], [20, 20]]
+    assert_rows(target.read(rows), payments)
+    target.replace(rows.limit(0))
+    assert_rows(target.read(rows), [])
+
+
 def test_a_failed_load_keeps_the_old_rows(spark, target):
     rows = frame(spark, PAYMENTS, TRANSACTIONS)
     target.replace(rows)
