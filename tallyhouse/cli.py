@@ -20,6 +20,7 @@ from tallyhouse.jobs import (
     changes,
     cleanse,
     export,
+    extracts,
     load,
     maintenance,
     publish,
@@ -28,7 +29,7 @@ from tallyhouse.jobs import (
 )
 from tallyhouse.plans import quality
 from tallyhouse.plans.mart import daily_metrics
-from tallyhouse.plans.rates import current_rates, quoted_in
+from tallyhouse.plans.rates import current_rates
 from tallyhouse.plans.run_logs import DAILY_TASKS
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import Delivery
@@ -42,8 +43,12 @@ Arguments = argparse.Namespace
 OPTIONS = {
     "--warehouse": {"required": True, "help": "folder that holds the warehouse's tables"},
     "--prefix": {"default": "", "help": "put before each namespace in the catalog"},
+    "--staging-schema": {"default": "staging", "help": "namespace of the staging tables"},
+    "--dwh-schema": {"default": "dwh", "help": "namespace of the mart"},
     "--transactions": {"required": True, "help": "transaction CSV file, folder or glob"},
     "--rates": {"required": True, "help": "rate CSV file, folder or glob"},
+    "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--extracts": {"nargs": 2, "required": True, "help": "old and new Parquet extract"},
     "--start": {"type": date.fromisoformat, "help": "first day; alone, the only day"},
     "--end": {"type": date.fromisoformat, "help": "last day"},
     "--days": {"type": date.fromisoformat, "nargs": 2, "required": True, "help": "first and last"},
@@ -57,17 +62,17 @@ OPTIONS = {
     "--tasks": {"nargs": "+", "default": DAILY_TASKS, "help": "tasks that each run requires"},
     "--table": {"default": "transactions", "help": "target table in the external database"},
 }
-WAREHOUSE = ("--warehouse", "--prefix")
-DELIVERY = ("--transactions", "--rates")
+WAREHOUSE = ("--warehouse", "--prefix", "--staging-schema", "--dwh-schema")
+DELIVERY = ("--transactions", "--rates", "--multiline")
 BOUNDS = ("--start", "--end")
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix)
+    return Warehouse(spark, args.warehouse, args.prefix, args.staging_schema, args.dwh_schema)
 
 
 def _delivery(args: Arguments) -> Delivery:
-    return Delivery(args.transactions, args.rates)
+    return Delivery(args.transactions, args.rates, args.multiline)
 
 
 def _print(figures: Mapping[str, object]) -> None:
@@ -101,13 +106,35 @@ def load_command(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def load_records_command(spark: SparkSession, args: Arguments) -> bool:
+    """Replace the staged transactions with all well-formed records, and quarantine the others."""
+    warehouse = _warehouse(spark, args)
+    load.load_well_formed(warehouse, args.transactions, args.multiline)
+    _print({"transactions_rows": warehouse.transactions.read().count()})
+    _print({"malformed_records": warehouse.table(load.MALFORMED_RECORDS).read().count()})
+    return True
+
+
+def load_rates_command(spark: SparkSession, args: Arguments) -> bool:
+    """Validate the rate files and replace the staged rates, leaving the transactions alone."""
+    warehouse = _warehouse(spark, args)
+    load.load_rates(warehouse, args.rates, args.multiline)
+    _print({"currencies_rows": warehouse.rate_versions.read().count()})
+    return True
+
+
+def diff_command(spark: SparkSession, args: Arguments) -> bool:
+    """Compare two full extracts and store the operations that differ as a change table."""
+    differing = extracts.diff_extracts(_warehouse(spark, args), *args.extracts)
+    _print(dict(differing.groupBy("change").count().orderBy("change").collect()))
+    return True
+
+
 def refresh_command(spark: SparkSession, args: Arguments) -> bool:
     """Refresh and gate a window of the mart from what is already staged."""
     warehouse = _warehouse(spark, args)
-    transactions, versions = warehouse.staged()
-    staged = Staged(transactions, quoted_in(versions, args.quote) if args.quote else versions)
-    window = refresh.resolve_window(transactions, args.start, args.end)
-    done = refresh.checked_refresh(warehouse, window, staged, not args.no_gate)
+    window = refresh.resolve_window(warehouse.transactions.read(), args.start, args.end)
+    done = refresh.checked_refresh(warehouse, window, enforce=not args.no_gate, quote=args.quote)
     _print({"window": window, "refreshed_rows": done.refreshed_rows, "mart_rows": done.mart_rows})
     _print(done.checks)
     return done.passed
@@ -129,7 +156,6 @@ def catch_up_command(spark: SparkSession, args: Arguments) -> bool:
 def backfill_command(spark: SparkSession, args: Arguments) -> bool:
     """Replace a historical range of the mart and list what each day lost and gained."""
     warehouse, window = _warehouse(spark, args), DateWindow(*args.days)
-    refresh.require_dated(warehouse.transactions.read())
     _print_rows(refresh.backfill(warehouse, window).orderBy("logical_date"))
     return True
 
@@ -246,6 +272,9 @@ def audit_command(spark: SparkSession, args: Arguments) -> bool:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], bool], Sequence[str]]] = {
     "run": (run_command, [*WAREHOUSE, *DELIVERY, *BOUNDS, "--skip-bad-files", "--no-gate"]),
     "load": (load_command, [*WAREHOUSE, *DELIVERY, "--skip-bad-files"]),
+    "load-records": (load_records_command, [*WAREHOUSE, "--transactions", "--multiline"]),
+    "load-rates": (load_rates_command, [*WAREHOUSE, "--rates", "--multiline"]),
+    "diff": (diff_command, [*WAREHOUSE, "--extracts"]),
     "refresh": (refresh_command, [*WAREHOUSE, *BOUNDS, "--quote", "--no-gate"]),
     "catch-up": (
         catch_up_command,

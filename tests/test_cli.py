@@ -5,7 +5,17 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.cli import main
-from tests.support import PAYMENTS, arrow_table, delivery, payment, withdrawal
+from tallyhouse.jobs.extracts import EXTRACT_CHANGES
+from tests.support import (
+    MART_ROWS,
+    PAYMENTS,
+    arrow_table,
+    assert_rows,
+    delivery,
+    payment,
+    withdrawal,
+    write_csv,
+)
 
 DAYS = ["--days", "2024-05-01", "2024-05-02"]
 
@@ -53,6 +63,25 @@ def test_a_failed_gate_sets_the_exit_status(run, tmp_path):
     run("purge", "--days", "2024-05-02", "2024-05-01", status=2)
 
 
+def test_ingested_files_are_refreshed_like_loaded_ones(run, warehouse, tmp_path):
+    write_csv(tmp_path / "landing" / "a.csv", PAYMENTS, schemas.TRANSACTIONS)
+    run("ingest", "--transactions", tmp_path / "landing")
+    assert "currencies_rows=4" in run("load-rates", "--rates", delivery(tmp_path).rates)
+    run("refresh")
+    assert_rows(warehouse.mart.read(), MART_ROWS)
+
+
+def test_two_extracts_give_a_change_table(run, warehouse, tmp_path):
+    corrected, added = payment("p2", "21", PAYMENTS[1][-1]), payment(None, "1", None)
+    old = parquet(tmp_path / "old", PAYMENTS, schemas.TRANSACTIONS)
+    rows = [PAYMENTS[0], corrected, PAYMENTS[2], PAYMENTS[2], added]
+    new = parquet(tmp_path / "new", rows, schemas.TRANSACTIONS)
+    assert "deleted=1\ninserted=1\nupdated=2" in run("diff", "--extracts", old, new)
+    expected = [(*added, "inserted"), ("p4", *[None] * 7, "deleted")]
+    expected += [(*row, "updated") for row in rows[1:4]]
+    assert_rows(warehouse.table(EXTRACT_CHANGES).read(), expected)
+
+
 def test_verify_lists_the_mart(run, tmp_path):
     assert "978\t85.0000\t92.6500" in run("verify", *sources(tmp_path), *DAYS, "--expected-rows", 3)
 
