@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents; each result is stored as Parquet and read again."""
+    """Apply the stages to the corpus's documents, storing each result as Parquet for the next."""
     docs = Corpus(spark, sf_dir).table("documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product: inverted lists, scanned a few dimensions at a time.
+"""Approximate nearest neighbours by inner product: inverted lists, scanned in column blocks.
 
 Vectors are grouped into lists by direction, and a query probes the lists nearest to it. One more
 component brings a list's vectors to the same length, which turns the largest inner product into

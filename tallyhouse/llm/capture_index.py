@@ -68,7 +68,7 @@ class CaptureIndex:
     parts: list[list[str]]
 
     @classmethod
-    def write(cls, lines: DataFrame, folder: Folder, block_bytes: int = BLOCK_BYTES) -> CaptureIndex:
+    def write(cls, lines: DataFrame, folder: Folder, block_bytes: int) -> CaptureIndex:
         """Index a table whose one column, ``line``, holds printable ASCII.
 
         Whole lines are sorted, so the captures of a very common URL spread over several tasks.
@@ -90,7 +90,7 @@ class CaptureIndex:
             return cls(folder, json.loads(manifest.read()))
 
     def find(self, prefixes: DataFrame) -> DataFrame:
-        """Each ``line`` that starts with a value of ``prefix``, once for every distinct such value."""
+        """For each distinct value of ``prefix``, every ``line`` that starts with it."""
         tasks = shuffle_tasks(prefixes.sparkSession)
         distinct = prefixes.select("prefix").distinct()
         in_order = distinct.repartitionByRange("prefix").sortWithinPartitions("prefix")

@@ -19,7 +19,7 @@ ROUNDS = 10
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; within a lambda Spark repeats it at each use."""
+    """``body(value)`` with ``value`` computed once; in a lambda Spark repeats it at each use."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -50,7 +50,8 @@ class Trigrams:
         drown the rest.
         """
         padded = [text.lower() + " " for text in texts]
-        codes, points = pd.factorize(np.frombuffer(f" {''.join(padded)} ".encode("utf-32-le"), "<u4"))
+        joined = "".join([" ", *padded, " "]).encode("utf-32-le")
+        codes, points = pd.factorize(np.frombuffer(joined, "<u4"))
         in_word = np.array([unicodedata.category(chr(point))[0] in "LM" for point in points])
         alphabet, symbol_of = np.unique(np.where(in_word, points, SPACE), return_inverse=True)
         symbols, shape = symbol_of[codes], (len(alphabet),) * 3
@@ -65,9 +66,8 @@ class Trigrams:
     def bundle(self, weights: np.ndarray, dimensions: int) -> np.ndarray:
         """The weighted sum of the trigram vectors, for each row of ``weights``."""
         # Signs are held as bits, so that binding them is an exclusive or.
-        random = b"".join(
-            hashlib.shake_128(chr(point).encode()).digest(dimensions // 8) for point in self.alphabet
-        )
+        seeds = (hashlib.shake_128(chr(point).encode()) for point in self.alphabet)
+        random = b"".join(seed.digest(dimensions // 8) for seed in seeds)
         letter_bits = np.frombuffer(random, np.uint8).reshape(len(self.alphabet), -1)
         first, second, third = (np.roll(letter_bits, turn, axis=1) for turn in (2, 1, 0))
         negative = np.zeros((len(weights), dimensions))

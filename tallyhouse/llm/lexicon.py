@@ -16,7 +16,7 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.sampling import FOLDS
 
 # Digits and signs that stand in for letters.
-LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOK_ALIKES = dict(zip("013457@$!", "oieastasi"))
 EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»„“”‘’…–—"
 
 # A term is a stem of one of these lengths, or a whole word with the mark behind it.

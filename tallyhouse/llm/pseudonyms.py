@@ -142,8 +142,9 @@ def _ssn(value: Column, cipher: Feistel) -> Column:
 
 def _ip_address(value: Column, cipher: Feistel) -> Column:
     """Each octet keeps its number of digits."""
-    octets = cipher.permute(F.split(value, r"\."), lambda o, _: range_around(o, *OCTET_RANGES), "ip")
-    return F.array_join(octets.cast("array<string>"), ".")
+    octets = F.split(value, r"\.")
+    permuted = cipher.permute(octets, lambda octet, _: range_around(octet, *OCTET_RANGES), "ip")
+    return F.array_join(permuted.cast("array<string>"), ".")
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:

@@ -41,13 +41,13 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+        return pa.array([_simhash(it.as_py() or b"", shingle_words) for it in texts], pa.int64())
 
     return simhash((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
 def covering_masks(max_distance: int, agreed: int = 0) -> list[int]:
-    """Signed masks, of which one at least leaves out any ``max_distance`` bits not in ``agreed``."""
+    """Signed masks that extend ``agreed``. Any ``max_distance`` other bits are left out by one."""
     vectors = sorted(range(1, 2 ** (max_distance + 1)), key=int.bit_count)
     free = [bit for bit in range(BITS) if not agreed >> bit & 1]
     labels = {bit: vectors[turn % len(vectors)] for turn, bit in enumerate(free)}

@@ -150,7 +150,8 @@ class ToxicityModel:
         for fold in range(FOLDS):
             inside = folds == fold
             margins[inside] = fit_trees(rows[~inside], toxic[~inside])(rows[inside])
-        return cls(Describer(lexicon, insults), fit_trees(rows, toxic), Isotonic.fit(margins, toxic))
+        trees, calibration = fit_trees(rows, toxic), Isotonic.fit(margins, toxic)
+        return cls(Describer(lexicon, insults), trees, calibration)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null scores like the empty text."""

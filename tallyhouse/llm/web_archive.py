@@ -84,7 +84,8 @@ class WebArchive:
 
     def fetch_hosts(self, hosts: DataFrame) -> DataFrame:
         """Like ``fetch``, for all pages of each ``host``."""
-        return self._fetch(hosts.select(_prefix("host", lambda it: url_key(it).split(")")[0] + ")")))
+        prefix = _prefix("host", lambda host: url_key(host).split(")")[0] + ")")
+        return self._fetch(hosts.select(prefix))
 
     def _fetch(self, prefixes: DataFrame) -> DataFrame:
         details = F.from_json(F.split("line", " ", 3)[2], f"record {PLACE}, original {PLACE}")
@@ -174,4 +175,5 @@ def _read_records(files: Folder, places: Iterator[tuple]) -> Iterator[tuple]:
         if own.fields["WARC-Payload-Digest"] != response.fields["WARC-Payload-Digest"]:
             raise ValueError(f"The index gives {own.fields['WARC-Record-ID']} a wrong original")
         uri, record_type = own.fields["WARC-Target-URI"], own.fields["WARC-Type"]
-        yield own.number(PAGE_ID), uri, record_type, own.number(REFERS_TO_PAGE_ID), response.payload()
+        page_id, refers_to = own.number(PAGE_ID), own.number(REFERS_TO_PAGE_ID)
+        yield page_id, uri, record_type, refers_to, response.payload()

@@ -11,7 +11,8 @@ from tests.support import frame
 # Names that the operators use for their own columns.
 CLASHING = (
     "block bucket cell component_id copies count digest fingerprint fold ids key label length "
-    "mask new_text node offset payload piece rank root row score sequence_id shard start turn vector"
+    "mask new_text node offset payload piece rank root row score sequence_id shard start turn "
+    "vector"
 ).split()
 
 ODD_TEXTS = [
@@ -41,7 +42,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of ``doc_id`` and ``text`` in several partitions, with extra columns of clashing names."""
+    """Rows of ``doc_id`` and ``text``, with extra columns of clashing names."""
     return with_clashing_columns(frame(spark, rows, "doc_id long, text string"))
 
 

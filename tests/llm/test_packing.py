@@ -34,7 +34,7 @@ def test_patterns_fill_sequences_as_placing_one_piece_at_a_time_would(histogram)
             filled.append(length)
     patterns = shortest_pack_first(histogram, 30)
     assert sorted(p.used for p in patterns for _ in range(p.count)) == sorted(filled)
-    placed = [length for p in patterns for length, repeats in p.runs for _ in range(repeats * p.count)]
+    placed = [length for p in patterns for length, n in p.runs for _ in range(n * p.count)]
     assert Counter(placed) == histogram
     assert len(patterns) <= 2 * len(histogram)
 

@@ -9,6 +9,7 @@ from tallyhouse.cluster import materialize
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import arrow_table
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = {n: prose(n, 120) for n in range(60)}
 TOXIC = {n: f"you stupid clown {prose(n, 80)} idiot" for n in range(100, 120)}
 UNREADABLE = {200: None, 201: "", 202: "12 34 !!", 203: prose(0, 200, "日本 語 の 文字")}
@@ -20,11 +21,12 @@ TEXTS = CLEAN | TOXIC | UNREADABLE | COPIES | PERSONAL
 def write_corpus(folder, texts: dict) -> str:
     rows = [(n, it, "aa" if n in CLEAN else None, None, len(it or "")) for n, it in texts.items()]
     tables = {
-        "documents": (rows + rows[:3], "doc_id long, text string, lang string, source string, n_chars long"),
+        "documents": (rows + rows[:3], DOCUMENTS),
         "labels": ([(n, int(n in TOXIC)) for n in texts if n % 4], "doc_id long, toxic int"),
     }
     for name, (content, columns) in tables.items():
-        pq.write_table(arrow_table(content, StructType.fromDDL(columns)), folder / f"{name}.parquet")
+        table = arrow_table(content, StructType.fromDDL(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

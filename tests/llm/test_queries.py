@@ -83,7 +83,7 @@ def test_no_address_or_phone_number_survives(spark, folder):
     found = found.merge(pd.read_parquet(folder / "documents.parquet"), on="doc_id")
     personal = found.text_y.str.findall(r"\S+@\S+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
     assert personal.str.len().sum() > 0
-    assert not any(value in text for text, values in zip(found.text_x, personal) for value in values)
+    assert not any(it in text for text, values in zip(found.text_x, personal) for it in values)
     assert ((found.text_x == found.text_y) == (found.n_replacements == 0)).all()
 
 

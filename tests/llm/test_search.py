@@ -22,7 +22,8 @@ def clustered(count: int, dimensions: int, spread: float) -> np.ndarray:
     """Vectors of unequal length around twelve centres. A third are copies of one."""
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(12, dimensions))[chance.integers(12, size=count)]
-    points = (centres + spread * chance.normal(size=centres.shape)) * chance.uniform(0.9, 1.1, (count, 1))
+    points = centres + spread * chance.normal(size=centres.shape)
+    points *= chance.uniform(0.9, 1.1, (count, 1))
     points[::3] = points[0]
     return points.astype(np.float32).astype(float)
 

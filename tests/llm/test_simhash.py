@@ -57,7 +57,7 @@ def test_components_equal_those_of_all_pairs(spark, bucket_rows):
         values.append(parent ^ sum(1 << b for b in chance.sample(range(64), chance.randint(0, 5))))
     rows = dict(zip(chance.sample(range(-500, 500), len(values)), values))
     near = [(a, b) for a, b in combinations(rows, 2) if (rows[a] ^ rows[b]).bit_count() <= 3]
-    table = frame(spark, [(n, signed(it)) for n, it in rows.items()], "doc_id long, fingerprint long")
+    table = frame(spark, zip(rows, map(signed, values)), "doc_id long, fingerprint long")
     found = simhash.link_fingerprints(table, bucket_rows=bucket_rows)
     assert_rows(found.drop("fingerprint"), smallest_reachable(rows, near).items())
 
