@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to token ids that are packed into training sequences.
 
 A stage is a function of ``(spark, docs, sf_dir)``. It decides on every row of ``docs``; models are
 learned from the corpus in ``sf_dir``. All stages but the last keep the columns of ``docs``,
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import materialize
-from tallyhouse.llm.corpus import TOXIC_FROM, Corpus, packing_plan, pseudonym_secret
+from tallyhouse.llm.corpus import TOXIC_FROM, Corpus, packed_pieces, pseudonym_secret
 from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.simhash import drop_near_duplicates
 
@@ -54,8 +54,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each row, with its place in a sequence. Null counts as empty."""
-    return packing_plan(docs)
+    """Each piece of each row, with its ids and its place in a sequence. Null counts as empty."""
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [

@@ -73,10 +73,12 @@ def pseudonym_secret(spark: SparkSession) -> str:
     return secret or TRIAL_SECRET
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The place of every piece of every document, with the checksum of its ids in their stead."""
+def packed_pieces(documents: DataFrame, with_ids: bool) -> DataFrame:
+    """Every piece of every document with its place, the checksum of its ids, and perhaps those."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack(described, SEQUENCE_TOKENS)
+    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    carried = ["ids"] if with_ids else []
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *carried)
+    placed = packing.pack(checked, SEQUENCE_TOKENS)
+    return placed.select(*described, "sequence_id", "offset", *carried)

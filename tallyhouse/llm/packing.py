@@ -15,15 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.cluster import materialize
+from tallyhouse.functions.literals import number_array
 from tallyhouse.llm import ragged
 from tallyhouse.llm.texts import SPACE, Chunks, join_ids, whole_text
-from tallyhouse.operators.ordered import with_ordinal
 
 ID_BYTES = 4
 BLOCK_BYTES, CHUNKS_TO_TOKENIZE, CHUNKS_TO_JOIN = 32 * 2**20, 1024, 2**18
@@ -31,6 +31,9 @@ BLOCK_BYTES, CHUNKS_TO_TOKENIZE, CHUNKS_TO_JOIN = 32 * 2**20, 1024, 2**18
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "offset")
 
+# Pieces of one length are ranked in groups, since full pieces or copies may be most of a corpus.
+MIN_GROUP_PIECES, MAX_GROUPS = 128, 2**18
+
 
 class Pattern(NamedTuple):
     """``count`` sequences of ``used`` tokens, each made of the same (length, repeats) ``runs``."""
@@ -90,7 +93,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Pieces of equal ``length`` take their places in the order of ``doc_id`` and ``start``, and
+    Pieces of equal ``length`` take their places in an order that ``doc_id`` and ``start`` fix, and
     repeated ones get a place each. Columns with the two new names are replaced, and the others
     are carried along. No pieces give no rows. A length outside 1 to ``capacity`` is an error.
     """
@@ -104,8 +107,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     # At most 2 x capacity patterns, each with at most sqrt(2 x capacity) different lengths.
     slot = F.broadcast(pieces.sparkSession.createDataFrame(slots))
-    order = ["length", "doc_id", "start"]
-    ranked = with_ordinal(stored.select(*order, F.struct("*").alias("piece")), order, "rank")
+    ranked = _ranked(stored, histogram)
     placed = ranked.join(slot, "length").where("first_rank <= rank AND rank < end_rank")
     return placed.selectExpr(
         "piece.*",
@@ -130,6 +132,24 @@ def sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     )
 
 
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each ``piece`` with its ``length`` and its ``rank`` among all pieces, shortest first."""
+    group_size = max(MIN_GROUP_PIECES, sum(histogram.values()) // MAX_GROUPS)
+    groups = [histogram.get(n, 0) // group_size + 1 for n in range(max(histogram, default=0) + 1)]
+    length, group = F.col("length").cast("int"), ["length", "salt"]
+    salt = F.pmod(F.xxhash64("doc_id", "start"), number_array(groups)[length])
+    salted = pieces.select("length", salt.alias("salt"), F.struct("*").alias("piece"))
+    # At most MAX_GROUPS rows, and one more for each length.
+    sizes = salted.groupBy(*group).count().toArrow().sort_by([(it, "ascending") for it in group])
+    before = sizes.append_column("before", [ragged.offsets_of(sizes["count"].to_numpy())[:-1]])
+    turn = F.row_number().over(Window.partitionBy(*group).orderBy("piece.doc_id", "piece.start"))
+    return (
+        salted.withColumn("turn", turn)
+        .join(F.broadcast(pieces.sparkSession.createDataFrame(before)), group)
+        .selectExpr("piece", "length", "before + turn AS rank")
+    )
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
     """The ranks that fill each run of each pattern. Ranks count from 1, shortest piece first."""
     lengths = sorted(histogram)

@@ -60,7 +60,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
-    return corpus.packing_plan(Corpus(spark, data_dir).table("documents"))
+    return corpus.packed_pieces(Corpus(spark, data_dir).table("documents"), with_ids=False)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

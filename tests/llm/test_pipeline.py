@@ -1,11 +1,15 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.cluster import materialize
+from tallyhouse.llm.corpus import PACKING_TOKENIZER
+from tallyhouse.llm.texts import tokenizer_file
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import arrow_table
 
@@ -50,9 +54,11 @@ def test_each_stage_catches_its_cases_and_keeps_the_columns(spark, corpus):
 
 
 def test_what_remains_is_packed(spark, corpus):
-    pieces = corpus_pipeline.run(spark, corpus).toPandas().groupby("doc_id")
-    assert set(pieces.groups) == {*CLEAN, *PERSONAL}
-    assert (pieces.length.sum() == pieces.doc_tokens.max()).all()
+    pieces = corpus_pipeline.run(spark, corpus).orderBy("start").toPandas().groupby("doc_id")
+    decode = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode
+    texts = {n: decode(np.frombuffer(b"".join(ids), "<u4")[:-1]) for n, ids in pieces.ids}
+    assert "ann@example" not in texts.pop(400)
+    assert texts == CLEAN
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
