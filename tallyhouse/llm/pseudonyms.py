@@ -25,6 +25,28 @@ ZERO_OR_ONE, TWO_TO_NINE = (48, 49), (50, 57)
 SSN_RANGES = [[(1, 665), (667, 899)], [(1, 99)], [(1, 9999)]]
 OCTET_RANGES = [(0, 9), (10, 99), (100, 255)]
 
+# The length of an IBAN, and the countries that have it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL",
+    29: "BR|EG|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT",
+}
+IBAN = "|".join(rf"(?:{it})\d\d(?: ?[A-Z\d]){{{n - 4}}}" for n, it in IBAN_COUNTRIES.items())
+CARD = r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+
 # The years 1900 to 2099 have exactly 17 x 4297 days.
 FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1900-01-01", 17, 4297
 
@@ -41,6 +63,8 @@ DATE_FORMATS = {
     "MMMM d, yyyy": rf"{MONTH} \d\d?, \d{{4}}",
     "d MMMM yyyy": rf"\d\d? {MONTH} \d{{4}}",
 }
+# A pseudonym that was written day first could be read month first, as another day.
+WRITTEN_AS = {"dd/MM/yyyy": "MM/dd/yyyy"}
 
 MAILBOX = r"[\p{L}\d._%+-]"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -124,11 +148,11 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which names the industry, stays, and the Luhn digit is computed anew."""
-    compact, industry = _compact(value), F.left(value, F.lit(1))
-    account = F.substr(compact, F.lit(2), F.length(compact) - 2)
-    pseudonym = let(F.concat(industry, _scrambled(account, cipher, "card")), _with_luhn_digit)
-    is_valid = _with_luhn_digit(F.concat(industry, account)) == compact
+    """The first two digits, which name the network, stay, and the Luhn digit is computed anew."""
+    compact, network = _compact(value), F.left(value, F.lit(2))
+    account = F.substr(compact, F.lit(3), F.length(compact) - 3)
+    pseudonym = let(F.concat(network, _scrambled(account, cipher, "card")), _with_luhn_digit)
+    is_valid = _with_luhn_digit(F.concat(network, account)) == compact
     return F.when(is_valid, _punctuated(pseudonym, value))
 
 
@@ -174,13 +198,16 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
     first_day = F.lit(FIRST_DAY).cast("date")
     number = F.datediff(in_its_format(lambda name: F.try_to_date(value, name)), first_day)
-    return let(let(number, permuted), lambda day: in_its_format(lambda f: F.date_format(day, f)))
+    return let(
+        let(number, permuted),
+        lambda day: in_its_format(lambda name: F.date_format(day, WRITTEN_AS.get(name, name))),
+    )
 
 
 KINDS = {
     "email": Kind(rf"(?<!{MAILBOX}){MAILBOX}++@(?:[\p{{L}}\d-]++\.){{1,12}}[A-Za-z]{{2,}}", _email),
-    "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
-    "card": Kind(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "iban": Kind(rf"(?=[A-Z]{{2}}\d)(?:{IBAN})", _iban),
+    "card": Kind(CARD, _card),
     "ssn": Kind(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
     "ip_address": Kind(rf"{OCTET}(?:\.{OCTET}){{3}}", _ip_address),
     "date": Kind("|".join(DATE_FORMATS.values()), _date),
@@ -247,7 +274,6 @@ def pseudonymize(text: Column | str, secret: str) -> Column:
 def restore(text: Column | str, secret: str) -> Column:
     """Undo ``pseudonymize``.
 
-    A date comes back as the same day. It may gain leading zeros or come back month first, if its
-    pseudonym does not show how it was written.
+    A date comes back as the same day. It may gain leading zeros, and a slashed one is month first.
     """
     return _rewritten(text, Feistel(secret, inverse=True))["text"]

@@ -101,11 +101,18 @@ def test_look_alikes_and_clean_texts_stay_as_they_are(spark):
 def test_neighbours_and_the_end_of_a_long_text_are_replaced_and_restored(spark):
     texts = [", ".join(EVERY_VALUE), f"{prose(0, 100_000)} {VALUES['card'][0]}", None, ""]
     texts.append("+1 (269) 555-3296 4111111111111111 192.0.2.17 ann@example.com")
+    texts.append("in 2024 4111 1111 1111 1111, AB12 4111111111111111, BE68539007547034 EUR 100")
     hidden = pseudonyms(spark, texts)
-    assert [len(row.replacements) for row in hidden] == [len(EVERY_VALUE), 1, 0, 0, 4]
+    assert [len(row.replacements) for row in hidden] == [len(EVERY_VALUE), 1, 0, 0, 4, 3]
     assert applied(spark, partial(restore, secret=SECRET), [row.text for row in hidden]) == texts
 
 
+def test_a_date_written_day_first_is_restored_as_the_same_day(spark):
+    hidden = pseudonyms(spark, [f"{day}/12/2020" for day in range(13, 32)])
+    restored = applied(spark, partial(restore, secret=SECRET), [row.text for row in hidden])
+    assert restored == [f"12/{day}/2020" for day in range(13, 32)]
+
+
 def test_the_network_permutes_its_whole_domain(spark):
     def range_of(value, _position):
         return range_around(value, (0, 6), (7, 9))
