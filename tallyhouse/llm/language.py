@@ -31,7 +31,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2000
 
-BYTES_AT_ONCE, TEXTS_AT_ONCE, TRIGRAMS_AT_ONCE = 2**19, 128, 256
+CODE_POINTS = 0x110000
+BYTES_AT_ONCE, TEXTS_AT_ONCE, TRIGRAMS_AT_ONCE = 2**18, 96, 256
 
 
 @dataclass(frozen=True)
@@ -50,25 +51,25 @@ class Trigrams:
         drown the rest.
         """
         padded = [text.lower() + " " for text in texts]
-        joined = "".join([" ", *padded, " "]).encode("utf-32-le")
-        codes, points = pd.factorize(np.frombuffer(joined, "<u4"))
-        in_word = np.array([unicodedata.category(chr(point))[0] in "LM" for point in points])
-        alphabet, symbol_of = np.unique(np.where(in_word, points, SPACE), return_inverse=True)
-        symbols, shape = symbol_of[codes], (len(alphabet),) * 3
-        is_centre = in_word[codes[1:-1]]
-        spelt = (symbols[:-2] * len(alphabet) + symbols[1:-1]) * len(alphabet) + symbols[2:]
-        trigram, distinct = pd.factorize(spelt[is_centre])
-        text = ragged.owners([len(text) for text in padded])[is_centre]
-        counts = np.bincount(text * len(distinct) + trigram, minlength=len(texts) * len(distinct))
-        weights = np.frexp(counts.astype(np.float32))[1].reshape(len(texts), len(distinct))
-        return cls(alphabet, np.stack(np.unravel_index(distinct, shape), axis=1), weights)
+        joined, starts = "".join([" ", *padded, " "]), ragged.offsets_of(list(map(len, padded)))
+        keys, counts = np.zeros(0, np.int64), np.zeros((len(texts), 0), np.int64)
+        for at in range(0, starts[-1], BYTES_AT_ONCE):
+            found, places = _trigram_keys(joined[at : at + BYTES_AT_ONCE + 2])
+            codes, keys = pd.factorize(np.concatenate([keys, found]))
+            text = np.searchsorted(starts, at + places, "right") - 1
+            cells, earlier = text * len(keys) + codes[counts.shape[1] :], counts
+            counts = np.bincount(cells, minlength=len(texts) * len(keys)).reshape(len(texts), -1)
+            counts[:, : earlier.shape[1]] += earlier
+        points = np.stack(np.unravel_index(keys, (CODE_POINTS,) * 3), axis=1)
+        alphabet, letters = np.unique(points, return_inverse=True)
+        return cls(alphabet, letters.reshape(-1, 3), np.frexp(counts.astype(np.float32))[1])
 
     def bundle(self, weights: np.ndarray, dimensions: int) -> np.ndarray:
         """The weighted sum of the trigram vectors, for each row of ``weights``."""
         # Signs are held as bits, so that binding them is an exclusive or.
         seeds = (hashlib.shake_128(chr(point).encode()) for point in self.alphabet)
         random = b"".join(seed.digest(dimensions // 8) for seed in seeds)
-        letter_bits = np.frombuffer(random, np.uint8).reshape(len(self.alphabet), -1)
+        letter_bits = np.frombuffer(random, np.uint8).reshape(-1, dimensions // 8)
         first, second, third = (np.roll(letter_bits, turn, axis=1) for turn in (2, 1, 0))
         negative = np.zeros((len(weights), dimensions))
         for start in range(0, len(self.letters), TRIGRAMS_AT_ONCE):
@@ -144,6 +145,16 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), scores], ["lang", "score"])
 
 
+def _trigram_keys(passage: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each trigram whose middle is within a word, as one number, and where it starts."""
+    codes, points = pd.factorize(np.frombuffer(passage.encode("utf-32-le"), "<u4"))
+    in_word = np.array([unicodedata.category(chr(point))[0] in "LM" for point in points])
+    symbols = np.where(in_word, points, SPACE).astype(np.int64)[codes]
+    starts = np.flatnonzero(symbols[1:-1] != SPACE)
+    keys = (symbols[:-2] * CODE_POINTS + symbols[1:-1]) * CODE_POINTS + symbols[2:]
+    return keys[starts], starts
+
+
 def _spans(texts: pa.Array) -> Iterator[slice]:
     return ragged.spans(ragged.byte_sizes(texts), BYTES_AT_ONCE, TEXTS_AT_ONCE)
 

@@ -24,7 +24,10 @@ def model(spark):
     return LanguageModel.fit(examples(spark, EXAMPLES + odd))
 
 
-def test_a_profile_is_the_sum_of_its_bound_trigrams():
+@pytest.mark.parametrize("window", [4, 1000])
+def test_a_profile_is_the_sum_of_its_bound_trigrams(monkeypatch, window):
+    monkeypatch.setattr("tallyhouse.llm.language.BYTES_AT_ONCE", window)
+
     def signs(letter):
         random = np.frombuffer(hashlib.shake_128(letter.encode()).digest(16), np.uint8)
         return 1 - 2 * np.unpackbits(random).astype(int)
