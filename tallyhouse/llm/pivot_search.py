@@ -113,19 +113,15 @@ class PivotDistances:
     def scan(self, segments: list[dict], queries: np.ndarray, leaders: Leaders) -> None:
         """Expand the annuli from the highest ceiling down, while they can still matter."""
         annuli = Annuli(*(np.array([row[name] for row in segments]) for name in Annuli._fields))
-        largest = np.linalg.norm(queries, axis=1).max() * annuli.length.max() * (1 + ROUNDING)
-        if largest >= 2**63:
-            raise OverflowError("These inner products may not fit 64 bits; use a smaller scale")
-        # Doubles multiply faster, and are exact as long as every partial sum is below 2 ** 53.
-        number = np.float64 if largest < 2**53 else np.int64
-        ceilings, queries = self.ceilings(queries, annuli), queries.astype(number)
+        ceilings = self.ceilings(queries, annuli)
         for annulus, reached in best_first(ceilings):
             hopeful = reached[ceilings[reached, annulus] >= leaders.floors[reached]]
             if len(hopeful):
                 ids = np.frombuffer(segments[annulus]["ids"], np.int64)
-                vectors = np.frombuffer(segments[annulus]["vectors"], np.int64).astype(number)
-                scores = queries[hopeful] @ vectors.reshape(len(ids), -1).T
-                leaders.offer_all(hopeful, ids, scores.astype(np.int64))
+                vectors = np.frombuffer(segments[annulus]["vectors"], np.int64)
+                is_candidate = leaders.query_ids[hopeful, None] != ids
+                scores = _products(queries[hopeful], vectors.reshape(len(ids), -1), is_candidate)
+                leaders.offer_all(hopeful, ids, scores)
 
 
 @dataclass(frozen=True)
@@ -179,8 +175,8 @@ class ExactIndex:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` highest inner products.
 
         A query never finds its own id. It gets all other rows if there are fewer than ``k``, and
-        none from an empty index. Ties go to the smaller ``vec_id``. Vectors so long that a score
-        might overflow a long fail the job.
+        none from an empty index. Ties go to the smaller ``vec_id``. A score that overflows a long
+        fails the job.
         """
         return self.index.search(_quantised(queries, self.scale), k)
 
@@ -190,6 +186,17 @@ def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
     return finite_vectors(embeddings).withColumn("vector", integers)
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray, matters: np.ndarray) -> np.ndarray:
+    """Exact inner products. Doubles are faster, and exact while no partial sum reaches 2 ** 53."""
+    left, right = queries.astype(float), vectors.astype(float)
+    rounded = left @ right.T
+    if np.abs(left).sum(axis=1).max() * np.abs(right).max() < 2**52:
+        return rounded.astype(np.int64)
+    if (np.abs(rounded[matters]) >= 2**63).any():
+        raise OverflowError("An inner product does not fit 64 bits; use a smaller scale")
+    return queries @ vectors.T
+
+
 def _keys(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pivot = nearest_centre(points, pivots)
     return pivot, np.linalg.norm(points - pivots[pivot], axis=1)

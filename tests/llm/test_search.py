@@ -50,6 +50,14 @@ def test_the_exact_search_equals_brute_force(spark, monkeypatch, shard_rows, sca
     assert sorted(tuples(found)) == best(integers, range(0, 900, 10), 5)
 
 
+def test_only_a_score_that_is_needed_can_overflow(spark):
+    table = embeddings(spark, [(1, [2.0**40]), (2, [3.0]), (3, [-(2.0**40)])])
+    query, both = table.where("vec_id = 1"), ExactIndex.build(table.where("vec_id < 3"), 1)
+    assert tuples(both.search(query, k=5)) == [(1, 1, 2, 3 * 2**40)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        both.search(table.where("vec_id = 3"), k=5)
+
+
 def test_ceilings_rule_out_most_rings_of_clustered_vectors(spark):
     points = clustered(3000, 8, 0.1)
     method = ExactIndex.build(embeddings(spark, enumerate(points.tolist())), 256).index.method
