@@ -8,6 +8,7 @@ probabilities by isotonic calibration, on examples that the dictionaries were tr
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import short_lived_scratch
 from tallyhouse.llm import ragged
 from tallyhouse.llm.calibration import Isotonic
 from tallyhouse.llm.sampling import FOLDS, hash_sample, labelled_examples
@@ -31,6 +33,9 @@ SEGMENT_BYTES, SUBSTRING_BYTES = 200, 8
 # Every text is taken to have this many more bytes of the usual margin: a few bytes say nothing.
 PRIOR_BYTES = 64
 
+# Passages of text, each with the fold of its example.
+Passages = list[tuple[bytes, int]]
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -39,6 +44,12 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
+    @classmethod
+    def trained(cls, bad: Passages, good: Passages, without: int | None = None) -> Dictionaries:
+        """Train on all passages, or ``without`` those of one fold."""
+        kept = ([passage for passage, fold in rows if fold != without] for rows in (bad, good))
+        return cls(*map(_train, kept))
+
     def savings(self, texts: pa.Array) -> np.ndarray:
         """How many bytes smaller each whole text is with the good dictionary."""
         with_bad, with_good = (_compressor(content).compress for content in (self.bad, self.good))
@@ -73,20 +84,17 @@ class QualityModel:
         good. Null labels and ids are ignored, and copies count once. With one class only, every
         score is about that class; without labels, one half.
         """
-        examples = labelled_examples(documents, labels, max_examples)
-        samples = [_passages(examples.where(F.col("label") == n), max_passages) for n in (0, 1)]
-
-        def trained(without: int | None = None) -> Dictionaries:
-            kept = ([passage for passage, fold in rows if fold != without] for rows in samples)
-            return Dictionaries(*map(_train, kept))
-
-        measured = examples.mapInArrow(
-            partial(_measure_by_fold, [trained(without=fold) for fold in range(FOLDS)]),
-            "saving long, size long, label int",
-        )
-        savings, sizes, good = (column.to_numpy() for column in measured.toArrow().columns)
+        with short_lived_scratch(documents.sparkSession):
+            examples = labelled_examples(documents, labels, max_examples)
+            samples = [_passages(examples.where(F.col("label") == n), max_passages) for n in (0, 1)]
+            held_out = [Dictionaries.trained(*samples, without=fold) for fold in range(FOLDS)]
+            measured = examples.mapInArrow(
+                partial(_measure_by_fold, held_out), "saving long, size long, label int"
+            )
+            savings, sizes, good = (column.to_numpy() for column in measured.toArrow().columns)
         usual = float(np.median(_margins(savings, sizes, 0))) if len(sizes) else 0.0
-        return cls(trained(), usual, Isotonic.fit(_margins(savings, sizes, usual), good))
+        calibration = Isotonic.fit(_margins(savings, sizes, usual), good)
+        return cls(Dictionaries.trained(*samples), usual, calibration)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good.
@@ -106,8 +114,8 @@ def _margins(savings: np.ndarray, sizes: np.ndarray, usual: float) -> np.ndarray
     return (savings + usual * PRIOR_BYTES) / (sizes + PRIOR_BYTES)
 
 
-def _passages(examples: DataFrame, count: int) -> list[tuple[bytes, int]]:
-    """At most ``count`` different passages with their folds, in a fixed, scrambled order."""
+def _passages(examples: DataFrame, count: int) -> Passages:
+    """At most ``count`` different passages, in a fixed, scrambled order."""
     data = F.col("text").cast("binary")
     starts = F.sequence(F.lit(1), F.length("data"), F.lit(PASSAGE_BYTES))
     cut = F.transform(starts, lambda start: F.substr("data", start, F.lit(PASSAGE_BYTES)))
@@ -115,10 +123,9 @@ def _passages(examples: DataFrame, count: int) -> list[tuple[bytes, int]]:
         examples.where(F.col("text") != "")
         .select(data.alias("data"), "fold")
         .select(F.explode(cut).alias("passage"), "fold")
-        .withColumn("draw", F.xxhash64("passage"))
     )
-    rows = sorted(set(hash_sample(passages, count, "draw").collect()), key=lambda row: row[::-1])
-    return [(passage, fold) for passage, fold, _ in rows]
+    drawn = set(map(tuple, hash_sample(passages, count, "passage", "fold").collect()))
+    return sorted(drawn, key=lambda row: (zlib.crc32(row[0]), row))
 
 
 def _train(passages: list[bytes]) -> bytes:

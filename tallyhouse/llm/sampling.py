@@ -11,7 +11,7 @@ FOLDS = 5
 
 
 def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
-    """At most ``size`` rows, chosen by the hash of their unique ``key``.
+    """At most ``size`` rows, chosen by the hash of their ``key``.
 
     Rows are thinned to about twice that number first, so the final sort is small at any scale.
     """

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import short_lived_scratch
 from tallyhouse.llm import ragged
 from tallyhouse.llm.boosting import BoostedTrees
 from tallyhouse.llm.calibration import Isotonic
@@ -135,13 +136,14 @@ class ToxicityModel:
         toxic. Null labels and ids are ignored, and copies count once. With one class only, every
         score is about that class; without labels, about one half.
         """
-        examples = labelled_examples(documents, labels, max_examples)
-        lexicon, held_out = learn_lexicons(examples)
-        described = examples.mapInArrow(
-            partial(_describe_by_fold, [Describer(other, insults) for other in held_out]),
-            "example array<double>",
-        )
-        values = described.toArrow()["example"].combine_chunks().flatten().to_numpy()
+        with short_lived_scratch(documents.sparkSession):
+            examples = labelled_examples(documents, labels, max_examples)
+            lexicon, held_out = learn_lexicons(examples)
+            described = examples.mapInArrow(
+                partial(_describe_by_fold, [Describer(other, insults) for other in held_out]),
+                "example array<double>",
+            )
+            values = pc.list_flatten(described.toArrow()["example"]).to_numpy()
         table = values.reshape(-1, len(FEATURES) + 2)
         table = table[np.lexsort(table.T)]
         rows, toxic, folds = table[:, :-2], table[:, -2], table[:, -1]
