@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +87,8 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``doc_id`` and ``text``.
 
     Null and empty texts have the fingerprint 0 and are linked like any other. Repeated rows stay
-    repeated. A row without a ``doc_id`` cannot be named and takes no part. Other columns are
-    ignored, and no rows give no rows.
+    repeated. An id must name one text; a row without one cannot be named and takes no part. Other
+    columns are ignored, and no rows give no rows.
     """
     fingerprints = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), fingerprint("text", shingle_words).alias("fingerprint")
@@ -112,8 +113,8 @@ def drop_near_duplicates(
 
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.array([xxh64_intdigest(b" ".join(shingle), SEED) for shingle in shingles], "<u8")
+    shingles = zip(*(islice(words, at, None) for at in range(min(shingle_words, len(words)))))
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), HASHES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + HASHES_AT_ONCE].view(np.uint8))
