@@ -4,6 +4,7 @@ Bulky outputs, such as token ids and payloads, are reported by their size and di
 results that SQL can state have a DuckDB statement beside their query.
 """
 
+import hashlib
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import scratch_location
-from tallyhouse.llm import corpus, ragged, sentence_pieces
+from tallyhouse.llm import corpus, sentence_pieces
 from tallyhouse.llm.adaptive_scan import ApproximateIndex
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.pivot_search import ExactIndex
@@ -26,15 +27,15 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     model = sentence_pieces.PieceModel(tokenizer_file(corpus.PIECE_MODEL))
     encoded = sentence_pieces.encode(Corpus(spark, data_dir).table("documents"), model)
 
-    @F.arrow_udf("binary")
-    def little_endian(ids: pa.Array) -> pa.Array:
-        offsets = ragged.offsets_of(ids.value_lengths().to_numpy())
-        return ragged.binary_array(ids.flatten().to_numpy().astype("<u4"), offsets).cast(pa.binary())
+    @F.arrow_udf("string")
+    def ids_digest(arrays: pa.Array) -> pa.Array:
+        little_endian = (ids.values.to_numpy().astype("<u4") for ids in arrays)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in little_endian], pa.string())
 
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
+        ids_digest("ids").alias("ids_sha256"),
         F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256"),
     )
 
@@ -84,9 +85,10 @@ FROM linked
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every page to a new archive, fetch every URL through its index, and report each record."""
+    """Write all pages to a new archive, and report what its index finds for their URLs."""
     pages = Corpus(spark, data_dir).table("pages")
-    archive = WebArchive.write(pages, scratch_location(spark, "archive"), datetime.now(timezone.utc))
+    location = scratch_location(spark, "archive")
+    archive = WebArchive.write(pages, location, datetime.now(timezone.utc))
     return archive.fetch(pages).select(
         "page_id",
         F.length("payload").cast("long").alias("payload_bytes"),

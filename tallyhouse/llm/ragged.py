@@ -48,7 +48,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value per row of ``data``, whose elements may be wider than a byte."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    in_bytes = np.asarray(offsets if data.itemsize == 1 else offsets * data.itemsize, np.int64)
+    buffers = [None, pa.py_buffer(in_bytes), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

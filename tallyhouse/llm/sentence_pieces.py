@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +34,7 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.texts import SPACE, Chunks, join_ids, whole_text
 
 MARKER = "▁"
-BLOCK_BYTES = 24 * 2**20
+BLOCK_BYTES = 10 * 2**20
 CHUNKS_AT_ONCE = 2**16
 
 # Appended to a serialised model, this message overrides its normaliser: no character map, no
@@ -62,12 +62,15 @@ class PieceModel:
             if MARKER in piece.lstrip(MARKER):
                 raise ValueError(f"The piece {piece!r} crosses a whitespace marker")
 
-    def chunks(self, texts: Iterator[str]) -> Chunks:
+    def chunks(self, texts: Iterable[str]) -> Chunks:
         """Normalise texts and cut them before each run of markers, which are spelt as spaces."""
-        marked = [self.processor.normalize(text).replace(MARKER, " ").encode() for text in texts]
-        data, offsets = ragged.flat_bytes(pa.array(marked, pa.large_binary()))
+        marked, ends = bytearray(), [0]
+        for text in texts:
+            marked += self.processor.normalize(text).replace(MARKER, " ").encode()
+            ends.append(len(marked))
+        data = np.frombuffer(marked, np.uint8)
         is_marker = data == SPACE
-        return Chunks.cut(data, offsets, is_marker[1:] & ~is_marker[:-1])
+        return Chunks.cut(data, np.array(ends), is_marker[1:] & ~is_marker[:-1])
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each normalised chunk."""
@@ -123,6 +126,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     @F.arrow_udf("string")
     def decoded(arrays: pa.Array) -> pa.Array:
         rows = (row.is_valid and row.values.drop_null().to_numpy().tolist() for row in arrays)
+        pa.default_memory_pool().release_unused()
         return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
 
     return decoded(ids)
@@ -156,6 +160,8 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(model: PieceModel, buckets: int, block: pa.Table) -> tuple[Chunks, pa.RecordBatch]:
     """A block's chunks, and the distinct ones with their codes in the order they are asked for."""
+    # Workers outlive their tasks, and Arrow would keep what earlier blocks needed at their peak.
+    pa.default_memory_pool().release_unused()
     texts = (zstandard.decompress(text.as_py()).decode() for text in block["text"])
     chunks = model.chunks(texts)
     hashes = np.fromiter(map(zlib.crc32, chunks.distinct.to_numpy(False)), np.int64)

@@ -1,5 +1,7 @@
 """The distinct-chunk table against the SentencePiece library on whole texts."""
 
+import os
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +51,17 @@ def test_each_distinct_chunk_of_the_corpus_is_segmented_once(spark):
     assert segmented.value == len({word for text in texts for word in text.split()})
 
 
+def test_ids_survive_lost_shuffle_output_and_rows_in_another_order(spark, model):
+    texts = [prose(n, 100) for n in range(60)]
+    by_chance = F.udf(lambda: os.urandom(4), "binary").asNondeterministic()
+    encoded = encode(documents(spark, enumerate(texts)).repartition(4, by_chance()), model, False)
+    expected = list(enumerate(model.processor.encode(texts)))
+    assert sorted(encoded.collect()) == expected
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(encoded.collect()) == expected
+
+
 def test_begin_and_end_ids_are_optional(spark, model):
     encoded = encode(documents(spark, [(1, None), (2, "one")]), model, add_begin_and_end=False)
     assert sorted(tuples(encoded)) == [(1, []), (2, model.processor.encode("one"))]
