@@ -8,6 +8,7 @@ Each piece then finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -26,7 +27,7 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.texts import SPACE, Chunks, join_ids, whole_text
 
 ID_BYTES = 4
-BLOCK_BYTES, CHUNKS_TO_TOKENIZE, CHUNKS_TO_JOIN = 32 * 2**20, 1024, 2**18
+BLOCK_BYTES, CHUNKS_TO_TOKENIZE, CHUNKS_TO_JOIN = 32 * 2**20, 128, 2**18
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "offset")
@@ -165,25 +166,27 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
         first_sequence += pattern.count
 
 
-def _chunks(texts: pa.Array) -> Chunks:
-    """Cut before each space that has visible ASCII on either side; no token spans such a place."""
-    data, offsets = ragged.flat_bytes(texts)
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark in ``data[1:]`` each space with visible ASCII on a side: a token must start there."""
     is_visible = np.append((data > SPACE) & (data < 127), False)
-    return Chunks.cut(data, offsets, (data[1:] == SPACE) & (is_visible[:-2] | is_visible[2:]))
+    return (data[1:] == SPACE) & (is_visible[:-2] | is_visible[2:])
 
 
 def _tokenize(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
-    """The ids of each chunk. They are told apart by the number of bytes that each id spells."""
-    parts = [np.zeros(0, "<u4")]
-    for start in range(0, len(chunks), CHUNKS_TO_TOKENIZE):
-        words = chunks.slice(start, CHUNKS_TO_TOKENIZE).cast(pa.large_string()).to_numpy(False)
-        (encoding,) = tokenizer.encode_batch_fast(
-            [words.tolist()], is_pretokenized=True, add_special_tokens=False
-        )
-        parts.append(np.array(encoding.ids, "<u4"))
-    ids = np.concatenate(parts)
-    chunk_ends = ragged.offsets_of(ragged.byte_sizes(chunks))
-    return ragged.list_array(ids, np.searchsorted(ragged.offsets_of(token_bytes[ids]), chunk_ends))
+    """The ids of each chunk.
+
+    Neighbours that meet at a safe cut are tokenized as one text, which is faster. Their ids are
+    told apart by the number of bytes that each spells.
+    """
+    data, offsets = ragged.flat_bytes(chunks)
+    stays_apart = np.ones(len(offsets), bool)
+    stays_apart[1:-1] = ~_safe_cuts(data)[offsets[1:-1] - 1]
+    stays_apart[::CHUNKS_TO_TOKENIZE] = True
+    found = array("I")
+    for run in ragged.binary_array(data, offsets[stays_apart]).cast(pa.large_string()):
+        found.extend(tokenizer.encode_batch_fast([run.as_py()], add_special_tokens=False)[0].ids)
+    ids = np.array(found, "<u4")
+    return ragged.list_array(ids, np.searchsorted(ragged.offsets_of(token_bytes[ids]), offsets))
 
 
 def _cut(
@@ -196,7 +199,8 @@ def _cut(
         token_bytes[token_id] = len(added.content.encode())
     for batch in batches:
         for block in ragged.spans(ragged.byte_sizes(batch["text"]), BLOCK_BYTES):
-            chunks = _chunks(batch["text"][block])
+            data, text_offsets = ragged.flat_bytes(batch["text"][block])
+            chunks = Chunks.cut(data, text_offsets, _safe_cuts(data))
             chunk_ids = _tokenize(tokenizer, token_bytes, chunks.distinct)
             for span in ragged.spans(np.diff(chunks.offsets), CHUNKS_TO_JOIN):
                 texts = chunks.offsets[span.start : span.stop + 1]
