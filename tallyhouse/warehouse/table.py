@@ -163,7 +163,7 @@ class Table:
     def rewrite(
         self,
         rows: DataFrame,
-        partitions: Container[Partition] | None = None,
+        partitions: set[Partition] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Like ``replace``, for rows derived from the very rows that they replace.
@@ -172,7 +172,15 @@ class Table:
         therefore saved in a journal first, where ``verify`` may refuse them by raising, and
         from where ``recover`` can finish the overwrite.
         """
-        self._rewrite(self._conform(rows), self._cells(partitions), verify)
+
+        def check(saved: DataFrame) -> None:
+            is_inside = F.lit(True) if partitions is None else self.in_partitions(partitions)
+            if not saved.where(~is_inside.eqNullSafe(True)).isEmpty():
+                raise ValueError("Some rows lie outside the partitions to replace")
+            if verify:
+                verify(saved)
+
+        self._rewrite(self._conform(rows), self._cells(partitions), check)
 
     def recover(self) -> None:
         """Finish a ``rewrite`` that was stopped after its journal entry was complete.

@@ -63,6 +63,8 @@ def test_replacing_a_window_leaves_the_files_of_other_days_alone(spark, warehous
 def test_rows_outside_the_window_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="2024-05-02"):
         warehouse.mart.replace(frame(spark, MART_ROWS, schemas.MART), MAY_1)
+    with pytest.raises(ValueError, match="outside"):
+        warehouse.mart.rewrite(frame(spark, [MART_ROWS[0], UNDATED], schemas.MART), {MAY_1.start})
     assert warehouse.mart.read().isEmpty()
 
 
