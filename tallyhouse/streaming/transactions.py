@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import materialize, short_lived_scratch
 from tallyhouse.jobs.changes import merge_changes
 from tallyhouse.operators.keys import join_null_safe, where_present
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.accounts import ACCOUNT
 from tallyhouse.plans.mart import days_of, with_day
 from tallyhouse.schemas import COUNT, DATE, TEXT, TIME, TRANSACTIONS, schema
@@ -52,15 +53,20 @@ def drop_redeliveries(warehouse: Warehouse, transactions: DataFrame) -> StreamJo
     """Append each distinct row to the staged transactions, unless they hold it already.
 
     A copy has the day of its original, so a batch is compared with its own days only, however
-    late it comes. Copies within a batch collapse before the shuffle.
+    late it comes. Of those days, just the rows with the hash of one in the batch are compared in
+    full. Copies within a batch collapse before the shuffle.
     """
     staging, columns = warehouse.transactions, TRANSACTIONS.names
+    digest = F.xxhash64(*columns).alias("digest")
 
     def stage(batch: DataFrame, _batch_id: int) -> None:
         staging.recover()
-        staged = staging.read().where(staging.in_partitions(days_of(with_day(batch))))
-        arrived, known = (rows.select(*columns).distinct() for rows in (batch, staged))
-        staging.append(materialize(join_null_safe(arrived, known, columns, "left_anti"), "new"))
+        arrived = materialize(batch.select(*columns).distinct(), "arrived")
+        its_days = staging.read().where(staging.in_partitions(days_of(with_day(arrived))))
+        hashed = its_days.select(*columns, digest)
+        alike = lookup_join(hashed, arrived.select(digest), ["digest"], "left_semi")
+        known = materialize(alike.select(*columns).distinct(), "known")
+        staging.append(join_null_safe(arrived, known, columns, "left_anti"))
 
     return _batch_by_batch(warehouse, "first_deliveries", transactions, stage)
 
@@ -88,11 +94,9 @@ def alert_on_bursts(warehouse: Warehouse, transactions: DataFrame, at_least: int
         counted = materialize(_slot_counts(batch).withColumn("batch_id", F.lit(batch_id)), "slots")
         slots.append(counted)
         nearby = slots.in_partitions(days_of(counted.select(its_days.alias("date_update"))))
+        history = slots.read().where(nearby).select("*", its_windows)
         bursts = (
-            slots.read()
-            .where(nearby)
-            .select("*", its_windows)
-            .join(counted.select(ACCOUNT, its_windows), window, "left_semi")
+            lookup_join(history, counted.select(ACCOUNT, its_windows), window, "left_semi")
             .distinct()
             .groupBy(*window)
             .agg(*(F.sum(name).alias(name) for name in COUNTERS))
