@@ -4,10 +4,8 @@ Bulky outputs, such as token ids and payloads, are reported by their size and di
 results that SQL can state have a DuckDB statement beside their query.
 """
 
-import hashlib
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +16,19 @@ from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.pivot_search import ExactIndex
 from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.simhash import near_duplicate_groups
-from tallyhouse.llm.texts import tokenizer_file
+from tallyhouse.llm.texts import ID_BYTES, tokenizer_file
 from tallyhouse.llm.web_archive import WebArchive
 
 
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; report its number of ids and the SHA-256 of both forms."""
     model = sentence_pieces.PieceModel(tokenizer_file(corpus.PIECE_MODEL))
-    encoded = sentence_pieces.encode(Corpus(spark, data_dir).table("documents"), model)
-
-    @F.arrow_udf("string")
-    def ids_digest(arrays: pa.Array) -> pa.Array:
-        little_endian = (ids.values.to_numpy().astype("<u4") for ids in arrays)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in little_endian], pa.string())
-
-    return encoded.select(
+    documents = Corpus(spark, data_dir).table("documents")
+    return sentence_pieces.encode(documents, model, with_decoded=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        f"length(ids) div {ID_BYTES} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -34,7 +34,7 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.texts import SPACE, Chunks, join_ids, whole_text
 
 MARKER = "▁"
-BLOCK_BYTES = 10 * 2**20
+BLOCK_BYTES = 12 * 2**20
 CHUNKS_AT_ONCE = 2**16
 
 # Appended to a serialised model, this message overrides its normaliser: no character map, no
@@ -45,7 +45,8 @@ WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 MESSAGES = pa.schema(
     {"block": pa.int64(), "bucket": pa.int64(), "sizes": pa.binary(), "values": pa.binary()}
 )
-ENCODED = pa.schema({"doc_id": pa.int64(), "copies": pa.int32(), "ids": pa.list_(pa.int32())})
+ENCODED = pa.schema({"doc_id": pa.int64(), "copies": pa.int32(), "ids": pa.binary()})
+DECODED = ENCODED.append(pa.field("decoded", pa.string()))
 
 
 class PieceModel:
@@ -81,15 +82,24 @@ class PieceModel:
             parts.append(pa.array(ids, pa.list_(pa.int32())))
         return pa.concat_arrays(parts)
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text that each binary value of ids spells; empty for null."""
+        rows = (np.frombuffer(row.as_py() or b"", "<u4").tolist() for row in ids)
+        return pa.array([self.processor.decode(row) if row else "" for row in rows], pa.string())
+
 
 def encode(
     documents: DataFrame,
     model: PieceModel,
     add_begin_and_end: bool = True,
+    with_decoded: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``doc_id`` and ``text``, as SentencePiece gives them.
 
+    The ids are little-endian unsigned 32-bit integers in one binary value. ``with_decoded`` adds
+    the text that they decode to, as ``decoded``, without a second trip through Python.
+
     A null or empty text has only the begin and end ids, and a long one is encoded whole. Repeated
     rows and null ids stay as they are, other columns are ignored, and no rows give no rows.
     Blocks hold ``block_bytes`` of text on average, or less, and buckets a fraction of that.
@@ -112,22 +122,21 @@ def encode(
         .groupBy("bucket")
         .applyInArrow(lambda requests: _answer(model, requests), messages)
     )
+    schema = DECODED if with_decoded else ENCODED
     encoded = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: _assemble(model, parts, ends, block, answered),
-        from_arrow_schema(ENCODED),
+        lambda block, answered: _assemble(model, parts, ends, schema, block, answered),
+        from_arrow_schema(schema),
     )
-    return encoded.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id"), "ids")
+    each_copy = F.explode(F.array_repeat("doc_id", "copies"))
+    return encoded.withColumn("doc_id", each_copy).drop("copies")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text of an array of ids. A null array gives the empty text; null ids are skipped."""
-    processor = model.processor
+    """The text of ids as ``encode`` gives them. Null and no ids give the empty text."""
 
     @F.arrow_udf("string")
-    def decoded(arrays: pa.Array) -> pa.Array:
-        rows = (row.is_valid and row.values.drop_null().to_numpy().tolist() for row in arrays)
-        pa.default_memory_pool().release_unused()
-        return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+    def decoded(values: pa.Array) -> pa.Array:
+        return model.decode(values)
 
     return decoded(ids)
 
@@ -207,9 +216,14 @@ def _answer(model: PieceModel, requests: pa.Table) -> pa.Table:
 
 
 def _assemble(
-    model: PieceModel, buckets: int, ends: tuple | None, block: pa.Table, answers: pa.Table
+    model: PieceModel,
+    buckets: int,
+    ends: tuple[int, int] | None,
+    schema: pa.Schema,
+    block: pa.Table,
+    answers: pa.Table,
 ) -> pa.Table:
-    """The ids of one block's texts."""
+    """The ids of one block's texts, and their decoding if ``schema`` has a column for it."""
     chunks, asked = _cut(model, buckets, block)
     answers = answers.sort_by("bucket")
     ids, sizes = (
@@ -226,6 +240,8 @@ def _assemble(
         if ends:
             ids = np.insert(ids, np.repeat(offsets, 2)[1:-1], np.tile(ends, len(offsets) - 1))
             offsets = offsets + 2 * np.arange(len(offsets))
-        columns = [block["doc_id"][span], block["copies"][span], ragged.list_array(ids, offsets)]
-        tables.append(pa.table(columns, schema=ENCODED))
+        packed = ragged.binary_array(ids.astype("<u4"), offsets)
+        decoded = [model.decode(packed)] if "decoded" in schema.names else []
+        columns = [block["doc_id"][span], block["copies"][span], packed, *decoded]
+        tables.append(pa.table(columns, schema=schema))
     return pa.concat_tables(tables)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import ragged
 
 SPACE = ord(" ")
+# Token ids are stored as little-endian unsigned integers of this width.
+ID_BYTES = 4
 
 
 def whole_text(text: Column | str) -> Column:

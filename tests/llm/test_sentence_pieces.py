@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,10 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, tuples
 
 
+def stored(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 @pytest.fixture(scope="module")
 def model():
     return PieceModel(tokenizer_file(PIECE_MODEL))
@@ -23,10 +28,11 @@ def model():
 def test_ids_and_decoded_texts_are_the_librarys(spark, model, block_bytes):
     rows = list(enumerate([*ODD_TEXTS, prose(0, 80_000), *(prose(n, n) for n in range(40))]))
     rows += [rows[7]] * 30 + [(None, "no id"), (None, None)]
-    encoded = encode(documents(spark, rows), model, block_bytes=block_bytes)
+    encoded = encode(documents(spark, rows), model, with_decoded=True, block_bytes=block_bytes)
     found = tuples(encoded.withColumn("text", decode("ids", model)))
     ids = [model.processor.encode(text or "", add_bos=True, add_eos=True) for _, text in rows]
-    expected = [(row[0], it, model.processor.decode(it)) for row, it in zip(rows, ids)]
+    texts = model.processor.decode(ids)
+    expected = zip((doc_id for doc_id, _ in rows), map(stored, ids), texts, texts)
     assert sorted(map(repr, found)) == sorted(map(repr, expected))
 
 
@@ -55,7 +61,7 @@ def test_ids_survive_lost_shuffle_output_and_rows_in_another_order(spark, model)
     texts = [prose(n, 100) for n in range(60)]
     by_chance = F.udf(lambda: os.urandom(4), "binary").asNondeterministic()
     encoded = encode(documents(spark, enumerate(texts)).repartition(4, by_chance()), model, False)
-    expected = list(enumerate(model.processor.encode(texts)))
+    expected = list(enumerate(map(stored, model.processor.encode(texts))))
     assert sorted(encoded.collect()) == expected
     executor = spark.sparkContext._jsc.sc().env()
     executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
@@ -64,7 +70,7 @@ def test_ids_survive_lost_shuffle_output_and_rows_in_another_order(spark, model)
 
 def test_begin_and_end_ids_are_optional(spark, model):
     encoded = encode(documents(spark, [(1, None), (2, "one")]), model, add_begin_and_end=False)
-    assert sorted(tuples(encoded)) == [(1, []), (2, model.processor.encode("one"))]
+    assert sorted(tuples(encoded)) == [(1, b""), (2, stored(model.processor.encode("one")))]
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, model):
@@ -75,7 +81,7 @@ def test_bytes_that_are_not_utf8_are_replaced(spark, model):
 
 
 def test_null_ids_decode_to_nothing(spark, model):
-    rows = frame(spark, [(None,), ([],), ([None, 1, 2],)], "ids array<int>")
+    rows = frame(spark, [(None,), (b"",), (stored([1, 2]),)], "ids binary")
     assert tuples(rows.select(decode("ids", model))) == [("",)] * 3
 
 
