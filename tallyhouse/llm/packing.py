@@ -24,9 +24,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.cluster import materialize
 from tallyhouse.functions.literals import number_array
 from tallyhouse.llm import ragged
-from tallyhouse.llm.texts import SPACE, Chunks, join_ids, whole_text
+from tallyhouse.llm.texts import ID_BYTES, SPACE, Chunks, join_ids, whole_text
 
-ID_BYTES = 4
 BLOCK_BYTES, CHUNKS_TO_TOKENIZE, CHUNKS_TO_JOIN = 32 * 2**20, 128, 2**18
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"

@@ -4,25 +4,19 @@ If no piece reaches from a word into the whitespace after it, a text's ids are t
 chunks in turn, a chunk being a word with the markers before it. So each distinct chunk of the
 whole corpus is segmented once:
 
-1. Texts are dealt into blocks by hash, and each block lists its distinct chunks.
-2. Chunks meet in buckets by hash. A bucket segments each of them once and answers every block.
+1. Texts are compressed and dealt into blocks by hash, and each block lists its distinct chunks.
+2. The buckets of ``chunk_table`` segment each chunk once and answer every block that asked.
 3. A block is joined with its answers, and the ids are put at their chunks' positions.
-
-A block asks for a chunk once, however often it holds it, so common words are no hot keys. What it
-asks does not depend on the order of its rows, so any task can run again. Texts, chunks and ids
-travel compressed: one row per word would shuffle several times the size of the corpus.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.cluster import shuffle_tasks
-from tallyhouse.llm import ragged
+from tallyhouse.llm import chunk_table, ragged
 from tallyhouse.llm.texts import SPACE, Chunks, join_ids, whole_text
 
 MARKER = "▁"
@@ -41,10 +35,6 @@ CHUNKS_AT_ONCE = 2**16
 # marker added in front, no whitespace removed.
 WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
-# What passes between a block and a bucket: the bytes of chunks one way, their ids the other.
-MESSAGES = pa.schema(
-    {"block": pa.int64(), "bucket": pa.int64(), "sizes": pa.binary(), "values": pa.binary()}
-)
 ENCODED = pa.schema({"doc_id": pa.int64(), "copies": pa.int32(), "ids": pa.binary()})
 DECODED = ENCODED.append(pa.field("decoded", pa.string()))
 
@@ -110,23 +100,29 @@ def encode(
         raise ValueError("The model has no begin or end id")
     total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(shuffle_tasks(documents.sparkSession), math.ceil(total_bytes / block_bytes))
-    messages = from_arrow_schema(MESSAGES)
+    first_hop, *further_hops = chunk_table.plan_hops(parts)
+    schema = DECODED if with_decoded else ENCODED
+
+    def ask(block: pa.Table) -> pa.Table:
+        return first_hop.ask(block["block"][0].as_py(), _cut(model, block).distinct)
+
+    def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+        chunks, tables = _cut(model, block), []
+        for span, ids in _placed(chunks, first_hop.read(answers, chunks.distinct), ends):
+            columns = [block["doc_id"][span], block["copies"][span], ids]
+            decoded = [model.decode(ids)] if with_decoded else []
+            tables.append(pa.table(columns + decoded, schema=schema))
+        return pa.concat_tables(tables)
+
     blocks = (
         documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), parts))
         .mapInArrow(_compressed, "doc_id long, block long, copies long, text binary")
         .groupBy("block")
     )
-    answers = (
-        blocks.applyInArrow(lambda block: _ask(model, parts, block), messages)
-        .groupBy("bucket")
-        .applyInArrow(lambda requests: _answer(model, requests), messages)
-    )
-    schema = DECODED if with_decoded else ENCODED
-    encoded = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: _assemble(model, parts, ends, schema, block, answered),
-        from_arrow_schema(schema),
-    )
+    requests = blocks.applyInArrow(ask, chunk_table.MESSAGES)
+    answers = chunk_table.answer(requests, further_hops, model.segment)
+    encoded = blocks.cogroup(answers).applyInArrow(assemble, from_arrow_schema(schema))
     each_copy = F.explode(F.array_repeat("doc_id", "copies"))
     return encoded.withColumn("doc_id", each_copy).drop("copies")
 
@@ -141,15 +137,6 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return decoded(ids)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers as their lower halves, then their nearly empty upper halves."""
-    return zstandard.compress(numbers.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes())
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), "<u2").reshape(2, -1).T.flatten().view("<i4")
-
-
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each text, and fold repeated rows so that they cannot swell their block."""
     compressor = zstandard.ZstdCompressor()
@@ -167,81 +154,19 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cut(model: PieceModel, buckets: int, block: pa.Table) -> tuple[Chunks, pa.RecordBatch]:
-    """A block's chunks, and the distinct ones with their codes in the order they are asked for."""
+def _cut(model: PieceModel, block: pa.Table) -> Chunks:
     # Workers outlive their tasks, and Arrow would keep what earlier blocks needed at their peak.
     pa.default_memory_pool().release_unused()
-    texts = (zstandard.decompress(text.as_py()).decode() for text in block["text"])
-    chunks = model.chunks(texts)
-    hashes = np.fromiter(map(zlib.crc32, chunks.distinct.to_numpy(False)), np.int64)
-    asked = pa.record_batch({"bucket": hashes % buckets, "chunk": chunks.distinct})
-    codes = pc.sort_indices(asked, [("bucket", "ascending"), ("chunk", "ascending")])
-    return chunks, asked.take(codes).append_column("code", codes)
-
-
-def _ask(model: PieceModel, buckets: int, block: pa.Table) -> pa.Table:
-    _, asked = _cut(model, buckets, block)
-    used, counts = np.unique(asked["bucket"], return_counts=True)
-    requests = []
-    for bucket, start, count in zip(used, ragged.offsets_of(counts), counts):
-        data, offsets = ragged.flat_bytes(asked["chunk"].slice(start, count))
-        requests.append(
-            {
-                "block": block["block"][0],
-                "bucket": bucket,
-                "sizes": _pack(np.diff(offsets)),
-                "values": zstandard.compress(data),
-            }
-        )
-    return pa.Table.from_pylist(requests, MESSAGES)
-
-
-def _answer(model: PieceModel, requests: pa.Table) -> pa.Table:
-    """Segment one bucket's distinct chunks, and give each block its ids in the order it asked."""
-    rows = requests.to_pylist()
-    asked = [
-        ragged.binary_array(
-            np.frombuffer(zstandard.decompress(row["values"]), np.uint8),
-            ragged.offsets_of(_unpack(row["sizes"])),
-        )
-        for row in rows
-    ]
-    coded = pa.concat_arrays(asked).dictionary_encode()
-    table = model.segment(coded.dictionary)
-    counts = [len(chunks) for chunks in asked]
-    for row, start, count in zip(rows, ragged.offsets_of(counts), counts):
-        ids = table.take(coded.indices.slice(start, count))
-        row.update(sizes=_pack(ids.value_lengths().to_numpy()), values=_pack(ids.values.to_numpy()))
-    return pa.Table.from_pylist(rows, MESSAGES)
-
-
-def _assemble(
-    model: PieceModel,
-    buckets: int,
-    ends: tuple[int, int] | None,
-    schema: pa.Schema,
-    block: pa.Table,
-    answers: pa.Table,
-) -> pa.Table:
-    """The ids of one block's texts, and their decoding if ``schema`` has a column for it."""
-    chunks, asked = _cut(model, buckets, block)
-    answers = answers.sort_by("bucket")
-    ids, sizes = (
-        np.concatenate([np.zeros(0, np.int32), *map(_unpack, answers[name].to_pylist())])
-        for name in ("values", "sizes")
-    )
-    if len(sizes) != len(asked):
-        raise RuntimeError("The documents changed while they were being encoded")
-    by_code = np.argsort(asked["code"].to_numpy())
-    chunk_ids = ragged.list_array(ids, ragged.offsets_of(sizes)).take(by_code)
-    tables = []
+    return model.chunks(zstandard.decompress(text.as_py()).decode() for text in block["text"])
+
+
+def _placed(
+    chunks: Chunks, chunk_ids: pa.ListArray, ends: tuple[int, int] | None
+) -> Iterator[tuple[slice, pa.Array]]:
+    """A few texts at a time, with their ids between the ``ends``."""
     for span in ragged.spans(np.diff(chunks.offsets), CHUNKS_AT_ONCE):
         ids, offsets = join_ids(chunk_ids, chunks.codes, chunks.offsets[span.start : span.stop + 1])
         if ends:
             ids = np.insert(ids, np.repeat(offsets, 2)[1:-1], np.tile(ends, len(offsets) - 1))
             offsets = offsets + 2 * np.arange(len(offsets))
-        packed = ragged.binary_array(ids.astype("<u4"), offsets)
-        decoded = [model.decode(packed)] if "decoded" in schema.names else []
-        columns = [block["doc_id"][span], block["copies"][span], packed, *decoded]
-        tables.append(pa.table(columns, schema=schema))
-    return pa.concat_tables(tables)
+        yield span, ragged.binary_array(ids.astype("<u4"), offsets)

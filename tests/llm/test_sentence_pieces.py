@@ -24,11 +24,15 @@ def model():
     return PieceModel(tokenizer_file(PIECE_MODEL))
 
 
-@pytest.mark.parametrize("block_bytes", [20_000, 2**24])
-def test_ids_and_decoded_texts_are_the_librarys(spark, model, block_bytes):
+@pytest.fixture(params=[3, 512], ids=["several_hops", "one_hop"])
+def fan_out(request, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.chunk_table.MAX_FAN_OUT", request.param)
+
+
+def test_ids_and_decoded_texts_are_the_librarys(spark, model, fan_out):
     rows = list(enumerate([*ODD_TEXTS, prose(0, 80_000), *(prose(n, n) for n in range(40))]))
     rows += [rows[7]] * 30 + [(None, "no id"), (None, None)]
-    encoded = encode(documents(spark, rows), model, with_decoded=True, block_bytes=block_bytes)
+    encoded = encode(documents(spark, rows), model, with_decoded=True, block_bytes=20_000)
     found = tuples(encoded.withColumn("text", decode("ids", model)))
     ids = [model.processor.encode(text or "", add_bos=True, add_eos=True) for _, text in rows]
     texts = model.processor.decode(ids)
@@ -44,7 +48,7 @@ def test_chunks_of_any_text_give_its_ids(model, text):
     assert ids[offsets[1] :].tolist() == model.processor.encode(text)
 
 
-def test_each_distinct_chunk_of_the_corpus_is_segmented_once(spark):
+def test_each_distinct_chunk_of_the_corpus_is_segmented_once(spark, fan_out):
     segmented = spark.sparkContext.accumulator(0)
 
     class CountingModel(PieceModel):
