@@ -14,7 +14,7 @@ from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.simhash import drop_near_duplicates
 
 # A text resembles a language if its cosine is this many standard deviations above chance.
-LANGUAGE_EVIDENCE = 3
+LANGUAGE_EVIDENCE = 6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
