@@ -26,7 +26,7 @@ from tallyhouse.llm.vectors import ROWS_AT_ONCE, matrix
 from tallyhouse.operators.skew import lookup_join
 
 # Components in a shard, and in the queries that one task brings to it.
-MIN_SHARD_VALUES, MAX_SHARD_VALUES, QUERY_VALUES = 2**19, 2**22, 2**19
+MIN_SHARD_VALUES, MAX_SHARD_VALUES, QUERY_VALUES = 2**15, 2**22, 2**19
 
 # The score of a place that no candidate has taken yet.
 VACANT = {"double": -np.inf, "long": -(2**63) + 1}
@@ -141,7 +141,7 @@ class ShardedIndex:
         return cls(method, shards, materialize(segments, "index"))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``score`` for queries of ``vec_id`` and ``vector``."""
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` for each ``vec_id`` and ``vector``."""
         if k < 1:
             raise ValueError("k must be at least 1")
         vacant = F.lit(VACANT[self.method.score_type])
@@ -188,7 +188,7 @@ class ShardedIndex:
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best rows of each query with their ``rank``; tasks drop the rest before shuffling."""
+    """Each query's ``k`` best rows with their ``rank``. Only each task's best are shuffled."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
