@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
-from tallyhouse.llm.sampling import FOLDS
 
 # Digits and signs that stand in for letters.
 LOOK_ALIKES = dict(zip("013457@$!", "oieastasi"))
@@ -23,7 +22,7 @@ EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»„“”‘’…
 STEM_LENGTHS = range(3, 9)
 WORD_END = " "
 
-MAX_TERMS = 50_000
+FOLDS, MAX_TERMS = 5, 50_000
 MIN_PRECISION, MIN_EVIDENCE = 0.5, 9.0
 BYTES_AT_ONCE = 6 * 2**20
 

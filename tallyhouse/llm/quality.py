@@ -2,8 +2,11 @@
 
 One Zstandard dictionary is trained on good text and one on bad. A text's margin is the number of
 bytes that the good one saves over the bad one, per byte of text. Texts are compressed passage by
-passage, because further into a text its own past takes over from any dictionary. Margins become
-probabilities by isotonic calibration, on examples that the dictionaries were trained without.
+passage, because further into a text its own past takes over from any dictionary.
+
+Margins become probabilities by isotonic calibration, on examples that the dictionaries were
+trained without. A calibration fits only the dictionaries that it was made for, so the pair of each
+fold is kept, and a new text gets the mean of their margins.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import short_lived_scratch
 from tallyhouse.llm import ragged
 from tallyhouse.llm.calibration import Isotonic
-from tallyhouse.llm.sampling import FOLDS, hash_sample, labelled_examples
+from tallyhouse.llm.sampling import hash_sample, labelled_examples
 from tallyhouse.llm.texts import whole_text
 
-MAX_EXAMPLES, MAX_PASSAGES = 10_000, 4_000
+MAX_EXAMPLES, MAX_PASSAGES, FOLDS = 10_000, 4_000, 3
 PASSAGE_BYTES, DICTIONARY_BYTES, LEVEL = 1024, 64 * 2**10, 3
 # The trainer picks segments of this many bytes by the frequency of their substrings of this many.
 SEGMENT_BYTES, SUBSTRING_BYTES = 200, 8
@@ -45,8 +48,8 @@ class Dictionaries:
     good: bytes
 
     @classmethod
-    def trained(cls, bad: Passages, good: Passages, without: int | None = None) -> Dictionaries:
-        """Train on all passages, or ``without`` those of one fold."""
+    def trained(cls, bad: Passages, good: Passages, without: int) -> Dictionaries:
+        """Train on the passages, ``without`` those of one fold."""
         kept = ([passage for passage, fold in rows if fold != without] for rows in (bad, good))
         return cls(*map(_train, kept))
 
@@ -63,9 +66,9 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries, the median margin of the examples, and the calibration."""
+    """The dictionaries of each fold, the median margin of the examples, and the calibration."""
 
-    dictionaries: Dictionaries
+    dictionaries: list[Dictionaries]
     usual_margin: float
     calibrate: Isotonic
 
@@ -85,16 +88,15 @@ class QualityModel:
         score is about that class; without labels, one half.
         """
         with short_lived_scratch(documents.sparkSession):
-            examples = labelled_examples(documents, labels, max_examples)
+            examples = labelled_examples(documents, labels, max_examples, FOLDS)
             samples = [_passages(examples.where(F.col("label") == n), max_passages) for n in (0, 1)]
-            held_out = [Dictionaries.trained(*samples, without=fold) for fold in range(FOLDS)]
+            pairs = [Dictionaries.trained(*samples, without=fold) for fold in range(FOLDS)]
             measured = examples.mapInArrow(
-                partial(_measure_by_fold, held_out), "saving long, size long, label int"
+                partial(_measure_by_fold, pairs), "saving long, size long, label int"
             )
             savings, sizes, good = (column.to_numpy() for column in measured.toArrow().columns)
         usual = float(np.median(_margins(savings, sizes, 0))) if len(sizes) else 0.0
-        calibration = Isotonic.fit(_margins(savings, sizes, usual), good)
-        return cls(Dictionaries.trained(*samples), usual, calibration)
+        return cls(pairs, usual, Isotonic.fit(_margins(savings, sizes, usual), good))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good.
@@ -104,8 +106,9 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            savings, sizes = self.dictionaries.savings(texts), ragged.byte_sizes(texts)
-            return pa.array(self.calibrate(_margins(savings, sizes, self.usual_margin)))
+            savings = np.mean([pair.savings(texts) for pair in self.dictionaries], axis=0)
+            margins = _margins(savings, ragged.byte_sizes(texts), self.usual_margin)
+            return pa.array(self.calibrate(margins))
 
         return quality(whole_text(text))
 

@@ -7,8 +7,6 @@ from tallyhouse.cluster import materialize
 from tallyhouse.llm.texts import whole_text
 from tallyhouse.operators.keys import where_present
 
-FOLDS = 5
-
 
 def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of their ``key``.
@@ -21,7 +19,7 @@ def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     return rows.where(F.pmod(draw, count) < 2 * size + 20).orderBy(draw, *key).limit(size)
 
 
-def labelled_examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def labelled_examples(documents: DataFrame, labels: DataFrame, size: int, folds: int) -> DataFrame:
     """Store the whole ``text``, the ``label`` and a ``fold`` of at most ``size`` documents.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and of two
@@ -38,7 +36,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, size: int) -> Dat
         .withColumn("words", F.split("text", r"\s+"))
         .groupBy(_smallest_hash(F.col("words")).alias("family"), "label")
         .agg(F.min("text").alias("text"))
-        .select("text", "label", F.pmod("family", FOLDS).cast("int").alias("fold"))
+        .select("text", "label", F.pmod("family", folds).cast("int").alias("fold"))
     )
     return materialize(examples, "examples")
 

@@ -22,8 +22,8 @@ from tallyhouse.cluster import short_lived_scratch
 from tallyhouse.llm import ragged
 from tallyhouse.llm.boosting import BoostedTrees
 from tallyhouse.llm.calibration import Isotonic
-from tallyhouse.llm.lexicon import BYTES_AT_ONCE, Lexicon, Words, learn_lexicons
-from tallyhouse.llm.sampling import FOLDS, labelled_examples
+from tallyhouse.llm.lexicon import BYTES_AT_ONCE, FOLDS, Lexicon, Words, learn_lexicons
+from tallyhouse.llm.sampling import labelled_examples
 from tallyhouse.llm.texts import whole_text
 
 MAX_EXAMPLES = 20_000
@@ -137,7 +137,7 @@ class ToxicityModel:
         score is about that class; without labels, about one half.
         """
         with short_lived_scratch(documents.sparkSession):
-            examples = labelled_examples(documents, labels, max_examples)
+            examples = labelled_examples(documents, labels, max_examples, FOLDS)
             lexicon, held_out = learn_lexicons(examples)
             described = examples.mapInArrow(
                 partial(_describe_by_fold, [Describer(other, insults) for other in held_out]),

@@ -86,8 +86,8 @@ def test_one_class_or_none_gives_one_score(spark, kind, label, expected):
 def test_the_sample_is_bounded_repeatable_and_counts_copies_once(spark):
     rows = documents(spark, [(n, prose(min(n, 100), 30)) for n in range(200)])
     known = labels(spark, [(n, 1) for n in range(200)])
-    first = labelled_examples(rows.coalesce(1), known.coalesce(1), 40)
-    second = labelled_examples(rows.repartition(5), known.repartition(5), 40)
+    first = labelled_examples(rows.coalesce(1), known.coalesce(1), 40, folds=5)
+    second = labelled_examples(rows.repartition(5), known.repartition(5), 40, folds=5)
     texts = sorted(text for text, *_ in tuples(first))
     assert 10 < len(set(texts)) == len(texts) < 35
     assert sorted(tuples(second)) == sorted(tuples(first))
