@@ -79,14 +79,17 @@ class Describer:
         """One value per text for each feature."""
         texts = len(words.counts)
         text_of = ragged.owners(words.counts)
+        # Tokens without a letter are no words, or filler could thin out any density.
+        is_word = (ragged.byte_sizes(words.plain) > 0)[words.codes]
+        size = np.maximum(np.bincount(text_of, is_word, texts), 1)
         # Texts lie a passage apart, so that nothing in one is near anything in the next.
-        place = np.arange(len(text_of)) + PASSAGE_WORDS * text_of
+        place = is_word.cumsum() + PASSAGE_WORDS * text_of
 
         def listed(vocabulary: Sequence[str]) -> np.ndarray:
             return np.asarray(pc.is_in(words.plain, pa.array(vocabulary, pa.string())))
 
         def rate(per_token: np.ndarray | pa.Array) -> np.ndarray:
-            return np.bincount(text_of, np.asarray(per_token)[words.codes], texts) / words.counts
+            return np.bincount(text_of, np.asarray(per_token)[words.codes], texts) / size
 
         is_insult, is_address = listed(self.insults), listed(SECOND_PERSON)
         weight = self.learned.weigh(words.plain)
@@ -102,15 +105,15 @@ class Describer:
             "lexicon_density": rate(weight),
             "sure_lexicon_density": rate(weight >= SURE_PRECISION),
             "insult_density": rate(is_insult),
-            "lexicon_variety": np.bincount(varieties, minlength=texts) / np.sqrt(words.counts),
+            "lexicon_variety": np.bincount(varieties, minlength=texts) / np.sqrt(size),
             "densest_passage": densest,
-            "second_person_proximity": np.bincount(text_of[hits], addressed, texts) / words.counts,
+            "second_person_proximity": np.bincount(text_of[hits], addressed, texts) / size,
             "second_person_rate": rate(is_address),
             "capitals_rate": rate(np.asarray(pc.utf8_is_upper(words.trimmed)) & (length > 1)),
             "exclamation_rate": rate(pc.count_substring(words.written, "!")),
             "punctuation_rate": rate(pc.utf8_length(words.written).to_numpy() - length),
             "obfuscation_rate": rate(is_disguised),
-            "words": words.counts,
+            "words": size,
         }
 
 

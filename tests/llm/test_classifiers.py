@@ -47,7 +47,7 @@ def test_a_learned_lexicon_finds_unseen_and_disguised_toxic_texts(spark):
 
 def test_features_are_measured_text_by_text():
     describe = Describer(Lexicon(pa.array(["grul", "grulp "]), np.array([0.6, 0.9])), INSULTS)
-    texts = ["YOU are an 1d10t!!", "you", "grulk grulp grulp ba", ""]
+    texts = ["YOU are an 1d10t!!", "you", "grulk | grulp - - grulp ba", ""]
     found = describe.features(Words.of(pa.array(texts)))
     assert {name: values.round(3).tolist() for name, values in found.items()} == {
         "lexicon_density": [0, 0, 0.6, 0],
@@ -59,7 +59,7 @@ def test_features_are_measured_text_by_text():
         "second_person_rate": [0.25, 1, 0, 0],
         "capitals_rate": [0.25, 0, 0, 0],
         "exclamation_rate": [0.5, 0, 0, 0],
-        "punctuation_rate": [0.5, 0, 0, 0],
+        "punctuation_rate": [0.5, 0, 0.75, 0],
         "obfuscation_rate": [0.25, 0, 0, 0],
         "words": [4, 1, 4, 1],
     }
