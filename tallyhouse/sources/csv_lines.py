@@ -148,7 +148,10 @@ def _without_ending(name: str) -> Column:
 
 
 def _describe_splits(stored: DataFrame) -> DataFrame:
-    """Each split's file, and the shifts that turn its ids into line and record numbers."""
+    """Each split's file, and the shifts that turn its ids into line and record numbers.
+
+    The windows share one task. It sees a row per split, as many as Spark lists to plan the scan.
+    """
     sizes = stored.groupBy(*SPLIT).agg(
         F.min("line_id").alias("first_line_id"),
         F.count("*").alias("lines"),
@@ -166,6 +169,7 @@ def _describe_splits(stored: DataFrame) -> DataFrame:
     first_line = F.coalesce(F.regexp_extract("path", PIECE_PATH, 1).try_cast("long"), F.lit(1))
     in_path = Window.partitionBy("path").orderBy("split_start")
     in_file = Window.partitionBy("file_name").orderBy("first_line", "path", "split_start")
+    # No path is null, so this window spans all splits.
     in_delivery = Window.partitionBy(F.isnull("path")).orderBy("file_name", "first_line", *SPLIT)
     starts_at = F.col("first_line") + F.sum("lines").over(in_path) - F.col("lines")
     records = F.expr("filled_lines - int(opens_path AND opens_filled)")
