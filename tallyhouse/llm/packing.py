@@ -199,7 +199,7 @@ def _cut(
     for batch in batches:
         for block in ragged.spans(ragged.byte_sizes(batch["text"]), BLOCK_BYTES):
             data, text_offsets = ragged.flat_bytes(batch["text"][block])
-            chunks = Chunks.cut(data, text_offsets, _safe_cuts(data))
+            chunks = Chunks.cut(data, text_offsets, _safe_cuts)
             chunk_ids = _tokenize(tokenizer, token_bytes, chunks.distinct)
             for span in ragged.spans(np.diff(chunks.offsets), CHUNKS_TO_JOIN):
                 texts = chunks.offsets[span.start : span.stop + 1]

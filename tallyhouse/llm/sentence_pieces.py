@@ -59,9 +59,7 @@ class PieceModel:
         for text in texts:
             marked += self.processor.normalize(text).replace(MARKER, " ").encode()
             ends.append(len(marked))
-        data = np.frombuffer(marked, np.uint8)
-        is_marker = data == SPACE
-        return Chunks.cut(data, np.array(ends), is_marker[1:] & ~is_marker[:-1])
+        return Chunks.cut(np.frombuffer(marked, np.uint8), np.array(ends), _first_markers)
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each normalised chunk."""
@@ -137,6 +135,10 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return decoded(ids)
 
 
+def _first_markers(data: np.ndarray) -> np.ndarray:
+    return (data[1:] == SPACE) & (data[:-1] != SPACE)
+
+
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each text, and fold repeated rows so that they cannot swell their block."""
     compressor = zstandard.ZstdCompressor()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,10 @@ from tallyhouse.llm import ragged
 SPACE = ord(" ")
 # Token ids are stored as little-endian unsigned integers of this width.
 ID_BYTES = 4
+BYTES_AT_ONCE = 2**20
+
+# Marks each byte but the first of some text if a chunk starts there.
+CutRule = Callable[[np.ndarray], np.ndarray]
 
 
 def whole_text(text: Column | str) -> Column:
@@ -39,15 +44,24 @@ class Chunks:
     offsets: np.ndarray
 
     @classmethod
-    def cut(cls, data: np.ndarray, text_offsets: np.ndarray, cut_before: np.ndarray) -> Chunks:
-        """Cut texts at their ends, and before each ``data[1:]`` that ``cut_before`` marks."""
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1 : len(data)] = cut_before
-        is_bound[text_offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        coded = ragged.binary_array(data, bounds).dictionary_encode()
-        offsets = np.searchsorted(bounds, text_offsets)
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
+    def cut(cls, data: np.ndarray, text_offsets: np.ndarray, rule: CutRule) -> Chunks:
+        """Cut texts at their ends and where the rule says, which sees a few texts at a time."""
+        parts, counts = [], np.zeros(len(text_offsets) - 1, np.int64)
+        for span in ragged.spans(np.diff(text_offsets), BYTES_AT_ONCE):
+            ends = text_offsets[span.start : span.stop + 1]
+            part, ends = data[ends[0] : ends[-1]], ends - ends[0]
+            is_bound = np.zeros(len(part) + 1, bool)
+            is_bound[1 : len(part)] = rule(part)
+            is_bound[ends] = True
+            bounds = np.flatnonzero(is_bound)
+            parts.append(ragged.binary_array(part, bounds).cast(pa.binary()))
+            counts[span] = np.diff(np.searchsorted(bounds, ends))
+        coded = pa.chunked_array(parts, pa.binary()).dictionary_encode().combine_chunks()
+        # Workers outlive their tasks, and Arrow would keep the pages of its hash table.
+        parts.clear()
+        pa.default_memory_pool().release_unused()
+        distinct = coded.dictionary.cast(pa.large_binary())
+        return cls(distinct, coded.indices.to_numpy(), ragged.offsets_of(counts))
 
 
 def join_ids(
