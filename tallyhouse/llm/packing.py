@@ -28,6 +28,10 @@ from tallyhouse.llm.texts import ID_BYTES, SPACE, Chunks, join_ids, whole_text
 
 BLOCK_BYTES, CHUNKS_TO_TOKENIZE, CHUNKS_TO_JOIN = 32 * 2**20, 128, 2**18
 
+# For each byte, whether the UTF-8 of some whitespace ends with it. U+3000 is the last whitespace.
+WHITESPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+MAY_END_WHITESPACE = np.isin(np.arange(256), [blank.encode()[-1] for blank in WHITESPACE])
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "offset")
 
@@ -166,9 +170,11 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark in ``data[1:]`` each space with visible ASCII on a side: a token must start there."""
-    is_visible = np.append((data > SPACE) & (data < 127), False)
-    return (data[1:] == SPACE) & (is_visible[:-2] | is_visible[2:])
+    """Mark in ``data[1:]`` each space that follows no whitespace: a token must start there.
+
+    What comes after a space proves nothing, since it may belong to the next text.
+    """
+    return (data[1:] == SPACE) & ~MAY_END_WHITESPACE[data[:-1]]
 
 
 def _tokenize(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:

@@ -7,6 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.corpus import PACKING_TOKENIZER
 from tallyhouse.llm.packing import cut_pieces, pack, sequences, shortest_pack_first
@@ -59,6 +61,19 @@ def test_every_id_lies_once_in_a_gapless_sequence(spark):
     assert sum(map(len, expected.values())) > 0.98 * CAPACITY * len(assembled)
 
 
+def test_trailing_whitespace_is_tokenized_without_regard_to_the_next_text(spark, tmp_path):
+    # A made-up vocabulary with tokens for runs of whitespace, as those for source code have.
+    merges = [("Ġ", "Ġ"), ("Ċ", "Ġ"), ("Ġ", "a")]
+    tokens = [*sorted(ByteLevel.alphabet()), *map("".join, merges)]
+    tokenizer = Tokenizer(BPE({token: n for n, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    rows = list(enumerate(["a  ", "b\n ", "a\u3000  a", "я  я é  ", "a", *ODD_TEXTS[1:-1]]))
+    pieces = cut_pieces(documents(spark, rows).coalesce(1), path, 1000, END)
+    found = {piece.doc_id: ids_of(piece.ids) for piece in pieces.collect()}
+    assert found == {n: tokenizer.encode(text).ids + [END] for n, text in rows}
+
+
 def test_repeated_rows_and_null_ids_get_a_place_each(spark):
     rows = documents(spark, [(7, None)] * 100 + [(None, "")] * 30)
     packed = pack(cut_pieces(rows, tokenizer_file(PACKING_TOKENIZER), CAPACITY, END), CAPACITY)
