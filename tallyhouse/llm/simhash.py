@@ -25,6 +25,7 @@ from tallyhouse.cluster import materialize
 from tallyhouse.functions.literals import number_array
 from tallyhouse.llm import ragged
 from tallyhouse.llm.components import LINKS, connected_components, unite
+from tallyhouse.operators.keys import where_present
 from tallyhouse.operators.skew import lookup_join, salted_join
 
 BITS, SEED = 64, 42
@@ -101,14 +102,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group, with all its columns.
 
-    Of several rows with that id, one with the smallest text stays. Rows without an id go.
+    Of several rows with that id, one with the smallest text stays. Rows without an id go. Other
+    texts than those repeated ones are shuffled only if the ids that go are too many to broadcast.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    kept_ids = groups.where("doc_id = component_id").select("doc_id").distinct()
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    ids = groups.groupBy("doc_id").agg(stays, F.count("*").alias("copies"))
+    losing = materialize(ids.where("copies > 1 OR NOT stays"), "ids-losing-rows")
+    rows = where_present(documents, "doc_id").select(
+        F.col("doc_id").cast("long"), F.struct("*").alias("row")
+    )
+    single = lookup_join(rows, losing.select("doc_id"), ["doc_id"], "left_anti")
+    repeated = lookup_join(rows, losing.where("stays").select("doc_id"), ["doc_id"], "left_semi")
     # Spark applies this limit before the shuffle as well, so a repeated row is no hot key.
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    rows = documents.select("doc_id", F.struct("*").alias("row")).withColumn("turn", turn)
-    return rows.where("turn = 1").join(kept_ids, "doc_id", "left_semi").select("row.*")
+    first = repeated.withColumn("turn", turn).where("turn = 1")
+    return single.select("row.*").union(first.select("row.*"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -70,7 +70,7 @@ def test_chains_and_stars_are_joined_across_tasks(spark, as_if_large):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-def test_copies_form_groups_of_which_one_row_stays(spark):
+def test_copies_form_groups_of_which_one_row_stays(spark, either_size):
     text, other = prose(1, 3000), prose(2, 3000)
     rows = [(5, text), (3, text.upper()), (3, text.upper()), (9, text + " more"), (4, other)]
     table = documents(spark, [*rows, (7, None), (8, " \n"), (None, other)])
