@@ -24,7 +24,7 @@ WORD_END = " "
 
 FOLDS, MAX_TERMS = 5, 50_000
 MIN_PRECISION, MIN_EVIDENCE = 0.5, 9.0
-BYTES_AT_ONCE = 6 * 2**20
+BYTES_AT_ONCE = 2 * 2**20
 
 
 @dataclass(frozen=True)
