@@ -1,16 +1,34 @@
-"""Tasks that read and write files record by record, and see their rows as a stream of tuples."""
+"""How rows reach Python tasks: in batches of a chosen size, or as a stream of tuples."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 
 ROWS_IN, BYTES_OUT = 512, 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the jobs that run inside the block send Python about ``size`` bytes at a time.
+
+    Both the JVM and the worker hold a batch outside the heap. A size that the session names stays.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
 
 
 def bundles(items: Iterable[Item], size_of: Callable[[Item], int], size: int) -> Iterator[list]:
