@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import materialize
 from tallyhouse.llm.corpus import TOXIC_FROM, Corpus, packed_pieces, pseudonym_secret
 from tallyhouse.llm.pseudonyms import pseudonymize
+from tallyhouse.llm.row_streams import batches_of
 from tallyhouse.llm.simhash import drop_near_duplicates
 
 # A text resembles a language if its cosine is this many standard deviations above chance.
 LANGUAGE_EVIDENCE = 6
+# Tokenizing needs several times its batch, beside a heap that the earlier stages have grown.
+TOKENIZED_AT_ONCE = 6 * 2**20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row, with its ids and its place in a sequence. Null counts as empty."""
-    return packed_pieces(docs, with_ids=True)
+    with batches_of(spark, TOKENIZED_AT_ONCE):
+        return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
