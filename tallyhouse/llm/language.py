@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import ragged
+from tallyhouse.llm import memory, ragged
 from tallyhouse.llm.texts import SPACE, whole_text
 
 UNDETERMINED = "und"
@@ -127,6 +127,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double")
         def nearest_language(texts: pa.Array) -> pa.Array:
+            memory.release_unused()
             parts = _spans(texts)
             return pa.concat_arrays([self._nearest(texts[part].to_pylist()) for part in parts])
 
@@ -162,6 +163,7 @@ def _spans(texts: pa.Array) -> Iterator[slice]:
 def _sum_profiles(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(lambda: np.zeros(dimensions, np.int64))
     for batch in batches:
+        memory.release_unused()
         codes, langs = pd.factorize(batch["lang"].to_numpy(False))
         for code, lang in enumerate(langs):
             texts = batch["text"].filter(codes == code)

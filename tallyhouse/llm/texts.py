@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import ragged
+from tallyhouse.llm import memory, ragged
 
 SPACE = ord(" ")
 # Token ids are stored as little-endian unsigned integers of this width.
@@ -57,9 +57,8 @@ class Chunks:
             parts.append(ragged.binary_array(part, bounds).cast(pa.binary()))
             counts[span] = np.diff(np.searchsorted(bounds, ends))
         coded = pa.chunked_array(parts, pa.binary()).dictionary_encode().combine_chunks()
-        # Workers outlive their tasks, and Arrow would keep the pages of its hash table.
         parts.clear()
-        pa.default_memory_pool().release_unused()
+        memory.release_unused()
         distinct = coded.dictionary.cast(pa.large_binary())
         return cls(distinct, coded.indices.to_numpy(), ragged.offsets_of(counts))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import short_lived_scratch
-from tallyhouse.llm import ragged
+from tallyhouse.llm import memory, ragged
 from tallyhouse.llm.boosting import BoostedTrees
 from tallyhouse.llm.calibration import Isotonic
 from tallyhouse.llm.lexicon import BYTES_AT_ONCE, FOLDS, Lexicon, Words, learn_lexicons
@@ -70,6 +70,7 @@ class Describer:
     insults: Sequence[str]
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
+        memory.release_unused()
         spans = ragged.spans(ragged.byte_sizes(texts), BYTES_AT_ONCE)
         parts = (self.features(Words.of(texts[span])) for span in spans)
         rows = [np.column_stack([part[name] for name in FEATURES]) for part in parts]
