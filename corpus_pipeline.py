@@ -3,6 +3,8 @@
 A stage is a function of ``(spark, docs, sf_dir)``. It decides on every row of ``docs``; models are
 learned from the corpus in ``sf_dir``. All stages but the last keep the columns of ``docs``,
 whatever they are called, and each turns no rows into no rows.
+
+Stages that run Python give the session a small Arrow batch size, unless it names one itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import materialize
 from tallyhouse.llm.corpus import TOXIC_FROM, Corpus, packed_pieces, pseudonym_secret
 from tallyhouse.llm.pseudonyms import pseudonymize
-from tallyhouse.llm.row_streams import batches_of
+from tallyhouse.llm.row_streams import limit_batches
 from tallyhouse.llm.simhash import drop_near_duplicates
 
 # A text resembles a language if its cosine is this many standard deviations above chance.
 LANGUAGE_EVIDENCE = 6
-# Tokenizing needs several times its batch, beside a heap that the earlier stages have grown.
-TOKENIZED_AT_ONCE = 6 * 2**20
+# Executors keep the memory of their largest batch, so one stage's batches weigh on all later ones.
+BATCH_BYTES = 3 * 2**20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,12 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If the corpus names no language, there is nothing to compare with and every document goes.
     """
+    limit_batches(spark, BATCH_BYTES)
     model = Corpus(spark, sf_dir).language_model()
     return docs.where(model.predict("text")["score"] >= LANGUAGE_EVIDENCE * model.chance_score)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are probably toxic. Null counts as empty; without labels, all stay."""
+    limit_batches(spark, BATCH_BYTES)
     return docs.where(Corpus(spark, sf_dir).toxicity_model().score("text") < TOXIC_FROM)
 
 
@@ -39,6 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts form one group. Rows without an id go.
     """
+    limit_batches(spark, BATCH_BYTES)
     return drop_near_duplicates(docs)
 
 
@@ -58,8 +63,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row, with its ids and its place in a sequence. Null counts as empty."""
-    with batches_of(spark, TOKENIZED_AT_ONCE):
-        return packed_pieces(docs, with_ids=True)
+    limit_batches(spark, BATCH_BYTES)
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [

@@ -1,7 +1,6 @@
 """How rows reach Python tasks: in batches of a chosen size, or as a stream of tuples."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,20 +14,14 @@ ROWS_IN, BYTES_OUT = 512, 4 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@contextmanager
-def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
-    """Let the jobs that run inside the block send Python about ``size`` bytes at a time.
+def limit_batches(spark: SparkSession, size: int) -> None:
+    """From now on send Python about ``size`` bytes at a time, unless the session names a size.
 
-    Both the JVM and the worker hold a batch outside the heap. A size that the session names stays.
+    Both the JVM and the worker hold a batch outside the heap. Spark reads the size when a job
+    runs, so it stays set for the DataFrames that are evaluated later. It changes no result.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(BATCH_BYTES_SETTING, size)
-    try:
-        yield
-    finally:
-        spark.conf.unset(BATCH_BYTES_SETTING)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, size)
 
 
 def bundles(items: Iterable[Item], size_of: Callable[[Item], int], size: int) -> Iterator[list]:

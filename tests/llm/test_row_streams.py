@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.row_streams import BATCH_BYTES_SETTING, batches_of
+from tallyhouse.llm.row_streams import BATCH_BYTES_SETTING, limit_batches
 
 
 def batch_lengths(spark) -> list[int]:
@@ -12,15 +12,16 @@ def batch_lengths(spark) -> list[int]:
     return [n for (n,) in lengths.collect()]
 
 
-def test_batches_are_small_inside_the_block_only(spark):
-    with batches_of(spark, 10_000):
-        inside = batch_lengths(spark)
-    assert sum(inside) == 100 and max(inside) <= 11
-    assert batch_lengths(spark) == [100]
+def test_later_jobs_get_small_batches(spark):
+    session = spark.newSession()
+    assert batch_lengths(session) == [100]
+    limit_batches(session, 10_000)
+    lengths = batch_lengths(session)
+    assert sum(lengths) == 100 and max(lengths) <= 11
 
 
-def test_a_size_that_the_session_names_stays(spark, configure):
-    configure(BATCH_BYTES_SETTING, 2**20)
-    with batches_of(spark, 10_000):
-        assert batch_lengths(spark) == [100]
-    assert spark.conf.get(BATCH_BYTES_SETTING) == str(2**20)
+def test_a_size_that_the_session_names_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 2**20)
+    limit_batches(session, 10_000)
+    assert batch_lengths(session) == [100]
