@@ -10,12 +10,13 @@ from __future__ import annotations
 import heapq
 from array import array
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +28,7 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.texts import ID_BYTES, SPACE, Chunks, join_ids, whole_text
 
 BLOCK_BYTES, CHUNKS_TO_TOKENIZE, CHUNKS_TO_JOIN = 32 * 2**20, 128, 2**18
+REMEMBERED_BYTES = 16 * 2**20
 
 # For each byte, whether the UTF-8 of some whitespace ends with it. U+3000 is the last whitespace.
 WHITESPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
@@ -53,6 +55,31 @@ class Pattern(NamedTuple):
         return Pattern(self.used + length, tuple(runs.items()), count)
 
 
+class KnownChunks:
+    """The ids of the chunks that a task has met, so that each batch tokenizes only its new ones.
+
+    It stops learning at ``max_bytes``; the common chunks have come by then.
+    """
+
+    def __init__(self, tokenize: Callable[[pa.Array], pa.ListArray], max_bytes: int) -> None:
+        self._tokenize, self._max_bytes = tokenize, max_bytes
+        self._chunks = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct chunks."""
+        # Looking up the known among the asked keeps the hash table as small as the batch.
+        asked_at = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        if self._chunks.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
+        return ids.take(rows)
+
+
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Place the lengths, longest first, into the emptiest sequences that have room for them.
 
@@ -202,11 +229,12 @@ def _cut(
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
     for token_id, added in tokenizer.get_added_tokens_decoder().items():
         token_bytes[token_id] = len(added.content.encode())
+    known = KnownChunks(partial(_tokenize, tokenizer, token_bytes), REMEMBERED_BYTES)
     for batch in batches:
         for block in ragged.spans(ragged.byte_sizes(batch["text"]), BLOCK_BYTES):
             data, text_offsets = ragged.flat_bytes(batch["text"][block])
             chunks = Chunks.cut(data, text_offsets, _safe_cuts)
-            chunk_ids = _tokenize(tokenizer, token_bytes, chunks.distinct)
+            chunk_ids = known.ids_of(chunks.distinct)
             for span in ragged.spans(np.diff(chunks.offsets), CHUNKS_TO_JOIN):
                 texts = chunks.offsets[span.start : span.stop + 1]
                 ids, offsets = join_ids(chunk_ids, chunks.codes, texts)

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.corpus import PACKING_TOKENIZER
-from tallyhouse.llm.packing import cut_pieces, pack, sequences, shortest_pack_first
+from tallyhouse.llm.packing import KnownChunks, cut_pieces, pack, sequences, shortest_pack_first
 from tallyhouse.llm.texts import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, tuples
@@ -74,6 +75,32 @@ def test_trailing_whitespace_is_tokenized_without_regard_to_the_next_text(spark,
     assert found == {n: tokenizer.encode(text).ids + [END] for n, text in rows}
 
 
+def test_texts_get_the_same_ids_when_each_is_a_batch(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", 1)
+    rows = list(enumerate([*ODD_TEXTS, *(prose(n, 20) for n in range(5))] * 2))
+    path = tokenizer_file(PACKING_TOKENIZER)
+    pieces = cut_pieces(documents(spark, rows).coalesce(1), path, 10**7, END)
+    found = {piece.doc_id: ids_of(piece.ids) for piece in pieces.collect()}
+    encode = Tokenizer.from_file(path).encode
+    assert found == {n: encode(it or "", add_special_tokens=False).ids + [END] for n, it in rows}
+
+
+@pytest.mark.parametrize(("max_bytes", "expected"), [(1000, b"abcd"), (0, b"abcdaa")])
+def test_a_chunk_is_tokenized_once_while_there_is_room(max_bytes, expected):
+    tokenized = []
+
+    def spell(chunks: pa.Array) -> pa.ListArray:
+        tokenized.extend(chunks.to_pylist())
+        return pa.array(map(list, chunks.to_pylist()), pa.list_(pa.uint32()))
+
+    known = KnownChunks(spell, max_bytes)
+    for batch in ([b"a", b"bc"], [], [b"d", b"a"], [b"a"]):
+        ids = known.ids_of(pa.array(batch, pa.large_binary()))
+        assert ids.to_pylist() == list(map(list, batch))
+    assert b"".join(tokenized) == expected
+
+
 def test_repeated_rows_and_null_ids_get_a_place_each(spark):
     rows = documents(spark, [(7, None)] * 100 + [(None, "")] * 30)
     packed = pack(cut_pieces(rows, tokenizer_file(PACKING_TOKENIZER), CAPACITY, END), CAPACITY)
