@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.cluster import checkpoint, materialize, short_lived_scratch
+from tallyhouse.cluster import checkpoint, materialize, short_lived_scratch, shuffles_sized_for
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.plans.extracts import describe_changes, operation_key, rows_of_changed_operations
+from tallyhouse.plans.extracts import (
+    COMPARED,
+    describe_changes,
+    operation_key,
+    rows_of_changed_operations,
+)
 from tallyhouse.schemas import TEXT, TRANSACTIONS, schema
 from tallyhouse.warehouse import TableSpec, Warehouse
 
@@ -19,9 +24,10 @@ def diff_extracts(warehouse: Warehouse, old_location: str, new_location: str) ->
     """
     spark = warehouse.spark
     old, new = (spark.read.schema(TRANSACTIONS).parquet(it) for it in (old_location, new_location))
-    with short_lived_scratch(spark):
+    with short_lived_scratch(spark), shuffles_sized_for(spark, old.count() + new.count()):
         rows = materialize(rows_of_changed_operations(old, new), "changed")
-        described = checkpoint(describe_changes(rows))
+        with shuffles_sized_for(spark, rows.count() * len(COMPARED)):
+            described = checkpoint(describe_changes(rows))
         kinds = described.select(operation_key().alias("operation_key"), "change")
         present = lookup_join(rows.where("is_new"), kinds, ["operation_key"], "inner")
         deleted = described.where("change = 'deleted'")

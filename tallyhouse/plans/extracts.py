@@ -8,7 +8,7 @@ without an id count as one operation.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, shuffle_tasks
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.compare import row_hash
 from tallyhouse.operators.skew import lookup_join
@@ -44,8 +44,15 @@ def describe_changes(rows: DataFrame) -> DataFrame:
     """
     texts = [F.col(name).cast("string").alias(name) for name in COMPARED]
     carried = ["operation_id", "is_new", "day"]
+    # A row becomes a group per column, so a whole input split is too much for one task. The input
+    # partition takes part so that identical rows are spread out too.
+    spread = (
+        rows.select(*TRANSACTIONS.names, "is_new", F.spark_partition_id().alias("_origin"))
+        .repartition(shuffle_tasks(rows.sparkSession), *TRANSACTIONS.names, "_origin")
+        .drop("_origin")
+    )
     by_value = (
-        rows.select("operation_id", "is_new", day_of("transaction_dt").alias("day"), *texts)
+        spread.select("operation_id", "is_new", day_of("transaction_dt").alias("day"), *texts)
         .unpivot(carried, COMPARED, "column_name", "value")
         .groupBy("operation_id", "column_name", "value")
         .agg(
