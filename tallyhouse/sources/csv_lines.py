@@ -9,20 +9,25 @@ empty lines and line numbers. Deliveries differ in column order, and a rejected
 traceable to its line, so files are scanned by line and each line is split as CSV afterwards.
 The text is read once, in parallel splits, and stored. Headers and numbers then come from a small
 table with one row per split, so the lines themselves are neither shuffled nor sorted.
+
+Where records may span lines, a line with an odd number of quotes is a toggle: it enters a quoted
+field or leaves one. A file's first two toggles enclose one record, the next two another, and so on.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.cluster import checkpoint, hadoop_path, materialize
-from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.skew import fits_in_broadcast, salted_join
 from tallyhouse.sources.archive import PIECE_PATH
 
@@ -88,7 +93,7 @@ class Lines:
             "line_id": F.monotonically_increasing_id(),
             "filled_id": F.when(~is_empty, F.monotonically_increasing_id()),
         }
-        stored = materialize(scanned.withColumns(ids), "lines")
+        stored = materialize(_with_toggles(scanned.withColumns(ids)), "lines")
         splits = checkpoint(_describe_splits(stored))
         namesake, unended = (
             F.max(F.when(fault, F.col("file_name")))
@@ -107,17 +112,18 @@ class Lines:
 
         ``source_row_number`` counts the non-empty lines after the headers, by file name and line.
         With ``multiline``, a line break inside quotes belongs to its field, and a record has the
-        numbers of its first line. That costs a shuffle.
+        numbers of its first line. The records that span lines are then joined and stored at once.
         """
-        known = ["file_name", "is_piece", "first_line_id", "line_shift", "record_shift", *per_file]
-        splits = self.splits.withColumns(per_file).select(*SPLIT, *known)
+        known = ["first_line_id", "file_name", "is_piece", *per_file]
+        shifts = ["line_shift", "record_shift", "toggle_shift"]
+        splits = self.splits.withColumns(per_file).select(*SPLIT, *known, *shifts)
         lines = (
             self.join(self.stored, splits, SPLIT, "inner")
             .where("split_start > 0 OR line_id > first_line_id")
             .withColumn("line_no", F.col("line_id") + F.col("line_shift"))
             .withColumn("source_row_number", F.col("filled_id") + F.col("record_shift"))
         )
-        records = _joined_within_quotes(lines, list(per_file)) if multiline else lines
+        records = self._joined_within_quotes(lines, splits.select(*known)) if multiline else lines
         return records.where(F.col("source_row_number").isNotNull()).select(
             "file_name", "line_no", "source_row_number", _without_ending("line_text"), *per_file
         )
@@ -140,6 +146,32 @@ class Lines:
         """The names in a split's header."""
         return F.slice(self.fields("header_text"), 1, "width")
 
+    def _joined_within_quotes(self, lines: DataFrame, splits: DataFrame) -> DataFrame:
+        """Join each record's lines where they lie. Only a record that was cut apart is shuffled."""
+        lines = lines.withColumn("toggles", F.col("toggles") + F.col("toggle_shift"))
+        stands_alone = ~F.col("is_toggle") & (F.col("toggles") % 2 == 0)
+        stored = materialize(_runs_of_lines(lines.where(~stands_alone)), "runs")
+        runs = self.join(stored, splits, ["first_line_id"], "inner")
+        per_file = splits.drop("first_line_id").columns
+        whole = [*per_file, "line_no", "source_row_number", "line_text"]
+        return (
+            lines.where(stands_alone)
+            .select(*whole)
+            .unionByName(runs.where("is_whole").select(*whole))
+            .unionByName(_joined_runs(runs.where("NOT is_whole"), per_file))
+        )
+
+
+def _with_toggles(lines: DataFrame) -> DataFrame:
+    """Add ``is_toggle``, and how many ``toggles`` the line's task has read before it."""
+    unquoted = F.replace("line_text", F.lit('"'), F.lit(""))
+    is_toggle = (F.octet_length("line_text") - F.octet_length(unquoted)) % 2 == 1
+    # Each branch counts only the lines that take it. An id holds its count in the lower 33 bits.
+    toggles = F.when(F.col("is_toggle"), F.monotonically_increasing_id() % 2**33).otherwise(
+        F.col("line_id") - F.monotonically_increasing_id()
+    )
+    return lines.withColumn("is_toggle", is_toggle).withColumn("toggles", toggles)
+
 
 def _without_ending(name: str) -> Column:
     """A line without the CR of a CRLF. An archived line has lost its ending already."""
@@ -148,7 +180,7 @@ def _without_ending(name: str) -> Column:
 
 
 def _describe_splits(stored: DataFrame) -> DataFrame:
-    """Each split's file, and the shifts that turn its ids into line and record numbers.
+    """Each split's file, and the shifts that turn its ids into line, record and toggle numbers.
 
     The windows share one task. It sees a row per split, as many as Spark lists to plan the scan.
     """
@@ -159,6 +191,9 @@ def _describe_splits(stored: DataFrame) -> DataFrame:
         F.count("filled_id").alias("filled_lines"),
         F.min_by("line_text", "line_id").alias("first_text"),
         F.min_by(F.col("filled_id").isNotNull(), "line_id").alias("opens_filled"),
+        F.min("toggles").alias("toggles_before"),
+        F.count_if("is_toggle").alias("toggles"),
+        F.min_by("is_toggle", "line_id").alias("opens_toggled"),
         # Beside an aggregate of this kind Spark hashes the lines; min_by alone would sort them.
         F.mode(F.col("split_start") == 0).alias("opens_path"),
     )
@@ -173,6 +208,7 @@ def _describe_splits(stored: DataFrame) -> DataFrame:
     in_delivery = Window.partitionBy(F.isnull("path")).orderBy("file_name", "first_line", *SPLIT)
     starts_at = F.col("first_line") + F.sum("lines").over(in_path) - F.col("lines")
     records = F.expr("filled_lines - int(opens_path AND opens_filled)")
+    toggles_so_far = F.sum(F.expr("toggles - int(opens_path AND opens_toggled)")).over(in_file)
     follows_namesake = F.lag("first_line").over(in_file) == F.col("first_line")
     return (
         sizes.coalesce(1)
@@ -190,26 +226,51 @@ def _describe_splits(stored: DataFrame) -> DataFrame:
             (F.col("opens_path") & follows_namesake).alias("is_namesake"),
             (starts_at - F.col("first_line_id")).alias("line_shift"),
             (F.sum(records).over(in_delivery) - F.col("last_filled_id")).alias("record_shift"),
+            (toggles_so_far - F.col("toggles") - F.col("toggles_before")).alias("toggle_shift"),
         )
     )
 
 
-def _joined_within_quotes(lines: DataFrame, per_file: Sequence[str]) -> DataFrame:
-    """A line continues a record if its file has an odd number of quotes before it."""
-    quotes = F.regexp_count("line_text", F.lit('"')).cast("long")
-    opens_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    marked = (
-        OrderedGroups.of(lines, ["file_name"], ["line_no"])
-        .running_sum(quotes_so_far=quotes)
-        .fill_forward(record_line=F.when(opens_record, F.col("line_no")))
-        .to_frame()
-    )
-    complaint = F.format_string("Unclosed quote in line %s of %s", "record_line", "file_name")
-    is_endless = F.col("line_no") - F.col("record_line") >= MAX_RECORD_LINES
-    text = F.when(is_endless, F.raise_error(complaint)).otherwise(F.col("line_text"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))
-    record = ["file_name", F.col("record_line").alias("line_no"), "is_piece", *per_file]
-    return marked.groupBy(*record).agg(
-        F.min("source_row_number").alias("source_row_number"),
-        F.array_join(in_order["text"], "\n").alias("line_text"),
+def _runs_of_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of one ``record`` that follow each other in a batch into one row.
+
+    A run ``is_whole`` if it has both toggles of its record.
+    """
+    carried = ["first_line_id", "record", "line_no", "source_row_number"]
+
+    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            split, record, line_no = (batch[name].to_numpy() for name in carried[:3])
+            is_cut = (np.diff(split) != 0) | (np.diff(record) != 0) | (np.diff(line_no) != 1)
+            bounds = np.flatnonzero(np.concatenate([[True], is_cut, [True]]))
+            firsts, texts = bounds[:-1], batch["line_text"]
+            toggles = np.add.reduceat(batch["is_toggle"].cast(pa.int8()).to_numpy(), firsts)
+            runs = pa.LargeListArray.from_arrays(bounds, texts)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    **{name: batch[name].take(firsts) for name in carried},
+                    "last_line_no": line_no[bounds[1:] - 1],
+                    "line_text": pc.binary_join(runs, pa.scalar("\n", texts.type)),
+                    "is_whole": toggles == 2,
+                }
+            )
+
+    numbers = ", ".join(f"{name} long" for name in [*carried, "last_line_no"])
+    return (
+        lines.withColumn("record", F.expr("toggles div 2"))
+        .select(*carried, "is_toggle", "line_text")
+        .mapInArrow(join_neighbours, f"{numbers}, line_text string, is_whole boolean")
     )
+
+
+def _joined_runs(runs: DataFrame, per_file: Sequence[str]) -> DataFrame:
+    """The records that ``runs`` are parts of. An endless one raises before its text is moved."""
+    records = runs.groupBy(*per_file, "record")
+    numbers = [F.min(name).alias(name) for name in ("line_no", "source_row_number")]
+    extents = records.agg(*numbers, F.max("last_line_no").alias("last_line_no"))
+    endless = extents.where(F.col("last_line_no") - F.col("line_no") >= MAX_RECORD_LINES)
+    complaint = F.format_string("Unclosed quote in line %s of %s", "line_no", "file_name")
+    endless.select(F.raise_error(complaint)).collect()
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    text = F.array_join(in_order["line_text"], "\n").alias("line_text")
+    return records.agg(*numbers, text).drop("record")

@@ -141,6 +141,32 @@ def test_quoted_line_breaks_survive_any_split(spark, tmp_path, configure, either
     )
 
 
+@pytest.mark.parametrize("batch_rows", [2, 1000])
+def test_lines_are_joined_without_a_window(spark, tmp_path, configure, capsys, batch_rows):
+    configure("spark.sql.files.maxPartitionBytes", 90)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    block = '"a\n\n""b",840,1,"c\r\nd"\n\nplain,840,1,"e"\n'
+    # Neither a stray quote in a header nor one left open at the end may reach other records.
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes(f'{HEADER},country,5"\n{block * 9}z,840,1,"f\ng'.encode())
+    records = read_files(spark, str(tmp_path), TRANSACTIONS, multiline=True).records
+    in_file = [
+        *((2 + 6 * n, 1 + 4 * n, 'a\n\n"b', "c\r\nd") for n in range(9)),
+        *((7 + 6 * n, 4 + 4 * n, "plain", "e") for n in range(9)),
+        (56, 37, "z", "f\ng"),
+    ]
+    assert_rows(
+        records.select("file_name", "line_no", "source_row_number", "operation_id", "country"),
+        [
+            (name, line_no, earlier + number, *texts)
+            for name, earlier in (("a.csv", 0), ("b.csv", 38))
+            for line_no, number, *texts in in_file
+        ],
+    )
+    records.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 5)
     (tmp_path / "a.csv").write_text(f'{HEADER}\n"' + "p,840,1\n" * 9)
