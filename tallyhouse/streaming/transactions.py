@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import materialize, short_lived_scratch
+from tallyhouse.cluster import materialize, short_lived_scratch, shuffles_sized_for
 from tallyhouse.jobs.changes import merge_changes
 from tallyhouse.operators.keys import join_null_safe, where_present
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import is_broadcastable, lookup_join
 from tallyhouse.plans.accounts import ACCOUNT
 from tallyhouse.plans.mart import days_of, with_day
 from tallyhouse.schemas import COUNT, DATE, TEXT, TIME, TRANSACTIONS, schema
@@ -53,24 +53,49 @@ def drop_redeliveries(warehouse: Warehouse, transactions: DataFrame) -> StreamJo
     """Append each distinct row to the staged transactions, unless they hold it already.
 
     A copy has the day of its original, so a batch is compared with its own days only, however
-    late it comes. Of those days, just the rows with the hash of one in the batch are compared in
-    full. Copies within a batch collapse before the shuffle.
+    late it comes. Hashes are compared first: a row whose hash occurs nowhere else is new, and
+    just the other rows are compared in full.
     """
     staging, columns = warehouse.transactions, TRANSACTIONS.names
     digest = F.xxhash64(*columns).alias("digest")
 
     def stage(batch: DataFrame, _batch_id: int) -> None:
         staging.recover()
-        arrived = materialize(batch.select(*columns).distinct(), "arrived")
+        arrived = materialize(batch.select(*columns), "arrived").select(*columns, digest)
         its_days = staging.read().where(staging.in_partitions(days_of(with_day(arrived))))
-        hashed = its_days.select(*columns, digest)
-        alike = lookup_join(hashed, arrived.select(digest), ["digest"], "left_semi")
-        known = materialize(alike.select(*columns).distinct(), "known")
-        staging.append(join_null_safe(arrived, known, columns, "left_anti"))
+        staged = its_days.select(*columns, digest)
+        with shuffles_sized_for(batch.sparkSession, arrived.union(staged).count()):
+            staging.append(_first_deliveries(arrived, staged))
 
     return _batch_by_batch(warehouse, "first_deliveries", transactions, stage)
 
 
+def _first_deliveries(arrived: DataFrame, staged: DataFrame) -> DataFrame:
+    """The distinct ``arrived`` rows that are not ``staged``. Both have a ``digest`` of each row."""
+    repeated = materialize(_repeated_digests(arrived, staged), "repeated")
+    doubtful, known = (
+        lookup_join(rows, repeated, ["digest"], "left_semi").distinct()
+        for rows in (arrived, staged)
+    )
+    cleared = materialize(join_null_safe(doubtful, known, arrived.columns, "left_anti"), "cleared")
+    return lookup_join(arrived, repeated, ["digest"], "left_anti").unionByName(cleared)
+
+
+def _repeated_digests(arrived: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each ``digest`` that an arrived row shares with another row. Only digests are shuffled."""
+    new, old = arrived.select("digest"), staged.select("digest")
+    if is_broadcastable(new):
+        old = old.join(F.broadcast(new), "digest", "left_semi")
+    return (
+        new.withColumn("is_new", F.lit(True))
+        .union(old.withColumn("is_new", F.lit(False)))
+        .groupBy("digest")
+        .agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("is_repeated"))
+        .where("is_repeated")
+        .select("digest")
+    )
+
+
 def apply_change_stream(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
     """Merge a stream of changes, in any order, into the staged transactions."""
     warehouse.ensure_tables()

@@ -1,5 +1,7 @@
 """Each stream is stopped after a write but before its commit, resumed, and then sent late rows."""
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse import schemas
 from tallyhouse.cluster import checkpoint
 from tallyhouse.jobs.refresh import refresh_mart, store_current_rates
+from tallyhouse.operators.skew import BROADCAST_SETTING
 from tallyhouse.plans.rates import usd_rates
 from tallyhouse.streaming import files, metrics, rates, transactions
 from tallyhouse.streaming.replay import ReplayedDataset
@@ -138,6 +141,37 @@ def test_a_redelivery_is_recognised_after_a_restart(warehouse, payments, run_and
     assert_rows(staged_payments(warehouse), [*PAYMENTS, anonymous])
 
 
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_new_row_is_shuffled_only_to_be_stored(spark, warehouse, payments, configure):
+    configure(BROADCAST_SETTING, 1000)
+    # Long, made-up accounts that do not compress, so that whole rows outweigh everything else.
+    accounts = [Random(n).randbytes(2000).hex() for n in range(400)]
+    rows = [payment("p", "1", "2024-05-01 08:00:00", account=name) for name in accounts]
+    job = transactions.drop_redeliveries(warehouse, payments.stream)
+    payments.send(*rows[:200])
+    job.run()
+    before = shuffled_bytes(spark)
+    payments.send(*rows[199:], rows[-1])
+    job.run()
+    assert 0.5 < (shuffled_bytes(spark) - before) / sum(map(len, accounts[200:])) < 1.5
+    assert_rows(staged_payments(warehouse), rows)
+
+
+def test_different_rows_with_one_hash_all_stay(warehouse, payments, either_size):
+    # Spark's hash skips nulls, so it is the same for these rows.
+    rows = [payment("x", "1", None, account=None), payment(None, "1", None, account="x")]
+    for delivery in (rows[:1], rows * 2):
+        payments.send(*delivery)
+        transactions.drop_redeliveries(warehouse, payments.stream).run()
+    assert_rows(staged_payments(warehouse), rows)
+
+
 def test_only_a_newer_change_undoes_a_withdrawal(spark, warehouse, tmp_path, run_and_crash):
     feed = Feed(spark, tmp_path / "changes", schemas.TRANSACTION_CHANGES)
     job = transactions.apply_change_stream(warehouse, feed.stream)
