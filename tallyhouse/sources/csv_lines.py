@@ -40,6 +40,8 @@ HOUSEKEEPING = re.compile(
 )
 # A record with more lines than this is taken for a quote that was never closed.
 MAX_RECORD_LINES = 100_000
+# Sending a line through Python and storing it costs about as much as scanning this many lines.
+JOIN_COST_IN_SCANS = 6
 
 
 def refuse_hidden_files(spark: SparkSession, location: str) -> None:
@@ -69,13 +71,15 @@ class Lines:
     """The ``stored`` lines of whole files, and what is known about each of their ``splits``.
 
     A split has its file's ``file_name``, ``header_text`` and ``width``, and ``has_header`` if it
-    is the file's first. ``widest`` is the greatest width.
+    is the file's first. ``widest`` is the greatest width. ``plain_lines_are_few`` says that the
+    lines that are no toggles are not worth a scan of their own.
     """
 
     stored: DataFrame
     splits: DataFrame
     widest: int
     splits_are_few: bool
+    plain_lines_are_few: bool
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> Lines:
@@ -99,13 +103,16 @@ class Lines:
             F.max(F.when(fault, F.col("file_name")))
             for fault in (F.col("is_namesake"), F.expr("NOT is_piece AND header_text LIKE '%\r%'"))
         )
-        found = splits.coalesce(1).agg(namesake, unended, F.max("width"), fits_in_broadcast(splits))
-        shared_name, without_line_feeds, widest, are_few = found.first()
+        few_plain = F.sum("plain_lines") * JOIN_COST_IN_SCANS < F.sum("lines")
+        found = splits.coalesce(1).agg(
+            namesake, unended, F.max("width"), fits_in_broadcast(splits), few_plain
+        )
+        shared_name, without_line_feeds, widest, are_few, plain_are_few = found.first()
         if shared_name is not None:
             raise ValueError(f"Several source files are named {shared_name!r}")
         if without_line_feeds is not None:
             raise ValueError(f"The lines of {without_line_feeds!r} end in CR, not in LF or CRLF")
-        return cls(stored, splits, widest or 1, are_few)
+        return cls(stored, splits, widest or 1, are_few, bool(plain_are_few))
 
     def records(self, multiline: bool = False, **per_file: Column) -> DataFrame:
         """Each record's ``file_name``, ``line_no`` and ``line_text``, and ``per_file`` values.
@@ -147,15 +154,20 @@ class Lines:
         return F.slice(self.fields("header_text"), 1, "width")
 
     def _joined_within_quotes(self, lines: DataFrame, splits: DataFrame) -> DataFrame:
-        """Join each record's lines where they lie. Only a record that was cut apart is shuffled."""
+        """Join each record's lines where they lie. Only a record that was cut apart is shuffled.
+
+        Lines that stand alone bypass the joining in a second scan, unless they are too few for it.
+        """
         lines = lines.withColumn("toggles", F.col("toggles") + F.col("toggle_shift"))
         stands_alone = ~F.col("is_toggle") & (F.col("toggles") % 2 == 0)
-        stored = materialize(_runs_of_lines(lines.where(~stands_alone)), "runs")
+        lines = lines.withColumn("stands_alone", stands_alone)
+        bypasses = F.lit(False) if self.plain_lines_are_few else F.col("stands_alone")
+        stored = materialize(_runs_of_lines(lines.where(~bypasses)), "runs")
         runs = self.join(stored, splits, ["first_line_id"], "inner")
         per_file = splits.drop("first_line_id").columns
         whole = [*per_file, "line_no", "source_row_number", "line_text"]
         return (
-            lines.where(stands_alone)
+            lines.where(bypasses)
             .select(*whole)
             .unionByName(runs.where("is_whole").select(*whole))
             .unionByName(_joined_runs(runs.where("NOT is_whole"), per_file))
@@ -221,6 +233,8 @@ def _describe_splits(stored: DataFrame) -> DataFrame:
             "is_piece",
             "header_text",
             "first_line_id",
+            "lines",
+            (F.col("lines") - F.col("toggles")).alias("plain_lines"),
             F.size(F.split(F.regexp_replace("header_text", '"[^"]*"', ""), ",")).alias("width"),
             (F.row_number().over(in_file) == 1).alias("has_header"),
             (F.col("opens_path") & follows_namesake).alias("is_namesake"),
@@ -232,33 +246,49 @@ def _describe_splits(stored: DataFrame) -> DataFrame:
 
 
 def _runs_of_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of one ``record`` that follow each other in a batch into one row.
+    """Join the lines of one ``record`` that follow each other in a task into one row.
 
-    A run ``is_whole`` if it has both toggles of its record.
+    A run ``is_whole`` if it has both toggles of its record, or is a line that ``stands_alone``.
+    The others are very long or lie at the ends of a split, so a scan for them skips most pages.
     """
     carried = ["first_line_id", "record", "line_no", "source_row_number"]
 
+    def run_starts(batch: pa.RecordBatch) -> np.ndarray:
+        split, record, line_no = (batch[name].to_numpy() for name in carried[:3])
+        is_cut = (np.diff(split) != 0) | (np.diff(record) != 0) | (np.diff(line_no) != 1)
+        stands_alone = batch["stands_alone"].to_numpy(zero_copy_only=False)
+        return np.flatnonzero(np.concatenate([[True], is_cut | stands_alone[:-1]]))
+
+    def cut_between_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Move a batch's last run to the next, where it may go on, unless it is the only one."""
+        moved = []
+        for arrived in filter(len, batches):
+            (batch,) = pa.Table.from_batches([*moved, arrived]).combine_chunks().to_batches()
+            end = run_starts(batch)[-1] or len(batch)
+            yield batch.slice(0, end)
+            moved = [batch.slice(end)]
+        yield from moved
+
     def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            split, record, line_no = (batch[name].to_numpy() for name in carried[:3])
-            is_cut = (np.diff(split) != 0) | (np.diff(record) != 0) | (np.diff(line_no) != 1)
-            bounds = np.flatnonzero(np.concatenate([[True], is_cut, [True]]))
-            firsts, texts = bounds[:-1], batch["line_text"]
+        for batch in filter(len, cut_between_runs(batches)):
+            firsts, texts = run_starts(batch), batch["line_text"]
+            bounds = np.append(firsts, len(batch))
             toggles = np.add.reduceat(batch["is_toggle"].cast(pa.int8()).to_numpy(), firsts)
+            is_closed = (toggles == 2) & (np.diff(bounds) <= MAX_RECORD_LINES)
             runs = pa.LargeListArray.from_arrays(bounds, texts)
             yield pa.RecordBatch.from_pydict(
                 {
                     **{name: batch[name].take(firsts) for name in carried},
-                    "last_line_no": line_no[bounds[1:] - 1],
+                    "last_line_no": batch["line_no"].take(bounds[1:] - 1),
                     "line_text": pc.binary_join(runs, pa.scalar("\n", texts.type)),
-                    "is_whole": toggles == 2,
+                    "is_whole": pc.or_(is_closed, batch["stands_alone"].take(firsts)),
                 }
             )
 
     numbers = ", ".join(f"{name} long" for name in [*carried, "last_line_no"])
     return (
         lines.withColumn("record", F.expr("toggles div 2"))
-        .select(*carried, "is_toggle", "line_text")
+        .select(*carried, "is_toggle", "stands_alone", "line_text")
         .mapInArrow(join_neighbours, f"{numbers}, line_text string, is_whole boolean")
     )
 

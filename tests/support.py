@@ -1,7 +1,7 @@
 """Builders for small tables, and comparisons of results. All payments here are made up."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -130,6 +130,16 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     ]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(statement: str, folder: Path) -> pa.Table:
     """Run DuckDB over the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -14,7 +14,7 @@ from tallyhouse.sources import csv_lines
 from tallyhouse.sources.archive import restore_files
 from tallyhouse.sources.csv_files import parse_lines, read_files
 from tallyhouse.sources.csv_inference import infer_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_read
 
 HEADER = "operation_id,currency_code,amount"
 
@@ -167,6 +167,49 @@ def test_lines_are_joined_without_a_window(spark, tmp_path, configure, capsys, b
     assert "Window" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 1000])
+def test_odd_lines_survive_among_records_that_span_lines(spark, tmp_path, configure, batch_rows):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    spanning = '"a\r\nb",840,1\r\n' * 40
+    odd = 'p,840,1\np,840,1\n\n,840,1\n"c\n\n\nd",840,1\n,,\n'
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}\n{spanning}{odd}{spanning}z,840,1".encode())
+    (tmp_path / "b.csv").write_text(HEADER)
+    files = read_files(spark, str(tmp_path), TRANSACTIONS, multiline=True)
+    assert_rows(
+        files.records.select("line_no", "source_row_number", "operation_id", "bad_fields"),
+        [
+            *((2 + 2 * n, 1 + 2 * n, "a\r\nb", None) for n in range(40)),
+            (82, 81, "p", None),
+            (83, 82, "p", None),
+            (85, 83, None, None),
+            (86, 84, "c\n\n\nd", None),
+            (90, 86, None, "amount,currency_code"),
+            *((91 + 2 * n, 87 + 2 * n, "a\r\nb", None) for n in range(40)),
+            (171, 167, "z", None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("spanning, plain, scans", [(300, 3, 1.6), (3, 300, 2.1)])
+def test_joining_lines_takes_few_scans(spark, tmp_path, configure, spanning, plain, scans):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    text = f"{HEADER}\n" + '"a\nb",840,1\n' * spanning + "p,840,1\n" * plain
+    (tmp_path / "a.csv").write_text(text)
+    lines = csv_lines.Lines.read(spark, str(tmp_path))
+    read = rows_read(spark, lambda: lines.records(multiline=True).collect())
+    assert 1 <= read / text.count("\n") < scans
+    assert lines.plain_lines_are_few == (plain < spanning)
+
+
+def test_an_overlong_record_fails_the_read(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 5)
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n"a\nb",840,1\n"' + "c\n" * 5 + '",840,1')
+    with pytest.raises(PySparkException, match="Unclosed quote in line 4 of a.csv"):
+        read_files(spark, str(tmp_path), TRANSACTIONS, multiline=True)
+
+
 def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 5)
     (tmp_path / "a.csv").write_text(f'{HEADER}\n"' + "p,840,1\n" * 9)
