stream_account_velocity: find touched windows from one summary

Symptom: Streaming 3 million transactions read 20.8 million rows, shuffled 304 MB and broadcast 239 MB.
Evidence: Each batch scanned its slot counts five times, twice of them to build a lookup of two windows per slot, and then shuffled the matching windows twice.
Fix: Summarize a batch once by account and by day; that sizes the append and selects the stored slots, which are shuffled once and summed with their neighbours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1388 -> 1071 s, shuffle 4.83 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.97 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 1141 -> 168 MB; at 6 GB of input CPU 5271 -> 3620 s, shuffle 28.73 -> 12.03 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 13.75 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 1040 -> 877 MB; with hot keys, at 1 GB of input CPU 1381 -> 1020 s, shuffle 4.11 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 1.76 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 1074 -> 134 MB.

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import materialize, short_lived_scratch, shuffles_sized_for
+from tallyhouse.cluster import checkpoint, materialize, short_lived_scratch, shuffles_sized_for
+from tallyhouse.functions.dates import day_of, whole_seconds
 from tallyhouse.jobs.changes import merge_changes
 from tallyhouse.operators.keys import join_null_safe, where_present
 from tallyhouse.operators.skew import is_broadcastable, lookup_join
@@ -112,21 +113,25 @@ def alert_on_bursts(warehouse: Warehouse, transactions: DataFrame, at_least: int
     """
     slots, alerts = warehouse.table(SLOT_COUNTS), warehouse.table(VELOCITY_ALERTS)
     start, window = F.col("slot_start"), [ACCOUNT, "window_start"]
-    its_windows = F.explode(F.array(start - SLOT, start)).alias("window_start")
-    its_days = F.explode(F.array(start - SLOT, start + SLOT).cast("array<date>"))
+    earliest, latest = F.col("first_slot") - SLOT, F.col("last_slot") + SLOT
+    its_days = F.explode(F.array(earliest, "first_slot", latest).cast("array<date>"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counted = materialize(_slot_counts(batch).withColumn("batch_id", F.lit(batch_id)), "slots")
-        slots.append(counted)
-        nearby = slots.in_partitions(days_of(counted.select(its_days.alias("date_update"))))
-        history = slots.read().where(nearby).select("*", its_windows)
-        bursts = (
-            lookup_join(history, counted.select(ACCOUNT, its_windows), window, "left_semi")
-            .distinct()
-            .groupBy(*window)
-            .agg(*(F.sum(name).alias(name) for name in COUNTERS))
-        )
-        alerts.upsert(bursts.where(F.col("transaction_count") >= at_least), window)
+        spans = checkpoint(_slot_spans(counted))
+        days = spans.where("is_day")
+        accounts = spans.where("NOT is_day").select(ACCOUNT, "first_slot", "last_slot")
+        rows_by_day = dict(days.select("date_update", "count").collect())
+        slots.append(counted, row_counts=rows_by_day)
+        nearby = slots.in_partitions(days_of(days.select(its_days.alias("date_update"))))
+        with shuffles_sized_for(warehouse.spark, sum(rows_by_day.values())):
+            history = (
+                lookup_join(slots.read().where(nearby), accounts, [ACCOUNT], "inner")
+                .where(start.between(earliest, latest))
+                .select(ACCOUNT, "slot_start", "batch_id", *COUNTERS)
+            )
+            bursts = _window_counts(history, batch_id).where(F.col("transaction_count") >= at_least)
+            alerts.upsert(bursts.distinct(), window)
 
     return _batch_by_batch(warehouse, "velocity_alerts", transactions, update)
 
@@ -143,6 +148,51 @@ def _slot_counts(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _slot_spans(counted: DataFrame) -> DataFrame:
+    """From one pass, the first and last slot and the ``count`` of each account and of each day."""
+    return (
+        counted.withColumn("date_update", day_of("slot_start"))
+        .groupingSets([[ACCOUNT], ["date_update"]], ACCOUNT, "date_update")
+        .agg(
+            F.min("slot_start").alias("first_slot"),
+            F.max("slot_start").alias("last_slot"),
+            F.count("*").alias("count"),
+            (F.grouping(ACCOUNT) == 1).alias("is_day"),
+        )
+    )
+
+
+def _window_counts(history: DataFrame, batch_id: int) -> DataFrame:
+    """For each slot of a batch, the counts of both its windows. Adjacent slots repeat a window.
+
+    Slots are shuffled once, by account and day, so a busy account is spread over many tasks. A
+    window belongs to the day on which it starts, so a day's first slot serves the day before too.
+    """
+    start = F.col("slot_start")
+    its_days = F.array_distinct(F.array(start - SLOT, start).cast("array<date>"))
+    in_day = Window.partitionBy(ACCOUNT, "day")
+    with_replays = in_day.orderBy("second", "batch_id", *COUNTERS)
+    is_replayed = F.row_number().over(with_replays) > F.rank().over(with_replays)
+
+    def window_at(seconds: int) -> Column:
+        its_slots = in_day.orderBy("second").rangeBetween(seconds, seconds + SLOT.seconds)
+        counts = (F.sum(name).over(its_slots).alias(name) for name in COUNTERS)
+        return F.struct((start + timedelta(seconds=seconds)).alias("window_start"), *counts)
+
+    return (
+        history.withColumn("day", F.explode(its_days))
+        .withColumn("midnight", F.col("day").cast(TIME))
+        .withColumn("second", whole_seconds("midnight", "slot_start"))
+        .withColumn("is_replayed", is_replayed)
+        .where("NOT is_replayed")
+        .withColumn("windows", F.array(window_at(-SLOT.seconds), window_at(0)))
+        .where(F.col("batch_id") == batch_id)
+        .select(ACCOUNT, "day", F.inline("windows"))
+        .where(day_of("window_start") == F.col("day"))
+        .drop("day")
+    )
+
+
 def _batch_by_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, job: Callable[[DataFrame, int], object]
 ) -> StreamJob:

@@ -117,10 +117,13 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
         return missing.names
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. This is the one write that is not repeatable."""
+    def append(self, rows: DataFrame, row_counts: Mapping[Partition, int] | None = None) -> None:
+        """Add rows. This is the one write that is not repeatable.
+
+        ``row_counts`` spare the counting pass, as in ``replace``.
+        """
         self.recover()
-        self._insert(self._conform(rows), overwrite=False)
+        self._insert(self._conform(rows), overwrite=False, row_counts=row_counts)
 
     def replace(
         self,

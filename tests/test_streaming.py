@@ -1,5 +1,7 @@
 """Each stream is stopped after a write but before its commit, resumed, and then sent late rows."""
 
+from collections import Counter
+from datetime import datetime, timedelta
 from random import Random
 
 import pyarrow.parquet as pq
@@ -23,6 +25,7 @@ from tests.support import (
     assert_rows,
     change,
     payment,
+    rows_read,
     staged,
     version,
     withdrawal,
@@ -205,6 +208,51 @@ def test_a_burst_is_counted_across_midnight(warehouse, payments):
     )
 
 
+def test_bursts_equal_a_plain_count_of_odd_rows(warehouse, payments, run_and_crash, either_size):
+    # Slots around two midnights, and around the hour that the session's zone skips.
+    origins = [datetime(2024, 3, 9, 23, 45), datetime(2024, 3, 10, 1, 45), datetime(2024, 3, 11)]
+    times = [origin + timedelta(minutes=n) for origin in origins for n in range(-10, 25, 3)]
+    random = Random(1)
+    choices = ([*times, None], ["ann", "Ann", "", None], ["declined", "settled", None])
+    drawn = [tuple(map(random.choice, choices)) for _ in range(200)]
+    rows = [payment("p", "1", time, account=name, status=status) for time, name, status in drawn]
+    job = transactions.alert_on_bursts(warehouse, payments.stream)
+    payments.send(*rows[:120])
+    run_and_crash(job)
+    for delivery in (rows[120:197], [payment(None, None, None)], rows[197:]):
+        payments.send(*delivery)
+        job.run()
+    counts, declined = Counter(), Counter()
+    for time, name, status in drawn:
+        for minutes in (0, 5) if time and name is not None else ():
+            window = name, time - timedelta(minutes=time.minute % 5 + minutes)
+            counts[window] += 1
+            declined[window] += status == "declined"
+    assert_rows(
+        warehouse.table(transactions.VELOCITY_ALERTS).read().drop("date_update"),
+        [(*window, count, declined[window]) for window, count in counts.items() if count >= 5],
+    )
+
+
+def test_an_alert_beside_a_later_batch_keeps_its_counts(warehouse, payments):
+    job = transactions.alert_on_bursts(warehouse, payments.stream)
+    burst = ["2024-05-03 23:59:00", *["2024-05-04 00:01:00"] * 5]
+    for times in (burst, ["2024-05-01 12:00:00", "2024-05-04 00:05:00"]):
+        payments.send(*(payment("p", "1", time) for time in times))
+        job.run()
+    assert_rows(
+        warehouse.table(transactions.VELOCITY_ALERTS).read().drop("date_update"),
+        [("ann", "2024-05-03 23:55:00", 6, 0), ("ann", "2024-05-04 00:00:00", 6, 0)],
+    )
+
+
+def test_a_batch_is_searched_for_bursts_in_four_scans(spark, warehouse, payments):
+    times = [datetime(2024, 5, 1) + n * transactions.SLOT for n in range(400)]
+    payments.send(*(payment("p", "1", time) for time in times))
+    job = transactions.alert_on_bursts(warehouse, payments.stream)
+    assert rows_read(spark, job.run) == 4 * len(times)
+
+
 @pytest.mark.parametrize("job", [transactions.drop_redeliveries, transactions.alert_on_bursts])
 def test_no_state_is_kept_per_transaction(warehouse, payments, tmp_path, job):
     payments.send(*PAYMENTS)
