@@ -1,17 +1,17 @@
 """Housekeeping of stored tables: retention and compaction."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, concurrently
 from tallyhouse.functions.dates import DateWindow
-from tallyhouse.operators.compare import fingerprint
+from tallyhouse.operators.compare import fingerprint, observe_fingerprint
 from tallyhouse.operators.keys import join_null_safe
 from tallyhouse.warehouse import Table, Warehouse
 from tallyhouse.warehouse.table import Partition
 
+ROWS_CHANGED = "Rows changed during compaction; is another job writing the table?"
+
 
 def purge(warehouse: Warehouse, window: DateWindow) -> None:
     """Delete a window from the mart and the staged transactions. Undated rows stay."""
@@ -41,8 +41,7 @@ def compact(table: Table) -> DataFrame:
     before = checkpoint(file_counts(table))
     crowded = _crowded(table, before)
     if crowded:
-        rows = table.read().where(table.in_partitions(crowded))
-        table.rewrite(rows, crowded, verify=partial(_require_same_rows, rows))
+        _merge_files(table, crowded)
     after = checkpoint(file_counts(table))
     _require_same_rows(before.drop("files"), after.drop("files"))
     return join_null_safe(
@@ -53,20 +52,39 @@ def compact(table: Table) -> DataFrame:
     )
 
 
-def _crowded(table: Table, counts: DataFrame) -> set[Partition]:
-    """The partitions that each end up with fewer files when they are rewritten together."""
+def _crowded(table: Table, counts: DataFrame) -> dict[Partition, int]:
+    """The row counts of the partitions that each get fewer files if rewritten together."""
     candidates = counts.collect()
     while True:
-        planned = table.plan_files({key: row_count for key, _, row_count in candidates})
+        row_counts = {key: row_count for key, _, row_count in candidates}
+        planned = table.plan_files(row_counts)
         gaining = [found for found in candidates if found.files > planned[found[0]]]
         if len(gaining) == len(candidates):
-            return set(planned)
+            return row_counts
         candidates = gaining
 
 
+def _merge_files(table: Table, row_counts: dict[Partition, int]) -> None:
+    """Rewrite partitions from one scan, which also takes the checksum of their stored rows."""
+    partitions = set(row_counts)
+
+    def stored() -> DataFrame:
+        return table.read().where(table.in_partitions(partitions))
+
+    files = set(stored().inputFiles())
+    rows, fingerprint_as_read = observe_fingerprint(stored())
+
+    def verify(saved: DataFrame) -> None:
+        # A stored file never changes, so another job's write shows in the list of files.
+        if fingerprint(saved) != fingerprint_as_read() or set(stored().inputFiles()) != files:
+            raise RuntimeError(ROWS_CHANGED)
+
+    table.rewrite(rows, partitions, verify, row_counts)
+
+
 def _require_same_rows(stored: DataFrame, compacted: DataFrame) -> None:
     expected, found = concurrently(
         stored.sparkSession, lambda: fingerprint(stored), lambda: fingerprint(compacted)
     )
     if found != expected:
-        raise RuntimeError("Rows changed during compaction; is another job writing the table?")
+        raise RuntimeError(ROWS_CHANGED)

@@ -1,20 +1,34 @@
 """Comparing whole tables, whatever the order of their rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+Fingerprint = tuple[int | None, ...]
+
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     """A 64-bit hash of a whole row that also tells in which columns its nulls are."""
     return F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns))
 
 
-def fingerprint(rows: DataFrame) -> tuple[int | None, ...]:
+def fingerprint(rows: DataFrame) -> Fingerprint:
     """The row count and sums of the row hashes, for comparing tables without a shuffle."""
+    return tuple(rows.select(row_hash(rows).alias("_hash")).agg(*_hash_totals()).first())
+
+
+def observe_fingerprint(rows: DataFrame) -> tuple[DataFrame, Callable[[], Fingerprint]]:
+    """The same rows, and a function that gives their ``fingerprint`` once they are written."""
+    seen = Observation()
+    observed = rows.withColumn("_hash", row_hash(rows)).observe(seen, *_hash_totals())
+    return observed.drop("_hash"), lambda: tuple(seen.get.values())
+
+
+def _hash_totals() -> list[Column]:
     # Twenty bits at a time, so that trillions of rows cannot overflow a sum.
-    parts = [F.shiftright("hash", shift).bitwiseAND(2**20 - 1) for shift in (0, 20, 40)]
-    hashes = rows.select(row_hash(rows).alias("hash"))
-    return tuple(hashes.agg(F.count("*"), *map(F.sum, parts)).first())
+    parts = [F.shiftright("_hash", shift).bitwiseAND(2**20 - 1) for shift in (0, 20, 40)]
+    return [F.count("*"), *map(F.sum, parts)]
 
 
 def differences(left: DataFrame, right: DataFrame, sides: tuple[str, str]) -> DataFrame:

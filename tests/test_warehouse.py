@@ -4,12 +4,24 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import DateWindow
 from tallyhouse.jobs.maintenance import compact, file_counts, purge
 from tallyhouse.warehouse import Table, Warehouse, catalog, layout
-from tests.support import MART_ROWS, PAYMENTS, assert_rows, frame, payment, staged, tuples
+from tallyhouse.warehouse.table import ROWS_PER_FILE_SETTING
+from tests.support import (
+    MART_ROWS,
+    PAYMENTS,
+    assert_rows,
+    frame,
+    payment,
+    rows_read,
+    staged,
+    tuples,
+)
 
 MAY_1 = DateWindow.of("2024-05-01")
 UNDATED = (None, 840, "1", "1", 1)
@@ -146,3 +158,53 @@ def test_compaction_merges_files_and_changes_no_row(spark, warehouse):
     files = table.read().inputFiles()
     compact(table)
     assert table.read().inputFiles() == files
+
+
+def delivered_twice(warehouse: Warehouse, rows: list[tuple]) -> Table:
+    for _ in range(2):
+        warehouse.transactions.append(frame(warehouse.spark, rows, schemas.TRANSACTIONS))
+    return warehouse.transactions
+
+
+def test_compaction_takes_five_scans(spark, warehouse):
+    table = delivered_twice(warehouse, [*PAYMENTS, payment(None, None, None)])
+    assert rows_read(spark, lambda: compact(table)) == 5 * table.read().count()
+
+
+def test_a_divided_day_with_repeated_ids_is_compacted(spark, warehouse, configure):
+    configure(ROWS_PER_FILE_SETTING, 200)
+    rows = [payment(key, "1", "2024-05-01 08:00:00") for key in [None, *["p"] * 59]]
+    rows += [PAYMENTS[3], payment(None, None, None)]
+    for _ in range(2):
+        table = delivered_twice(warehouse, rows)
+    assert rows_read(spark, lambda: compact(table)) == 6 * table.read().count()
+    assert_rows(table.read().select(*schemas.TRANSACTIONS.names), rows * 4)
+    assert table.rows_of(frame(spark, [("p",)], "operation_id string")).count() == 4 * 59
+
+
+def test_compaction_refuses_a_copy_that_differs(warehouse, monkeypatch):
+    table, conform = delivered_twice(warehouse, PAYMENTS), Table._conform
+    # The amounts are corrupted on purpose on their way to the journal.
+    monkeypatch.setattr(
+        table, "_conform", lambda rows: conform(table, rows.withColumn("amount", -F.col("amount")))
+    )
+    with pytest.raises(RuntimeError, match="Rows changed"):
+        compact(table)
+    assert_rows(table.read().select(*schemas.TRANSACTIONS.names), PAYMENTS * 2)
+
+
+def test_compaction_keeps_rows_that_another_job_adds(spark, warehouse, monkeypatch):
+    table, write = delivered_twice(warehouse, PAYMENTS), DataFrameWriter.parquet
+
+    def write_and_append(*args):
+        write(*args)
+        table.append(frame(spark, PAYMENTS, schemas.TRANSACTIONS))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_append)
+    with pytest.raises(RuntimeError, match="Rows changed"):
+        compact(table)
+    assert_rows(table.read().select(*schemas.TRANSACTIONS.names), PAYMENTS * 3)
+
+
+def test_an_empty_table_needs_no_compaction(warehouse):
+    assert_rows(compact(warehouse.transactions), [])
